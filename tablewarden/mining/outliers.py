@@ -1,8 +1,9 @@
 """Entitlements that an identity's peers lack, ranked for an access review.
 
-An identity's peers are the other direct members of each role or group that it belongs to, and the
-identities of its type that work mainly in the same database. A grant is as usual as it is in the
-peer group where it is most common. Counting is per group, so peers are never compared in pairs.
+Each identity has a few candidate peer groups: the direct members of its roles and groups, and the
+identities that share one of its MinHash buckets, that is, tend to hold the same tables. The group
+that predicts its access best becomes its peers. Counting is per group, so identities are never
+compared in pairs.
 """
 
 from pyspark.sql import DataFrame
@@ -10,68 +11,90 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.levels import LEVEL_RIGHTS, level_of
 from tablewarden.functions.statements import render
-from tablewarden.keys import IDENTITY, TABLE
+from tablewarden.keys import IDENTITY, SCHEMA, TABLE
 from tablewarden.operators.identities import for_existing_identities
 from tablewarden.operators.memberships import direct_memberships
-from tablewarden.operators.ordering import number_rows
+from tablewarden.operators.ordering import last_per_key, number_rows
 from tablewarden.operators.skew import skew_join
 from tablewarden.storage.scratch import checkpoint
 
+LOOKALIKE_GROUPS = 4
 
-def peer_groups(held: DataFrame, identities: DataFrame) -> DataFrame:
-    """Each identity that holds anything with each `peer_group` of its, and its `peer_count`."""
-    homes = (
-        held.groupBy(*IDENTITY, "database_name")
-        .count()
-        .groupBy(*IDENTITY)
-        .agg(F.max_by("database_name", F.struct("count", "database_name")).alias("home"))
+
+def unusual_grants(
+    rights: DataFrame,
+    identities: DataFrame,
+    max_share: float = 0.15,
+    min_usual_share: float = 0.3,
+    min_peers: int = 3,
+) -> DataFrame:
+    """The entitlements that stand out, with `rank` 1 for the oddest.
+
+    `expected_share` estimates how many of the identity's peers hold at least the same level on the
+    table, and `usual_share` is its mean over all the identity's entitlements. An entitlement stands
+    out if the first is at most `max_share` although the second is at least `min_usual_share`: an
+    identity that is unlike all its peers has no usual access to deviate from. `score` is the
+    surprise in bits, raised a little for levels that give several rights.
+    """
+    held = checkpoint(for_existing_identities(rights, identities))
+    groups = checkpoint(_peer_groups(held, identities).where(F.col("peer_count") >= min_peers))
+    predicted = checkpoint(_with_expected_share(skew_join(held, groups, IDENTITY)))
+
+    # Decimal sums do not depend on the order of rows, so every run picks the same group.
+    usual = F.avg(F.col("expected_share").cast("decimal(7,6)")).cast("double").alias("usual_share")
+    fits = predicted.groupBy(*IDENTITY, "peer_group").agg(usual)
+    peers = last_per_key(fits, IDENTITY, ["usual_share", "peer_group"])
+    unusual = skew_join(
+        predicted.where(F.col("expected_share") <= max_share),
+        peers.where(F.col("usual_share") >= min_usual_share),
+        [*IDENTITY, "peer_group"],
+    ).select(
+        *IDENTITY,
+        *TABLE,
+        level_of("rights").alias("access_level"),
+        F.expr("log2(bit_count(rights) / expected_share) AS score"),
+        *("expected_share", "usual_share", "peer_group", "peer_count", "peers_with_access"),
+    )
+    ranked = number_rows(unusual, [], [F.desc("score"), *IDENTITY, *TABLE], "rank")
+    return ranked.select("rank", *unusual.columns)
+
+
+def _peer_groups(held: DataFrame, identities: DataFrame) -> DataFrame:
+    """Each identity that holds anything with each `peer_group` of its, and that one's others."""
+    buckets = (
+        F.concat(F.lit("lookalikes "), F.hex(F.min(F.xxhash64(F.lit(seed), *TABLE))))
+        for seed in range(LOOKALIKE_GROUPS)
     )
-    by_home = homes.select(*IDENTITY, render("{identity_type}s of {home}").alias("peer_group"))
+    holders = held.groupBy(*IDENTITY).agg(F.array(*buckets).alias("buckets"))
+    by_access = holders.select(*IDENTITY, F.explode("buckets").alias("peer_group"))
     by_membership = (
         direct_memberships(identities)
-        .join(homes, list(IDENTITY), "left_semi")
+        .join(holders, list(IDENTITY), "left_semi")
         .select(*IDENTITY, render("members of {held_type}:{held_name}").alias("peer_group"))
     )
-    groups = by_home.unionByName(by_membership)
+    groups = by_access.unionByName(by_membership)
     sizes = groups.groupBy("peer_group").agg((F.count("*") - 1).alias("peer_count"))
     return skew_join(groups, sizes, ["peer_group"])
 
 
-def unusual_grants(
-    rights: DataFrame, identities: DataFrame, max_share: float = 0.15, min_peers: int = 3
-) -> DataFrame:
-    """The entitlements that at most `max_share` of any peer group has, with `rank` 1 the oddest.
+def _with_expected_share(in_group: DataFrame) -> DataFrame:
+    """Add `peers_with_access` and `expected_share` to each entitlement in each peer group.
 
-    A peer has an entitlement if its own level on the table is at least as high. `expected_share`
-    is smoothed, so a small group says less than a large one, and groups with fewer than `min_peers`
-    peers say nothing. `score` is the surprise in bits, times the number of rights in the level.
+    The share of peers in the database smooths their share in the schema, which smooths that on the
+    table. So a grant far from all that the peers touch is rarer than one next door.
     """
-    held = checkpoint(for_existing_identities(rights, identities))
-    groups = checkpoint(peer_groups(held, identities).where(F.col("peer_count") >= min_peers))
-    in_group = skew_join(held, groups, IDENTITY)
+    smoothed = F.expr("(peers_with_access + expected_share) / (peer_count + 1)")
+    anything = F.count_distinct(*IDENTITY), "holders"
+    per_level = ", ".join(f"{b}, count_if((rights & {b}) = {b})" for b in LEVEL_RIGHTS.values())
+    as_much = F.expr(f"map({per_level})"), "holders[rights]"
 
-    at_least = ", ".join(
-        f"{bits}, count_if((rights & {bits}) = {bits})" for bits in LEVEL_RIGHTS.values()
-    )
-    holders = in_group.groupBy("peer_group", *TABLE).agg(F.expr(f"map({at_least}) AS holders"))
-    evidence = F.struct(
-        F.expr("(holders[rights] - 1 + 0.5D) / (peer_count + 1) AS expected_share"),
-        "peer_group",
-        "peer_count",
-        F.expr("holders[rights] - 1 AS peers_with_access"),
-    )
-    scored = (
-        skew_join(in_group, holders, ["peer_group", *TABLE])
-        .groupBy(*IDENTITY, *TABLE, "rights")
-        .agg(F.max(evidence).alias("best"))
-        .where(F.col("best.expected_share") <= max_share)
-        .select(
-            *IDENTITY,
-            *TABLE,
-            level_of("rights").alias("access_level"),
-            F.expr("-log2(best.expected_share) * bit_count(rights) AS score"),
-            "best.*",
+    rows = in_group.withColumn("expected_share", F.lit(0.5))
+    for grain, (count, own) in ((SCHEMA[:1], anything), (SCHEMA, anything), (TABLE, as_much)):
+        key = ["peer_group", *grain]
+        rows = (
+            skew_join(rows, in_group.groupBy(*key).agg(count.alias("holders")), key)
+            .withColumn("peers_with_access", F.expr(own) - 1)
+            .withColumn("expected_share", smoothed)
+            .drop("holders")
         )
-    )
-    ranked = number_rows(scored, [], [F.desc("score"), *IDENTITY, *TABLE], "rank")
-    return ranked.select("rank", *scored.columns)
+    return rows

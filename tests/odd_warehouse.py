@@ -151,13 +151,15 @@ class OddWarehouse(random.Random):
         return f"{project}_{self.choice(['mask', 'unmask'])}_{kind}"
 
     def attached_policies(self) -> list:
-        rows = []
+        payslips = ("core_dw", "payroll", "payslips")
+        rows = [(*payslips, '["gross_pay"]', name, "role", "p_unmask_x", 11) for name in NAMES[:4]]
         for project in self.choices(PROJECTS, k=260):
-            table = self._rarely(self._table(project), ("core_dw", "payroll", "payslips"))
+            table = self._rarely(self._table(project), payslips)
             columns = json.dumps(self.choices(COLUMNS, k=self._rarely(1, 0, 2)))
             kind, name = self._rarely(self.choice(IDENTITIES), ("public", "public"), share=0.4)
             inputs = self._rarely(columns, *BROKEN_LISTS[1:])
-            priority = self.choice([-(2**31), -1, 0, 0, 10, 10, 2**31 - 1])
+            highest = 10 if table == payslips else 2**31 - 1
+            priority = self.choice([-(2**31), -1, 0, 0, 10, 10, highest])
             rows.append((*table, inputs, name, kind, self._policy(project), priority))
         return self._repeated(rows)
 

@@ -5,16 +5,19 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewarden.sources.schemas import SCHEMAS
-from tablewarden.storage.versioned import VersionedTable
+from tablewarden.storage.versioned import VersionedFolder, VersionedTable
 
 
 def arrow_table(rows: Iterable, schema: str) -> pa.Table:
@@ -30,6 +33,23 @@ def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), SCHEMAS.get(schema, schema))
 
 
+def node(file_path: str, project: str = "shop", **changes) -> dict:
+    """A `manifest_nodes` row for a table in dw.hr that is named after its file."""
+    name = Path(file_path).stem
+    kind = "seed" if file_path.endswith(".csv") else "model"
+    return {
+        "unique_id": f"{kind}.{name}",
+        "project_name": project,
+        "adapter_type": "redshift",
+        "package_name": project,
+        "database_name": "dw",
+        "schema_name": "hr",
+        "model_name": name,
+        "materialization": "table",
+        "file_path": file_path,
+    } | changes
+
+
 def write_tables(folder: Path, **tables: Iterable) -> str:
     """Write a warehouse folder. The input tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -92,6 +112,25 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_write(part_of_path: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be stopped at its write, beyond `after` others, to a matching folder."""
+    commit, allowed = VersionedFolder._commit, iter(range(after))
+
+    def failing(folder: VersionedFolder, *arguments) -> None:
+        if part_of_path in folder.path and next(allowed, None) is None:
+            raise Stopped("stopped on purpose")
+        commit(folder, *arguments)
+
+    with patch.object(VersionedFolder, "_commit", failing):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan; after an action, as adaptive execution left it."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -1,5 +1,6 @@
 """Estimates and suggestions, against exact counts, planted cases and held-out labels."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -143,7 +144,7 @@ def test_planted_grants_rank_as_the_most_unusual(spark):
     assert rows_of(ranked, "rank", "identity_name", "model_name", "peers_with_access") == [
         (1, "u0_0", "t3_1", 0),
         (2, "u1_1", "t1_0", 0),
-        (3, "u2_2", "t0_0", 8),
+        (3, "u2_2", "t0_0", 0),
     ]
 
 
@@ -155,6 +156,21 @@ def test_unusual_grants_are_few_and_ranked_by_score(spark, sample_dir):
     assert len(ranks) < len(_over(sample_dir, "current_privileges", "FROM {}")) / 4
 
 
+def test_stray_grants_into_other_databases_come_out_near_the_top(spark, sample_dir):
+    tables = Warehouse(spark, sample_dir)
+    rights = current_rights(tables["access_state"])
+    held = rows_of(rights, *frame(spark, [], RIGHTS).columns)
+    settled = [who for who, count in Counter(row[:2] for row in held).items() if count >= 8]
+    pick, databases = random.Random(0), {row[:3] for row in held}
+    strays = [(*who, *pick.choice(held)[2:5], 1) for who in pick.sample(settled, 40)]
+    strays = [stray for stray in strays if stray[:3] not in databases]
+
+    planted = rights.unionByName(frame(spark, strays, RIGHTS))
+    top = outliers.unusual_grants(planted, tables["identities"]).where("rank <= 130")
+    found = set(rows_of(top, *frame(spark, [], RIGHTS).columns[:5]))
+    assert sum(stray[:5] in found for stray in strays) >= 0.7 * len(strays)
+
+
 def _auc(scored: list[tuple[bool, float]]) -> float:
     negatives = Counter(score for label, score in scored if not label)
     wins = [
