@@ -7,7 +7,12 @@ from tablewarden.functions.levels import level_of, rights_of
 from tablewarden.functions.nodes import folder_at, path_depth
 from tablewarden.functions.statements import identity_label
 from tablewarden.keys import IDENTITY, NODE, PROJECT, PROJECT_DATABASE, TABLE
-from tablewarden.operators.access import effective_access, is_valid_rule, rule_matches
+from tablewarden.operators.access import (
+    effective_access,
+    first_per_path,
+    is_valid_rule,
+    rule_matches,
+)
 from tablewarden.operators.identities import EXEMPTABLE_TYPES
 from tablewarden.operators.masking_rules import MODEL, first_entries
 from tablewarden.operators.skew import salted_join, skew_join
@@ -22,10 +27,10 @@ def rule_usage(nodes: DataFrame, access_rules: DataFrame) -> DataFrame:
     A rule is 'invalid', meant for an 'other_database', 'dead' (it matches nothing), 'shadowed'
     (it never wins) or 'active'.
     """
-    contest = Window.partitionBy(*NODE, *IDENTITY).orderBy(-path_depth("rule_path"), "rule_id")
-    # Rules that repeat a path match the same nodes, so only the first of them enters the join.
+    pair = [*NODE, *IDENTITY]
+    contest = Window.partitionBy(F.xxhash64(*pair), *pair).orderBy("precedence")
     usage = (
-        rule_matches(nodes, _first_per_path(access_rules))
+        rule_matches(nodes, access_rules.where(is_valid_rule()))
         .withColumn("wins", F.row_number().over(contest) == 1)
         .groupBy(*_RULE, F.col("rule_id").alias("first_id"))
         .agg(F.count("*").alias("matched"), F.count_if("wins").alias("won"))
@@ -46,14 +51,6 @@ def rule_usage(nodes: DataFrame, access_rules: DataFrame) -> DataFrame:
     )
 
 
-def _first_per_path(access_rules: DataFrame) -> DataFrame:
-    """Of an identity's valid rules for one path, the one that counts."""
-    first = F.min("rule_id").alias("rule_id")
-    rights = F.min_by(rights_of("access_level"), "rule_id").alias("rights")
-    firsts = access_rules.where(is_valid_rule()).groupBy(*_RULE).agg(first, rights)
-    return firsts.select(*_RULE, "rule_id", level_of("rights").alias("access_level"))
-
-
 def redundant_rules(access_rules: DataFrame) -> DataFrame:
     """Folder rules that could be removed, with the `reason` and the rule they are `covered_by`.
 
@@ -61,8 +58,8 @@ def redundant_rules(access_rules: DataFrame) -> DataFrame:
     above it that has a rule gives the same level.
     """
     folder_rules = access_rules.where(is_valid_rule() & F.col("rule_path").endswith("/"))
-    firsts = _first_per_path(folder_rules)
-    covering = firsts.selectExpr(*_RULE, "rule_id AS covered_by", "access_level AS covering_level")
+    firsts = first_per_path(folder_rules)
+    covering = firsts.selectExpr(*_RULE, "rule_id AS covered_by", "rights AS covering_rights")
 
     repeated = (
         skew_join(folder_rules, covering, _RULE)
@@ -80,7 +77,7 @@ def redundant_rules(access_rules: DataFrame) -> DataFrame:
         .groupBy("rule_id", "project_name", F.col("own_path").alias("rule_path"))
         .agg(
             F.max_by("covered_by", "depth").alias("covered_by"),
-            F.expr("max_by(covering_level = access_level, depth) AS restates_parent"),
+            F.expr("max_by(covering_rights = rights, depth) AS restates_parent"),
         )
         .where("restates_parent")
         .selectExpr("rule_id", "project_name", "rule_path", "'inherited' AS reason", "covered_by")

@@ -6,11 +6,12 @@ only those of a length that some rule in the same folder has.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.levels import ACCESS_LEVELS
+from tablewarden.functions.levels import ACCESS_LEVELS, level_of, rights_of
 from tablewarden.functions.nodes import folder_at, path_depth
 from tablewarden.functions.statements import grant_statements, revoke_statements
 from tablewarden.keys import IDENTITY, NODE, PROJECT_DATABASE, TABLE
@@ -22,49 +23,62 @@ def is_valid_rule() -> Column:
     return F.col("rule_path").isNotNull() & F.col("access_level").isin(*ACCESS_LEVELS)
 
 
-def prefix_join(
-    rows: DataFrame, rules: DataFrame, scope: Sequence[str], key: str = "path_key"
-) -> DataFrame:
-    """Pair each row with the `rules` of the same `scope` whose `rule_path` its `key` starts with.
+def prefix_join(rows: DataFrame, rules: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Pair each row with the `rules` of its `scope` whose `rule_path` starts its `path_key`.
 
     The work is proportional to the number of folders above each row plus the number of matches.
     """
     placed = rules.withColumn("_folder", folder_at("rule_path", path_depth("rule_path")))
-    lengths = placed.groupBy(*scope, "_folder").agg(
-        F.collect_set(F.length("rule_path")).alias("_lengths")
-    )
+    lengths = placed.select(*scope, "_folder", F.length("rule_path").alias("_length")).distinct()
     folders = (
-        rows.withColumn("_depth", F.explode(F.sequence(F.lit(1), path_depth(key))))
-        .withColumn("_folder", folder_at(key, F.col("_depth")))
+        rows.withColumn("_depth", F.explode(F.sequence(F.lit(1), path_depth("path_key"))))
+        .withColumn("_folder", folder_at("path_key", F.col("_depth")))
         .drop("_depth")
     )
-    # Nearly every node of a project lies under the root and under one top-level folder.
-    salting = {"spread_by": [key], "salts": F.when(path_depth("_folder") < 2, SALTS).otherwise(1)}
+
+    def join(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+        # Nearly every node of a project lies under the root and under one top-level folder.
+        salts = F.when(path_depth("_folder") < 2, SALTS).otherwise(1)
+        # Both sides are exploded, which Spark's size estimates ignore, so neither is broadcast.
+        shuffled = right.hint("merge")
+        return salted_join(left, shuffled, [*scope, *on], spread_by=["path_key"], salts=salts)
+
     prefixes = (
-        salted_join(folders, lengths, [*scope, "_folder"], **salting)
-        .selectExpr(*rows.columns, "_folder", "explode(_lengths) AS _length")
-        .where(f"_length <= length({key})")
-        .selectExpr(*rows.columns, "_folder", f"substring({key}, 1, _length) AS rule_path")
+        join(folders, lengths, "_folder")
+        .where("_length <= length(path_key)")
+        .selectExpr(*rows.columns, "_folder", "substring(path_key, 1, _length) AS rule_path")
+    )
+    return join(prefixes, placed, "_folder", "rule_path").drop("_folder")
+
+
+def first_per_path(rules: DataFrame, scope: Sequence[str] = PROJECT_DATABASE) -> DataFrame:
+    """The `rule_id` and `rights` of each identity's first rule per path. Later ones never win."""
+    return rules.groupBy(*scope, *IDENTITY, "rule_path").agg(
+        F.min("rule_id").alias("rule_id"),
+        F.min_by(rights_of("access_level"), "rule_id").alias("rights"),
     )
-    matches = salted_join(prefixes, placed, [*scope, "_folder", "rule_path"], **salting)
-    return matches.drop("_folder")
 
 
 def rule_matches(
     nodes: DataFrame, rules: DataFrame, scope: Sequence[str] = PROJECT_DATABASE
 ) -> DataFrame:
-    """One row per node and rule of its `scope` that matches it, whether the rule wins or not."""
-    needed = rules.select(*scope, *IDENTITY, "rule_id", "rule_path", "access_level")
-    return prefix_join(nodes, needed, scope)
+    """One row per node and `first_per_path` rule of its `scope` that matches it.
+
+    The lowest `precedence` wins: the deepest rule, then the first in the file. One number, unlike
+    a struct, lets Spark pick the winners without sorting.
+    """
+    precedence = F.col("rule_id") - path_depth("rule_path") * F.lit(Decimal(2**64))
+    ranked = first_per_path(rules, scope).withColumn("precedence", precedence)
+    return prefix_join(nodes, ranked, scope)
 
 
 def winning_rules(matches: DataFrame, scope: Sequence[str] = PROJECT_DATABASE) -> DataFrame:
-    """Each node and identity's deepest match; of equally deep ones, the first in the file."""
+    """The `access_level` and `rule_id` of each node and identity's winning match."""
     pair = dict.fromkeys([*NODE, *TABLE, "materialization", *IDENTITY, *scope])
-    rank = F.when(F.col("access_level").isNull(), 1).otherwise(-path_depth("rule_path"))
-    winner = F.min(F.struct(rank.alias("rank"), "rule_id", "access_level")).alias("winner")
     return (
-        matches.groupBy(*pair).agg(winner).select(*pair, "winner.access_level", "winner.rule_id")
+        matches.groupBy(*pair)
+        .agg(*(F.min_by(name, "precedence").alias(name) for name in ("rights", "rule_id")))
+        .select(*pair, level_of("rights").alias("access_level"), "rule_id")
     )
 
 
@@ -80,12 +94,8 @@ def effective_access(
 
 def wanted_levels(nodes: DataFrame, access_rules: DataFrame) -> DataFrame:
     """`effective_access`, plus a null level for the nodes that a named identity does not reach."""
-    # One level-less rule at the root per identity yields those rows from the same join.
-    fallbacks = (
-        access_rules.select(*PROJECT_DATABASE, *IDENTITY)
-        .distinct()
-        .withColumn("rule_path", F.lit("/"))
-    )
+    # A rule at the root without id and level matches every node and loses to every other rule.
+    fallbacks = access_rules.selectExpr(*PROJECT_DATABASE, *IDENTITY, "'/' AS rule_path")
     rules = access_rules.where(is_valid_rule()).unionByName(fallbacks, allowMissingColumns=True)
     return winning_rules(rule_matches(nodes, rules)).drop("rule_id")
 

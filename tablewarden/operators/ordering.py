@@ -4,11 +4,12 @@ A plain window sends a whole group to one task. Here the rows are cut into range
 range is aggregated on its own, and then corrected by the total of its group's earlier ranges.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tablewarden.operators.skew import skew_join
 from tablewarden.session import task_count
 from tablewarden.storage.scratch import checkpoint
 
@@ -17,46 +18,50 @@ def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str
 ) -> DataFrame:
     """Add the bigint column `name`, which numbers each group's rows from 1 without gaps."""
-    ones = rows.withColumn(name, F.lit(1).cast("bigint"))
-    return _running(ones, group, order, name, F.sum, lambda own, before: own + F.zeroifnull(before))
+    ranged, part = _sorted_ranges(rows, group, order), [*group, "_range"]
+    rows_before = F.zeroifnull(F.sum("_rows").over(_earlier_ranges(group)))
+    offsets = (
+        ranged.groupBy(*part)
+        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+        .select(*part, (rows_before + 1 - F.col("_first")).alias("_offset"))
+    )
+    numbered = skew_join(ranged, offsets, part, "left")
+    return numbered.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name))
 
 
 def running_max(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str
 ) -> DataFrame:
     """Replace column `name` by its greatest value among the group's rows up to this one."""
-    return _running(rows, group, order, name, F.max, F.greatest)
-
-
-def _running(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str | Column],
-    name: str,
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    # Range bounds come from a sample. The checkpoint fixes them for both of the uses below.
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *group, *order)
-    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
-    part = [*group, "_range"]
-
-    start = Window.unboundedPreceding
-    earlier_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(start, -1)
+    ranged, part = _sorted_ranges(rows, group, order), [*group, "_range"]
     carried = (
         ranged.groupBy(*part)
-        .agg(aggregate(name).alias(name))
-        .select(*part, aggregate(name).over(earlier_ranges).alias("_before"))
+        .agg(F.max(name).alias(name))
+        .select(*part, F.max(name).over(_earlier_ranges(group)).alias("_before"))
     )
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(start, Window.currentRow)
+    so_far = Window.partitionBy(*part).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.withColumn(name, aggregate(name).over(so_far))
+        ranged.withColumn(name, F.max(name).over(so_far))
         .join(carried, part, "left")
-        .withColumn(name, combine(F.col(name), F.col("_before")))
+        .withColumn(name, F.greatest(name, "_before"))
         .select(*rows.columns)
     )
 
 
+def _sorted_ranges(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column]
+) -> DataFrame:
+    """The rows with their `_range`, and a `_place` that rises by one from row to row within it."""
+    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *group, *order)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    # Range bounds come from a sample. The checkpoint fixes them for all later uses and retries.
+    return checkpoint(ranged.sortWithinPartitions(*group, *order).withColumns(places))
+
+
+def _earlier_ranges(group: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Each key's last row by `order`. It is an aggregate, so hot keys shrink before the shuffle."""
     others = [name for name in rows.columns if name not in key]

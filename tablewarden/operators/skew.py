@@ -54,7 +54,7 @@ def salted_join(
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts) - 1)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return skew_join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
 def tiled_join(
