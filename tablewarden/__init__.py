@@ -4,6 +4,7 @@ from tablewarden.functions.masks import MaskRegistry
 from tablewarden.jobs.configure import configure_from_folders, configure_project, configure_tables
 from tablewarden.jobs.store import GovernanceStore
 from tablewarden.operators.column_masks import TableMasks, mask_columns
+from tablewarden.operators.viewers import TableViewers
 from tablewarden.session import build_session
 from tablewarden.sources.request_files import RequestFiles
 from tablewarden.sources.warehouse import Warehouse
@@ -13,6 +14,7 @@ __all__ = [
     "MaskRegistry",
     "RequestFiles",
     "TableMasks",
+    "TableViewers",
     "Warehouse",
     "build_session",
     "configure_from_folders",

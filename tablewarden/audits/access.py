@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewarden.functions.json_text import is_string_list, string_list
+from tablewarden.functions.json_text import is_string_list, lists_prefix, searchable_list
 from tablewarden.functions.levels import OWN, READ, WRITE, allows, level_of, rights_of
+from tablewarden.functions.statements import USAGE_GRANT
 from tablewarden.keys import IDENTITY, PROJECT, PROJECT_TABLE, SCHEMA, TABLE
 from tablewarden.operators.catalog import with_object_status
 from tablewarden.operators.identities import for_existing_identities
-from tablewarden.operators.skew import salted_join, skew_join
+from tablewarden.operators.skew import Lookup, salted_join, skew_join
 from tablewarden.operators.stored_state import stored_rights, with_currency
 
 
@@ -41,11 +42,12 @@ def leftover_schema_usage(
     Usage is never revoked, so these grants stay until somebody removes them by hand.
     """
     holder = [*SCHEMA, *IDENTITY]
-    grants_usage = F.exists(string_list("grants"), lambda text: text.startswith("GRANT USAGE "))
+    searchable = access_state.withColumn("grants", searchable_list("grants"))
+    # Without the default, Spark would add a null check that scans each text a second time.
+    with_usage = searchable.where(F.coalesce(lists_prefix("grants", USAGE_GRANT), F.lit(False)))
     held = (
-        salted_join(
-            access_state.where(grants_usage), projects, PROJECT, "left_semi", spread_by=TABLE
-        )
+        Lookup.of(projects, PROJECT)
+        .matching(with_usage, spread_by=TABLE)
         .groupBy(*holder)
         .agg(
             F.max("created_timestamp").alias("last_granted"),
@@ -65,16 +67,16 @@ def orphaned_access_state(
         "materialization",
         *IDENTITY,
         "created_timestamp",
-        F.array_size(string_list("grants")).alias("grant_count"),
+        searchable_list("grants").contains('"').alias("has_grants"),
         is_string_list("revokes").alias("revokes_readable"),
     )
     existing = identities.select(*IDENTITY, F.lit(True).alias("identity_exists"))
     checked = with_object_status(with_currency(parsed), catalog_columns)
     finding = """CASE WHEN NOT is_current THEN 'superseded'
-        WHEN grant_count IS NULL OR revokes_readable IS NOT TRUE THEN 'unreadable'
+        WHEN has_grants IS NULL OR revokes_readable IS NOT TRUE THEN 'unreadable'
         WHEN identity_exists IS NULL THEN 'dropped_identity'
         WHEN object_status != 'exists' THEN 'missing_table'
-        WHEN grant_count = 0 THEN 'no_access'
+        WHEN NOT has_grants THEN 'no_access'
         ELSE 'live' END AS finding"""
     return (
         skew_join(checked, existing, IDENTITY, "left")

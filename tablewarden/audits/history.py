@@ -11,7 +11,7 @@ from tablewarden.functions.levels import level_of, rights_of
 from tablewarden.keys import IDENTITY, PROJECT, PROJECT_DATABASE, PROJECT_TABLE, TABLE
 from tablewarden.operators.ordering import number_rows, running_max
 from tablewarden.operators.requests import REQUEST_ORDER, access_requests, request_access
-from tablewarden.operators.skew import salted_join, skew_join
+from tablewarden.operators.skew import Lookup, skew_join
 from tablewarden.storage.scratch import checkpoint
 
 _VERSION = ["project_name", "version"]
@@ -102,9 +102,9 @@ def builds_config_in_force(parsed: DataFrame, model_runs: DataFrame) -> DataFram
     parsed = checkpoint(parsed.select(*PROJECT, *REQUEST_ORDER, "status", "nodes"))
     valid = parsed.where("status = 'ok'")
     runs = model_runs.where("materialization != 'ephemeral'")
-    projects = parsed.select(*PROJECT).distinct()
+    projects = Lookup.of(parsed.select(*PROJECT).distinct(), PROJECT)
     builds = (
-        salted_join(runs, projects, PROJECT, "left_semi", spread_by=["run_id"])
+        projects.matching(runs, spread_by=["run_id"])
         .selectExpr("run_id", *PROJECT_TABLE, "finished_at AS moment")
         .distinct()
     )

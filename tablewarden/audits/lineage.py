@@ -5,10 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.keys import NODE, TABLE
+from tablewarden.keys import COLUMN, NODE, TABLE
 from tablewarden.operators.catalog import by_model_name
 from tablewarden.operators.masking_rules import listed_columns
 from tablewarden.operators.skew import skew_join
+from tablewarden.session import run_together
 from tablewarden.storage.scratch import checkpoint
 
 HOPS_PER_PASS = 4
@@ -21,8 +22,9 @@ def lineage_mask_gaps(
     """Each node's unlisted columns that an ancestor lists, with the nearest such `source_id`."""
     listed = listed_columns(masked_nodes, NODE).distinct()
     inherited = _pass_downstream(listed, manifest_nodes).where("distance > 0")
-    columns = skew_join(masked_nodes.select(*NODE, *TABLE), by_model_name(catalog_columns), TABLE)
-    return inherited.join(columns, _NODE_COLUMN, "left_semi")
+    placed = skew_join(inherited, masked_nodes.select(*NODE, *TABLE), NODE)
+    present = skew_join(placed, by_model_name(catalog_columns), COLUMN, "left_semi")
+    return present.select(*inherited.columns)
 
 
 def _pass_downstream(listed: DataFrame, manifest_nodes: DataFrame) -> DataFrame:
@@ -31,14 +33,13 @@ def _pass_downstream(listed: DataFrame, manifest_nodes: DataFrame) -> DataFrame:
     This is a breadth-first search from all listing nodes at once. A node keeps one row per name,
     not per ancestor, so a hub with many parents and many children does not multiply rows.
     """
-    edges = checkpoint(
-        manifest_nodes.selectExpr(
-            "project_name", "unique_id AS child_id", "explode(depends_on) AS parent_id"
-        )
-        .withColumnRenamed("parent_id", "unique_id")
-        .distinct()
+    links = manifest_nodes.select("project_name", F.explode("depends_on"), "unique_id")
+    starts = listed.selectExpr(*_NODE_COLUMN, "unique_id AS source_id", "0 AS distance")
+    edges, known = run_together(
+        listed.sparkSession,
+        lambda: checkpoint(links.toDF(*NODE, "child_id").dropna().distinct()),
+        lambda: checkpoint(starts),
     )
-    known = checkpoint(listed.selectExpr(*_NODE_COLUMN, "unique_id AS source_id", "0 AS distance"))
     covered = 0
     while not (frontier := known.where(F.col("distance") == covered)).isEmpty():
         reached = [known]

@@ -4,18 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.levels import READ, allows
-from tablewarden.functions.mask_types import policy_type
 from tablewarden.keys import COLUMN, GRANTEE, SCHEMA, TABLE
 from tablewarden.operators import viewers
-from tablewarden.operators.attachments import publicly_masked_columns, readable_attachments
-from tablewarden.operators.catalog import (
-    by_model_name,
-    by_table_name,
-    column_mask_types,
-    with_column_types,
-)
+from tablewarden.operators.attachments import publicly_masked_columns, retyped_attachments
+from tablewarden.operators.audience import Audience
+from tablewarden.operators.catalog import by_model_name, by_table_name, column_mask_types
 from tablewarden.operators.identities import for_existing_identities
-from tablewarden.operators.memberships import user_rights
 from tablewarden.operators.skew import skew_join
 
 
@@ -50,12 +44,8 @@ def exposed_columns(
 
 def retyped_column_policies(attached_policies: DataFrame, catalog_columns: DataFrame) -> DataFrame:
     """Generated policies attached to a column whose type has changed, which plans never notice."""
-    generated = attached_policies.withColumn("policy_type", policy_type()).dropna(
-        subset="policy_type"
-    )
     stale = (
-        with_column_types(readable_attachments(generated), catalog_columns)
-        .where("data_type IS NOT NULL AND NOT mask_type <=> policy_type")
+        retyped_attachments(attached_policies, catalog_columns)
         .groupBy(*COLUMN, "policy_name", "policy_type", "data_type", "mask_type")
         .agg(F.count_distinct(*GRANTEE).alias("grantee_count"))
     )
@@ -88,50 +78,39 @@ def masking_coverage(catalog_columns: DataFrame, attached_policies: DataFrame) -
 
 def policy_usage(policy_registry: DataFrame, attached_policies: DataFrame) -> DataFrame:
     """Each policy's `status` ('used', 'unused' or 'unregistered') and how widely it is attached."""
-    policy = ["database_name", "policy_name"]
-    counts = {
-        "attachment_count": F.count("*"),
-        "table_count": F.count_distinct("schema_name", "table_name"),
-        "grantee_count": F.count_distinct(*GRANTEE),
-    }
-    usage = (
-        attached_policies.distinct()
-        .groupBy(*policy)
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
-    status = """CASE WHEN attachment_count IS NULL THEN 'unused'
-        WHEN registered THEN 'used' ELSE 'unregistered' END AS status"""
+    registered = policy_registry.withColumn("registered", F.lit(True))
+    status = """CASE WHEN count(grantee) = 0 THEN 'unused'
+        WHEN bool_or(registered) THEN 'used' ELSE 'unregistered' END AS status"""
     return (
-        policy_registry.withColumn("registered", F.lit(True))
-        .join(usage, policy, "full")
-        .selectExpr(*policy, status, *counts)
-        .fillna(0, list(counts))
+        attached_policies.distinct()
+        .unionByName(registered, allowMissingColumns=True)
+        .groupBy("database_name", "policy_name")
+        .agg(
+            F.expr(status),
+            F.count("grantee").alias("attachment_count"),
+            F.count_distinct("schema_name", "table_name").alias("table_count"),
+            F.count_distinct(*GRANTEE).alias("grantee_count"),
+        )
     )
 
 
-def raw_data_readers(
-    attached_policies: DataFrame, sources: DataFrame, rights: DataFrame
-) -> DataFrame:
+def raw_data_readers(strengths: DataFrame, sources: DataFrame, rights: DataFrame) -> DataFrame:
     """Per column with attachments: its readers, those who see it raw, and exempt non-readers.
 
     Readers are counted once per table. Only the users with an attachment of their own are looked
     at per column; all other readers get the public result.
     """
-    strengths = viewers.grantee_strengths(attached_policies)
     tables = strengths.select(*TABLE).distinct()
-    read_rights = skew_join(rights.where(allows(READ)), tables, TABLE, "left_semi")
-    readers = user_rights(sources, read_rights).select("user_name", *TABLE).distinct()
-
-    reader_counts = readers.groupBy(*TABLE).agg(F.count("*").alias("reader_count"))
+    readers = Audience.of(skew_join(rights.where(allows(READ)), tables, TABLE, "left_semi"), sources)
+    reader_counts = readers.counts().withColumnRenamed("user_count", "reader_count")
     exceptions = (
-        viewers.user_strengths(strengths, sources)
-        .join(readers.withColumn("reads", F.lit(True)), ["user_name", *TABLE], "left")
+        readers.flag(viewers.user_strengths(strengths, sources))
         .withColumn("raw", viewers.is_raw())
         .groupBy(*COLUMN)
         .agg(
-            F.expr("count_if(reads AND raw) AS unmasked"),
-            F.expr("count_if(reads AND NOT raw) AS masked"),
-            F.expr("count_if(reads IS NULL AND raw) AS idle_exempt_count"),
+            F.expr("count_if(reaches AND raw) AS unmasked"),
+            F.expr("count_if(reaches AND NOT raw) AS masked"),
+            F.expr("count_if(NOT reaches AND raw) AS idle_exempt_count"),
         )
     )
     columns = viewers.public_strengths(strengths).join(exceptions, list(COLUMN), "left")

@@ -23,7 +23,7 @@ def mask_leak_audit(rows: DataFrame, masks: TableMasks) -> DataFrame:
     )
     cells = (
         F.struct(
-            F.lit(name).alias("column_name"),
+            F.lit(place).alias("place"),
             _as_text(f"raw_{place}", rows.schema[name].dataType).alias("raw"),
             _as_text(f"masked_{place}", rows.schema[name].dataType).alias("masked"),
         )
@@ -31,22 +31,22 @@ def mask_leak_audit(rows: DataFrame, masks: TableMasks) -> DataFrame:
     )
     counts = (
         both.select(F.inline(F.array(*cells)))
-        .groupBy("column_name", "raw", "masked")
+        .groupBy("place", "raw", "masked")
         .agg(F.count("raw").alias("filled"))
-        .groupBy("column_name", "masked")
+        .groupBy("place", "masked")
         .agg(
             F.sum("filled").alias("filled_rows"),
             F.expr("sum(if(raw = masked, filled, 0)) AS unchanged_rows"),
             F.count("raw").alias("raw_distinct"),
         )
-        .groupBy("column_name")
+        .groupBy("place")
         .agg(
             *(F.sum(name).alias(name) for name in ("filled_rows", "unchanged_rows", "raw_distinct")),
             F.count("masked").alias("masked_distinct"),
         )
     )
-    audited = literal_table(rows.sparkSession, zip(names), "column_name string")
-    return audited.join(counts, "column_name", "left").fillna(0)
+    audited = literal_table(rows.sparkSession, enumerate(names), "place int, column_name string")
+    return audited.join(counts, "place", "left").drop("place").fillna(0)
 
 
 def _as_text(name: str, data_type: T.DataType) -> Column:

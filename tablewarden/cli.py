@@ -1,19 +1,22 @@
 """The command line: `python -m tablewarden --help`."""
 
-import argparse
 import inspect
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden import queries
-from tablewarden.jobs import configure, hooks
+from tablewarden.jobs import bulk_access, configure, hooks, ingest, publish
 from tablewarden.jobs.store import GovernanceStore
 from tablewarden.session import build_session
-from tablewarden.sources.request_files import RequestFiles
+from tablewarden.sources.request_files import RequestFiles, load_requests
 from tablewarden.sources.schemas import REQUEST_HEADER
 from tablewarden.sources.warehouse import Warehouse
+from tablewarden.streaming.builds import PostHooks
+
+Command = Callable[[SparkSession, Namespace], int | None]
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -23,79 +26,119 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, query in sorted(queries.by_name().items()):
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return 0
-    return options.run(Warehouse(spark or build_session(), options.warehouse), options) or 0
+    return options.run(spark or build_session(), options) or 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tablewarden")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tablewarden")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries that `run` offers.")
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Command, *option_groups: Callable) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.add_argument("--warehouse", required=True, help="folder with the warehouse's tables")
         sub.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(sub)
         return sub
 
-    query = command("run", _run_query)
+    query = command("run", _run_query, _warehouse_options)
     query.add_argument("query", choices=sorted(queries.by_name()), metavar="QUERY")
     query.add_argument("--output", help="new folder for the result; without it, show a few rows")
 
-    tables = command("configure", _configure_tables)
-    project = command("configure-project", _configure_project)
-    requests = command("configure-requests", _configure_requests)
-    after_builds = command("hooks", _run_hooks)
-    restore = command("reapply-grants", _reapply_grants)
-
-    for sub in (tables, project, requests, after_builds, restore):
-        sub.add_argument("--store", required=True, help="folder that keeps state between runs")
-    for sub in (tables, project, requests):
-        sub.add_argument(
-            "--run-time",
-            type=datetime.fromisoformat,
-            default=datetime.now(timezone.utc),
-            help="identifies the run; repeat it to restart one (default: now)",
-        )
-    for sub in (tables, project):
-        sub.add_argument("--no-access", dest="with_access", action="store_false")
-        sub.add_argument("--no-masking", dest="with_masking", action="store_false")
-    for sub in (after_builds, restore):
-        sub.add_argument("--output", required=True, help="folder for the scripts")
-
+    command("configure", _configure_tables, _run_options, _switch_options)
+    command("configure-requests", _configure_requests, _run_options, _request_options)
+    project = command("configure-project", _configure_project, _run_options, _switch_options)
     project.add_argument("--project", required=True)
     project.add_argument("--manifest", required=True)
     project.add_argument("--access-file")
     project.add_argument("--masking-file")
     project.add_argument("--database", help="use the access rules kept for this database")
 
-    requests.add_argument("--requests", required=True, help="Parquet table listing the requests")
-    requests.add_argument("--manifests", required=True, help="folder of <request_id>.json")
-    requests.add_argument("--access-files", help="folder of <request_id>.yml")
-    requests.add_argument("--masking-files", help="folder of <request_id>.yml")
+    command("ingest", _ingest, _request_options, _output_options)
+    command("hooks", _run_hooks, _store_options, _output_options)
+    follow = command("follow-builds", _follow_builds, _store_options, _output_options)
+    follow.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    command("reapply-grants", _reapply_grants, _store_options, _output_options)
+    command("revoke-grants", _revoke_grants, _store_options, _output_options)
+
+    copy = command("publish", _publish, _warehouse_options, _output_options)
+    copy.add_argument("--project", required=True)
+    copy.add_argument("--table", required=True, nargs=3, metavar=("DATABASE", "SCHEMA", "NAME"))
+    copy.add_argument("--source", required=True, help="the table's raw rows, as Parquet")
+    copy.add_argument("--on-unsupported", choices=("raise", "null", "skip"), default="raise")
     return parser
 
 
-def _run_query(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _warehouse_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="folder with the warehouse's tables")
+
+
+def _store_options(parser: ArgumentParser) -> None:
+    _warehouse_options(parser)
+    parser.add_argument("--store", required=True, help="folder that keeps state between runs")
+
+
+def _output_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder for what the job writes")
+
+
+def _run_options(parser: ArgumentParser) -> None:
+    _store_options(parser)
+    parser.add_argument("--dry-run", action="store_true", help="show the plan and change nothing")
+    parser.add_argument(
+        "--run-time",
+        type=datetime.fromisoformat,
+        default=datetime.now(timezone.utc),
+        help="identifies the run; repeat it to restart one (default: now)",
+    )
+
+
+def _switch_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--no-access", dest="with_access", action="store_false")
+    parser.add_argument("--no-masking", dest="with_masking", action="store_false")
+
+
+def _request_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--requests", required=True, help="Parquet table listing the requests")
+    parser.add_argument("--manifests", required=True, help="folder of <request_id>.json")
+    parser.add_argument("--access-files", help="folder of <request_id>.yml")
+    parser.add_argument("--masking-files", help="folder of <request_id>.yml")
+
+
+def _store(spark: SparkSession, options: Namespace) -> GovernanceStore:
+    return GovernanceStore(Warehouse(spark, options.warehouse), options.store)
+
+
+def _requests(spark: SparkSession, options: Namespace) -> tuple[DataFrame, RequestFiles]:
+    headers = spark.read.schema(REQUEST_HEADER).parquet(options.requests)
+    return headers, RequestFiles(options.manifests, options.access_files, options.masking_files)
+
+
+def _run_query(spark: SparkSession, options: Namespace) -> None:
     """Run one query."""
-    result = queries.by_name()[options.query](warehouse.spark, warehouse.folder)
+    result = queries.by_name()[options.query](spark, options.warehouse)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
-def _configure_tables(warehouse: Warehouse, options: argparse.Namespace) -> int:
+def _configure_tables(spark: SparkSession, options: Namespace) -> int:
     """Configure all projects whose nodes and rules are loaded as tables."""
-    store = GovernanceStore(warehouse, options.store)
+    store = _store(spark, options)
     script = configure.configure_tables(
-        store, options.run_time, with_access=options.with_access, with_masking=options.with_masking
+        store,
+        options.run_time,
+        with_access=options.with_access,
+        with_masking=options.with_masking,
+        dry_run=options.dry_run,
     )
-    return _summarise(script, store, options.run_time)
+    return _summarise(script, store, options)
 
 
-def _configure_project(warehouse: Warehouse, options: argparse.Namespace) -> int:
+def _configure_project(spark: SparkSession, options: Namespace) -> int:
     """Configure one project from its manifest and rule files."""
-    store = GovernanceStore(warehouse, options.store)
+    store = _store(spark, options)
     script = configure.configure_project(
         options.project,
         RequestFiles(options.manifest, options.access_file, options.masking_file),
@@ -104,35 +147,76 @@ def _configure_project(warehouse: Warehouse, options: argparse.Namespace) -> int
         with_access=options.with_access,
         with_masking=options.with_masking,
         database_override=options.database,
+        dry_run=options.dry_run,
     )
-    return _summarise(script, store, options.run_time)
+    return _summarise(script, store, options)
 
 
-def _configure_requests(warehouse: Warehouse, options: argparse.Namespace) -> int:
+def _configure_requests(spark: SparkSession, options: Namespace) -> int:
     """Configure many projects, each from the files of its newest request."""
-    store = GovernanceStore(warehouse, options.store)
-    headers = warehouse.spark.read.schema(REQUEST_HEADER).parquet(options.requests)
-    folders = RequestFiles(options.manifests, options.access_files, options.masking_files)
-    script = configure.configure_from_folders(headers, folders, store, options.run_time)
-    return _summarise(script, store, options.run_time)
+    store = _store(spark, options)
+    script = configure.configure_from_folders(
+        *_requests(spark, options), store, options.run_time, dry_run=options.dry_run
+    )
+    return _summarise(script, store, options)
+
 
+def _ingest(spark: SparkSession, options: Namespace) -> None:
+    """Turn the files of many requests into tables of nodes, access rules and masked columns."""
+    requests = load_requests(*_requests(spark, options))
+    ingest.ingest_manifests(requests, f"{options.output}/manifests")
+    if options.access_files:
+        ingest.ingest_access_files(requests, f"{options.output}/access")
+    if options.masking_files:
+        ingest.ingest_masking_files(requests, f"{options.output}/masking")
 
-def _run_hooks(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Write the grant and attach scripts of the builds in model_runs."""
-    store = GovernanceStore(warehouse, options.store)
+
+def _run_hooks(spark: SparkSession, options: Namespace) -> None:
+    """Write the grant and attach scripts of all builds in model_runs."""
+    store = _store(spark, options)
     hooks.run_grant_hooks(store, options.output)
     hooks.run_mask_hooks(store, options.output)
 
 
-def _reapply_grants(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _follow_builds(spark: SparkSession, options: Namespace) -> None:
+    """Log the grants and attaches of the builds that reached model_runs since the last call."""
+    store = _store(spark, options)
+    trigger = {"processingTime": options.every} if options.every else {}
+    builds = store.warehouse.stream("model_runs")
+    PostHooks(store, options.output).start(builds, **trigger).awaitTermination()
+
+
+def _reapply_grants(spark: SparkSession, options: Namespace) -> None:
     """Write scripts that issue every stored grant again."""
-    hooks.reapply_all_grants(GovernanceStore(warehouse, options.store), options.output)
+    bulk_access.reapply_all_grants(_store(spark, options), options.output)
+
+
+def _revoke_grants(spark: SparkSession, options: Namespace) -> None:
+    """Write scripts that take back every stored grant."""
+    bulk_access.revoke_all_grants(_store(spark, options), options.output)
+
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Write a copy of a table in which the columns that its project's rules list are masked."""
+    rows = spark.read.parquet(options.source)
+    masks = publish.governed_masks(
+        Warehouse(spark, options.warehouse),
+        options.project,
+        tuple(options.table),
+        rows.schema,
+        on_unsupported=options.on_unsupported,
+    )
+    publish.publish_masked_table(rows, masks, options.output)
+    print("\n".join(f"{name}: {outcome}" for name, outcome, _ in masks.outcomes) or "nothing masked")
 
-def _summarise(script: DataFrame, store: GovernanceStore, run_time: datetime) -> int:
+
+def _summarise(script: DataFrame, store: GovernanceStore, options: Namespace) -> int:
     counts = dict(script.groupBy("phase").count().orderBy("phase").collect())
     print(", ".join(f"{phase}: {count}" for phase, count in counts.items()) or "nothing to change")
-    print(f"scripts: {store.run(run_time).scripts.location()}")
+    if options.dry_run:
+        script.where("phase != 'error'").show(truncate=False)
+    else:
+        print(f"scripts: {store.run(options.run_time).scripts.location()}")
     if "error" in counts:
         script.where("phase = 'error'").select("project_name", "statement").show(truncate=False)
     return int("error" in counts)

@@ -17,21 +17,27 @@ def fnv1a_64(value: Column) -> Column:
     """The signed FNV-1a hash of a bigint's eight little-endian bytes.
 
     ANSI arithmetic raises on overflow, so the state is split at the prime's high bit into a
-    40-bit and a 24-bit part whose products always fit. The eight steps are unrolled because
-    generated code runs them about twenty times faster than `aggregate` with a lambda.
+    40-bit and a 24-bit part, whose products fit for two bytes in a row. The steps are unrolled
+    because generated code runs them about twenty times faster than `aggregate` with a lambda.
     """
     low_bits = 2**_FNV_PRIME_SHIFT - 1
     low_mask, high_mask = _long(low_bits), _long(2 ** (64 - _FNV_PRIME_SHIFT) - 1)
-    byte_mask, factor = _long(0xFF), _long(_FNV_PRIME_REST)
+    zero, byte_mask, factor = _long(0), _long(0xFF), _long(_FNV_PRIME_REST)
+    # Null is put aside and restored at the end, which spares a null check in every step.
+    number, null_or_zero = F.coalesce(value, zero), value.bitwiseAND(zero)
+
+    def mix(state: Column, place: int) -> Column:
+        return state.bitwiseXOR(F.shiftright(number, 8 * place).bitwiseAND(byte_mask))
 
     low, high = _long(_FNV_OFFSET_BASIS & low_bits), _long(_FNV_OFFSET_BASIS >> _FNV_PRIME_SHIFT)
-    for shift in range(0, 64, 8):
-        mixed = low.bitwiseXOR(F.shiftright(value, shift).bitwiseAND(byte_mask))
-        product = mixed * factor
-        carry = F.shiftright(product, _FNV_PRIME_SHIFT)
-        high = (high * factor + carry + mixed).bitwiseAND(high_mask)
-        low = product.bitwiseAND(low_mask)
-    return F.shiftleft(high, _FNV_PRIME_SHIFT).bitwiseOR(low)
+    for place in range(0, 8, 2):
+        first = mix(low, place) * factor
+        mixed = mix(first, place + 1)
+        second = mixed * factor
+        carry = F.shiftright(second, _FNV_PRIME_SHIFT)
+        high = (high * (factor * factor) + first + mixed + carry).bitwiseAND(high_mask)
+        low = second.bitwiseAND(low_mask)
+    return F.shiftleft(high, _FNV_PRIME_SHIFT).bitwiseOR(low).bitwiseOR(null_or_zero)
 
 
 def murmur3_32(value: Column) -> Column:

@@ -11,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"[ \t\r\n]*+"
-_STRING = rf'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}})*+"{_SPACE}'
+_PLAIN = r'(?>[^"\\\x00-\x1f]*)'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+_STRING = rf'"{_PLAIN}(?:{_ESCAPE}{_PLAIN})*+"{_SPACE}'
 _STRING_LIST = rf"\A{_SPACE}\[{_SPACE}(?:{_STRING}(?:,{_SPACE}{_STRING})*+)?\]{_SPACE}\z"
 
 
@@ -30,6 +32,23 @@ def string_list(name: str) -> Column:
     return F.when(is_string_list(name), F.from_json(name, "array<string>"))
 
 
+def searchable_list(name: str) -> Column:
+    """The named column, ready for `lists_prefix`; null unless it is a JSON list of strings.
+
+    Searching the text costs much less than decoding it. Escaped letters are spelled out and escaped
+    quotes are blanked, so that a quote before a word can only be the start of an element.
+    """
+    text = F.col(name)
+    rewritten = F.to_json(F.from_json(text, "array<string>"))
+    spelled_out = F.when(text.contains("\\u00"), rewritten).otherwise(text)
+    return F.when(is_string_list(name), F.replace(spelled_out, F.lit('\\"'), F.lit("_")))
+
+
+def lists_prefix(name: str, words: str) -> Column:
+    """Whether the named `searchable_list` has an element that starts with the ASCII `words`."""
+    return F.col(name).contains(f'"{words}')
+
+
 def whole_document(text: Column, data_type: str) -> Column:
     """`text` parsed as `data_type`; null unless it is exactly one JSON value of that shape."""
     # Inside the envelope, anything after the first value is a syntax error or a second element.

@@ -18,6 +18,7 @@ ACCESS_LEVELS = tuple(LEVEL_PRIVILEGES)
 
 READ, WRITE, OWN = 1, 2, 4
 LEVEL_RIGHTS = {"read": READ, "write": WRITE, "read_write": READ | WRITE, "all": READ | WRITE | OWN}
+PRIVILEGE_RIGHTS = {"ALL": LEVEL_RIGHTS["all"], "INSERT": WRITE, "SELECT": READ, "UPDATE": WRITE}
 
 
 def _case(name: str, outcomes: dict) -> Column:

@@ -23,6 +23,7 @@ MASK_TYPE_NAMES = {
 }
 MASK_TYPES = tuple(MASK_TYPE_NAMES)
 _MASK_TYPE_BY_NAME = {name: kind for kind, names in MASK_TYPE_NAMES.items() for name in names}
+_POLICY_ENDING = rf"(_(?:un)?mask_)({'|'.join(MASK_TYPES)})\z"
 
 # An exemption outranks the mask that everybody gets.
 PUBLIC_PRIORITY = 0
@@ -53,8 +54,17 @@ def policy_name(is_mask: Column) -> Column:
 
 def policy_type(name: str = "policy_name") -> Column:
     """The mask type that a generated policy's name ends in; null for other policies."""
-    pattern = rf"_(?:un)?mask_({'|'.join(MASK_TYPES)})\z"
-    return F.nullif(F.regexp_extract(name, pattern, 1), F.lit(""))
+    return F.nullif(F.regexp_extract(name, _POLICY_ENDING, 2), F.lit(""))
+
+
+def policy_project(name: str = "policy_name") -> Column:
+    """The project that a generated policy's name starts with."""
+    return F.regexp_replace(name, _POLICY_ENDING, "")
+
+
+def retyped_policy(name: str = "policy_name") -> Column:
+    """The generated policy that does what the named one does, for the row's `mask_type`."""
+    return F.concat(F.regexp_replace(name, _POLICY_ENDING, "$1"), "mask_type")
 
 
 def shows_raw_value(name: str = "policy_name") -> Column:

@@ -18,7 +18,8 @@ from tablewarden.functions.mask_types import MASK_TYPES, resolve_mask_type
 
 Mask = Callable[[Column], Column]
 
-_HASHES: dict[str, Mask] = {"varchar": F.md5, "int": murmur3_32, "bigint": fnv1a_64}
+# The mask types that are hashed, each with the Spark type that its hash takes.
+_HASHES = {"varchar": (F.md5, "string"), "int": (murmur3_32, "int"), "bigint": (fnv1a_64, "bigint")}
 
 # The value that stands in for every value of a mask type that is not hashed.
 _CONSTANTS = {
@@ -56,7 +57,7 @@ _MASK_TYPE_BY_SPARK_TYPE = {
 _TEXT_MAP = "map<string,string>"
 
 # Spark reads a char(n) column as a string and keeps its declared type under this metadata key.
-_CHAR_TYPE_METADATA = "__CHAR_VARCHAR_TYPE_STRING"
+CHAR_TYPE_METADATA = "__CHAR_VARCHAR_TYPE_STRING"
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ class ColumnType:
 
         Fixed-width text, times of day and JSON documents all arrive as strings, for example.
         """
-        declared = declared or field.metadata.get(_CHAR_TYPE_METADATA)
+        declared = declared or field.metadata.get(CHAR_TYPE_METADATA)
         if declared:
             width = re.search(r"\(\s*(\d+)", declared)
             return cls(field.dataType, resolve_mask_type(declared), width and int(width[1]))
@@ -83,10 +84,11 @@ class ColumnType:
 
 
 def builtin_mask(value: Column, column_type: ColumnType) -> Column:
-    """`value` under the mask of its type. A constant that does not fit the type becomes null."""
+    """`value` under the mask of its type. A result that does not fit the type becomes null."""
     mask_type, stored = column_type.mask_type, column_type.stored
     if mask_type in _HASHES:
-        return _HASHES[mask_type](value)
+        hashed, input_type = _HASHES[mask_type]
+        return hashed(value.try_cast(input_type)).try_cast(stored)
     constant = _CONSTANTS[mask_type]
     if mask_type == "char":
         return F.lit(constant[: column_type.width or 1])

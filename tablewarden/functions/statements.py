@@ -26,6 +26,9 @@ POLICY_DEFINITIONS = {
     "super": ("super", """json_parse('{"*": "*"}')::super"""),
 }
 
+# How the grant that opens a schema begins.
+USAGE_GRANT = "GRANT USAGE "
+
 
 def render(template: str, **fields: Column) -> Column:
     """Fill each `{name}` of `template` from `fields`, or else from the column of that name."""
@@ -73,6 +76,11 @@ def revoke_statements() -> Column:
     return F.coalesce(on_table, F.array())
 
 
+def revoke_usage_statement() -> Column:
+    """The statement that closes the row's schema to its identity."""
+    return render("REVOKE USAGE ON SCHEMA {schema_name} FROM {who};", who=_identity())
+
+
 def attach_statement() -> Column:
     """The statement that attaches the row's `policy_name` to its column for its grantee."""
     grantee_type, name = F.col("grantee_type"), quoted("grantee")

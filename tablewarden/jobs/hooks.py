@@ -1,27 +1,40 @@
-"""Jobs that restore what the stored state promises: after builds, and after a restore."""
+"""Jobs that run after builds, to restore the grants and masks that rebuilding a table drops."""
 
 from pyspark.sql import DataFrame
 
-from tablewarden.jobs.store import Tables
 from tablewarden.keys import GRANTEE, IDENTITY
 from tablewarden.operators.attachments import attached_tables
 from tablewarden.plans import hooks
-from tablewarden.plans.access import plan_all_grants
+from tablewarden.session import run_together
+from tablewarden.sources.warehouse import Tables
 from tablewarden.storage.scratch import Staging
-from tablewarden.storage.scripts import BuildScripts, ProjectScripts
+from tablewarden.storage.scripts import BuildScripts
 from tablewarden.storage.versioned import VersionedTable
 
 
-def _gated_builds(tables: Tables) -> DataFrame:
-    return hooks.gate_builds(tables["model_runs"], attached_tables(tables["attached_policies"]))
+def gated_builds(tables: Tables) -> DataFrame:
+    """Each build in `model_runs` once, with which hooks it needs."""
+    builds = hooks.distinct_builds(tables["model_runs"])
+    return hooks.gate_builds(builds, attached_tables(tables["attached_policies"]))
+
+
+def stored_grants(tables: Tables) -> DataFrame:
+    """The grants that each table gets after a build."""
+    return hooks.table_grants(tables["access_state"], tables["identities"])
+
+
+def stored_attachments(tables: Tables) -> DataFrame:
+    """The attachments that each table gets after a build that drops its masks."""
+    return hooks.table_attachments(
+        tables["masking_state"], tables["identities"], tables["catalog_columns"]
+    )
 
 
 def run_grant_hooks(tables: Tables, folder: str) -> BuildScripts:
     """Write the grant script of every build in `model_runs` to `folder/grant_scripts`."""
-    grants = hooks.table_grants(tables["access_state"], tables["identities"])
-    statements = hooks.build_grants(hooks.distinct_builds(tables["model_runs"]), grants)
+    builds = hooks.distinct_builds(tables["model_runs"])
     scripts = BuildScripts(tables.spark, f"{folder}/grant_scripts")
-    scripts.replace(scripts.lines(statements, IDENTITY))
+    scripts.replace(scripts.lines(hooks.build_grants(builds, stored_grants(tables)), IDENTITY))
     return scripts
 
 
@@ -31,22 +44,20 @@ def run_mask_hooks(tables: Tables, folder: str) -> BuildScripts:
     A column's public mask comes before its exemptions. Listed columns whose type has no mask are
     reported in `folder/unsupported_columns`.
     """
-    scripts = BuildScripts(tables.spark, f"{folder}/attach_scripts")
-    report = VersionedTable(tables.spark, f"{folder}/unsupported_columns")
-    attachments = hooks.table_attachments(
-        tables["masking_state"], tables["identities"], tables["catalog_columns"]
-    )
-    with Staging(tables.spark) as staging:
-        builds, attachments = staging.keep(_gated_builds(tables)), staging.keep(attachments)
+    spark = tables.spark
+    scripts = BuildScripts(spark, f"{folder}/attach_scripts")
+    report = VersionedTable(spark, f"{folder}/unsupported_columns")
+    with Staging(spark) as staging:
+        builds, attachments = run_together(
+            spark,
+            lambda: staging.keep(gated_builds(tables)),
+            lambda: staging.keep(stored_attachments(tables)),
+        )
         statements = hooks.build_attachments(builds, attachments)
-        scripts.replace(scripts.lines(statements, ["column_name", "priority", *GRANTEE]))
-        report.replace(hooks.unsupported_columns(builds, attachments))
+        lines = scripts.lines(statements, ["column_name", "priority", *GRANTEE])
+        run_together(
+            spark,
+            lambda: scripts.replace(lines),
+            lambda: report.replace(hooks.unsupported_columns(builds, attachments)),
+        )
     return scripts
-
-
-def reapply_all_grants(tables: Tables, folder: str) -> DataFrame:
-    """Write a script per project with all its stored grants, and return their rows."""
-    plan = plan_all_grants(tables["access_state"], tables["identities"], tables["catalog_columns"])
-    saved = VersionedTable(tables.spark, f"{folder}/plan").replace(plan)
-    ProjectScripts(tables.spark, f"{folder}/scripts").write(saved)
-    return saved

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablewarden.operators.masking_rules import list_masked_columns
 from tablewarden.operators.requests import parse_requests, rejections
 from tablewarden.operators.skew import spread
+from tablewarden.session import run_together
 from tablewarden.sources.manifests import parse_manifest
 from tablewarden.sources.rule_files import parse_access_file, parse_masking_file
 from tablewarden.storage.scratch import Staging
@@ -80,8 +81,12 @@ def _ingest(
     with Staging(spark) as staging:
         files = staging.keep(parsed).withColumn("detail", fault).withColumn("reason", F.expr(reason))
         unusable = files.where("reason IS NOT NULL")
-        VersionedTable(spark, f"{folder}/quarantine").replace(
-            unusable.select("request_id", "project_name", "reason", "detail")
+        usable = flatten(files.where("reason IS NULL"))
+        _, rows = run_together(
+            spark,
+            lambda: VersionedTable(spark, f"{folder}/quarantine").replace(
+                unusable.select("request_id", "project_name", "reason", "detail")
+            ),
+            lambda: VersionedTable(spark, f"{folder}/{table}").replace(usable),
         )
-        rows = flatten(files.where("reason IS NULL"))
-        return VersionedTable(spark, f"{folder}/{table}").replace(rows)
+    return rows

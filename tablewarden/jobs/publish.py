@@ -6,27 +6,49 @@ of a masked column reaches a disk.
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewarden.errors import UnsupportedColumnTypeError
 from tablewarden.functions.timestamps import utc_day
-from tablewarden.operators.column_masks import TableMasks, column
+from tablewarden.keys import TableName
+from tablewarden.operators.catalog import declared_types
+from tablewarden.operators.column_masks import OnUnsupported, TableMasks, column
+from tablewarden.operators.masking_rules import columns_to_mask
 from tablewarden.operators.ordering import last_per_key
+from tablewarden.session import run_together
 from tablewarden.sources.schemas import literal_table
+from tablewarden.sources.warehouse import Tables
 from tablewarden.storage.versioned import MERGE_NUMBER, MergedTable, VersionedTable
 
 
+def governed_masks(
+    tables: Tables, project_name: str, table: TableName, schema: StructType, **options
+) -> TableMasks:
+    """The masks that a project's rules put on a table, by the types that the catalogue declares.
+
+    `options` are those of `TableMasks`.
+    """
+    listed = columns_to_mask(tables["masking_rules"], project_name, table[-1])
+    declared = declared_types(tables["catalog_columns"], table, listed)
+    return TableMasks(schema, listed, declared_types=declared, **options)
+
+
 def publish_masked_table(rows: DataFrame, masks: TableMasks, folder: str) -> DataFrame:
     """Replace `folder/copy` by the masked `rows`, as one change, and return the copy.
 
     `folder/mask_report` says what became of each listed column.
     """
     spark = rows.sparkSession
-    VersionedTable(spark, f"{folder}/mask_report").replace(masks.report(spark))
-    return VersionedTable(spark, f"{folder}/copy").replace(masks.apply(rows))
+    copy, _ = run_together(
+        spark,
+        lambda: VersionedTable(spark, f"{folder}/copy").replace(masks.apply(rows)),
+        lambda: VersionedTable(spark, f"{folder}/mask_report").replace(masks.report(spark)),
+    )
+    return copy
 
 
 def export_masked_tables(
@@ -41,11 +63,16 @@ def export_masked_tables(
         name: TableMasks(rows.schema, columns).apply(rows)
         for name, (rows, columns) in tables.items()
     }
-    copies = {}
-    for name, rows in masked.items():
-        copy = VersionedTable(rows.sparkSession, f"{folder}/{name}")
-        copies[name] = copy.read() if copy.has(label) else copy.replace(rows, label)
-    return copies
+    if not masked:
+        return {}
+    spark = next(iter(masked.values())).sparkSession
+
+    def write(name: str) -> DataFrame:
+        copy = VersionedTable(spark, f"{folder}/{name}")
+        return copy.read() if copy.has(label) else copy.replace(masked[name], label)
+
+    copies = run_together(spark, *(partial(write, name) for name in masked))
+    return dict(zip(masked, copies, strict=True))
 
 
 def compare_unsupported_modes(rows: DataFrame, columns: Sequence[str], folder: str) -> DataFrame:
@@ -54,8 +81,8 @@ def compare_unsupported_modes(rows: DataFrame, columns: Sequence[str], folder: s
     Returns, per `mode` and listed column, its `outcome` and the copy's number of `filled_rows`.
     """
     spark = rows.sparkSession
-    reports = []
-    for mode in ("skip", "null", "raise"):
+
+    def try_mode(mode: OnUnsupported) -> DataFrame:
         try:
             masks = TableMasks(rows.schema, columns, on_unsupported=mode)
         except UnsupportedColumnTypeError:
@@ -64,7 +91,9 @@ def compare_unsupported_modes(rows: DataFrame, columns: Sequence[str], folder: s
             report = literal_table(spark, refused, schema)
         else:
             report = _filled_rows(publish_masked_table(rows, masks, f"{folder}/{mode}"), masks)
-        reports.append(report.select(F.lit(mode).alias("mode"), "*"))
+        return report.select(F.lit(mode).alias("mode"), "*")
+
+    reports = run_together(spark, *(partial(try_mode, mode) for mode in ("skip", "null", "raise")))
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -15,3 +15,6 @@ CATALOG_COLUMN = (*CATALOG_TABLE, "column_name")
 
 PROJECT_DATABASE = ("project_name", "database_name")
 PROJECT_TABLE = ("project_name", *TABLE)
+
+# One table, given as its database, its schema and its own name.
+TableName = tuple[str, str, str]

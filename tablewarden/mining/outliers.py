@@ -6,7 +6,7 @@ that predicts its access best becomes its peers. Counting is per group, so ident
 compared in pairs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.levels import LEVEL_RIGHTS, level_of
@@ -30,30 +30,36 @@ def unusual_grants(
 ) -> DataFrame:
     """The entitlements that stand out, with `rank` 1 for the oddest.
 
-    `expected_share` estimates how many of the identity's peers hold at least the same level on the
-    table, and `usual_share` is its mean over all the identity's entitlements. An entitlement stands
-    out if the first is at most `max_share` although the second is at least `min_usual_share`: an
-    identity that is unlike all its peers has no usual access to deviate from. `score` is the
-    surprise in bits, raised a little for levels that give several rights.
+    `peers_with_access` hold at least the same level on the table. `usual_share` is their share of
+    the peers, averaged over the identity's entitlements, and `expected_share` is that share for
+    this one, smoothed by the peers' presence around the table. An entitlement stands out if it is
+    at most `max_share` although the usual share is at least `min_usual_share`: an identity that is
+    unlike all its peers has no usual access to deviate from. `score` is the surprise in bits,
+    raised a little for levels that give several rights.
     """
     held = checkpoint(for_existing_identities(rights, identities))
     groups = checkpoint(_peer_groups(held, identities).where(F.col("peer_count") >= min_peers))
-    predicted = checkpoint(_with_expected_share(skew_join(held, groups, IDENTITY)))
+    compared = checkpoint(_with_peers_with_access(skew_join(held, groups, IDENTITY)))
 
-    # Decimal sums do not depend on the order of rows, so every run picks the same group.
-    usual = F.avg(F.col("expected_share").cast("decimal(7,6)")).cast("double").alias("usual_share")
-    fits = predicted.groupBy(*IDENTITY, "peer_group").agg(usual)
+    usual = F.expr("(sum(peers_with_access) / count(*) + 0.5) / (peer_count + 1) AS usual_share")
+    fits = compared.groupBy(*IDENTITY, "peer_group", "peer_count").agg(usual).drop("peer_count")
     peers = last_per_key(fits, IDENTITY, ["usual_share", "peer_group"])
-    unusual = skew_join(
-        predicted.where(F.col("expected_share") <= max_share),
+    # Smoothing can only raise a share, so it is spent on the entitlements that are rare without it.
+    rare = skew_join(
+        compared.where(F.expr("peers_with_access / (peer_count + 1)") <= max_share),
         peers.where(F.col("usual_share") >= min_usual_share),
         [*IDENTITY, "peer_group"],
-    ).select(
-        *IDENTITY,
-        *TABLE,
-        level_of("rights").alias("access_level"),
-        F.expr("log2(bit_count(rights) / expected_share) AS score"),
-        *("expected_share", "usual_share", "peer_group", "peer_count", "peers_with_access"),
+    )
+    unusual = (
+        _with_expected_share(rare, held, groups)
+        .where(F.col("expected_share") <= max_share)
+        .select(
+            *IDENTITY,
+            *TABLE,
+            level_of("rights").alias("access_level"),
+            F.expr("log2(bit_count(rights) / expected_share) AS score"),
+            *("expected_share", "usual_share", "peer_group", "peer_count", "peers_with_access"),
+        )
     )
     ranked = number_rows(unusual, [], [F.desc("score"), *IDENTITY, *TABLE], "rank")
     return ranked.select("rank", *unusual.columns)
@@ -77,24 +83,32 @@ def _peer_groups(held: DataFrame, identities: DataFrame) -> DataFrame:
     return skew_join(groups, sizes, ["peer_group"])
 
 
-def _with_expected_share(in_group: DataFrame) -> DataFrame:
-    """Add `peers_with_access` and `expected_share` to each entitlement in each peer group.
+def _with_peers_with_access(in_group: DataFrame) -> DataFrame:
+    """Add `peers_with_access` to each entitlement in each peer group."""
+    key = ["peer_group", *TABLE]
+    levels = list(LEVEL_RIGHTS.values())
+    holders = in_group.groupBy(*key).agg(
+        F.array(*(F.expr(f"count_if((rights & {bits}) = {bits})") for bits in levels)).alias("_held")
+    )
+    of_own_level = F.map_from_arrays(F.lit(levels), "_held")[F.col("rights")]
+    counted = skew_join(in_group, holders, key).withColumn("peers_with_access", of_own_level - 1)
+    return counted.drop("_held")
+
+
+def _with_expected_share(entitlements: DataFrame, held: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add `expected_share` to entitlements that have their peer group and `peers_with_access`.
 
     The share of peers in the database smooths their share in the schema, which smooths that on the
     table. So a grant far from all that the peers touch is rarer than one next door.
     """
-    smoothed = F.expr("(peers_with_access + expected_share) / (peer_count + 1)")
-    anything = F.count_distinct(*IDENTITY), "holders"
-    per_level = ", ".join(f"{b}, count_if((rights & {b}) = {b})" for b in LEVEL_RIGHTS.values())
-    as_much = F.expr(f"map({per_level})"), "holders[rights]"
-
-    rows = in_group.withColumn("expected_share", F.lit(0.5))
-    for grain, (count, own) in ((SCHEMA[:1], anything), (SCHEMA, anything), (TABLE, as_much)):
-        key = ["peer_group", *grain]
-        rows = (
-            skew_join(rows, in_group.groupBy(*key).agg(count.alias("holders")), key)
-            .withColumn("peers_with_access", F.expr(own) - 1)
-            .withColumn("expected_share", smoothed)
-            .drop("holders")
-        )
-    return rows
+    present = skew_join(held.select(*IDENTITY, *SCHEMA).distinct(), groups, IDENTITY)
+    rows = entitlements.withColumn("expected_share", F.lit(0.5))
+
+    def smoothed(peers: str) -> Column:
+        return F.expr(f"({peers} + expected_share) / (peer_count + 1)")
+
+    for key in (["peer_group", "database_name"], ["peer_group", *SCHEMA]):
+        holders = present.groupBy(*key).agg(F.count_distinct(*IDENTITY).alias("holders"))
+        rows = skew_join(rows, holders, key)
+        rows = rows.withColumn("expected_share", smoothed("holders - 1")).drop("holders")
+    return rows.withColumn("expected_share", smoothed("peers_with_access"))

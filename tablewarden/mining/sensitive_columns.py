@@ -17,6 +17,7 @@ from tablewarden.keys import CATALOG_COLUMN, COLUMN, TABLE
 from tablewarden.operators.catalog import by_model_name, by_table_name
 from tablewarden.operators.masking_rules import listed_columns
 from tablewarden.operators.skew import skew_join
+from tablewarden.session import run_together
 from tablewarden.sources.schemas import literal_table
 from tablewarden.storage.scratch import checkpoint
 from tablewarden.storage.versioned import VersionedTable
@@ -112,8 +113,12 @@ def suggest_masked_columns(
     spark = catalog_columns.sparkSession
     labelled = checkpoint(label_columns(masked_nodes, catalog_columns))
     model = train(labelled)
-    model.save(f"{folder}/model")
-    scores = score_columns(model, labelled).drop("data_type")
-    scores = VersionedTable(spark, f"{folder}/scores").replace(scores)
-    VersionedTable(spark, f"{folder}/quality").replace(held_out_quality(scores))
+
+    def score_and_report() -> DataFrame:
+        scored = score_columns(model, labelled).drop("data_type")
+        stored = VersionedTable(spark, f"{folder}/scores").replace(scored)
+        VersionedTable(spark, f"{folder}/quality").replace(held_out_quality(stored))
+        return stored
+
+    scores, _ = run_together(spark, score_and_report, lambda: model.save(f"{folder}/model"))
     return scores

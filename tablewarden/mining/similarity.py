@@ -1,84 +1,86 @@
 """Pairs of identities with nearly the same entitlements, as candidates for one shared role.
 
-Identities with equal entitlements are first merged into one *profile*. MinHash bands then propose
-pairs of profiles, and each proposal is verified exactly. Fingerprints and signatures are plain
-aggregates, so the entitlements of a far-reaching identity are never gathered in one task, and a
-table that everybody can read proposes no pairs by itself.
+Identities with equal entitlements are first merged into one *profile*. Two profiles can only be
+similar if they share one of their rarest entitlements (prefix filtering: Bayardo, Ma and Srikant,
+"Scaling Up All Pairs Similarity Search", 2007), so only those propose pairs, and tables that
+everybody can read propose none. Each proposal is then verified by a join, so the entitlements of a
+far-reaching identity are never gathered in one task.
 """
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.hashing import set_fingerprint
 from tablewarden.keys import IDENTITY, TABLE
+from tablewarden.operators.ordering import number_rows
 from tablewarden.operators.skew import skew_join, tiled_join
 from tablewarden.storage.scratch import checkpoint
 
 ENTITLEMENT = (*TABLE, "access_level")
-HASHES_PER_BAND = 5
-MISS_RATE = 0.001
 
 
 def similar_identities(
     privileges: DataFrame, threshold: float = 0.8, min_entitlements: int = 5
 ) -> DataFrame:
-    """The pairs whose entitlements have a Jaccard `similarity` of at least `threshold`.
-
-    Every returned pair qualifies and carries exact figures. Identical pairs are all found; any
-    other qualifying pair is missed with a probability of at most `MISS_RATE`.
-    """
-    if not 0 < threshold < 1:
-        raise ValueError("threshold must lie strictly between 0 and 1")
+    """All pairs whose entitlements have a Jaccard `similarity` of at least `threshold`."""
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
     entitlements = checkpoint(privileges.select(*IDENTITY, *ENTITLEMENT).distinct())
     members = checkpoint(
         entitlements.groupBy(*IDENTITY)
         .agg(set_fingerprint(*ENTITLEMENT).alias("profile"), F.count("*").alias("size"))
         .where(F.col("size") >= min_entitlements)
     )
-    profiles = checkpoint(
-        skew_join(entitlements, members, IDENTITY).select("profile", "size", *ENTITLEMENT).distinct()
+    profiles = members.groupBy("profile", "size").agg(
+        F.count("*").alias("member_count"), F.min(F.struct(*IDENTITY)).alias("first")
     )
-    identical = (
-        members.groupBy("profile", "size")
-        .count()
-        .where("count > 1")
-        .selectExpr("profile", "profile AS other", "size AS shared_count", "1D AS similarity")
+    first_members = profiles.select("profile", "size", "first.*")
+    items = checkpoint(skew_join(entitlements, first_members, IDENTITY).drop(*IDENTITY))
+    identical = profiles.where("member_count > 1").selectExpr(
+        "profile", "profile AS other", "size AS shared_count", "1D AS similarity"
     )
-    near = _verify(_candidates(profiles, threshold), profiles, threshold)
+    near = _verify(_candidates(items, threshold), items, threshold)
     return _member_pairs(checkpoint(identical.unionByName(near)), members)
 
 
-def _candidates(profiles: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of profiles, of compatible size, that agree on a whole band of their signatures."""
-    bands = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**HASHES_PER_BAND))
-    minima = ", ".join(f"min(xxhash64(item, band, {row}))" for row in range(HASHES_PER_BAND))
-    buckets = checkpoint(
-        profiles.select("profile", "size", F.xxhash64(*ENTITLEMENT).alias("item"))
-        .withColumn("band", F.explode(F.lit(list(range(bands)))))
-        .groupBy("profile", "size", "band")
-        .agg(F.expr(f"xxhash64({minima}) AS bucket"))
-        .drop("band")
+def _similarity(shared: str, other_size: str = "other_size") -> Column:
+    return F.expr(f"{shared} / (size + {other_size} - {shared})")
+
+
+def _candidates(items: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of profiles that could qualify, judging by the rarest item that they share.
+
+    With a profile's items in order of rarity, `rest` counts an item and those after it. Two
+    profiles share no more items than the smaller `rest` of the first one that they have in common.
+    """
+    hashed = items.select("profile", "size", F.xxhash64(*ENTITLEMENT).alias("item"))
+    holders = hashed.groupBy("item").agg(F.count("*").alias("holders"))
+    commonest_first = [F.desc("holders"), "item"]
+    ranked = number_rows(skew_join(hashed, holders, ["item"]), ["profile"], commonest_first, "rest")
+    rare = checkpoint(
+        ranked.where((F.col("holders") > 1) & (F.expr("rest / size") >= threshold)).select(
+            "item", "profile", "size", "rest"
+        )
     )
-    others = buckets.toDF("other", "other_size", "bucket")
-    size_ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
+    # Each pair is proposed from its smaller profile, which needs fewer of its items for that.
+    smaller = rare.where(_similarity("rest", other_size="size") >= threshold)
     return (
-        tiled_join(buckets, others, ["bucket"])
-        .where((F.col("profile") < F.col("other")) & (size_ratio >= threshold))
-        .drop("bucket")
+        tiled_join(smaller, rare.toDF("item", "other", "other_size", "other_rest"), ["item"])
+        .where("size < other_size OR size = other_size AND profile < other")
+        .where(_similarity("least(rest, other_rest)") >= threshold)
+        .select("profile", "size", "other", "other_size")
         .distinct()
     )
 
 
-def _verify(candidates: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
-    items = profiles.drop("size")
+def _verify(candidates: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    own = items.drop("size")
+    others = own.withColumnRenamed("profile", "other")
     return (
-        skew_join(candidates, items, ["profile"])
-        .join(items.withColumnRenamed("profile", "other"), ["other", *ENTITLEMENT], "left_semi")
+        skew_join(skew_join(candidates, own, ["profile"]), others, others.columns, "left_semi")
         .groupBy("profile", "other", "size", "other_size")
         .agg(F.count("*").alias("shared_count"))
-        .withColumn("similarity", F.expr("shared_count / (size + other_size - shared_count)"))
+        .withColumn("similarity", _similarity("shared_count"))
         .where(F.col("similarity") >= threshold)
         .drop("size", "other_size")
     )

@@ -39,9 +39,7 @@ def prefix_join(rows: DataFrame, rules: DataFrame, scope: Sequence[str]) -> Data
     def join(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
         # Nearly every node of a project lies under the root and under one top-level folder.
         salts = F.when(path_depth("_folder") < 2, SALTS).otherwise(1)
-        # Both sides are exploded, which Spark's size estimates ignore, so neither is broadcast.
-        shuffled = right.hint("merge")
-        return salted_join(left, shuffled, [*scope, *on], spread_by=["path_key"], salts=salts)
+        return salted_join(left, right, [*scope, *on], spread_by=["path_key"], salts=salts)
 
     prefixes = (
         join(folders, lengths, "_folder")

@@ -8,10 +8,11 @@ from tablewarden.functions.mask_types import (
     EXEMPT_PRIORITY,
     PUBLIC_PRIORITY,
     policy_name,
+    policy_type,
     shows_raw_value,
 )
 from tablewarden.keys import COLUMN, GRANTEE, PROJECT_TABLE, TABLE
-from tablewarden.operators.catalog import by_model_name, on_existing_objects
+from tablewarden.operators.catalog import by_model_name, on_existing_objects, with_column_types
 from tablewarden.operators.skew import skew_join
 
 ATTACHMENT = ("project_name", *COLUMN, *GRANTEE)
@@ -35,6 +36,15 @@ def publicly_masked_columns(attached_policies: DataFrame) -> DataFrame:
     return readable_attachments(public_masks).select(*COLUMN).distinct()
 
 
+def retyped_attachments(attached_policies: DataFrame, catalog_columns: DataFrame) -> DataFrame:
+    """The attachments whose generated policy's `policy_type` is not their column's `mask_type`."""
+    typed = attached_policies.withColumn("policy_type", policy_type())
+    generated = readable_attachments(typed.where("policy_type IS NOT NULL"))
+    return with_column_types(generated, catalog_columns).where(
+        "data_type IS NOT NULL AND NOT mask_type <=> policy_type"
+    )
+
+
 def attached_tables(attached_policies: DataFrame) -> DataFrame:
     """Each table with any attachment, readable or not."""
     return by_model_name(attached_policies).select(*TABLE).distinct()

@@ -1,11 +1,13 @@
 """What exists in the warehouse now: its tables and views, and their columns' mask types."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.mask_types import base_type, mask_type_of
 from tablewarden.functions.nodes import object_kind
-from tablewarden.keys import CATALOG_COLUMN, COLUMN, NODE, TABLE
+from tablewarden.keys import CATALOG_COLUMN, CATALOG_TABLE, COLUMN, NODE, TABLE, TableName
 from tablewarden.operators.skew import skew_join
 
 
@@ -19,6 +21,21 @@ def by_table_name(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("model_name", "table_name")
 
 
+def of_table(rows: DataFrame, table: TableName) -> DataFrame:
+    """The rows of a warehouse catalogue that are about one table."""
+    for key, name in zip(CATALOG_TABLE, table, strict=True):
+        rows = rows.where(F.col(key) == name)
+    return rows
+
+
+def declared_types(
+    catalog_columns: DataFrame, table: TableName, columns: Sequence[str]
+) -> dict[str, str]:
+    """The declared type of each of the `columns` that the table has."""
+    listed = of_table(catalog_columns, table).where(F.col("column_name").isin(*columns))
+    return dict(listed.select("column_name", "data_type").take(len(columns)))
+
+
 def _object_rows(catalog_columns: DataFrame) -> DataFrame:
     kind = F.when(F.lower("table_type") == "base table", "table").otherwise("view")
     return by_model_name(catalog_columns).select(*TABLE, kind.alias("object_kind"))

@@ -102,7 +102,8 @@ class TableMasks:
                 return column(name)
             if unless is None:
                 return self.masks[name].alias(name)
-            return F.when(unless(name), column(name)).otherwise(self.masks[name]).alias(name)
+            # Inside a branch of `when`, Spark would compute a hash's shared steps many times over.
+            return F.array(self.masks[name], column(name))[unless(name).cast("int")].alias(name)
 
         return [shown(name) for name in names]
 

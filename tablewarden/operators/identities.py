@@ -60,13 +60,18 @@ def check_access_identities(
     return report
 
 
-def unknown_mask_grantees(attachment_diff: DataFrame, identities: DataFrame) -> DataFrame:
-    """The absent users and roles that a project is about to exempt, and on how many columns."""
+def unknown_exemptions(attachment_diff: DataFrame, identities: DataFrame) -> DataFrame:
+    """The rows of the diff that would exempt a user or role that does not exist."""
     exemptions = attachment_diff.where(
         (F.col("action") == "attach") & F.col("grantee_type").isin(*EXEMPTABLE_TYPES)
     )
+    return skew_join(exemptions, as_grantees(identities), GRANTEE, "left_anti")
+
+
+def unknown_mask_grantees(attachment_diff: DataFrame, identities: DataFrame) -> DataFrame:
+    """The absent users and roles that a project is about to exempt, and on how many columns."""
     return (
-        skew_join(exemptions, as_grantees(identities), GRANTEE, "left_anti")
+        unknown_exemptions(attachment_diff, identities)
         .groupBy("project_name", *GRANTEE)
         .agg(F.count_distinct(*COLUMN).alias("column_count"))
     )

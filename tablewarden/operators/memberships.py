@@ -19,16 +19,23 @@ def direct_memberships(identities: DataFrame) -> DataFrame:
     return skew_join(named, existing, HELD, "left_semi").select(*IDENTITY, *HELD)
 
 
-def role_closure(identities: DataFrame) -> DataFrame:
+def role_closure(identities: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Each identity with every other that it holds at any depth, and the shortest `distance`.
 
     Only identities that are themselves held can pass a membership on. They are few beside the
     users, so the iteration runs on them alone and everybody else is attached in one last join.
+    With `among`, that join lists only the holders of those identities.
     """
     direct = checkpoint(direct_memberships(identities).withColumn("distance", F.lit(1)))
     held = direct.select(*HELD).distinct().toDF(*IDENTITY)
-    nested = _shortest_routes(direct.join(held, list(IDENTITY), "left_semi"))
-    return _shortest(direct.unionByName(_continued(direct, nested)))
+    nested = _shortest_routes(skew_join(direct, held, IDENTITY, "left_semi"))
+
+    def wanted(routes: DataFrame) -> DataFrame:
+        if among is None:
+            return routes
+        return skew_join(routes, among.select(*IDENTITY).toDF(*HELD), HELD, "left_semi")
+
+    return _shortest(wanted(direct).unionByName(_continued(direct, wanted(nested))))
 
 
 def _shortest_routes(memberships: DataFrame) -> DataFrame:
@@ -57,24 +64,22 @@ def _shortest(routes: DataFrame) -> DataFrame:
     )
 
 
-def user_sources(identities: DataFrame) -> DataFrame:
-    """Each `user_name` with every identity whose rights it enjoys: itself and all that it holds."""
+def user_sources(identities: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Each `user_name` with every identity whose rights it enjoys: itself and all that it holds.
+
+    `among` narrows the held identities as in `role_closure`.
+    """
     is_user = "identity_type = 'user'"
+    themselves = identities.where(is_user).select("identity_name", *IDENTITY)
+    held = role_closure(identities, among).where(is_user).select("identity_name", *HELD)
     columns = ("user_name", *IDENTITY)
-    themselves = identities.where(is_user).select("identity_name", *IDENTITY).toDF(*columns)
-    held = role_closure(identities).where(is_user).select("identity_name", *HELD).toDF(*columns)
-    return checkpoint(themselves.unionByName(held))
-
-
-def user_rights(sources: DataFrame, rights: DataFrame) -> DataFrame:
-    """One row per user, table and source that has `rights` on the table."""
-    return tiled_join(sources, checkpoint(rights), IDENTITY)
+    return checkpoint(themselves.toDF(*columns).unionByName(held.toDF(*columns)))
 
 
 def user_privileges(sources: DataFrame, rights: DataFrame) -> DataFrame:
-    """What each user can do on each table when the rights of all its sources add up."""
+    """What each user can do on each table when the `rights` of all its sources add up."""
     return (
-        user_rights(sources, rights)
+        tiled_join(sources, rights, IDENTITY)
         .groupBy("user_name", *TABLE)
         .agg(
             F.bit_or("rights").alias("rights"),

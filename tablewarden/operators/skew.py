@@ -1,18 +1,19 @@
 """Joins that stay balanced when one project, identity or table holds much of the data.
 
 * `skew_join` suits any join without much fan-out. It leaves the splitting to adaptive execution.
-* `salted_join` suits a lookup far smaller than the rows, and streams, which are not adaptive.
+* `Lookup` suits a table far smaller than the rows that it is joined to, and streams, which are not
+  adaptive. It is broadcast if it measures small enough, and goes through `salted_join` if not.
 * `tiled_join` suits many-to-many joins, whose hot output Spark cannot foresee from their input.
-
-None of them forces a broadcast of its inputs: Spark decides that from their sizes.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.session import task_count
+from tablewarden.session import broadcast_limit, task_count
+from tablewarden.storage.scratch import Keep, checkpoint
 
 SALTS = 8
 TILE_SIDE = 512
@@ -50,11 +51,50 @@ def salted_join(
     """An inner or left join that deals each key's `rows` out to `salts` tasks by `spread_by`.
 
     `lookup` is copied as many times. `salts` may be an expression over the join keys, so as to
-    salt only those that can be hot.
+    salt only those that can be hot. Adaptive execution splits further what is still too large.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts) - 1)))
-    return skew_join(salted, copies, [*on, "_salt"], how).drop("_salt")
+    # Spark's size estimate ignores the copies, so it must not decide on a broadcast from it.
+    return skew_join(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A measured table with few rows per `key`, to be joined to many rows or to a stream.
+
+    Spark takes an aggregate to be about as large as its input, and would shuffle the many rows even
+    for a tiny lookup. With the true size known, a small one is joined without any shuffle.
+    """
+
+    table: DataFrame
+    key: Sequence[str]
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, key: Sequence[str], keep: Keep = checkpoint) -> "Lookup":
+        """Compute and `keep` the table, and compare its size with the session's broadcast limit."""
+        kept = keep(table)
+        (size,) = kept.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+        return cls(kept, key, size <= broadcast_limit(table.sparkSession))
+
+    def where(self, condition: str) -> "Lookup":
+        """The part of the lookup that meets the SQL `condition`."""
+        return replace(self, table=self.table.where(condition))
+
+    def select(self, *columns: str | Column) -> "Lookup":
+        """The lookup with only its key and these `columns`."""
+        return replace(self, table=self.table.select(*self.key, *columns))
+
+    def join(self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[str]) -> DataFrame:
+        """An inner or left join of `rows` with the lookup. `spread_by` varies within a hot key."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(self.key), how)
+        return salted_join(rows, self.table, self.key, how, spread_by=spread_by)
+
+    def matching(self, rows: DataFrame, *, spread_by: Sequence[str]) -> DataFrame:
+        """The `rows` whose key the lookup has."""
+        return self.join(rows, "left_semi", spread_by=spread_by)
 
 
 def tiled_join(
@@ -83,10 +123,12 @@ def tiled_join(
         .selectExpr("_key_hash", "_rows", "ceil(tiles / _rows) AS _columns")
     )
     tile = [*on, "_row", "_column"]
+    # The partition tells apart copies of one row, and unlike a random number survives a retry.
+    row_hash = "xxhash64(*, spark_partition_id()) AS _row_hash"
 
     def deal(side: DataFrame, own: str, across: str) -> DataFrame:
         placed = (
-            side.selectExpr("*", key_hash, "xxhash64(*) AS _row_hash")
+            side.selectExpr("*", key_hash, row_hash)
             .join(F.broadcast(grids), "_key_hash", "left")
             .selectExpr(
                 *side.columns,

@@ -1,27 +1,26 @@
 """Reading and renewing the access and masking state that configure runs store."""
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.json_text import string_list, whole_document
-from tablewarden.functions.levels import LEVEL_RIGHTS, READ, WRITE, level_of
+from tablewarden.functions.json_text import lists_prefix, searchable_list, whole_document
+from tablewarden.functions.levels import PRIVILEGE_RIGHTS, level_of
 from tablewarden.functions.timestamps import wall_clock
 from tablewarden.keys import IDENTITY, PROJECT, PROJECT_TABLE, TABLE
 from tablewarden.operators.access import with_statements
 from tablewarden.operators.masking_rules import clean_masked_columns
-from tablewarden.operators.skew import salted_join
+from tablewarden.operators.skew import Lookup
 from tablewarden.sources.schemas import MASKED_COLUMNS
-
-# The rights that each table privilege gives, in alphabetical order.
-_PRIVILEGE_RIGHTS = {"ALL": LEVEL_RIGHTS["all"], "INSERT": WRITE, "SELECT": READ, "UPDATE": WRITE}
+from tablewarden.storage.versioned import MERGE_NUMBER
 
 
 def with_currency(state: DataFrame) -> DataFrame:
     """Add `is_current`: whether the row stems from its project's newest run."""
     newest = state.groupBy(*PROJECT).agg(F.max("created_timestamp").alias("_newest"))
-    joined = salted_join(state, newest, PROJECT, spread_by=TABLE)
+    joined = Lookup.of(newest, PROJECT).join(state, spread_by=TABLE)
     return joined.selectExpr(*state.columns, "created_timestamp = _newest AS is_current")
 
 
@@ -30,27 +29,25 @@ def current_rows(state: DataFrame) -> DataFrame:
     return with_currency(state).where("is_current").drop("is_current")
 
 
-def _per_privilege(template: str) -> list[str]:
-    """A piece of SQL for each privilege, with its `{name}`, `{bit}` and `{rights}` filled in."""
-    return [
-        template.format(name=name, bit=1 << place, rights=rights)
-        for place, (name, rights) in enumerate(_PRIVILEGE_RIGHTS.items())
-    ]
+def _flag(privilege: str) -> str:
+    return f"has_{privilege.lower()}"
 
 
-def _granted(access_state: DataFrame, value: str, name: str) -> DataFrame:
-    """The current rows with column `name`: the bitwise or of `value` over their privileges."""
-    branches = " ".join(_per_privilege("WHEN startswith(statement, 'GRANT {name} ') THEN " + value))
-    folded = f"aggregate(grants, 0, (bits, statement) -> bits | CASE {branches} ELSE 0 END)"
-    parsed = access_state.withColumn("grants", string_list("grants")).selectExpr(
-        *PROJECT_TABLE, *IDENTITY, "created_timestamp", f"coalesce({folded}, 0) AS {name}"
-    )
-    return current_rows(parsed)
+def _current_flags(access_state: DataFrame) -> DataFrame:
+    """The current rows, with their grants reduced to a `_flag` per table privilege."""
+    flags = (lists_prefix("grants", f"GRANT {name} ").alias(_flag(name)) for name in PRIVILEGE_RIGHTS)
+    searchable = access_state.withColumn("grants", searchable_list("grants"))
+    return current_rows(searchable.select(*PROJECT_TABLE, *IDENTITY, "created_timestamp", *flags))
+
+
+def _flagged_rights() -> Column:
+    each = (F.expr(f"if({_flag(name)}, {bits}, 0)") for name, bits in PRIVILEGE_RIGHTS.items())
+    return reduce(lambda rights, more: rights.bitwiseOR(more), each).alias("rights")
 
 
 def stored_rights(access_state: DataFrame) -> DataFrame:
     """Each current row's `rights`; 0 if its grants give no table privilege or are unreadable."""
-    return _granted(access_state, "{rights}", "rights")
+    return _current_flags(access_state).select(*PROJECT_TABLE, *IDENTITY, _flagged_rights())
 
 
 def current_rights(access_state: DataFrame) -> DataFrame:
@@ -62,14 +59,13 @@ def current_rights(access_state: DataFrame) -> DataFrame:
 def current_privileges(access_state: DataFrame) -> DataFrame:
     """Who holds which `privileges`, and so which `access_level`, by each project's newest state."""
     pair = [*PROJECT_TABLE, *IDENTITY]
-    names = ", ".join(_per_privilege("if((bits & {bit}) != 0, '{name}', NULL)"))
-    rights = " | ".join(_per_privilege("if((bits & {bit}) != 0, {rights}, 0)"))
+    held = (F.when(F.col(_flag(name)), name) for name in PRIVILEGE_RIGHTS)
     return (
-        _granted(access_state, "{bit}", "bits")
+        _current_flags(access_state)
         .groupBy(*pair)
-        .agg(F.bit_or("bits").alias("bits"))
-        .where("bits > 0")
-        .selectExpr(*pair, f"concat_ws(',', {names}) AS privileges", f"{rights} AS rights")
+        .agg(*(F.bool_or(flag).alias(flag) for flag in map(_flag, PRIVILEGE_RIGHTS)))
+        .select(*pair, F.concat_ws(",", *held).alias("privileges"), _flagged_rights())
+        .where("rights > 0")
         .select(*pair, "privileges", level_of("rights").alias("access_level"))
     )
 
@@ -99,17 +95,45 @@ def masking_state_rows(masked_nodes: DataFrame) -> DataFrame:
 
 
 def renewed_state(
-    state: DataFrame, wanted_rows: DataFrame, projects: DataFrame, run_time: datetime
+    state: DataFrame, wanted_rows: DataFrame, projects: Lookup, run_time: datetime
 ) -> DataFrame:
     """`state` after a run in which `projects` replaced their older rows by `wanted_rows`.
 
     Rows stamped at or after `run_time` stay, so that a slow run cannot undo a later one.
     """
     stamp = wall_clock(run_time)
-    cutoffs = projects.select(*PROJECT, stamp.alias("_cutoff"))
     kept = (
-        salted_join(state, cutoffs, PROJECT, "left", spread_by=TABLE)
+        projects.select(stamp.alias("_cutoff"))
+        .join(state, "left", spread_by=TABLE)
         .where("_cutoff IS NULL OR created_timestamp >= _cutoff")
         .select(*state.columns)
     )
     return kept.unionByName(wanted_rows.withColumn("created_timestamp", stamp))
+
+
+def renewal(wanted_rows: DataFrame, projects: Lookup, run_time: datetime) -> DataFrame:
+    """What to append to a state table so that `apply_renewals` gives the `renewed_state`.
+
+    Beside the wanted rows, that is a marker per project: a row that names no table.
+    """
+    rows = wanted_rows.unionByName(projects.select().table, allowMissingColumns=True)
+    return rows.withColumn("created_timestamp", wall_clock(run_time))
+
+
+def apply_renewals(stored: DataFrame) -> DataFrame:
+    """The stored rows that no later `renewal` of their project has displaced."""
+    # A project has at most one marker per merge since the table was last compacted.
+    markers = (
+        stored.where("model_name IS NULL")
+        .groupBy(*PROJECT)
+        .agg(F.collect_list(F.struct(MERGE_NUMBER, "created_timestamp")).alias("_markers"))
+    )
+
+    def displaces(marker: Column) -> Column:
+        is_later = marker[MERGE_NUMBER] > F.zeroifnull(MERGE_NUMBER)
+        return is_later & (marker["created_timestamp"] > F.col("created_timestamp"))
+
+    rows = stored.where("model_name IS NOT NULL")
+    marked = Lookup.of(markers, PROJECT).join(rows, "left", spread_by=TABLE)
+    kept = marked.where(F.isnull("_markers") | ~F.exists("_markers", displaces))
+    return kept.select(*stored.columns)

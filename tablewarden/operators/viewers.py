@@ -12,18 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.mask_types import shows_raw_value
-from tablewarden.keys import CATALOG_TABLE, COLUMN, GRANTEE, IDENTITY
+from tablewarden.keys import COLUMN, GRANTEE, IDENTITY, TableName
 from tablewarden.operators.attachments import readable_attachments
-from tablewarden.operators.catalog import by_table_name
-from tablewarden.operators.column_masks import TableMasks
+from tablewarden.operators.catalog import by_table_name, of_table
+from tablewarden.operators.column_masks import TableMasks, column
 from tablewarden.operators.identities import EXEMPTABLE_TYPES
-from tablewarden.operators.skew import salted_join, skew_join, tiled_join
+from tablewarden.operators.memberships import user_sources
+from tablewarden.operators.skew import Lookup, skew_join, tiled_join
 from tablewarden.storage.scratch import checkpoint
 
 
-def is_raw(strength: str = "strength") -> Column:
+def is_raw(strength: Column | str = "strength") -> Column:
     """Whether the winning strength leaves the value raw, as does null: nothing applies."""
-    return F.expr(f"coalesce({strength} % 2 = 0, true)")
+    return F.zeroifnull(strength) % 2 == 0
 
 
 def grantee_strengths(attached_policies: DataFrame) -> DataFrame:
@@ -42,32 +43,37 @@ def public_strengths(strengths: DataFrame) -> DataFrame:
     return strengths.groupBy(*COLUMN).agg(public)
 
 
+def _personal(strengths: DataFrame) -> DataFrame:
+    """The rows for users and roles, with the grantee named as an identity."""
+    exemptable = strengths.where(F.col("grantee_type").isin(*EXEMPTABLE_TYPES))
+    return exemptable.withColumnsRenamed(dict(zip(GRANTEE, IDENTITY, strict=True)))
+
+
+def _applicable(sources: DataFrame) -> DataFrame:
+    """The sources whose attachments reach the user. A user's do not pass to those who hold it."""
+    return sources.where(
+        "identity_type = 'role' OR identity_type = 'user' AND identity_name = user_name"
+    )
+
+
 def user_strengths(strengths: DataFrame, sources: DataFrame) -> DataFrame:
     """The winning `strength` per column and user with a personal or role attachment on it."""
-    personal = strengths.where(F.col("grantee_type").isin(*EXEMPTABLE_TYPES))
-    against_public = skew_join(personal, public_strengths(strengths), COLUMN).selectExpr(
-        *COLUMN,
-        "grantee_type AS identity_type",
-        "grantee AS identity_name",
-        "greatest(strength, public_strength) AS strength",
-    )
-    # An attachment for a user is personal: it does not pass to those who hold that user.
-    applicable = sources.where(
-        "identity_type = 'role' OR identity_type = 'user' AND identity_name = user_name"
+    against_public = skew_join(_personal(strengths), public_strengths(strengths), COLUMN).selectExpr(
+        *COLUMN, *IDENTITY, "greatest(strength, public_strength) AS strength"
     )
     return (
-        tiled_join(applicable, against_public, IDENTITY)
+        tiled_join(_applicable(sources), against_public, IDENTITY)
         .groupBy("user_name", *COLUMN)
         .agg(F.max("strength").alias("strength"))
     )
 
 
-def viewer_column_effects(attached_policies: DataFrame, sources: DataFrame) -> DataFrame:
+def viewer_column_effects(strengths: DataFrame, sources: DataFrame) -> DataFrame:
     """The winning `priority` and its `effect`, 'raw' or 'masked', per user and column.
 
     Users to whom only public attachments apply are not listed.
     """
-    effects = user_strengths(grantee_strengths(attached_policies), sources).select(
+    effects = user_strengths(strengths, sources).select(
         "user_name",
         *COLUMN,
         F.shiftright("strength", 1).cast("int").alias("priority"),
@@ -85,43 +91,47 @@ class TableViewers:
     """
 
     public_raw: dict[str, bool]
-    exceptions: DataFrame
+    exceptions: Lookup
 
     @classmethod
     def resolve(
         cls,
-        table: tuple[str, str, str],
+        table: TableName,
         columns: Sequence[str],
         attached_policies: DataFrame,
-        sources: DataFrame,
+        identities: DataFrame,
     ) -> "TableViewers":
-        """Resolve the attachments on `columns` of `table`, given as (database, schema, name)."""
-        own = attached_policies
-        for key, name in zip(CATALOG_TABLE, table, strict=True):
-            own = own.where(F.col(key) == name)
-        strengths = grantee_strengths(own).where(F.col("column_name").isin(*columns))
-
-        public = public_strengths(strengths).select("column_name", is_raw("public_strength"))
-        public_raw = dict.fromkeys(columns, True) | dict(public.take(len(columns)))
-        flags = (
-            F.coalesce(F.max(F.when(F.col("column_name") == name, is_raw())), F.lit(raw))
-            for name, raw in public_raw.items()
+        """Resolve the attachments on `columns` of `table` for all users."""
+        strengths = grantee_strengths(of_table(attached_policies, table))
+        strengths = strengths.where(F.col("column_name").isin(*columns))
+        of_public = public_strengths(strengths).select("column_name", "public_strength")
+        public = dict.fromkeys(columns) | dict(of_public.take(len(columns)))
+
+        def sees_raw(name: str) -> Column:
+            personal = F.max(F.when(F.col("column_name") == name, F.col("strength")))
+            return is_raw(F.greatest(personal, F.lit(public[name])))
+
+        personal = _personal(strengths).select(*IDENTITY, "column_name", "strength")
+        exceptions = (
+            skew_join(_applicable(user_sources(identities, among=personal)), personal, IDENTITY)
+            .groupBy(F.col("user_name").alias("_reader"))
+            .agg(F.array(*map(sees_raw, public)).alias("sees_raw"))
         )
-        per_user = user_strengths(strengths, sources).groupBy("user_name")
-        return cls(public_raw, checkpoint(per_user.agg(F.array(*flags).alias("sees_raw"))))
+        public_raw = {name: (strength or 0) % 2 == 0 for name, strength in public.items()}
+        return cls(public_raw, Lookup.of(exceptions, ["_reader"]))
 
     def with_reader_flags(self, rows: DataFrame, reader: str, row_key: Sequence[str]) -> DataFrame:
         """Add what `sees_raw` needs to `rows`, a table or a stream, read by the user in `reader`.
 
         A reader of very many rows, such as a service account, is spread out by `row_key`.
         """
-        exceptions = self.exceptions.withColumnRenamed("user_name", reader)
-        return salted_join(rows, exceptions, [reader], "left", spread_by=row_key)
+        named = rows.withColumn("_reader", column(reader))
+        return self.exceptions.join(named, "left", spread_by=row_key)
 
-    def sees_raw(self, column: str) -> Column:
-        """On rows `with_reader_flags`: whether the row's reader sees `column` raw."""
-        place = list(self.public_raw).index(column)
-        return F.coalesce(F.col("sees_raw")[place], F.lit(self.public_raw[column]))
+    def sees_raw(self, name: str) -> Column:
+        """On rows `with_reader_flags`: whether the row's reader sees the named column raw."""
+        place = list(self.public_raw).index(name)
+        return F.coalesce(F.col("sees_raw")[place], F.lit(self.public_raw[name]))
 
     def read(
         self, rows: DataFrame, masks: TableMasks, reader: str, row_key: Sequence[str]
@@ -129,3 +139,10 @@ class TableViewers:
         """Each row as the user in its `reader` column may see it. Strangers see the public view."""
         flagged = self.with_reader_flags(rows, reader, row_key)
         return flagged.select(*masks.projection(rows.columns, unless=self.sees_raw))
+
+    def read_as(self, rows: DataFrame, masks: TableMasks, user_name: str) -> DataFrame:
+        """All of `rows`, a table or a stream, as one user may see them. It takes no join."""
+        own = self.exceptions.table.where(F.col("_reader") == user_name).first()
+        raw = dict(zip(self.public_raw, own.sees_raw, strict=True)) if own else self.public_raw
+        masked = dict(zip(rows.columns, masks.projection(rows.columns), strict=True))
+        return rows.select(*(column(name) if raw.get(name) else masked[name] for name in masked))

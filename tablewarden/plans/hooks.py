@@ -31,32 +31,37 @@ GATE_REASON = """CASE
         THEN 'full_refresh'
     ELSE 'skipped' END"""
 
+# An ephemeral model builds no table to grant on.
+RUN_GRANTS = "materialization != 'ephemeral'"
+
 
 def distinct_builds(model_runs: DataFrame) -> DataFrame:
-    """Each build once, with whether to `run_grants`: an ephemeral model builds no table."""
+    """Each build of a table or a stream once, with the columns that the hooks need."""
     builds = model_runs.select("run_id", *PROJECT_TABLE, "materialization", "full_refresh")
-    return builds.distinct().withColumn("run_grants", F.expr("materialization != 'ephemeral'"))
+    # A stream remembers every key for good, so it is given the narrowest one.
+    return builds.dropDuplicates(["run_id"]) if builds.isStreaming else builds.distinct()
 
 
-def gate_builds(model_runs: DataFrame, attached_tables: DataFrame) -> DataFrame:
-    """Each build once, with whether to `run_grants` and `apply_masks`, and the `reason`."""
+def gate_builds(builds: DataFrame, attached_tables: DataFrame) -> DataFrame:
+    """The `distinct_builds`, with whether to `run_grants` and `apply_masks`, and the `reason`."""
     return (
-        with_attachment_flag(distinct_builds(model_runs), attached_tables)
+        with_attachment_flag(builds, attached_tables)
         .withColumn("reason", F.expr(GATE_REASON))
         .selectExpr(
             "run_id",
             *PROJECT_TABLE,
+            "materialization",
             "has_attachments",
             "reason",
             "reason IN ('bare_snapshot', 'rebuilt', 'full_refresh') AS apply_masks",
-            "run_grants",
+            f"{RUN_GRANTS} AS run_grants",
         )
     )
 
 
 def table_grants(access_state: DataFrame, identities: DataFrame) -> DataFrame:
     """The array of `grants` per row of the newest state, leaving out dropped identities."""
-    current = for_existing_identities(current_rows(access_state), identities)
+    current = for_existing_identities(current_rows(access_state).where("grants != '[]'"), identities)
     return current.select(*PROJECT_TABLE, *IDENTITY, string_list("grants").alias("grants"))
 
 
@@ -79,8 +84,8 @@ def table_attachments(
 
 
 def build_grants(builds: DataFrame, grants: DataFrame, *carried: str) -> DataFrame:
-    """One row per gated build and grant `statement` of its table."""
-    due = builds.where("run_grants").select("run_id", *PROJECT_TABLE, *carried)
+    """One row per build and grant `statement` of its table."""
+    due = builds.where(RUN_GRANTS).select("run_id", *PROJECT_TABLE, *carried)
     return tiled_join(due, grants, PROJECT_TABLE).selectExpr(
         *due.columns, *IDENTITY, "explode(grants) AS statement"
     )

@@ -8,7 +8,9 @@ from tablewarden.audits import catalog as catalog_audits
 from tablewarden.audits import rules as rule_audits
 from tablewarden.keys import IDENTITY, NODE, TABLE
 from tablewarden.operators import access, catalog, identities, memberships, nodes, stored_state
+from tablewarden.session import run_together
 from tablewarden.sources.warehouse import Warehouse
+from tablewarden.storage.scratch import checkpoint
 
 
 def eligible_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,10 +135,12 @@ def role_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each user can do on each table, through its own grants, groups and nested roles."""
     tables = Warehouse(spark, data_dir)
-    return memberships.user_privileges(
-        memberships.user_sources(tables["identities"]),
-        stored_state.current_rights(tables["access_state"]),
+    sources, rights = run_together(
+        spark,
+        lambda: memberships.user_sources(tables["identities"]),
+        lambda: checkpoint(stored_state.current_rights(tables["access_state"])),
     )
+    return memberships.user_privileges(sources, rights)
 
 
 def ungoverned_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.json_text import string_list
-from tablewarden.jobs import configure, hooks
+from tablewarden.jobs import bulk_access, configure, hooks
 from tablewarden.jobs.store import GovernanceStore
 from tablewarden.keys import CATALOG_COLUMN, GRANTEE, IDENTITY, PROJECT_TABLE
-from tablewarden.operators.attachments import attached_tables, with_column_name
+from tablewarden.operators.attachments import with_column_name
 from tablewarden.operators.catalog import by_table_name
 from tablewarden.operators.masking_rules import list_masked_columns
 from tablewarden.operators.nodes import eligible_nodes
 from tablewarden.operators.stored_state import with_masked_columns
-from tablewarden.plans.hooks import gate_builds
+from tablewarden.plans.configure import AccessHalf, MaskingHalf, Wanted, number_script
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.storage.scratch import Staging, new_folder
 
@@ -43,7 +43,7 @@ def configure_both(
     script = configure.configure_tables(
         _new_store(spark, data_dir), RUN_TIME, with_access=with_access, with_masking=with_masking
     )
-    return configure.number_script(script)
+    return number_script(script)
 
 
 def create_policy_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +57,8 @@ def replace_access_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored access state after each valid project has replaced its rows by the wanted ones."""
     store = _new_store(spark, data_dir)
     with Staging(spark) as staging:
-        check = configure.check_access(configure.Wanted.from_tables(store), store, staging)
-        configure.store_access_state(check, store, store.run(RUN_TIME))
+        half = AccessHalf.check(Wanted.from_tables(store), store, staging.keep)
+        store.replace_state("access_state", half.state_rows(), half.passed, store.run(RUN_TIME))
 
     def lines(name: str) -> Column:
         return F.concat_ws("\n", F.sort_array(string_list(name)))
@@ -69,10 +69,9 @@ def replace_access_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_masking_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored masking state, column by column, after each valid project has replaced its own."""
     store = _new_store(spark, data_dir)
-    wanted = configure.Wanted.from_tables(store, with_access=False)
     with Staging(spark) as staging:
-        check = configure.check_masking(wanted, store, staging)
-        configure.store_masking_state(check, store, store.run(RUN_TIME))
+        half = MaskingHalf.check(Wanted.from_tables(store, with_access=False), store, staging.keep)
+        store.replace_state("masking_state", half.state_rows(), half.passed, store.run(RUN_TIME))
 
     node = [*PROJECT_TABLE, "materialization"]
     stored = with_masked_columns(store["masking_state"])
@@ -84,19 +83,16 @@ def replace_masking_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct stored attachments after the masking plan has been carried out on them."""
     store = _new_store(spark, data_dir)
-    wanted = configure.Wanted.from_tables(store, with_access=False)
     with Staging(spark) as staging:
-        plan = configure.masking_plan(configure.check_masking(wanted, store, staging), store)
-        store.apply_masking_plan(plan, store.run(RUN_TIME))
+        half = MaskingHalf.check(Wanted.from_tables(store, with_access=False), store, staging.keep)
+        store.apply_masking_plan(half.changes(store), store.run(RUN_TIME))
     merged = by_table_name(with_column_name(store["attached_policies"]))
     return merged.select(*CATALOG_COLUMN, *GRANTEE, "policy_name", "priority").distinct()
 
 
 def hook_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each build needs its grants and its masks applied again, and why."""
-    tables = Warehouse(spark, data_dir)
-    builds = gate_builds(tables["model_runs"], attached_tables(tables["attached_policies"]))
-    return builds.drop(*PROJECT_TABLE)
+    return hooks.gated_builds(Warehouse(spark, data_dir)).drop(*PROJECT_TABLE, "materialization")
 
 
 def hook_grants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,5 +113,11 @@ def hook_masks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reapply_all_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored grant again, as after a restore, for the tables and identities that exist."""
-    plan = hooks.reapply_all_grants(Warehouse(spark, data_dir), new_folder(spark, "restore"))
+    plan = bulk_access.reapply_all_grants(Warehouse(spark, data_dir), new_folder(spark, "restore"))
+    return plan.drop("phase")
+
+
+def revoke_all_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take back every stored grant, schema usage included, for a lock-down or a full refresh."""
+    plan = bulk_access.revoke_all_grants(Warehouse(spark, data_dir), new_folder(spark, "lock-down"))
     return plan.drop("phase")

@@ -12,7 +12,9 @@ from tablewarden.operators.memberships import user_sources
 from tablewarden.operators.nodes import eligible_nodes
 from tablewarden.operators.stored_state import current_rights
 from tablewarden.plans import masking as masking_plans
+from tablewarden.session import run_together
 from tablewarden.sources.warehouse import Warehouse
+from tablewarden.storage.scratch import checkpoint
 
 
 def _masked_nodes(tables: Warehouse) -> DataFrame:
@@ -79,6 +81,12 @@ def retyped_column_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_retyped_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detaches and attaches that give retyped columns the policies of their present type."""
+    tables = Warehouse(spark, data_dir)
+    return masking_plans.plan_policy_repairs(tables["attached_policies"], tables["catalog_columns"])
+
+
 def exposed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that rules want masked but that carry no public mask, and how many can read them."""
     tables = Warehouse(spark, data_dir)
@@ -107,18 +115,24 @@ def policy_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewer_column_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each user with a personal or role attachment sees a column raw or masked."""
     tables = Warehouse(spark, data_dir)
-    sources = user_sources(tables["identities"])
-    return viewers.viewer_column_effects(tables["attached_policies"], sources)
+    strengths, sources = run_together(
+        spark,
+        lambda: viewers.grantee_strengths(tables["attached_policies"]),
+        lambda: user_sources(tables["identities"]),
+    )
+    return viewers.viewer_column_effects(strengths, sources)
 
 
 def raw_data_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per masked column, the users who can read its table and those who also see it raw."""
     tables = Warehouse(spark, data_dir)
-    return masking_audits.raw_data_readers(
-        tables["attached_policies"],
-        user_sources(tables["identities"]),
-        current_rights(tables["access_state"]),
+    strengths, sources, rights = run_together(
+        spark,
+        lambda: viewers.grantee_strengths(tables["attached_policies"]),
+        lambda: user_sources(tables["identities"]),
+        lambda: checkpoint(current_rights(tables["access_state"])),
     )
+    return masking_audits.raw_data_readers(strengths, sources, rights)
 
 
 def lineage_mask_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

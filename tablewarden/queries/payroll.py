@@ -12,7 +12,6 @@ from tablewarden.jobs import publish
 from tablewarden.mining.sketches import estimate_headcount
 from tablewarden.operators.column_masks import TableMasks, maskable_columns
 from tablewarden.operators.masking_rules import columns_to_mask
-from tablewarden.operators.memberships import user_sources
 from tablewarden.operators.viewers import TableViewers
 from tablewarden.sources.schemas import DECLARED_TYPES
 from tablewarden.sources.warehouse import Warehouse
@@ -38,8 +37,8 @@ def masks_by_rules(tables: Warehouse) -> TableMasks:
 
 def payslip_viewers(tables: Warehouse, columns: Sequence[str]) -> TableViewers:
     """Who sees `columns` of the payslips raw, by the attached policies."""
-    sources = user_sources(tables["identities"])
-    return TableViewers.resolve(PAYSLIPS_TABLE, columns, tables["attached_policies"], sources)
+    attached, identities = tables["attached_policies"], tables["identities"]
+    return TableViewers.resolve(PAYSLIPS_TABLE, columns, attached, identities)
 
 
 def _all_masks(payslips: DataFrame) -> TableMasks:

@@ -5,6 +5,6 @@ SELECT database_name, policy_name,
     count(grantee) AS attachment_count,
     count(DISTINCT (schema_name, table_name)) FILTER (grantee IS NOT NULL) AS table_count,
     count(DISTINCT (grantee_type, grantee)) FILTER (grantee IS NOT NULL) AS grantee_count
-FROM policy_registry r
+FROM (SELECT DISTINCT * FROM policy_registry) r
 FULL JOIN (SELECT DISTINCT * FROM attached_policies) USING (database_name, policy_name)
 GROUP BY ALL

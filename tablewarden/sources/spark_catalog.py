@@ -5,31 +5,36 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from tablewarden.functions.masks import CHAR_TYPE_METADATA
 from tablewarden.sources.schemas import SCHEMAS, conform
 
+# Spark's names for the types that the warehouse calls something else.
+_WAREHOUSE_NAMES = {
+    "string": "varchar",
+    "tinyint": "smallint",
+    "float": "real",
+    "double": "double precision",
+    "timestamp": "timestamptz",
+    "timestamp_ntz": "timestamp",
+    "variant": "super",
+}
+
+
+def _declared_type(field: StructField) -> str:
+    name = field.metadata.get(CHAR_TYPE_METADATA) or field.dataType.simpleString()
+    return _WAREHOUSE_NAMES.get(name, name)
+
 
 def describe_tables(spark: SparkSession, table_names: Iterable[str]) -> DataFrame:
     """`catalog_columns` rows for the named tables and views of the session's catalogue."""
-    # Spark's names for the types that the warehouse calls something else.
-    warehouse_names = {
-        "string": "varchar",
-        "tinyint": "smallint",
-        "float": "real",
-        "double": "double precision",
-        "timestamp": "timestamptz",
-        "timestamp_ntz": "timestamp",
-        "variant": "super",
-    }
     rows = []
     for name in table_names:
         table = spark.catalog.getTable(name)
         table_type = "VIEW" if table.tableType == "VIEW" else "BASE TABLE"
         place = (table.catalog, table.database, table.name, table_type)
-        rows += [
-            (*place, column.name, warehouse_names.get(column.dataType, column.dataType))
-            for column in spark.catalog.listColumns(name)
-        ]
+        rows += [(*place, field.name, _declared_type(field)) for field in spark.table(name).schema]
     return spark.createDataFrame(rows, SCHEMAS["catalog_columns"])
 
 

@@ -1,5 +1,7 @@
 """The warehouse's tables, exported to one folder as `<name>.parquet` files or folders."""
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.sources.schemas import SCHEMAS, empty
@@ -19,6 +21,14 @@ def file_stream(
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER).parquet(path)
 
 
+class Tables(Protocol):
+    """Where jobs that only read take their tables from: a `Warehouse` or a `GovernanceStore`."""
+
+    spark: SparkSession
+
+    def __getitem__(self, name: str) -> DataFrame: ...
+
+
 class Warehouse:
     """Reads tables by name: `Warehouse(spark, folder)["identities"]`."""
 

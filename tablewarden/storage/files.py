@@ -20,11 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders in `parent` that a Spark write has completed."""
-    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies in `folder`, from one listing; none if it is absent."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -4,6 +4,7 @@ That folder is shared by all executors, so whatever is kept there outlives the l
 """
 
 import tempfile
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewarden.errors import MissingCheckpointFolderError
 from tablewarden.storage import files
 
+# A way to compute rows once for several uses: `checkpoint`, or `keep` of a `Staging` area.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""

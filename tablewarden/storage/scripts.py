@@ -42,7 +42,7 @@ class ProjectScripts(VersionedFolder):
 
     def location(self) -> str:
         """The folder that holds the newest scripts."""
-        return self.versions()[-1].path
+        return self.newest().path
 
 
 class BuildScripts(VersionedTable):

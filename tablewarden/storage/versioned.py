@@ -5,23 +5,27 @@ folder complete. Readers therefore see the old content or the new, a stopped job
 content readable, and a job can read the table that it replaces. A version may carry a label, such
 as a run time or a batch number, by which a restarted job knows what it has done already.
 
-Nothing is overwritten or deleted. Each output has one writer at a time.
+Nothing is overwritten or deleted; versions before the last whole one may be removed by hand once
+no job reads them. Each output has one writer at a time.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewarden.storage import files
 
 MERGE_NUMBER = "merge_number"
+_COMPACTED = "compacted"
+_VERSION_NAME = re.compile(r"(\d{10})-(whole|added)-([\w .-]+)")
 
 
 class Version(NamedTuple):
-    """One completed write: the `whole` content, or rows added to the versions before it."""
+    """One write: the `whole` content, or rows added to the versions before it."""
 
     path: str
     number: int
@@ -38,26 +42,42 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The completed versions, oldest first."""
-        found = []
-        for name in files.finished_folders(self.spark, self.path):
-            number, extent, _, label = name.split("-", 3)
-            found.append(Version(f"{self.path}/{name}", int(number), extent == "whole", label))
-        return found
+        return list(self._newest_first())[::-1]
+
+    def newest(self) -> Version | None:
+        """The last version that was completed."""
+        return next(self._newest_first(), None)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self.versions())
+        return self.newest() is not None
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed."""
-        return any(version.label == label for version in self.versions())
+        return any(self._is_complete(each) for each in self._attempts() if each.label == label)
+
+    def _attempts(self) -> list[Version]:
+        """All writes that were begun, oldest first."""
+        matches = map(_VERSION_NAME.fullmatch, files.names_in(self.spark, self.path))
+        return [
+            Version(f"{self.path}/{name[0]}", int(name[1]), name[2] == "whole", name[3])
+            for name in matches
+            if name
+        ]
+
+    def _is_complete(self, version: Version) -> bool:
+        return files.exists(self.spark, f"{version.path}/_SUCCESS")
+
+    def _newest_first(self) -> Iterator[Version]:
+        return filter(self._is_complete, reversed(self._attempts()))
 
     def _next_number(self) -> int:
-        return max((version.number for version in self.versions()), default=0) + 1
+        return max((version.number for version in self._attempts()), default=0) + 1
 
     def _commit(self, writer: DataFrameWriter, whole: bool, label: str) -> None:
-        extent = "whole" if whole else "added"
-        name = f"{self._next_number():010d}-{extent}-{uuid4().hex[:8]}-{label}"
+        name = f"{self._next_number():010d}-{'whole' if whole else 'added'}-{label}"
+        if not _VERSION_NAME.fullmatch(name):
+            raise ValueError(f"the label {label!r} cannot be part of a folder name")
         marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.save(f"{self.path}/{name}")
 
@@ -65,14 +85,21 @@ class VersionedFolder:
 class VersionedTable(VersionedFolder):
     """A Parquet table that is replaced, or appended to, as one change.
 
-    `initial` supplies the rows that the table holds until it is first written.
+    Args:
+        initial: supplies the rows that the table holds until it is first written.
+        schema: the columns to read, whichever the files have. By default, those last written.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, initial: Callable[[], DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        initial: Callable[[], DataFrame] | None = None,
+        schema: str | None = None,
     ) -> None:
         super().__init__(spark, path)
         self._initial = initial
+        self._declared_schema = schema
         self._written_schema = None
 
     def read(self) -> DataFrame:
@@ -96,19 +123,31 @@ class VersionedTable(VersionedFolder):
         else:
             self._write(rows, False, label)
 
+    def is_stored_as_declared(self) -> bool:
+        """Whether the table has been written, and last with just the declared column names."""
+        newest = self.newest()
+        if newest is None:
+            return False
+        declared = set(StructType.fromDDL(self._declared_schema).names)
+        differing = declared.symmetric_difference(self.spark.read.parquet(newest.path).columns)
+        return differing <= {MERGE_NUMBER}
+
     def _write(self, rows: DataFrame, whole: bool, label: str) -> None:
         self._commit(rows.write.format("parquet"), whole, label)
         self._written_schema = rows.schema
 
     def _live_versions(self) -> list[Version]:
-        versions = self.versions()
-        start = max((at for at, version in enumerate(versions) if version.whole), default=0)
-        return versions[start:]
+        """The last whole version and those added since, oldest first."""
+        live = []
+        for version in self._newest_first():
+            live.append(version)
+            if version.whole:
+                break
+        return live[::-1]
 
     def _read_versions(self, versions: list[Version]) -> DataFrame:
-        reader = self.spark.read
-        if self._written_schema is not None:
-            reader = reader.schema(self._written_schema)
+        schema = self._declared_schema or self._written_schema
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(version.path for version in versions))
 
 
@@ -124,9 +163,11 @@ class MergedTable(VersionedTable):
         spark: SparkSession,
         path: str,
         resolve: Callable[[DataFrame], DataFrame],
+        initial: Callable[[], DataFrame] | None = None,
+        schema: str | None = None,
         compact_after: int = 32,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, initial, schema and f"{schema}, {MERGE_NUMBER} int")
         self._resolve = resolve
         self._compact_after = compact_after
 
@@ -146,7 +187,12 @@ class MergedTable(VersionedTable):
         """Store the rows in force as the whole table, which makes reading it a plain scan."""
         live = self._live_versions()
         if live and not live[-1].whole:
-            self._write(self._read_versions(live), True, "compacted")
+            self._write(self._read_versions(live), True, _COMPACTED)
+
+    def last_change(self) -> str | None:
+        """The label of the last write that changed the rows in force; None before the first."""
+        labels = (version.label for version in self._newest_first())
+        return next((label for label in labels if label != _COMPACTED), None)
 
     def _read_versions(self, versions: list[Version]) -> DataFrame:
         stored = super()._read_versions(versions)

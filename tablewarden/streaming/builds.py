@@ -1,15 +1,19 @@
 """Jobs on the stream of finished builds. The other tables are read once, when a job starts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewarden.jobs.store import Tables
-from tablewarden.keys import PROJECT_TABLE, TABLE
+from tablewarden.jobs.hooks import stored_attachments, stored_grants
+from tablewarden.keys import GRANTEE, IDENTITY, PROJECT_TABLE, TABLE
 from tablewarden.operators.attachments import attached_tables
-from tablewarden.operators.skew import salted_join
+from tablewarden.operators.skew import Lookup
 from tablewarden.operators.stored_state import current_rows, with_masked_columns
 from tablewarden.plans import hooks
+from tablewarden.session import run_together
+from tablewarden.sources.warehouse import Tables
 from tablewarden.storage.scratch import Staging
 from tablewarden.storage.scripts import BuildScripts, phase_order
 from tablewarden.streaming.job import CountingJob, StreamJob, batch_label
@@ -29,25 +33,30 @@ class PostHooks(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         tables = self._tables
-        attached = self._lookup("attached_tables", attached_tables(tables["attached_policies"]))
-        grants = self._lookup(
-            "grants", hooks.table_grants(tables["access_state"], tables["identities"])
-        )
-        attachments = self._lookup(
-            "attachments",
-            hooks.table_attachments(
-                tables["masking_state"], tables["identities"], tables["catalog_columns"]
-            ),
+        attached, grants, attachments = run_together(
+            self.spark,
+            lambda: self._snapshot("attached_tables", attached_tables(tables["attached_policies"])),
+            lambda: self._snapshot("grants", stored_grants(tables)),
+            lambda: self._snapshot("attachments", stored_attachments(tables)),
         )
 
         def serve(batch: DataFrame, batch_id: int) -> None:
             with Staging(self.spark) as staging:
                 # A replayed batch is read as well, because that is what commits its state.
-                builds = staging.keep(hooks.gate_builds(batch, attached))
-                if not self.log.has(batch_label(batch_id)):
-                    self.log.append(_log_lines(builds, grants, attachments), batch_label(batch_id))
-
-        return stream.dropDuplicates(["run_id"]).writeStream.foreachBatch(serve)
+                arrived = staging.keep(batch)
+                if self.log.has(batch_label(batch_id)):
+                    return
+                # Narrowing the snapshots to the built tables keeps a small batch's shuffles small.
+                built = Lookup.of(arrived.select(*TABLE).distinct(), TABLE, staging.keep)
+                builds = hooks.gate_builds(arrived, built.matching(attached, spread_by=TABLE))
+                lines = _log_lines(
+                    staging.keep(builds),
+                    built.matching(grants, spread_by=IDENTITY),
+                    built.matching(attachments, spread_by=GRANTEE),
+                )
+                self.log.append(lines, batch_label(batch_id))
+
+        return hooks.distinct_builds(stream).writeStream.foreachBatch(serve)
 
     def result(self) -> DataFrame:
         """Per build, its `reason` and the numbers of grants and attaches in the log."""
@@ -99,9 +108,10 @@ class UnmaskedBuildAlerts(CountingJob):
         )
         attached = attached_tables(self._tables["attached_policies"])
         bare = should_be_masked.join(attached, list(TABLE), "left_anti")
-        bare = self._lookup("bare", bare.selectExpr(*PROJECT_TABLE, "false AS has_attachments"))
+        bare = bare.selectExpr(*PROJECT_TABLE, "false AS has_attachments")
         return (
-            salted_join(stream, bare, PROJECT_TABLE, spread_by=["run_id"])
+            Lookup.of(bare, PROJECT_TABLE, partial(self._snapshot, "bare_tables"))
+            .join(stream, spread_by=["run_id"])
             .where(f"{hooks.GATE_REASON} = 'skipped'")
             .select("run_id", "project_name", "finished_at")
             .dropDuplicates(["run_id"])

@@ -50,9 +50,9 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _lookup(self, name: str, rows: DataFrame) -> DataFrame:
+    def _snapshot(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a static table at the start, so that no micro-batch has to compute it again."""
-        return VersionedTable(self.spark, f"{self.folder}/lookups/{name}").replace(rows)
+        return VersionedTable(self.spark, f"{self.folder}/snapshots/{name}").replace(rows)
 
 
 class CountingJob(StreamJob):

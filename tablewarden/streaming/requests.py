@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tablewarden.keys import IDENTITY, PROJECT
 from tablewarden.operators import requests
 from tablewarden.operators.skew import salted_join
+from tablewarden.session import run_together
 from tablewarden.storage.scratch import Staging
 from tablewarden.storage.versioned import MERGE_NUMBER, MergedTable
 from tablewarden.streaming.job import StreamJob, batch_label
@@ -34,18 +35,11 @@ class WantedAccessFeed(StreamJob):
         with Staging(self.spark) as staging:
             parsed = requests.parse_requests(requests.distinct_requests(batch))
             parsed = staging.keep(parsed.drop("entries"))
-            self.quarantine.merge(requests.rejections(parsed), batch_label(batch_id))
-
-            headers = requests.access_requests(parsed).select(*PROJECT, *requests.REQUEST_ORDER)
-            newest = requests.newest_requests(headers)
-            levels = requests.request_access(
-                parsed.join(newest, "request_id", "left_semi"), "requested_at"
-            )
-            # The header is stored too, so that a request without any access displaces older rows.
-            rows = levels.select(*headers.columns, *_ACCESS).unionByName(
-                newest, allowMissingColumns=True
+            run_together(
+                self.spark,
+                lambda: self.quarantine.merge(requests.rejections(parsed), batch_label(batch_id)),
+                lambda: self.access.merge(_newest_access(parsed), batch_label(batch_id)),
             )
-            self.access.merge(rows, batch_label(batch_id))
 
     def result(self) -> DataFrame:
         """Each project's access levels, with the request that set them."""
@@ -53,6 +47,17 @@ class WantedAccessFeed(StreamJob):
         return levels.select("project_name", "request_id", *_ACCESS)
 
 
+def _newest_access(parsed: DataFrame) -> DataFrame:
+    """The levels of each project's newest accepted request, and a header row for that request.
+
+    The header lets a request that gives no access at all displace the rows of an older one.
+    """
+    headers = requests.access_requests(parsed).select(*PROJECT, *requests.REQUEST_ORDER)
+    newest = requests.newest_requests(headers)
+    levels = requests.request_access(parsed.join(newest, "request_id", "left_semi"), "requested_at")
+    return levels.select(*headers.columns, *_ACCESS).unionByName(newest, allowMissingColumns=True)
+
+
 def _rows_of_newest_request(stored: DataFrame) -> DataFrame:
     delivery = [*requests.REQUEST_ORDER, MERGE_NUMBER]
     headers = stored.where("unique_id IS NULL")

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewarden import queries
 from tablewarden.sources.schemas import SCHEMAS
 from tablewarden.storage.versioned import VersionedFolder, VersionedTable
 
@@ -66,17 +68,37 @@ def stored(spark: SparkSession, path: Path) -> DataFrame:
     return VersionedTable(spark, str(path)).read()
 
 
-def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
-    table = (result.select(*columns) if columns else result).toArrow()
+    table = result.select(list(columns)) if columns else result
+    if isinstance(table, DataFrame):
+        table = table.toArrow()
     return sorted((tuple(row.values()) for row in table.to_pylist()), key=repr)
 
 
+def selected_query_results(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[dict[str, Future]]:
+    """For a fixture: the results of the queries that the module's selected tests `name`.
+
+    They run side by side, since one small query leaves most cores idle.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name: str) -> pa.Table:
+        return queries.by_name()[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def _comparable(row: Iterable) -> tuple:
     return tuple(f"{value:.10g}" if isinstance(value, float) else value for value in row)
 
 
-def assert_same_rows(result: DataFrame, expected: Iterable[Iterable]) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: Iterable[Iterable]) -> None:
     """Compare as multisets, with floats to ten digits."""
     got, wanted = Counter(map(_comparable, rows_of(result))), Counter(map(_comparable, expected))
     missing, extra = list(wanted - got), list(got - wanted)

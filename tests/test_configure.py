@@ -13,6 +13,7 @@ from tablewarden.jobs import hooks
 from tablewarden.jobs.store import STORED_TABLES
 from tablewarden.operators.identities import check_access_identities
 from tablewarden.operators.nodes import eligible_nodes
+from tablewarden.operators.skew import Lookup
 from tablewarden.storage.scratch import shared_folder
 from tablewarden.storage.versioned import VersionedTable
 from tests.support import node, rows_of, stop_before_write, stored, write_tables
@@ -142,6 +143,12 @@ def test_a_restart_ends_like_an_undisturbed_run(spark, warehouse, store, configu
     assert not list(Path(shared_folder(spark)).glob("staging-*"))
 
 
+def test_a_dry_run_gives_the_same_script_and_writes_nothing(store, configured):
+    planned = configure_tables(store, NOW, dry_run=True)
+    assert rows_of(planned) == rows_of(configure_tables(configured, NOW))
+    assert not Path(store.folder).exists()
+
+
 def test_a_new_run_waits_for_one_that_owes_its_scripts(store):
     with stop_before_write("/scripts"):
         configure_tables(store, NOW, with_masking=False)
@@ -187,6 +194,31 @@ def test_a_state_table_with_other_columns_is_recreated(spark, warehouse, store):
     assert _scripts(store)["shop"] == ACCESS_SCRIPT
 
 
+def test_incremental_runs_store_the_same_state_without_rewriting_it(spark, warehouse, tmp_path):
+    rows = warehouse["access_state"].drop("created_timestamp")
+    # The third run is a slow one with an older time, and the last leaves its project no rows.
+    runs = [("shop", 1, True), ("lax", 5, True), ("lax", 3, True), ("typo", 6, False)]
+    states = []
+    for incremental in (False, True):
+        store = GovernanceStore(warehouse, str(tmp_path / str(incremental)))
+        for project, days, has_rows in runs:
+            own = rows.where(rows.project_name == project)
+            projects = Lookup.of(own.select("project_name"), ["project_name"])
+            run = store.run(NOW + timedelta(days), incremental)
+            for _ in range(2):
+                store.replace_state("access_state", own if has_rows else own.limit(0), projects, run)
+        states.append(rows_of(store["access_state"]))
+
+    assert states[0] == states[1]
+    assert [(row[0], (row[-1] - NOW).days) for row in states[1]] == [
+        ("lax", 3),
+        ("lax", 5),
+        ("shop", 1),
+    ]
+    versions = VersionedTable(spark, f"{store.folder}/access_state").versions()
+    assert [version.whole for version in versions] == [True, False, False, False]
+
+
 def test_unknown_identities_can_be_raised(warehouse):
     nodes, rules = eligible_nodes(warehouse["manifest_nodes"]), warehouse["access_rules"]
     with pytest.raises(UnknownIdentityError, match="typo .* user:anne"):

@@ -5,7 +5,7 @@ import pytest
 
 from tablewarden import queries
 from tests.odd_warehouse import SALES
-from tests.support import arrow_table, write_tables
+from tests.support import arrow_table, selected_query_results, write_tables
 
 FIXED_ROWS = {"access_rollup": 1, "mask_leak_audit": 22, "mask_unsupported_types": 12}
 
@@ -18,6 +18,11 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(folder)
 
 
-@pytest.mark.parametrize(("name", "query"), queries.by_name().items(), ids=queries.by_name())
-def test_query_runs_on_empty_tables(spark, empty_dir, name, query):
-    assert len(query(spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.fixture(scope="module")
+def results(request, spark, empty_dir):
+    yield from selected_query_results(request, spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", queries.by_name())
+def test_query_runs_on_empty_tables(results, name):
+    assert len(results[name].result()) == FIXED_ROWS.get(name, 0)

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import re
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -41,6 +42,8 @@ def test_bigints_get_their_fnv1a_hash(spark, ansi):
         ("' Zoé'", None, hashlib.md5(" Zoé".encode()).hexdigest(), None),
         ("1", None, "-559580957", None),
         ("1L", None, str(_fnv1a(1)), None),
+        ("1L", "int4", "-559580957", None),
+        ("'1'", "bigint", str(_fnv1a(1)), None),
         ("'XA'", "CHAR(2)", "**", "**"),
         ("'XA'", "nchar (8)", "***", "***"),
         ("'X'", "char", "*", "*"),
@@ -147,6 +150,23 @@ def test_masking_is_one_generated_projection_that_skips_constant_columns(spark,
     assert "ReadSchema: struct<person_id:bigint,email:string>" in plan
 
 
+def test_masking_every_column_stays_small_enough_for_the_jit(spark, sample_dir, capsys):
+    payroll.mask_all_types(spark, sample_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
+def test_reading_as_one_user_equals_that_users_rows_of_the_shared_read(spark, odd_dir):
+    tables, columns = Warehouse(spark, odd_dir), payroll.PERSONAL_COLUMNS
+    viewers = payroll.payslip_viewers(tables, columns)
+    rows = tables["payslips"].select(*payroll.PAYSLIP_REVISION, "opened_by", *columns)
+    expected = duck(odd_dir).sql(sql.statement("masked_read_per_viewer")).fetchall()
+    for user in {row[2] for row in expected} - {None}:
+        own = rows.where(F.col("opened_by") == user)
+        seen = viewers.read_as(own, TableMasks(rows.schema, columns), user)
+        assert_same_rows(seen, [row for row in expected if row[2] == user])
+
+
 def test_leak_audit_against_counting_in_python(spark, data_dir):
     keyed = f"SELECT payslip_id, revision, masked FROM ({sql.statement('payslip_masks')})"
     masked = {row[:2]: row[2] for row in duck(data_dir).sql(keyed).fetchall()}

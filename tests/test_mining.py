@@ -79,9 +79,7 @@ def _assert_finds_similar(found: list[tuple], entitlements: dict[tuple, set]) ->
         for (left, a), (right, b) in combinations(large, 2)
         if 5 * len(a & b) >= 4 * len(a | b)
     }
-    assert exact and len(found) == len(set(found))
-    assert {pair for pair in exact if pair[-1] == 1} <= set(found) <= exact
-    assert len(found) >= 0.98 * len(exact)
+    assert exact and sorted(found) == sorted(exact)
 
 
 def test_similar_identities_against_all_pairs(spark, sample_dir):
@@ -98,6 +96,9 @@ def test_similar_identities_at_the_threshold_and_among_clones(spark):
     for family in range(150):
         for kind, size in (("user", 10), ("role", 8), ("group", 7)):
             entitlements[kind, str(family)] = {-1, *range(10 * family + 1, 10 * family + size)}
+    pick = random.Random(0)
+    for number in range(150):
+        entitlements["user", f"dense{number}"] = set(pick.sample(range(14), pick.randint(4, 13)))
     rows = [(*who, "d", "s", str(n), 1) for who, tables in entitlements.items() for n in tables]
     privileges = frame(spark, rows * 2, RIGHTS).withColumn("access_level", F.lit("read"))
     _assert_finds_similar(rows_of(similarity.similar_identities(privileges)), entitlements)

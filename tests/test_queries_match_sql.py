@@ -4,16 +4,22 @@ import pytest
 
 from tablewarden import queries
 from tablewarden.queries import sql
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, selected_query_results, settings
 
-QUERIES = queries.by_name()
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, odd_dir):
+    """The odd warehouse is run without broadcasts, so that it takes the routes of large data."""
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1"} if data_dir == odd_dir else {}
+    with settings(spark, as_if_large):
+        yield from selected_query_results(request, spark, data_dir)
 
-@pytest.mark.parametrize("name", [name for name in sql.names() if name in QUERIES])
-def test_query_matches_its_sql(spark, data_dir, name):
+
+@pytest.mark.parametrize("name", [name for name in sql.names() if name in queries.by_name()])
+def test_query_matches_its_sql(results, data_dir, name):
     expected = duck(data_dir).sql(sql.statement(name))
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == expected.columns
     rows = expected.fetchall()
     assert rows, "the data does not exercise this query"
+    result = results[name].result()
+    assert result.column_names == expected.columns
     assert_same_rows(result, rows)

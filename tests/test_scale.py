@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.audits.lineage import lineage_mask_gaps
+from tablewarden.mining.similarity import similar_identities
 from tablewarden.operators.access import prefix_join
+from tablewarden.operators.audience import Audience
 from tablewarden.operators.masking_rules import masked_nodes
 from tablewarden.operators.memberships import role_closure
 from tablewarden.operators.nodes import eligible_nodes
 from tablewarden.operators.ordering import number_rows, running_max
-from tablewarden.operators.skew import salted_join, skew_join, tiled_join
+from tablewarden.operators.skew import Lookup, salted_join, skew_join, tiled_join
 from tests.support import assert_same_rows, frame, node, plan_of, rows_of, settings
 
 
@@ -58,6 +60,28 @@ def test_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, how):
         assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [("1MB", True), ("2k", False), ("-1", False)])
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, broadcast):
+    rows = _skewed(spark, 30_000)
+    newest = rows.groupBy("key").agg(F.max("id").alias("newest"))
+    expected = rows_of(rows.join(newest, "key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = Lookup.of(newest, ["key"]).join(rows, spread_by=["id"])
+        assert rows_of(joined) == expected
+        assert ("Broadcast" in plan_of(joined)) == broadcast
+        assert ("hashpartitioning(_key_hash" in plan_of(joined)) != broadcast
+        assert _largest_share(joined) < 0.1
+
+
+def test_tiled_join_spreads_copies_of_one_row(spark):
+    # Always 0, but not a literal, which Spark would fold out of the join.
+    key = "id DIV 10000 AS key"
+    copies = spark.range(1600, numPartitions=16).selectExpr(key)
+    joined = tiled_join(copies, spark.range(8).selectExpr(key, "id"), ["key"], tile_side=8)
+    assert joined.count() == 12_800
+    assert _largest_share(joined) < 0.3
+
+
 def test_tiled_join_spreads_a_result_that_is_nearly_all_one_key(spark):
     left, right = _skewed(spark, 900), _skewed(spark, 600).selectExpr("key", "id AS other")
     joined = tiled_join(left, right, ["key"], tile_side=16)
@@ -85,6 +109,32 @@ def test_prefix_join_stays_an_equi_join_in_one_huge_project(spark):
     assert matches.count() == 50_000
 
 
+def test_an_audience_of_everybody_on_everything_is_never_listed(spark):
+    size = 100_000
+    shared_and_own = "stack(2, 'group', 'all', 'user', string(id))"
+    identity = F.expr(shared_and_own).alias("identity_type", "identity_name")
+    table = ("'d' AS database_name", "'s' AS schema_name", "string(id) AS model_name")
+    users = spark.range(size).select(F.expr("string(id) AS user_name"), identity)
+    sources = users.where("identity_type = 'user' OR user_name != '7'")
+    audience = Audience.of(spark.range(size).select(*map(F.expr, table), identity), sources)
+
+    counts = audience.counts().groupBy("user_count").count()
+    assert_same_rows(counts, [(size, 1), (size - 1, size - 1)])
+    asked = spark.range(7, 9).selectExpr(*table, "explode(array('7', '9', 'x')) AS user_name")
+    reaching = audience.flag(asked).where("reaches")
+    assert rows_of(reaching, "user_name", "model_name") == [("7", "7"), ("9", "7"), ("9", "8")]
+
+
+def test_tables_that_everybody_reads_propose_no_similar_pairs(spark):
+    privileges = spark.range(40_000).selectExpr(
+        "'user' AS identity_type",
+        "string(id) AS identity_name",
+        *("'d' AS database_name", "'s' AS schema_name", "'read' AS access_level"),
+        "explode(array('a', 'b', 'c', 'd', 'e', 'f', 'g', 'own' || greatest(id, 1))) AS model_name",
+    )
+    assert rows_of(similar_identities(privileges)) == [("user", "0", "user", "1", 8, 1.0)]
+
+
 def test_role_closure_follows_a_long_loop(spark):
     size = 37
     roles = [(f"r{n}", "role", [("role", f"r{(n + 1) % size}")] * 2) for n in range(size)]
