@@ -30,7 +30,10 @@ def access_changes(effective: DataFrame, access_state: DataFrame, projects: Data
         WHEN (old & new) = new THEN 'narrowed'
         ELSE 'swapped' END AS change"""
     return salted_join(changed, projects, PROJECT, "left_semi", spread_by=TABLE).select(
-        *pair, level_of("old").alias("old_level"), level_of("new").alias("new_level"), F.expr(change)
+        *pair,
+        level_of("old").alias("old_level"),
+        level_of("new").alias("new_level"),
+        F.expr(change),
     )
 
 

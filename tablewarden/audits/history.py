@@ -19,8 +19,8 @@ _VERSION = ["project_name", "version"]
 
 def _versions(parsed: DataFrame, *content: str) -> tuple[DataFrame, DataFrame]:
     """The accepted requests, numbered per project as `version`: without and with `content`."""
-    accepted = checkpoint(parsed.select(*PROJECT, *REQUEST_ORDER, "status", "with_access", *content))
-    accepted = access_requests(accepted)
+    needed = parsed.select(*PROJECT, *REQUEST_ORDER, "status", "with_access", *content)
+    accepted = access_requests(checkpoint(needed))
     headers = accepted.select(*PROJECT, *REQUEST_ORDER)
     timeline = checkpoint(number_rows(headers, PROJECT, REQUEST_ORDER, "version"))
     return timeline, accepted.join(timeline.select("request_id", "version"), "request_id")
@@ -66,7 +66,7 @@ def request_access_impact(parsed: DataFrame) -> DataFrame:
 
 
 def access_rule_history(parsed: DataFrame) -> DataFrame:
-    """One row per period in which a rule kept its level; `valid_to` is null while it is in force."""
+    """One row per period in which a rule kept its level; `valid_to` is null for an open one."""
     timeline, requests = _versions(parsed, "rules")
     rule = ["database_name", *IDENTITY, "rule_path"]
     levels = (

@@ -33,11 +33,16 @@ def _pass_downstream(listed: DataFrame, manifest_nodes: DataFrame) -> DataFrame:
     This is a breadth-first search from all listing nodes at once. A node keeps one row per name,
     not per ancestor, so a hub with many parents and many children does not multiply rows.
     """
-    links = manifest_nodes.select("project_name", F.explode("depends_on"), "unique_id")
+    links = (
+        manifest_nodes.select("project_name", F.explode("depends_on"), "unique_id")
+        .toDF(*NODE, "child_id")
+        # Without this, Spark adds the check to one of a hop's two uses and then computes it twice.
+        .where("child_id IS NOT NULL")
+    )
     starts = listed.selectExpr(*_NODE_COLUMN, "unique_id AS source_id", "0 AS distance")
     edges, known = run_together(
         listed.sparkSession,
-        lambda: checkpoint(links.toDF(*NODE, "child_id").dropna().distinct()),
+        lambda: checkpoint(links.distinct()),
         lambda: checkpoint(starts),
     )
     covered = 0

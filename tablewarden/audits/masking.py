@@ -78,20 +78,22 @@ def masking_coverage(catalog_columns: DataFrame, attached_policies: DataFrame) -
 
 def policy_usage(policy_registry: DataFrame, attached_policies: DataFrame) -> DataFrame:
     """Each policy's `status` ('used', 'unused' or 'unregistered') and how widely it is attached."""
-    registered = policy_registry.withColumn("registered", F.lit(True))
-    status = """CASE WHEN count(grantee) = 0 THEN 'unused'
-        WHEN bool_or(registered) THEN 'used' ELSE 'unregistered' END AS status"""
-    return (
+    policy = ["database_name", "policy_name"]
+    counts = {
+        "attachment_count": F.count("*"),
+        "table_count": F.count_distinct("schema_name", "table_name"),
+        "grantee_count": F.count_distinct(*GRANTEE),
+    }
+    usage = (
         attached_policies.distinct()
-        .unionByName(registered, allowMissingColumns=True)
-        .groupBy("database_name", "policy_name")
-        .agg(
-            F.expr(status),
-            F.count("grantee").alias("attachment_count"),
-            F.count_distinct("schema_name", "table_name").alias("table_count"),
-            F.count_distinct(*GRANTEE).alias("grantee_count"),
-        )
+        .groupBy(*policy)
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
+    registered = policy_registry.select(*policy).distinct().withColumn("registered", F.lit(True))
+    status = """CASE WHEN attachment_count IS NULL THEN 'unused'
+        WHEN registered THEN 'used' ELSE 'unregistered' END AS status"""
+    reconciled = registered.join(usage, policy, "full")
+    return reconciled.selectExpr(*policy, status, *counts).fillna(0, list(counts))
 
 
 def raw_data_readers(strengths: DataFrame, sources: DataFrame, rights: DataFrame) -> DataFrame:
@@ -101,7 +103,8 @@ def raw_data_readers(strengths: DataFrame, sources: DataFrame, rights: DataFrame
     at per column; all other readers get the public result.
     """
     tables = strengths.select(*TABLE).distinct()
-    readers = Audience.of(skew_join(rights.where(allows(READ)), tables, TABLE, "left_semi"), sources)
+    read_grants = skew_join(rights.where(allows(READ)), tables, TABLE, "left_semi")
+    readers = Audience.of(read_grants, sources)
     reader_counts = readers.counts().withColumnRenamed("user_count", "reader_count")
     exceptions = (
         readers.flag(viewers.user_strengths(strengths, sources))

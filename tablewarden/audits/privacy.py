@@ -41,7 +41,9 @@ def mask_leak_audit(rows: DataFrame, masks: TableMasks) -> DataFrame:
         )
         .groupBy("place")
         .agg(
-            *(F.sum(name).alias(name) for name in ("filled_rows", "unchanged_rows", "raw_distinct")),
+            F.sum("filled_rows").alias("filled_rows"),
+            F.sum("unchanged_rows").alias("unchanged_rows"),
+            F.sum("raw_distinct").alias("raw_distinct"),
             F.count("masked").alias("masked_distinct"),
         )
     )

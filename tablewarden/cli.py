@@ -207,7 +207,8 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
         on_unsupported=options.on_unsupported,
     )
     publish.publish_masked_table(rows, masks, options.output)
-    print("\n".join(f"{name}: {outcome}" for name, outcome, _ in masks.outcomes) or "nothing masked")
+    outcomes = [f"{name}: {outcome}" for name, outcome, _ in masks.outcomes]
+    print("\n".join(outcomes) or "the rules list no column of this table")
 
 
 def _summarise(script: DataFrame, store: GovernanceStore, options: Namespace) -> int:

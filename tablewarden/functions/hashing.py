@@ -18,7 +18,7 @@ def fnv1a_64(value: Column) -> Column:
 
     ANSI arithmetic raises on overflow, so the state is split at the prime's high bit into a
     40-bit and a 24-bit part, whose products fit for two bytes in a row. The steps are unrolled
-    because generated code runs them about twenty times faster than `aggregate` with a lambda.
+    because generated code runs them dozens of times faster than `aggregate` with a lambda.
     """
     low_bits = 2**_FNV_PRIME_SHIFT - 1
     low_mask, high_mask = _long(low_bits), _long(2 ** (64 - _FNV_PRIME_SHIFT) - 1)

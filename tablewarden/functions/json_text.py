@@ -32,6 +32,16 @@ def string_list(name: str) -> Column:
     return F.when(is_string_list(name), F.from_json(name, "array<string>"))
 
 
+def first_string(name: str) -> Column:
+    """The first element of the named column's `string_list`; null if there is none."""
+    text = F.col(name)
+    # Without escapes, the element stands between the first two quotes and needs no decoding.
+    first = F.when(text.contains("\\"), F.get(F.from_json(text, "array<string>"), 0)).otherwise(
+        F.get(F.split(text, '"', 3), 1)
+    )
+    return F.when(is_string_list(name), first)
+
+
 def searchable_list(name: str) -> Column:
     """The named column, ready for `lists_prefix`; null unless it is a JSON list of strings.
 

@@ -37,14 +37,14 @@ def resolve_mask_type(declared_type: str) -> str | None:
 
 def base_type(data_type: str = "data_type") -> Column:
     """The declared type in lower case, without its size and the white space around it."""
-    unsized = F.substring_index(F.lower(data_type), "(", 1)
-    return F.regexp_replace(unsized, r"(?U)\A\s+|\s+\z", "")
+    unsized = F.lower(F.substring_index(data_type, "(", 1))
+    return F.regexp_extract(unsized, r"(?sU)\S(?:.*\S)?", 0)
 
 
 def mask_type_of(base: str = "base_type") -> Column:
     """The mask type for the base type in the named column; null if it has no mask."""
-    branches = " ".join(f"WHEN {name!r} THEN {kind!r}" for name, kind in _MASK_TYPE_BY_NAME.items())
-    return F.expr(f"CASE {base} {branches} END")
+    entries = ", ".join(f"{name!r}, {kind!r}" for name, kind in _MASK_TYPE_BY_NAME.items())
+    return F.expr(f"map({entries})[{base}]")
 
 
 def policy_name(is_mask: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tablewarden.keys import GRANTEE, IDENTITY
+from tablewarden.keys import GRANTEE
 from tablewarden.operators.attachments import attached_tables
 from tablewarden.plans import hooks
 from tablewarden.session import run_together
@@ -34,7 +34,7 @@ def run_grant_hooks(tables: Tables, folder: str) -> BuildScripts:
     """Write the grant script of every build in `model_runs` to `folder/grant_scripts`."""
     builds = hooks.distinct_builds(tables["model_runs"])
     scripts = BuildScripts(tables.spark, f"{folder}/grant_scripts")
-    scripts.replace(scripts.lines(hooks.build_grants(builds, stored_grants(tables)), IDENTITY))
+    scripts.replace(scripts.lines(hooks.build_grants(builds, stored_grants(tables))))
     return scripts
 
 

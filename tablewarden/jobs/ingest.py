@@ -79,7 +79,8 @@ def _ingest(
     )
     reason = "CASE WHEN missing THEN 'missing_file' WHEN detail IS NOT NULL THEN 'bad_file' END"
     with Staging(spark) as staging:
-        files = staging.keep(parsed).withColumn("detail", fault).withColumn("reason", F.expr(reason))
+        files = staging.keep(parsed).withColumn("detail", fault)
+        files = files.withColumn("reason", F.expr(reason))
         unusable = files.where("reason IS NOT NULL")
         usable = flatten(files.where("reason IS NULL"))
         _, rows = run_together(

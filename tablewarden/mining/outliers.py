@@ -37,18 +37,25 @@ def unusual_grants(
     unlike all its peers has no usual access to deviate from. `score` is the surprise in bits,
     raised a little for levels that give several rights.
     """
-    held = checkpoint(for_existing_identities(rights, identities))
+    held = for_existing_identities(rights, identities)
+    # Entitlements are repeated for each candidate group, so they travel as numbers, not names.
+    held = checkpoint(held.withColumns({"who": F.xxhash64(*IDENTITY), "item": F.xxhash64(*TABLE)}))
     groups = checkpoint(_peer_groups(held, identities).where(F.col("peer_count") >= min_peers))
-    compared = checkpoint(_with_peers_with_access(skew_join(held, groups, IDENTITY)))
-
-    usual = F.expr("(sum(peers_with_access) / count(*) + 0.5) / (peer_count + 1) AS usual_share")
-    fits = compared.groupBy(*IDENTITY, "peer_group", "peer_count").agg(usual).drop("peer_count")
-    peers = last_per_key(fits, IDENTITY, ["usual_share", "peer_group"])
+    in_group = skew_join(held, groups, ["who"]).select("who", "group", "item", "rights")
+    holders = checkpoint(_holders_by_level(in_group))
+
+    fits = (
+        _with_peers_with_access(in_group, holders)
+        .groupBy("who", "group")
+        .agg(F.expr("sum(peers_with_access) / count(*) AS usual_peers"))
+        .join(groups, ["who", "group"])
+        .withColumn("usual_share", F.expr("(usual_peers + 0.5) / (peer_count + 1)"))
+    )
+    peers = last_per_key(fits, ["who"], ["usual_share", "peer_group"])
+    with_peers = skew_join(held, peers.where(F.col("usual_share") >= min_usual_share), ["who"])
     # Smoothing can only raise a share, so it is spent on the entitlements that are rare without it.
-    rare = skew_join(
-        compared.where(F.expr("peers_with_access / (peer_count + 1)") <= max_share),
-        peers.where(F.col("usual_share") >= min_usual_share),
-        [*IDENTITY, "peer_group"],
+    rare = _with_peers_with_access(with_peers, holders).where(
+        F.expr("peers_with_access / (peer_count + 1)") <= max_share
     )
     unusual = (
         _with_expected_share(rare, held, groups)
@@ -78,21 +85,22 @@ def _peer_groups(held: DataFrame, identities: DataFrame) -> DataFrame:
         .join(holders, list(IDENTITY), "left_semi")
         .select(*IDENTITY, render("members of {held_type}:{held_name}").alias("peer_group"))
     )
-    groups = by_access.unionByName(by_membership)
-    sizes = groups.groupBy("peer_group").agg((F.count("*") - 1).alias("peer_count"))
-    return skew_join(groups, sizes, ["peer_group"])
+    groups = by_access.unionByName(by_membership).select(
+        F.xxhash64(*IDENTITY).alias("who"), F.xxhash64("peer_group").alias("group"), "peer_group"
+    )
+    sizes = groups.groupBy("group").agg((F.count("*") - 1).alias("peer_count"))
+    return skew_join(groups, sizes, ["group"])
 
 
-def _with_peers_with_access(in_group: DataFrame) -> DataFrame:
-    """Add `peers_with_access` to each entitlement in each peer group."""
-    key = ["peer_group", *TABLE]
-    levels = list(LEVEL_RIGHTS.values())
-    holders = in_group.groupBy(*key).agg(
-        F.array(*(F.expr(f"count_if((rights & {bits}) = {bits})") for bits in levels)).alias("_held")
-    )
-    of_own_level = F.map_from_arrays(F.lit(levels), "_held")[F.col("rights")]
-    counted = skew_join(in_group, holders, key).withColumn("peers_with_access", of_own_level - 1)
-    return counted.drop("_held")
+def _holders_by_level(in_group: DataFrame) -> DataFrame:
+    """Per group and table, a map from each level's rights to how many members hold them."""
+    counts = (f"{bits}, count_if((rights & {bits}) = {bits})" for bits in LEVEL_RIGHTS.values())
+    return in_group.groupBy("group", "item").agg(F.expr(f"map({', '.join(counts)}) AS holders"))
+
+
+def _with_peers_with_access(entitlements: DataFrame, holders: DataFrame) -> DataFrame:
+    counted = skew_join(entitlements, holders, ["group", "item"])
+    return counted.withColumn("peers_with_access", F.expr("holders[rights] - 1")).drop("holders")
 
 
 def _with_expected_share(entitlements: DataFrame, held: DataFrame, groups: DataFrame) -> DataFrame:
@@ -101,14 +109,14 @@ def _with_expected_share(entitlements: DataFrame, held: DataFrame, groups: DataF
     The share of peers in the database smooths their share in the schema, which smooths that on the
     table. So a grant far from all that the peers touch is rarer than one next door.
     """
-    present = skew_join(held.select(*IDENTITY, *SCHEMA).distinct(), groups, IDENTITY)
+    present = skew_join(held.select("who", *SCHEMA).distinct(), groups, ["who"])
     rows = entitlements.withColumn("expected_share", F.lit(0.5))
 
     def smoothed(peers: str) -> Column:
         return F.expr(f"({peers} + expected_share) / (peer_count + 1)")
 
-    for key in (["peer_group", "database_name"], ["peer_group", *SCHEMA]):
-        holders = present.groupBy(*key).agg(F.count_distinct(*IDENTITY).alias("holders"))
+    for key in (["group", "database_name"], ["group", *SCHEMA]):
+        holders = present.groupBy(*key).agg(F.count_distinct("who").alias("holders"))
         rows = skew_join(rows, holders, key)
         rows = rows.withColumn("expected_share", smoothed("holders - 1")).drop("holders")
     return rows.withColumn("expected_share", smoothed("peers_with_access"))

@@ -16,7 +16,7 @@ from tablewarden.functions.mask_types import base_type, mask_type_of
 from tablewarden.keys import CATALOG_COLUMN, COLUMN, TABLE
 from tablewarden.operators.catalog import by_model_name, by_table_name
 from tablewarden.operators.masking_rules import listed_columns
-from tablewarden.operators.skew import skew_join
+from tablewarden.operators.skew import Lookup, skew_join
 from tablewarden.session import run_together
 from tablewarden.sources.schemas import literal_table
 from tablewarden.storage.scratch import checkpoint
@@ -74,7 +74,9 @@ def train(labelled: DataFrame) -> PipelineModel:
     )
     training = blanks.unionByName(examples.select(*blanks.columns))
     stages = [
-        HashingTF(inputCol="evidence", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True),
+        HashingTF(
+            inputCol="evidence", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True
+        ),
         NaiveBayes(smoothing=0.3),
     ]
     return Pipeline(stages=stages).fit(training.selectExpr("evidence", "double(label) AS label"))
@@ -82,8 +84,12 @@ def train(labelled: DataFrame) -> PipelineModel:
 
 def score_columns(model: PipelineModel, columns: DataFrame) -> DataFrame:
     """Add a `score` from 0 to 1 to rows with a `column_name` and a `data_type`."""
-    scored = model.transform(_with_evidence(columns))
-    return scored.select(*columns.columns, vector_to_array("probability")[1].alias("score"))
+    # Names and types repeat across tables, so each combination is scored once.
+    kinds = columns.select("column_name", "data_type").distinct()
+    scored = model.transform(_with_evidence(kinds))
+    scores = scored.select(*kinds.columns, vector_to_array("probability")[1].alias("score"))
+    joined = Lookup.of(scores, kinds.columns).join(columns, spread_by=columns.columns)
+    return joined.select(*columns.columns, "score")
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """From path rules to access levels: on each node, an identity's deepest matching rule wins.
 
 A rule matches the nodes whose path key starts with its path. Testing every rule on every node of a
-project would be quadratic, so the match is an equi-join: a node offers the prefixes of its key, and
-only those of a length that some rule in the same folder has.
+project would be quadratic, so the match is an equi-join: a node offers the folders above it, and
+any other prefix of its key only if a rule that ends within the same folder has that length.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from tablewarden.functions.levels import ACCESS_LEVELS, level_of, rights_of
 from tablewarden.functions.nodes import folder_at, path_depth
 from tablewarden.functions.statements import grant_statements, revoke_statements
 from tablewarden.keys import IDENTITY, NODE, PROJECT_DATABASE, TABLE
-from tablewarden.operators.skew import SALTS, salted_join
+from tablewarden.operators.skew import Lookup, tiled_join
 
 
 def is_valid_rule() -> Column:
@@ -28,25 +28,26 @@ def prefix_join(rows: DataFrame, rules: DataFrame, scope: Sequence[str]) -> Data
 
     The work is proportional to the number of folders above each row plus the number of matches.
     """
-    placed = rules.withColumn("_folder", folder_at("rule_path", path_depth("rule_path")))
-    lengths = placed.select(*scope, "_folder", F.length("rule_path").alias("_length")).distinct()
-    folders = (
-        rows.withColumn("_depth", F.explode(F.sequence(F.lit(1), path_depth("path_key"))))
-        .withColumn("_folder", folder_at("path_key", F.col("_depth")))
-        .drop("_depth")
+    # A folder has no more of these lengths than its longest rule path has characters.
+    odd_lengths = (
+        rules.where(~F.col("rule_path").endswith("/"))
+        .groupBy(*scope, folder_at("rule_path", path_depth("rule_path")).alias("_folder"))
+        .agg(F.collect_set(F.length("rule_path")).alias("_lengths"))
     )
-
-    def join(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
-        # Nearly every node of a project lies under the root and under one top-level folder.
-        salts = F.when(path_depth("_folder") < 2, SALTS).otherwise(1)
-        return salted_join(left, right, [*scope, *on], spread_by=["path_key"], salts=salts)
-
+    folders = rows.withColumn("_depth", F.explode(F.sequence(F.lit(1), path_depth("path_key"))))
+    folders = folders.withColumn("_folder", folder_at("path_key", F.col("_depth")))
+    lengths = "explode(array_union(array(length(_folder) + 1), coalesce(_lengths, array())))"
     prefixes = (
-        join(folders, lengths, "_folder")
-        .where("_length <= length(path_key)")
-        .selectExpr(*rows.columns, "_folder", "substring(path_key, 1, _length) AS rule_path")
+        Lookup.of(odd_lengths, [*scope, "_folder"])
+        .join(folders, "left", spread_by=["path_key"])
+        .withColumn("_length", F.expr(lengths))
+        .withColumn("rule_path", F.expr("substring(path_key, 1, _length)"))
+        # A prefix that reaches into a deeper folder is offered by that folder.
+        .where(F.expr("_length <= length(path_key)") & (path_depth("rule_path") <= F.col("_depth")))
+        .select(*rows.columns, "rule_path")
     )
-    return join(prefixes, placed, "_folder", "rule_path").drop("_folder")
+    # A rule at a project's root matches all its nodes, so this is where the result fans out.
+    return tiled_join(prefixes, rules, [*scope, "rule_path"])
 
 
 def first_per_path(rules: DataFrame, scope: Sequence[str] = PROJECT_DATABASE) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.json_text import string_list
+from tablewarden.functions.json_text import first_string
 from tablewarden.functions.mask_types import (
     EXEMPT_PRIORITY,
     PUBLIC_PRIORITY,
@@ -20,14 +20,15 @@ ATTACHMENT = ("project_name", *COLUMN, *GRANTEE)
 
 def with_column_name(attached_policies: DataFrame) -> DataFrame:
     """Add `column_name`, the first of `input_columns`; null if that text is unreadable."""
-    first = F.get(string_list("input_columns"), 0)
-    return by_model_name(attached_policies).withColumn("column_name", first)
+    return by_model_name(attached_policies).withColumn("column_name", first_string("input_columns"))
 
 
 def readable_attachments(attached_policies: DataFrame) -> DataFrame:
     """The attachments whose column can be told, with its `column_name`."""
-    first = F.explode(F.slice(string_list("input_columns"), 1, 1))
-    return by_model_name(attached_policies).withColumn("column_name", first)
+    # Spark cannot push a filter or a join through `explode`, so the text is read only once.
+    first = F.explode(F.array(first_string("input_columns")))
+    named = by_model_name(attached_policies).withColumn("column_name", first)
+    return named.where("column_name IS NOT NULL")
 
 
 def publicly_masked_columns(attached_policies: DataFrame) -> DataFrame:

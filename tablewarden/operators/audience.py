@@ -57,4 +57,4 @@ class Audience:
             (self.further, _USER_OF_TABLE, "_otherwise"),
         ):
             placed = skew_join(placed, users.withColumn(name, F.lit(True)), key, "left")
-        return placed.selectExpr(*rows.columns, "coalesce(_by_widest, _otherwise, false) AS reaches")
+        return placed.selectExpr(*rows.columns, "(_by_widest OR _otherwise) IS TRUE AS reaches")

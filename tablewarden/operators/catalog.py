@@ -73,12 +73,14 @@ def node_object_status(nodes: DataFrame, catalog_columns: DataFrame) -> DataFram
 
 def column_mask_types(catalog_columns: DataFrame) -> DataFrame:
     """Each column with its `data_type`, `base_type` and `mask_type`, which is null for no mask."""
-    return catalog_columns.select(
-        *CATALOG_COLUMN, "data_type", base_type().alias("base_type")
-    ).withColumn("mask_type", mask_type_of())
+    return _with_mask_type(catalog_columns.select(*CATALOG_COLUMN, "data_type"))
+
+
+def _with_mask_type(columns: DataFrame) -> DataFrame:
+    return columns.withColumn("base_type", base_type()).withColumn("mask_type", mask_type_of())
 
 
 def with_column_types(rows: DataFrame, catalog_columns: DataFrame) -> DataFrame:
     """Add the `data_type` and `mask_type` of each row's column; both null if it does not exist."""
-    types = by_model_name(column_mask_types(catalog_columns)).drop("base_type")
-    return skew_join(rows, types, COLUMN, "left")
+    types = by_model_name(catalog_columns).select(*COLUMN, "data_type")
+    return _with_mask_type(skew_join(rows, types, COLUMN, "left")).drop("base_type")

@@ -73,6 +73,7 @@ def list_masked_columns(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
 def columns_to_mask(masking_rules: DataFrame, project_name: str, model_name: str) -> list[str]:
     """The distinct column names that one model's entry in force lists."""
     own = (F.col("project_name") == project_name) & (F.col("model_name") == model_name)
-    entry = masking_rules.where(own).orderBy("entry_id").select("masked_columns.column_name").first()
+    entries = masking_rules.where(own).orderBy("entry_id")
+    entry = entries.select("masked_columns.column_name").first()
     names = (entry and entry.column_name) or []
     return [name for name in dict.fromkeys(names) if name is not None]

@@ -22,7 +22,12 @@ MAX_TILED_KEYS = 100_000
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Distribute `rows` over all tasks ahead of a step that costs far more than reading them."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    # On the bare keys, Spark would reuse an earlier shuffle by them and merge its small partitions.
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
+def _key_hash(on: Sequence[str]) -> Column:
+    return F.expr(f"xxhash64({', '.join(on)}) AS _key_hash")
 
 
 def skew_join(
@@ -34,7 +39,7 @@ def skew_join(
     step counts on the join's partitioning. Aggregating by the key just before or after the join
     defeats that. Joining on the key's hash as well rules out both cases, and sorts faster.
     """
-    key_hash = F.expr(f"xxhash64({', '.join(on)}) AS _key_hash")
+    key_hash = _key_hash(on)
     joined = rows.select("*", key_hash).join(other.select("*", key_hash), ["_key_hash", *on], how)
     return joined.drop("_key_hash")
 
@@ -98,18 +103,49 @@ class Lookup:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tile_side: int = TILE_SIDE
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    *,
+    rows_repeat: bool = False,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """A many-to-many inner join that cuts each key's result into tiles of `tile_side` squared.
 
     A key's left rows are dealt to the rows of a grid and its right rows to the columns, so every
-    pair meets in exactly one tile. Only the `MAX_TILED_KEYS` largest keys get a grid, which bounds
-    the broadcast; any other key is a negligible share of the result and is joined whole.
+    pair meets in exactly one tile. They are dealt by their hash, or, if `rows_repeat`, in turn,
+    which separates the copies of a row at the cost of a sort within each partition.
     """
-    key_hash = f"xxhash64({', '.join(on)}) AS _key_hash"
-    grids = (
-        left.selectExpr(key_hash, "true AS is_left")
-        .unionByName(right.selectExpr(key_hash, "false AS is_left"))
+    grids = F.broadcast(_grids(left, right, on, tile_side))
+    tile = ["_key_hash", *on, "_row", "_column"]
+
+    def deal(side: DataFrame, own: str, across: str) -> DataFrame:
+        marked = side.select("*", _key_hash(on), F.expr("xxhash64(*) AS _lot"))
+        if rows_repeat:
+            # Sorted first, the rows get the same turns when a task is run again.
+            turn = F.xxhash64(F.monotonically_increasing_id())
+            marked = marked.sortWithinPartitions("_lot").withColumn("_lot", turn)
+        placed = marked.join(grids, "_key_hash", "left").selectExpr(
+            *side.columns,
+            "_key_hash",
+            f"pmod(_lot, coalesce({own}s, 1)) AS {own}",
+            f"explode(sequence(0, coalesce({across}s, 1) - 1)) AS {across}",
+        )
+        return placed.repartition(task_count(side.sparkSession), *tile)
+
+    joined = deal(left, "_row", "_column").join(deal(right, "_column", "_row").hint("merge"), tile)
+    return joined.drop("_key_hash", "_row", "_column")
+
+
+def _grids(left: DataFrame, right: DataFrame, on: Sequence[str], tile_side: int) -> DataFrame:
+    """The `_rows` and `_columns` of tiles for the keys whose result exceeds one tile.
+
+    Only the `MAX_TILED_KEYS` largest keys get a grid, which bounds the table at a few megabytes.
+    Any other key is a negligible share of the result and is joined whole.
+    """
+    return (
+        left.select(_key_hash(on), F.lit(True).alias("is_left"))
+        .unionByName(right.select(_key_hash(on), F.lit(False).alias("is_left")))
         .groupBy("_key_hash")
         .agg(
             F.expr(f"greatest(count_if(is_left), 1) / {tile_side} AS height"),
@@ -122,24 +158,3 @@ def tiled_join(
         .selectExpr("_key_hash", "least(ceil(height), tiles) AS _rows", "tiles")
         .selectExpr("_key_hash", "_rows", "ceil(tiles / _rows) AS _columns")
     )
-    tile = [*on, "_row", "_column"]
-    # The partition tells apart copies of one row, and unlike a random number survives a retry.
-    row_hash = "xxhash64(*, spark_partition_id()) AS _row_hash"
-
-    def deal(side: DataFrame, own: str, across: str) -> DataFrame:
-        placed = (
-            side.selectExpr("*", key_hash, row_hash)
-            .join(F.broadcast(grids), "_key_hash", "left")
-            .selectExpr(
-                *side.columns,
-                f"pmod(_row_hash, coalesce({own}s, 1)) AS {own}",
-                f"explode(sequence(0, coalesce({across}s, 1) - 1)) AS {across}",
-            )
-        )
-        return spread(placed, *tile)
-
-    return (
-        deal(left, "_row", "_column")
-        .join(deal(right, "_column", "_row"), tile)
-        .drop("_row", "_column")
-    )

@@ -35,7 +35,9 @@ def _flag(privilege: str) -> str:
 
 def _current_flags(access_state: DataFrame) -> DataFrame:
     """The current rows, with their grants reduced to a `_flag` per table privilege."""
-    flags = (lists_prefix("grants", f"GRANT {name} ").alias(_flag(name)) for name in PRIVILEGE_RIGHTS)
+    flags = (
+        lists_prefix("grants", f"GRANT {name} ").alias(_flag(name)) for name in PRIVILEGE_RIGHTS
+    )
     searchable = access_state.withColumn("grants", searchable_list("grants"))
     return current_rows(searchable.select(*PROJECT_TABLE, *IDENTITY, "created_timestamp", *flags))
 

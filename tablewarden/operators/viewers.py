@@ -58,7 +58,8 @@ def _applicable(sources: DataFrame) -> DataFrame:
 
 def user_strengths(strengths: DataFrame, sources: DataFrame) -> DataFrame:
     """The winning `strength` per column and user with a personal or role attachment on it."""
-    against_public = skew_join(_personal(strengths), public_strengths(strengths), COLUMN).selectExpr(
+    with_public = skew_join(_personal(strengths), public_strengths(strengths), COLUMN)
+    against_public = with_public.selectExpr(
         *COLUMN, *IDENTITY, "greatest(strength, public_strength) AS strength"
     )
     return (

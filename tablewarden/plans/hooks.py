@@ -61,7 +61,8 @@ def gate_builds(builds: DataFrame, attached_tables: DataFrame) -> DataFrame:
 
 def table_grants(access_state: DataFrame, identities: DataFrame) -> DataFrame:
     """The array of `grants` per row of the newest state, leaving out dropped identities."""
-    current = for_existing_identities(current_rows(access_state).where("grants != '[]'"), identities)
+    granting = current_rows(access_state).where("grants != '[]'")
+    current = for_existing_identities(granting, identities)
     return current.select(*PROJECT_TABLE, *IDENTITY, string_list("grants").alias("grants"))
 
 
@@ -86,7 +87,7 @@ def table_attachments(
 def build_grants(builds: DataFrame, grants: DataFrame, *carried: str) -> DataFrame:
     """One row per build and grant `statement` of its table."""
     due = builds.where(RUN_GRANTS).select("run_id", *PROJECT_TABLE, *carried)
-    return tiled_join(due, grants, PROJECT_TABLE).selectExpr(
+    return tiled_join(due, grants, PROJECT_TABLE, rows_repeat=True).selectExpr(
         *due.columns, *IDENTITY, "explode(grants) AS statement"
     )
 
@@ -95,7 +96,7 @@ def build_attachments(builds: DataFrame, attachments: DataFrame, *carried: str)
     """One row per gated build that lost its masks and attach `statement` of its table."""
     due = builds.where("apply_masks").select("run_id", *PROJECT_TABLE, *carried)
     possible = attachments.where("statement IS NOT NULL").drop("data_type")
-    return tiled_join(due, possible, PROJECT_TABLE)
+    return tiled_join(due, possible, PROJECT_TABLE, rows_repeat=True)
 
 
 def unsupported_columns(builds: DataFrame, attachments: DataFrame) -> DataFrame:

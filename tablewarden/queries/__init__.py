@@ -10,7 +10,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.queries import access, configure, masking, mining, payroll, requests, sales, streams
+from tablewarden.queries import (
+    access,
+    configure,
+    masking,
+    mining,
+    payroll,
+    requests,
+    sales,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -16,7 +16,7 @@ MASKED_COLUMNS = {
 
 
 def masked_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the three tables masked, and join each line to its order and customer in the copies."""
+    """Masked copies of the three tables, in which each line still finds its order and customer."""
     tables = Warehouse(spark, data_dir)
     copies = export_masked_tables(
         {name: (tables[name], columns) for name, columns in MASKED_COLUMNS.items()},

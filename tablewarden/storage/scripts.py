@@ -48,16 +48,18 @@ class ProjectScripts(VersionedFolder):
 class BuildScripts(VersionedTable):
     """The scripts of many builds in one table; a file for each would swamp the file system.
 
-    Each row is a statement of the build `run_id`, and `line_order` sorts a build's statements.
+    Each row is a statement of the build `run_id`. Where the order of a build's statements matters,
+    the column `line_order` sorts them.
     """
 
     @staticmethod
-    def lines(statements: DataFrame, order: Sequence[str]) -> DataFrame:
+    def lines(statements: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """`statements` as script lines, clustered so that one build's script is cheap to fetch."""
-        ordered = statements.withColumn("line_order", F.struct(*order))
-        return ordered.sortWithinPartitions("run_id", *order)
+        clustered = statements.sortWithinPartitions("run_id", *order)
+        return clustered.withColumn("line_order", F.struct(*order)) if order else clustered
 
     def script(self, run_id: int) -> DataFrame:
         """The statements of one build, in the order in which they must run."""
         own = self.read().where((F.col("run_id") == run_id) & F.col("statement").isNotNull())
-        return own.orderBy("line_order", "statement").select("statement")
+        order = [name for name in ("line_order", "statement") if name in own.columns]
+        return own.orderBy(*order).select("statement")

@@ -4,10 +4,12 @@ import json
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache, cached_property
+from pathlib import Path
 
 import yaml
 
-from tests.support import read_rows
+from tablewarden.queries import sql
+from tests.support import duck, read_rows, write_tables
 
 _FAULTS = (AssertionError, AttributeError, KeyError, TypeError, ValueError, yaml.YAMLError)
 
@@ -190,3 +192,84 @@ def wanted_access(data_dir: str) -> list[tuple]:
         for node in each.governed
         if node["unique_id"] == unique_id
     ]
+
+
+def manifest_rows(data_dir: str) -> list[tuple]:
+    """Every node of every readable manifest."""
+    requests = requests_in_order(data_dir)
+    return [(each.request_id, *node.values()) for each in requests for node in each.nodes]
+
+
+def access_file_rows(data_dir: str) -> list[tuple]:
+    """Every rule of every readable access file."""
+    return [
+        (each.request_id, database, *rule)
+        for each in requests_in_order(data_dir)
+        for database, rules in (each.rules or {}).items()
+        for rule in rules
+    ]
+
+
+def masking_file_rows(data_dir: str) -> list[tuple]:
+    """Every listed column of every readable masking file."""
+    expected = []
+    for request in requests_in_order(data_dir):
+        for number, (model, columns) in enumerate(request.entries or [], 1):
+            listed = [
+                (position, column, "\n".join(users), "\n".join(roles))
+                for position, (column, users, roles) in enumerate(columns, 1)
+            ]
+            for column in listed or [(0, None, None, None)]:
+                expected.append((request.request_id, number, model, *column))
+    return expected
+
+
+def _as_tables(requests, data_dir, folder) -> str:
+    """A warehouse in which the requests' files stand in for the node and rule tables."""
+    fixed = ("identities", "catalog_columns", "attached_policies", "access_state")
+    return write_tables(
+        folder,
+        manifest_nodes=[node for each in requests for node in each.governed],
+        access_rules=[
+            (position, each.project_name, each.governed[0]["database_name"], kind, name, *rule)
+            for each in requests
+            if each.sets_access and each.governed
+            for kind, name, position, *rule in each.rules[each.verdict[1]]
+        ],
+        masking_rules=[
+            (number, each.project_name, *entry)
+            for each in requests
+            for number, entry in enumerate(each.entries or [])
+        ],
+        **{name: read_rows(data_dir, name) for name in fixed},
+    )
+
+
+def script_rows(data_dir: str, scratch: Path) -> list[tuple]:
+    """The statements and errors that each project's newest request leads to."""
+    newest = {each.project_name: each for each in requests_in_order(data_dir)}
+    valid = [each for each in newest.values() if each.verdict[0] == "ok"]
+    tables = duck(_as_tables(valid, data_dir, scratch / "tables"))
+
+    def half(statements: str, check: str) -> tuple[list, set]:
+        planned = tables.sql(sql.statement(statements)).select("project_name, phase, statement")
+        return planned.fetchall(), {row[0] for row in tables.sql(sql.statement(check)).fetchall()}
+
+    access = half("access_statements", "unknown_access_identities")
+    masking = half("masking_statements", "unknown_mask_grantees")
+    halves = [
+        ("with_access", "unknown_identity", *access),
+        ("with_masking", "unknown_grantee", *masking),
+    ]
+    expected = []
+    for project, request in newest.items():
+        status = request.verdict[0]
+        for switch, error, planned, failing in halves:
+            if status == "ok" and getattr(request, switch) is not False:
+                if project in failing:
+                    status = error
+                else:
+                    expected += [(request.request_id, *row) for row in planned if row[0] == project]
+        if status != "ok":
+            expected.append((request.request_id, project, "error", status))
+    return expected

@@ -322,7 +322,8 @@ class OddWarehouse(random.Random):
         return self._repeated(rows)
 
     def events(self) -> list:
-        pools = [[1, 2, 3], [None, *RUN_TIMES], [None, -1, 5], [None, "a"], [None, 2.0], [None, "{"]]
+        optional = [RUN_TIMES, [-1, 5], ["a"], [2.0], ["{"]]
+        pools = [[1, 2, 3], *([None, *values] for values in optional)]
         return [tuple(self.choice(pool) for pool in pools) for _ in range(40)]
 
 

@@ -56,7 +56,9 @@ def test_all_stored_access_is_given_or_taken_back(spark, places, tmp_path, verb,
     assert not (tmp_path / "store").exists()
 
 
-@pytest.mark.parametrize(("command", "table"), [("hooks", "grant_scripts"), ("follow-builds", "log")])
+@pytest.mark.parametrize(
+    ("command", "table"), [("hooks", "grant_scripts"), ("follow-builds", "log")]
+)
 def test_a_build_gets_its_grants(spark, places, tmp_path, command, table):
     assert main([command, *places, "--store", str(tmp_path / "store")], spark) == 0
     script = BuildScripts(spark, str(tmp_path / "out" / table)).script(7)

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from tablewarden import GovernanceStore, RequestFiles, Warehouse, configure_project, configure_tables
+from tablewarden import GovernanceStore, RequestFiles, Warehouse
 from tablewarden.cli import main
 from tablewarden.errors import UnfinishedRunError, UnknownIdentityError
 from tablewarden.jobs import hooks
+from tablewarden.jobs.configure import configure_project, configure_tables
 from tablewarden.jobs.store import STORED_TABLES
 from tablewarden.operators.identities import check_access_identities
 from tablewarden.operators.nodes import eligible_nodes
@@ -64,7 +65,9 @@ def warehouse(spark, tmp_path_factory) -> Warehouse:
             for model in models.values()
             for column in types.items()
         ],
-        attached_policies=[("dw", "hr", "staff", '["age"]', "public", "public", "shop_mask_int", 0)],
+        attached_policies=[
+            ("dw", "hr", "staff", '["age"]', "public", "public", "shop_mask_int", 0)
+        ],
         policy_registry=[("shop_mask_int", "dw"), ("hand_made", "dw")],
         access_state=[_state_row(project, model) for project, model in models.items()],
         model_runs=[(7, "shop", "dw", "hr", "staff", "table", None, LATER, LATER)],
@@ -109,6 +112,12 @@ def test_each_project_gets_its_script_in_order(configured):
     }
 
 
+def test_the_names_that_failed_a_project_are_reported(configured):
+    run = configured.run(NOW)
+    assert rows_of(run.unknown_identities.read()) == [("typo", "user", "anne")]
+    assert rows_of(run.unknown_grantees.read()) == [("lax", "user", "nobody", 1)]
+
+
 def test_only_the_halves_that_passed_replace_their_state(configured):
     stamps = ("project_name", "created_timestamp")
     access = dict(rows_of(configured["access_state"], *stamps))
@@ -205,8 +214,9 @@ def test_incremental_runs_store_the_same_state_without_rewriting_it(spark, wareh
             own = rows.where(rows.project_name == project)
             projects = Lookup.of(own.select("project_name"), ["project_name"])
             run = store.run(NOW + timedelta(days), incremental)
+            wanted = own if has_rows else own.limit(0)
             for _ in range(2):
-                store.replace_state("access_state", own if has_rows else own.limit(0), projects, run)
+                store.replace_state("access_state", wanted, projects, run)
         states.append(rows_of(store["access_state"]))
 
     assert states[0] == states[1]

@@ -180,7 +180,8 @@ def test_leak_audit_against_counting_in_python(spark, data_dir):
     pairs = [(row, masked[row["payslip_id"], row["revision"]] | typed) for row in rows]
 
     def distinct(values) -> int:
-        return len({"NaN" if isinstance(v, float) and math.isnan(v) else v for v in values} - {None})
+        comparable = {"NaN" if isinstance(v, float) and math.isnan(v) else v for v in values}
+        return len(comparable - {None})
 
     expected = [
         (

@@ -8,10 +8,11 @@ import pytest
 from tablewarden import GovernanceStore, RequestFiles, Warehouse, configure_from_folders
 from tablewarden.jobs import ingest
 from tablewarden.queries import requests as queries
-from tablewarden.queries import sql, streams
+from tablewarden.queries import streams
 from tablewarden.sources.request_files import load_requests
+from tests import brute_force
 from tests.brute_force import requests_in_order, wanted_access
-from tests.support import assert_same_rows, duck, read_rows, rows_of, stored, write_tables
+from tests.support import assert_same_rows, read_rows, stored
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +32,7 @@ def loaded(spark, data_dir, folders):
 
 def test_manifests(spark, data_dir, loaded, tmp_path):
     requests = requests_in_order(data_dir)
-    expected = [(each.request_id, *node.values()) for each in requests for node in each.nodes]
+    expected = brute_force.manifest_rows(data_dir)
     assert_same_rows(ingest.ingest_manifests(loaded, str(tmp_path)), expected)
     assert_same_rows(
         stored(spark, tmp_path / "quarantine").select("request_id"),
@@ -41,12 +42,7 @@ def test_manifests(spark, data_dir, loaded, tmp_path):
 
 def test_access_files(spark, data_dir, loaded, tmp_path):
     requests = requests_in_order(data_dir)
-    expected = [
-        (each.request_id, database, *rule)
-        for each in requests
-        for database, rules in (each.rules or {}).items()
-        for rule in rules
-    ]
+    expected = brute_force.access_file_rows(data_dir)
     assert_same_rows(ingest.ingest_access_files(loaded, str(tmp_path)), expected)
     assert_same_rows(
         stored(spark, tmp_path / "quarantine").select("request_id", "reason"),
@@ -59,15 +55,7 @@ def test_access_files(spark, data_dir, loaded, tmp_path):
 
 
 def test_masking_files(data_dir, loaded, tmp_path):
-    expected = []
-    for request in requests_in_order(data_dir):
-        for number, (model, columns) in enumerate(request.entries or [], 1):
-            listed = [
-                (position, column, "\n".join(users), "\n".join(roles))
-                for position, (column, users, roles) in enumerate(columns, 1)
-            ]
-            for column in listed or [(0, None, None, None)]:
-                expected.append((request.request_id, number, model, *column))
+    expected = brute_force.masking_file_rows(data_dir)
     assert_same_rows(ingest.ingest_masking_files(loaded, str(tmp_path)), expected)
 
 
@@ -129,53 +117,10 @@ def test_stream_configure_requests(spark, data_dir):
     assert_same_rows(streams.stream_configure_requests(spark, data_dir), wanted_access(data_dir))
 
 
-def _as_tables(requests, data_dir, folder) -> str:
-    """A warehouse in which the requests' files stand in for the node and rule tables."""
-    fixed = ("identities", "catalog_columns", "attached_policies", "access_state")
-    return write_tables(
-        folder,
-        manifest_nodes=[node for each in requests for node in each.governed],
-        access_rules=[
-            (position, each.project_name, each.governed[0]["database_name"], kind, name, *rule)
-            for each in requests
-            if each.sets_access and each.governed
-            for kind, name, position, *rule in each.rules[each.verdict[1]]
-        ],
-        masking_rules=[
-            (number, each.project_name, *entry)
-            for each in requests
-            for number, entry in enumerate(each.entries or [])
-        ],
-        **{name: read_rows(data_dir, name) for name in fixed},
-    )
-
-
 def test_configure_from_folders(spark, data_dir, folders, tmp_path):
-    newest = {each.project_name: each for each in requests_in_order(data_dir)}
-    valid = [each for each in newest.values() if each.verdict[0] == "ok"]
-    tables = duck(_as_tables(valid, data_dir, tmp_path / "tables"))
-
-    def half(statements: str, check: str) -> tuple[list, set]:
-        planned = tables.sql(sql.statement(statements)).select("project_name, phase, statement")
-        return planned.fetchall(), {row[0] for row in tables.sql(sql.statement(check)).fetchall()}
-
-    halves = [
-        ("with_access", "unknown_identity", *half("access_statements", "unknown_access_identities")),
-        ("with_masking", "unknown_grantee", *half("masking_statements", "unknown_mask_grantees")),
-    ]
-    expected = []
-    for project, request in newest.items():
-        status = request.verdict[0]
-        for switch, error, planned, failing in halves:
-            if status == "ok" and getattr(request, switch) is not False:
-                if project in failing:
-                    status = error
-                else:
-                    expected += [(request.request_id, *row) for row in planned if row[0] == project]
-        if status != "ok":
-            expected.append((request.request_id, project, "error", status))
-
+    expected = brute_force.script_rows(data_dir, tmp_path)
     warehouse = Warehouse(spark, data_dir)
     store = GovernanceStore(warehouse, str(tmp_path / "store"))
     headers = warehouse["configure_requests"]
-    assert_same_rows(configure_from_folders(headers, folders, store, datetime(2025, 8, 1)), expected)
+    script = configure_from_folders(headers, folders, store, datetime(2025, 8, 1))
+    assert_same_rows(script, expected)

@@ -76,10 +76,12 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, broadcast):
 def test_tiled_join_spreads_copies_of_one_row(spark):
     # Always 0, but not a literal, which Spark would fold out of the join.
     key = "id DIV 10000 AS key"
-    copies = spark.range(1600, numPartitions=16).selectExpr(key)
-    joined = tiled_join(copies, spark.range(8).selectExpr(key, "id"), ["key"], tile_side=8)
+    copies = spark.range(1600, numPartitions=1).selectExpr(key)
+    others = spark.range(8).selectExpr(key, "id")
+    joined = tiled_join(copies, others, ["key"], rows_repeat=True, tile_side=8)
     assert joined.count() == 12_800
-    assert _largest_share(joined) < 0.3
+    assert _largest_share(joined) < 0.1
+    assert "Sort [_lot" in plan_of(joined)
 
 
 def test_tiled_join_spreads_a_result_that_is_nearly_all_one_key(spark):

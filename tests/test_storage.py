@@ -29,8 +29,9 @@ def _all_stored_text(folder: Path) -> str:
 def test_a_write_that_fails_midway_leaves_the_old_table(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     old = table.replace(spark.range(3), "first")
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     with pytest.raises(Exception, match="lost"):
-        table.replace(spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id"), "x")
+        table.replace(failing, "x")
     assert stored(spark, tmp_path).count() == 3 and table.has("first") and not table.has("x")
 
     assert table.replace(old.union(old)).count() == 6
