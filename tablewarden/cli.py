@@ -1,6 +1,7 @@
 """The command line: `python -m tablewarden --help`."""
 
 import inspect
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -8,25 +9,32 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden import queries
+from tablewarden.errors import GovernanceError
 from tablewarden.jobs import bulk_access, configure, hooks, ingest, publish
 from tablewarden.jobs.store import GovernanceStore
 from tablewarden.session import build_session
 from tablewarden.sources.request_files import RequestFiles, load_requests
 from tablewarden.sources.schemas import REQUEST_HEADER
 from tablewarden.sources.warehouse import Warehouse
+from tablewarden.storage.scripts import phase_order
 from tablewarden.streaming.builds import PostHooks
 
 Command = Callable[[SparkSession, Namespace], int | None]
+SHOWN_ROWS = 50
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if a project could not be configured, else 0."""
+    """Run one command. The exit status is 1 if a project failed, and 2 if the job was refused."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in sorted(queries.by_name().items()):
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return 0
-    return options.run(spark or build_session(), options) or 0
+    try:
+        return options.run(spark or build_session(), options) or 0
+    except GovernanceError as refusal:
+        print(f"error: {refusal}", file=sys.stderr)
+        return 2
 
 
 def _parser() -> ArgumentParser:
@@ -120,7 +128,7 @@ def _run_query(spark: SparkSession, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=False)
+        result.show(SHOWN_ROWS, False)
 
 
 def _configure_tables(spark: SparkSession, options: Namespace) -> int:
@@ -207,17 +215,19 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
         on_unsupported=options.on_unsupported,
     )
     publish.publish_masked_table(rows, masks, options.output)
-    outcomes = [f"{name}: {outcome}" for name, outcome, _ in masks.outcomes]
-    print("\n".join(outcomes) or "the rules list no column of this table")
+    for name, outcome, _ in masks.outcomes:
+        print(f"{name}: {outcome}")
 
 
 def _summarise(script: DataFrame, store: GovernanceStore, options: Namespace) -> int:
     counts = dict(script.groupBy("phase").count().orderBy("phase").collect())
     print(", ".join(f"{phase}: {count}" for phase, count in counts.items()) or "nothing to change")
-    if options.dry_run:
-        script.where("phase != 'error'").show(truncate=False)
-    else:
-        print(f"scripts: {store.run(options.run_time).scripts.location()}")
+    if not options.dry_run:
+        run = store.run(options.run_time)
+        print(f"scripts: {run.scripts.location()}\nreports: {run.folder}")
+    elif counts.keys() - {"error"}:
+        statements = script.where("phase != 'error'")
+        statements.orderBy("project_name", phase_order(), "statement").show(SHOWN_ROWS, False)
     if "error" in counts:
-        script.where("phase = 'error'").select("project_name", "statement").show(truncate=False)
+        script.where("phase = 'error'").select("project_name", "statement").show(SHOWN_ROWS, False)
     return int("error" in counts)

@@ -13,6 +13,10 @@ class UnsupportedColumnTypeError(GovernanceError):
     """A column must be masked, but its type has no mask."""
 
 
+class NothingToMaskError(GovernanceError):
+    """A table is to be masked by its project's rules, but they list none of its columns."""
+
+
 class MaskPolicyError(GovernanceError):
     """A mask policy is unknown, registered twice or attached to a column of another type."""
 

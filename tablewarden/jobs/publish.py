@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewarden.errors import UnsupportedColumnTypeError
+from tablewarden.errors import NothingToMaskError, UnsupportedColumnTypeError
 from tablewarden.functions.timestamps import utc_day
 from tablewarden.keys import TableName
 from tablewarden.operators.catalog import declared_types
@@ -30,9 +30,12 @@ def governed_masks(
 ) -> TableMasks:
     """The masks that a project's rules put on a table, by the types that the catalogue declares.
 
-    `options` are those of `TableMasks`.
+    `options` are those of `TableMasks`. Rules that list no column are an error, since a misspelt
+    project or table would otherwise get its raw data published.
     """
     listed = columns_to_mask(tables["masking_rules"], project_name, table[-1])
+    if not listed:
+        raise NothingToMaskError(f"project {project_name} lists no column of {table[-1]}")
     declared = declared_types(tables["catalog_columns"], table, listed)
     return TableMasks(schema, listed, declared_types=declared, **options)
 

@@ -68,8 +68,11 @@ def test_a_build_gets_its_grants(spark, places, tmp_path, command, table):
 def test_a_table_is_published_by_its_rules_and_declared_types(spark, places, tmp_path):
     source = tmp_path / "staff.parquet"
     pq.write_table(arrow_table([(1, "Ann", "XA")], "id int, name string, country string"), source)
-    command = ["publish", "--project", "shop", "--table", *STAFF, "--source", str(source)]
-    assert main([*command, *places], spark) == 0
+    command = ["publish", *places, "--table", *STAFF, "--source", str(source)]
+    assert main([*command, "--project", "misspelt"], spark) == 2
+    assert not (tmp_path / "out").exists()
+
+    assert main([*command, "--project", "shop"], spark) == 0
     copy = stored(spark, tmp_path / "out/copy")
     assert rows_of(copy) == [(1, hashlib.md5(b"Ann").hexdigest(), "**")]
 

@@ -285,12 +285,13 @@ def test_the_command_line_configures_a_project_from_its_files(spark, store, tmp_
     assert _scripts(store) == {"shop": ACCESS_SCRIPT + MASKING_SCRIPT}
 
 
-def test_a_missing_file_rejects_the_request(store, tmp_path):
-    files = _project_files(tmp_path)
-    paths = RequestFiles(files.manifests, None, str(tmp_path / "absent.yml"))
+@pytest.mark.parametrize(("name", "fault"), [("absent.yml", "missing"), ("empty.yml", "bad")])
+def test_a_missing_or_empty_file_rejects_the_request(store, tmp_path, name, fault):
+    (tmp_path / "empty.yml").touch()
+    paths = RequestFiles(_project_files(tmp_path).manifests, None, str(tmp_path / name))
     configure_project("shop", paths, store, NOW, with_access=False)
     rejected = store.run(NOW).rejected_requests.read()
-    assert rows_of(rejected, "reason") == [("missing_masking_file",)]
+    assert rows_of(rejected, "reason") == [(f"{fault}_masking_file",)]
 
 
 def test_a_project_without_nodes_loses_its_grants_and_its_state(store, tmp_path):
