@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.json_text import is_string_list, lists_prefix, searchable_list
 from tablewarden.functions.levels import OWN, READ, WRITE, allows, level_of, rights_of
-from tablewarden.functions.statements import USAGE_GRANT
+from tablewarden.functions.statements import USAGE_GRANT, identity_label
 from tablewarden.keys import IDENTITY, PROJECT, PROJECT_TABLE, SCHEMA, TABLE
 from tablewarden.operators.catalog import with_object_status
 from tablewarden.operators.identities import for_existing_identities
-from tablewarden.operators.skew import Lookup, salted_join, skew_join
+from tablewarden.operators.skew import Lookup, salted_join, skew_join, tiled_join
 from tablewarden.operators.stored_state import stored_rights, with_currency
 
 
@@ -61,6 +61,32 @@ def leftover_schema_usage(
     return for_existing_identities(leftover, identities).select(*held.columns)
 
 
+def redundant_direct_grants(sources: DataFrame, rights: DataFrame) -> DataFrame:
+    """Users' own grants that their roles and groups cover, so that revoking them changes nothing.
+
+    `covered_by` names the source with the widest level. Each grant asks only its own user's
+    sources about its own table, so no group is expanded into its members' tables.
+    """
+    own = rights.where("identity_type = 'user'").selectExpr(
+        "identity_name AS user_name", *TABLE, "rights AS own"
+    )
+    asked = tiled_join(own, sources.where("identity_type != 'user'"), ["user_name"])
+    widest_first = F.struct(-F.col("rights"), identity_label().alias("label"))
+    return (
+        skew_join(asked, rights, [*TABLE, *IDENTITY])
+        .where("(own & rights) != 0")
+        .groupBy(*own.columns)
+        .agg(F.bit_or("rights").alias("inherited"), F.min(widest_first).alias("widest"))
+        .where("(own & inherited) = own")
+        .select(
+            "user_name",
+            *TABLE,
+            level_of("own").alias("access_level"),
+            F.col("widest.label").alias("covered_by"),
+        )
+    )
+
+
 def orphaned_access_state(
     access_state: DataFrame, identities: DataFrame, catalog_columns: DataFrame
 ) -> DataFrame:

@@ -1,18 +1,28 @@
-"""Masked columns that flow into downstream tables whose rules do not mask them."""
+"""Masked columns that flow into downstream tables whose rules do not mask them.
+
+The search is breadth-first, from all nodes that list a column at once. A node keeps one row per
+column name, not per ancestor, so a hub with many parents and many children does not multiply rows.
+"""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.keys import COLUMN, NODE, TABLE
+from tablewarden.keys import COLUMN, NODE, PROJECT, TABLE
 from tablewarden.operators.catalog import by_model_name
 from tablewarden.operators.masking_rules import listed_columns
-from tablewarden.operators.skew import skew_join
+from tablewarden.operators.skew import salted_join, skew_join, tiled_join
 from tablewarden.session import run_together
-from tablewarden.storage.scratch import checkpoint
+from tablewarden.storage.scratch import Staging, checkpoint
 
 HOPS_PER_PASS = 4
+
+# Beyond this distance, each pass tries to double the length of a hop, so that a chain of thousands
+# of nodes takes a few passes. It does so only while there are few enough routes of that length.
+DEEP_LINEAGE = 16
+MAX_ROUTES_PER_DEPENDENCY = 16
+
 _NODE_COLUMN = [*NODE, "column_name"]
 
 
@@ -20,51 +30,66 @@ def lineage_mask_gaps(
     manifest_nodes: DataFrame, masked_nodes: DataFrame, catalog_columns: DataFrame
 ) -> DataFrame:
     """Each node's unlisted columns that an ancestor lists, with the nearest such `source_id`."""
-    listed = listed_columns(masked_nodes, NODE).distinct()
-    inherited = _pass_downstream(listed, manifest_nodes).where("distance > 0")
-    placed = skew_join(inherited, masked_nodes.select(*NODE, *TABLE), NODE)
-    present = skew_join(placed, by_model_name(catalog_columns), COLUMN, "left_semi")
-    return present.select(*inherited.columns)
-
-
-def _pass_downstream(listed: DataFrame, manifest_nodes: DataFrame) -> DataFrame:
-    """For each node and column name, the nearest node at or above it that lists the name.
-
-    This is a breadth-first search from all listing nodes at once. A node keeps one row per name,
-    not per ancestor, so a hub with many parents and many children does not multiply rows.
-    """
-    links = (
+    dependencies = (
         manifest_nodes.select("project_name", F.explode("depends_on"), "unique_id")
         .toDF(*NODE, "child_id")
         # Without this, Spark adds the check to one of a hop's two uses and then computes it twice.
         .where("child_id IS NOT NULL")
     )
-    starts = listed.selectExpr(*_NODE_COLUMN, "unique_id AS source_id", "0 AS distance")
-    edges, known = run_together(
-        listed.sparkSession,
-        lambda: checkpoint(links.distinct()),
-        lambda: checkpoint(starts),
+    listed = listed_columns(masked_nodes, NODE).distinct()
+    edges, starts = run_together(
+        manifest_nodes.sparkSession,
+        lambda: checkpoint(dependencies.distinct()),
+        lambda: checkpoint(listed.selectExpr("*", "unique_id AS source_id", "0 AS distance")),
     )
-    covered = 0
-    while not (frontier := known.where(F.col("distance") == covered)).isEmpty():
+    with Staging(manifest_nodes.sparkSession) as staging:
+        inherited = _pass_downstream(starts, edges, staging).where("distance > 0")
+    placed = skew_join(inherited, masked_nodes.select(*NODE, *TABLE), NODE)
+    present = skew_join(placed, by_model_name(catalog_columns), COLUMN, "left_semi")
+    return present.select(*inherited.columns)
+
+
+def _pass_downstream(starts: DataFrame, edges: DataFrame, staging: Staging) -> DataFrame:
+    """For each node and column name, the nearest node at or above it that lists the name."""
+    known, covered = starts, 0
+    hops, stride = edges, 1
+    while not (frontier := known.where(F.col("distance") > covered - stride)).isEmpty():
+        if covered >= DEEP_LINEAGE:
+            unfinished = frontier.select(*PROJECT).distinct()
+            # A checkpoint would carry on Spark's size estimate, which doubling squares each time.
+            hops = staging.keep(salted_join(hops, unfinished, PROJECT, spread_by=hops.columns))
+            if _route_count(hops) <= MAX_ROUTES_PER_DEPENDENCY * edges.count():
+                hops, stride = staging.keep(_doubled(hops)), 2 * stride
+                frontier = known.where(F.col("distance") > covered - stride)
         reached = [known]
         for _ in range(HOPS_PER_PASS):
-            frontier = _nearest(
-                skew_join(frontier, edges, NODE).selectExpr(
-                    "project_name",
-                    "child_id AS unique_id",
-                    "column_name",
-                    "source_id",
-                    "distance + 1 AS distance",
-                )
-            )
+            frontier = _hop(frontier, hops, stride)
             reached.append(frontier)
         known = checkpoint(_nearest(reduce(DataFrame.unionByName, reached)))
-        covered += HOPS_PER_PASS
+        covered += HOPS_PER_PASS * stride
     return known
 
 
+def _hop(frontier: DataFrame, hops: DataFrame, stride: int) -> DataFrame:
+    moved = {"unique_id": F.col("child_id"), "distance": F.col("distance") + stride}
+    return _nearest(skew_join(frontier, hops, NODE).withColumns(moved))
+
+
 def _nearest(routes: DataFrame) -> DataFrame:
     best = F.min(F.struct("distance", "source_id")).alias("best")
     nearest = routes.groupBy(*_NODE_COLUMN).agg(best)
     return nearest.select(*_NODE_COLUMN, "best.source_id", "best.distance")
+
+
+def _route_count(hops: DataFrame) -> float:
+    """How many routes of two hops there are, counted without listing them."""
+    arriving = hops.groupBy("project_name", "child_id").count().toDF(*NODE, "arriving")
+    through = hops.groupBy(*NODE).count().join(arriving, list(NODE))
+    return through.selectExpr("coalesce(sum(double(arriving) * count), 0)").first()[0]
+
+
+def _doubled(hops: DataFrame) -> DataFrame:
+    first = hops.withColumnsRenamed({"unique_id": "start_id", "child_id": "via_id"})
+    second = hops.withColumnRenamed("unique_id", "via_id")
+    routes = tiled_join(first, second, ["project_name", "via_id"])
+    return routes.selectExpr("project_name", "start_id AS unique_id", "child_id").distinct()

@@ -64,8 +64,7 @@ def _parser() -> ArgumentParser:
 
     command("ingest", _ingest, _request_options, _output_options)
     command("hooks", _run_hooks, _store_options, _output_options)
-    follow = command("follow-builds", _follow_builds, _store_options, _output_options)
-    follow.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    command("follow-builds", _follow_builds, _store_options, _output_options)
     command("reapply-grants", _reapply_grants, _store_options, _output_options)
     command("revoke-grants", _revoke_grants, _store_options, _output_options)
 
@@ -189,9 +188,7 @@ def _run_hooks(spark: SparkSession, options: Namespace) -> None:
 def _follow_builds(spark: SparkSession, options: Namespace) -> None:
     """Log the grants and attaches of the builds that reached model_runs since the last call."""
     store = _store(spark, options)
-    trigger = {"processingTime": options.every} if options.every else {}
-    builds = store.warehouse.stream("model_runs")
-    PostHooks(store, options.output).start(builds, **trigger).awaitTermination()
+    PostHooks(store, options.output).catch_up(store.warehouse.stream("model_runs"))
 
 
 def _reapply_grants(spark: SparkSession, options: Namespace) -> None:

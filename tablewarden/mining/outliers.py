@@ -73,7 +73,7 @@ def unusual_grants(
 
 
 def _peer_groups(held: DataFrame, identities: DataFrame) -> DataFrame:
-    """Each identity that holds anything with each `peer_group` of its, and that one's others."""
+    """The candidate groups of each identity that holds anything, with their `peer_count`."""
     buckets = (
         F.concat(F.lit("lookalikes "), F.hex(F.min(F.xxhash64(F.lit(seed), *TABLE))))
         for seed in range(LOOKALIKE_GROUPS)

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablewarden.operators.skew import skew_join
-from tablewarden.session import task_count
+from tablewarden.operators.skew import skew_join, sort_in_ranges
 from tablewarden.storage.scratch import checkpoint
 
 
@@ -52,10 +51,9 @@ def _sorted_ranges(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
     """The rows with their `_range`, and a `_place` that rises by one from row to row within it."""
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *group, *order)
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     # Range bounds come from a sample. The checkpoint fixes them for all later uses and retries.
-    return checkpoint(ranged.sortWithinPartitions(*group, *order).withColumns(places))
+    return checkpoint(sort_in_ranges(rows, *group, *order).withColumns(places))
 
 
 def _earlier_ranges(group: Sequence[str]) -> WindowSpec:

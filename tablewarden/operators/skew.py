@@ -26,6 +26,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
+def sort_in_ranges(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """`rows` sorted across all tasks, so evenly that even the copies of one row are split."""
+    # The source partition tells copies apart and, unlike a random number, survives a retry.
+    marked = rows.withColumn("_source", F.spark_partition_id())
+    ranged = marked.repartitionByRange(task_count(rows.sparkSession), *order, "_source")
+    return ranged.drop("_source").sortWithinPartitions(*order)
+
+
 def _key_hash(on: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(on)}) AS _key_hash")
 
@@ -51,15 +59,14 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    salts: Column | int = SALTS,
+    salts: int = SALTS,
 ) -> DataFrame:
     """An inner or left join that deals each key's `rows` out to `salts` tasks by `spread_by`.
 
-    `lookup` is copied as many times. `salts` may be an expression over the join keys, so as to
-    salt only those that can be hot. Adaptive execution splits further what is still too large.
+    `lookup` is copied as many times. Adaptive execution splits further what is still too large.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts) - 1)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     # Spark's size estimate ignores the copies, so it must not decide on a broadcast from it.
     return skew_join(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

@@ -132,15 +132,23 @@ def role_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return memberships.role_closure(Warehouse(spark, data_dir)["identities"])
 
 
-def user_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each user can do on each table, through its own grants, groups and nested roles."""
+def _sources_and_rights(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     tables = Warehouse(spark, data_dir)
-    sources, rights = run_together(
+    return run_together(
         spark,
         lambda: memberships.user_sources(tables["identities"]),
         lambda: checkpoint(stored_state.current_rights(tables["access_state"])),
     )
-    return memberships.user_privileges(sources, rights)
+
+
+def user_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user can do on each table, through direct grants, groups and nested roles."""
+    return memberships.user_privileges(*_sources_and_rights(spark, data_dir))
+
+
+def redundant_direct_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct grants to users that their roles and groups already cover, and that could go."""
+    return access_audits.redundant_direct_grants(*_sources_and_rights(spark, data_dir))
 
 
 def ungoverned_tables(spark: SparkSession, data_dir: str) -> DataFrame:

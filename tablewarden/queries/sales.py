@@ -22,6 +22,7 @@ def masked_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
         {name: (tables[name], columns) for name, columns in MASKED_COLUMNS.items()},
         new_folder(spark, "export"),
     )
+    # Both joins read straight from a shuffle, so adaptive execution can split a hot key in either.
     orders = copies["orders"].join(copies["customer"], F.expr("o_custkey = c_custkey"), "left")
     lines = copies["lineitem"].join(orders, F.expr("l_orderkey = o_orderkey"), "left")
     return lines.select(

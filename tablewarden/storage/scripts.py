@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.session import task_count
+from tablewarden.operators.skew import sort_in_ranges
 from tablewarden.storage.versioned import VersionedFolder, VersionedTable
 
 # Taking away comes before giving: REVOKE ALL after GRANT SELECT would undo the grant.
@@ -29,14 +29,9 @@ class ProjectScripts(VersionedFolder):
 
         An error becomes a comment, so that every script can be executed as it stands.
         """
-        order = ["project_name", "phase_order", "statement"]
+        ordered = sort_in_ranges(plan, "project_name", phase_order(), "statement")
         comment = F.when(F.col("phase") == "error", "-- error: ").otherwise("")
-        lines = (
-            plan.withColumn("phase_order", phase_order())
-            .repartitionByRange(task_count(self.spark), *order)
-            .sortWithinPartitions(*order)
-            .select("project_name", F.concat(comment, "statement").alias("line"))
-        )
+        lines = ordered.select("project_name", F.concat(comment, "statement").alias("line"))
         self._commit(lines.write.format("text").partitionBy("project_name"), True, "scripts")
         return self.location()
 

@@ -1,7 +1,5 @@
 """Jobs on the stream of finished builds. The other tables are read once, when a job starts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -32,12 +30,12 @@ class PostHooks(StreamJob):
         self._tables = tables
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        tables = self._tables
+        tables, keep = self._tables, self._snapshots.keep
         attached, grants, attachments = run_together(
             self.spark,
-            lambda: self._snapshot("attached_tables", attached_tables(tables["attached_policies"])),
-            lambda: self._snapshot("grants", stored_grants(tables)),
-            lambda: self._snapshot("attachments", stored_attachments(tables)),
+            lambda: keep(attached_tables(tables["attached_policies"])),
+            lambda: keep(stored_grants(tables)),
+            lambda: keep(stored_attachments(tables)),
         )
 
         def serve(batch: DataFrame, batch_id: int) -> None:
@@ -110,7 +108,7 @@ class UnmaskedBuildAlerts(CountingJob):
         bare = should_be_masked.join(attached, list(TABLE), "left_anti")
         bare = bare.selectExpr(*PROJECT_TABLE, "false AS has_attachments")
         return (
-            Lookup.of(bare, PROJECT_TABLE, partial(self._snapshot, "bare_tables"))
+            Lookup.of(bare, PROJECT_TABLE, self._snapshots.keep)
             .join(stream, spread_by=["run_id"])
             .where(f"{hooks.GATE_REASON} = 'skipped'")
             .select("run_id", "project_name", "finished_at")

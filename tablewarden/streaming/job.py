@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewarden.operators.ordering import last_per_key
 from tablewarden.session import session_defaults, task_count
-from tablewarden.storage.versioned import MERGE_NUMBER, MergedTable, VersionedTable
+from tablewarden.storage.scratch import Staging
+from tablewarden.storage.versioned import MERGE_NUMBER, MergedTable
 
 # No job drops a row for being late, so state is never evicted and is kept off the heap.
 _STATE_STORE = {
@@ -29,6 +30,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        # Holds the static tables, so that no micro-batch has to compute them again.
+        self._snapshots = Staging(spark)
 
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -47,13 +50,10 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the `result`."""
-        self.start(stream).awaitTermination()
+        with self._snapshots:
+            self.start(stream).awaitTermination()
         return self.result()
 
-    def _snapshot(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a static table at the start, so that no micro-batch has to compute it again."""
-        return VersionedTable(self.spark, f"{self.folder}/snapshots/{name}").replace(rows)
-
 
 class CountingJob(StreamJob):
     """A job that keeps running aggregates, by the columns in `KEY`, in the table `folder/counts`.

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import shutil
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -65,6 +66,18 @@ def test_a_build_gets_its_grants(spark, places, tmp_path, command, table):
     assert [row.statement for row in script.collect()] == GRANTS
 
 
+def test_following_builds_again_serves_only_the_new_ones(spark, warehouse, tmp_path):
+    copy = shutil.copytree(warehouse, tmp_path / "copy", ignore=shutil.ignore_patterns("model_r*"))
+    (copy / "model_runs.parquet").mkdir()
+    command = ["follow-builds", "--warehouse", str(copy), "--store", str(tmp_path / "store")]
+    for delivery, run_ids in enumerate([(1, 2), (2, 3)]):
+        builds = [(run_id, "shop", *STAFF, "table", None, NOW, NOW) for run_id in run_ids]
+        pq.write_table(arrow_table(builds, "model_runs"), copy / f"model_runs.parquet/{delivery}")
+        assert main([*command, "--output", str(tmp_path)], spark) == 0
+    granted = stored(spark, tmp_path / "log").where("phase = 'grant'")
+    assert rows_of(granted.groupBy("run_id").count()) == [(1, 2), (2, 2), (3, 2)]
+
+
 def test_a_table_is_published_by_its_rules_and_declared_types(spark, places, tmp_path):
     source = tmp_path / "staff.parquet"
     pq.write_table(arrow_table([(1, "Ann", "XA")], "id int, name string, country string"), source)

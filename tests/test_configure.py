@@ -15,8 +15,10 @@ from tablewarden.jobs.store import STORED_TABLES
 from tablewarden.operators.identities import check_access_identities
 from tablewarden.operators.nodes import eligible_nodes
 from tablewarden.operators.skew import Lookup
+from tablewarden.operators.stored_state import apply_renewals
+from tablewarden.sources.schemas import SCHEMAS
 from tablewarden.storage.scratch import shared_folder
-from tablewarden.storage.versioned import VersionedTable
+from tablewarden.storage.versioned import MergedTable, VersionedTable
 from tests.support import node, rows_of, stop_before_write, stored, write_tables
 
 NOW = datetime(2025, 7, 1)
@@ -213,7 +215,7 @@ def test_incremental_runs_store_the_same_state_without_rewriting_it(spark, wareh
         for project, days, has_rows in runs:
             own = rows.where(rows.project_name == project)
             projects = Lookup.of(own.select("project_name"), ["project_name"])
-            run = store.run(NOW + timedelta(days), incremental)
+            run = store.start_run(NOW + timedelta(days), incremental)
             wanted = own if has_rows else own.limit(0)
             for _ in range(2):
                 store.replace_state("access_state", wanted, projects, run)
@@ -225,8 +227,13 @@ def test_incremental_runs_store_the_same_state_without_rewriting_it(spark, wareh
         ("lax", 5),
         ("shop", 1),
     ]
-    versions = VersionedTable(spark, f"{store.folder}/access_state").versions()
-    assert [version.whole for version in versions] == [True, False, False, False]
+    path = f"{store.folder}/access_state"
+    table = MergedTable(spark, path, apply_renewals, schema=SCHEMAS["access_state"])
+    assert [version.whole for version in table.versions()] == [True, False, False, False]
+
+    table.compact()
+    assert table.newest().whole and table.last_change() == run.label
+    assert rows_of(store["access_state"]) == states[0]
 
 
 def test_unknown_identities_can_be_raised(warehouse):

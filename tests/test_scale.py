@@ -165,3 +165,33 @@ def test_lineage_follows_a_long_chain_through_ephemeral_nodes(spark):
         ("model.m18", "model.m0", 18),
         ("model.m9", "model.m0", 9),
     ]
+
+
+@pytest.mark.parametrize(("length", "hub_side"), [(1500, 0), (27, 60)])
+def test_lineage_gives_exact_distances_on_deep_graphs(spark, length, hub_side):
+    """A ring with shortcuts is crossed in long hops; beside a large hub, in short ones."""
+    parents = {n: [(n - 1) % length] + [n - 3] * (n % 50 == 7) for n in range(length)}
+    parents[-1] = list(range(5000, 5000 + hub_side))
+    parents |= {6000 + n: [-1] for n in range(hub_side)}
+    sources = [0, length // 10]
+
+    nearest = frontier = {n: (0, f"model.m{n}") for n in sources}
+    while frontier := {
+        child: min((frontier[p][0] + 1, frontier[p][1]) for p in above if p in frontier)
+        for child, above in parents.items()
+        if child not in nearest and frontier.keys() & above
+    }:
+        nearest = nearest | frontier
+
+    nodes = [node(f"m{n}.sql", depends_on=[f"model.m{p}" for p in parents[n]]) for n in parents]
+    manifest = frame(spark, nodes, "manifest_nodes")
+    rules = [(n, "shop", f"m{n}", [("email", None, None)]) for n in sources]
+    columns = [("dw", "hr", f"m{n}", None, "email", "text") for n in parents]
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        gaps = lineage_mask_gaps(
+            manifest,
+            masked_nodes(eligible_nodes(manifest), frame(spark, rules, "masking_rules")),
+            frame(spark, columns, "catalog_columns"),
+        )
+    expected = [(f"model.m{n}", *found) for n, found in nearest.items() if n not in sources]
+    assert_same_rows(gaps.select("unique_id", "distance", "source_id"), expected)

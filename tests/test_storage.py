@@ -47,15 +47,17 @@ def test_a_version_without_its_completion_marker_is_ignored(spark, tmp_path):
     assert table.read().count() == 5
 
 
-def test_a_long_script_is_cut_into_files_that_sort_in_order(spark, tmp_path):
-    plan = spark.range(4000).selectExpr(
-        "'big' AS project_name", "if(id % 2 = 0, 'grant', 'revoke') AS phase", "md5(string(id))"
+def test_long_scripts_are_cut_into_files_that_sort_in_order(spark, tmp_path):
+    plan = spark.range(6000).selectExpr(
+        "'p' || least(id % 5, 2) AS project_name",
+        "if(id % 2 = 0, 'grant', 'revoke') AS phase",
+        "md5(string(if(id % 3 = 0, 0, id))) AS statement",
     )
-    plan = plan.toDF("project_name", "phase", "statement")
-    parts = sorted(Path(ProjectScripts(spark, str(tmp_path)).write(plan)).glob("*/part-*"))
-    expected = sorted((phase == "grant", text) for _, phase, text in rows_of(plan))
-    assert len(parts) > 1
-    assert "".join(part.read_text() for part in parts).split() == [text for _, text in expected]
+    folder = Path(ProjectScripts(spark, str(tmp_path)).write(plan))
+    parts = sorted(folder.glob("*/part-*"))
+    expected = sorted((project, phase == "grant", text) for project, phase, text in rows_of(plan))
+    assert len(list(folder.glob("project_name=p2/part-*"))) > 1
+    assert "".join(part.read_text() for part in parts).split() == [row[-1] for row in expected]
 
 
 def test_a_cluster_must_name_a_shared_folder():
