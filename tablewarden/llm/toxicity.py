@@ -19,7 +19,7 @@ from tablewarden.llm.training import fit_logistic, labelled_sample, sample_weigh
 from tablewarden.llm.words import ALPHANUMERIC, SPANS, Words
 
 # A cue is at least this many times more common in toxic documents than in clean ones.
-_CUE_RATIO = 20
+_CUE_RATIO = 10
 
 
 @dataclass(frozen=True)
@@ -131,45 +131,48 @@ def _words_in(words: Words, spans: pa.ChunkedArray) -> np.ndarray:
 
 
 def _cue_words(words: Words, is_toxic: np.ndarray) -> np.ndarray:
-    """Which words of toxic texts are cues.
+    """Which words of toxic texts are cues or begin with one.
 
     The search is repeated among the toxic texts that have no cue yet, where the cues of a rarer
     language or topic stand out that the others had drowned.
     """
     texts = words.text_numbers()
-    candidates = [
-        part.dictionary_encode().indices.to_numpy()[words.ids]
-        for part in word_parts(words, (WHOLE_WORD, *PREFIXES)).values()
-    ]
-    holders = [_distinct_pairs(features, texts) for features in candidates]
-    is_cue, unexplained = np.zeros(len(words), bool), is_toxic
-    while unexplained.any() and not is_toxic.all():
-        for features, pairs in zip(candidates, holders):
-            is_cue |= _stand_out(*pairs, unexplained, ~is_toxic)[features]
-        explained = unexplained & (per_group(np.add, is_cue, words.offsets) > 0)
+    used_words, using_texts = _distinct_pairs(words.ids, texts)
+    parts = word_parts(words, (WHOLE_WORD, *PREFIXES)).values()
+    candidates = [part.dictionary_encode().indices.to_numpy() for part in parts]
+    is_cue, unexplained = np.zeros(len(words.vocabulary), bool), is_toxic
+    while True:
+        for of_word in candidates:
+            is_cue |= _stand_out(of_word[used_words], using_texts, unexplained, ~is_toxic)[of_word]
+        explained = unexplained & (per_group(np.add, is_cue[words.ids], words.offsets) > 0)
         if not explained.any():
-            break
+            return is_cue[words.ids] & is_toxic[texts]
         unexplained = unexplained & ~explained
-    return is_cue & is_toxic[texts]
 
 
-def _distinct_pairs(features: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(features.astype(np.int64) << 32 | texts)
+def _distinct_pairs(values: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(values.astype(np.int64) << 32 | texts)
     pairs = pairs[first_copies(pairs)]
     return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
 
 
 def _stand_out(
-    features: np.ndarray, texts: np.ndarray, is_suspect: np.ndarray, is_clean: np.ndarray
+    candidates: np.ndarray, texts: np.ndarray, is_suspect: np.ndarray, is_clean: np.ndarray
 ) -> np.ndarray:
-    """Which features suspect texts hold far more often than clean ones, by a likelihood ratio test."""
-    suspect, clean = (np.bincount(features, side[texts]) for side in (is_suspect, is_clean))
+    """Which candidates, given for each distinct word of each text, mark the suspect texts.
+
+    A cue is far more common among their words than among those of clean texts. Also, so many of
+    them hold it that a likelihood ratio test lets about one of all candidates pass by luck.
+    """
+    sides = (is_suspect, is_clean)
+    in_suspect, in_clean = (np.bincount(candidates, side[texts]) for side in sides)
+    more_common = in_suspect * in_clean.sum() > _CUE_RATIO * in_clean * in_suspect.sum()
+
+    held, holders = _distinct_pairs(candidates, texts)
+    suspect, clean = (np.bincount(held, side[holders]) for side in sides)
     share = (suspect.sum() + 1) / (suspect.sum() + clean.sum() + 2)
-    holders = np.maximum(suspect + clean, 1)
     surprise = sum(
-        count * np.log(np.maximum(count, 1) / (holders * expected))
+        count * np.log(np.maximum(count, 1) / (np.maximum(suspect + clean, 1) * expected))
         for count, expected in ((suspect, share), (clean, 1 - share))
     )
-    # Of all features that are common enough to be tested, less than one gets this far by chance.
-    by_chance = np.log(np.count_nonzero(holders >= 3) + 20)
-    return (surprise > by_chance) & (suspect * (1 - share) >= _CUE_RATIO * clean * share)
+    return more_common & (surprise > np.log(np.count_nonzero(suspect + clean >= 3) + 20))
