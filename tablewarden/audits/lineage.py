@@ -5,6 +5,7 @@ column name, not per ancestor, so a hub with many parents and many children does
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from tablewarden.keys import COLUMN, NODE, PROJECT, TABLE
 from tablewarden.operators.catalog import by_model_name
 from tablewarden.operators.masking_rules import listed_columns
-from tablewarden.operators.skew import salted_join, skew_join, tiled_join
+from tablewarden.operators.skew import Lookup, salted_join, skew_join, tasks_for, tiled_join
 from tablewarden.session import run_together
 from tablewarden.storage.scratch import Staging, checkpoint
 
 HOPS_PER_PASS = 4
+CHILDREN_PER_PART = 64
 
 # Beyond this distance, each pass tries to double the length of a hop, so that a chain of thousands
 # of nodes takes a few passes. It does so only while there are few enough routes of that length.
@@ -52,7 +54,7 @@ def lineage_mask_gaps(
 def _pass_downstream(starts: DataFrame, edges: DataFrame, staging: Staging) -> DataFrame:
     """For each node and column name, the nearest node at or above it that lists the name."""
     known, covered = starts, 0
-    hops, stride = edges, 1
+    hops, stride, children = edges, 1, _Children.of(edges, staging)
     while not (frontier := known.where(F.col("distance") > covered - stride)).isEmpty():
         if covered >= DEEP_LINEAGE:
             unfinished = frontier.select(*PROJECT).distinct()
@@ -61,18 +63,42 @@ def _pass_downstream(starts: DataFrame, edges: DataFrame, staging: Staging) -> D
             if _route_count(hops) <= MAX_ROUTES_PER_DEPENDENCY * edges.count():
                 hops, stride = staging.keep(_doubled(hops)), 2 * stride
                 frontier = known.where(F.col("distance") > covered - stride)
+                children = _Children.of(hops, staging)
         reached = [known]
         for _ in range(HOPS_PER_PASS):
-            frontier = _hop(frontier, hops, stride)
+            frontier = _hop(frontier, children, stride)
             reached.append(frontier)
         known = checkpoint(_nearest(reduce(DataFrame.unionByName, reached)))
         covered += HOPS_PER_PASS * stride
     return known
 
 
-def _hop(frontier: DataFrame, hops: DataFrame, stride: int) -> DataFrame:
+class _Children(NamedTuple):
+    """The `hops` from each node, dealt into as many parts as `hubs` says, or else into one."""
+
+    hops: DataFrame
+    hubs: Lookup
+
+    @classmethod
+    def of(cls, hops: DataFrame, staging: Staging) -> "_Children":
+        parts = hops.groupBy(*NODE).agg(F.ceil(F.count("*") / CHILDREN_PER_PART).alias("parts"))
+        hubs = Lookup.of(parts.where("parts > 1"), NODE, staging.keep)
+        part = F.expr("pmod(xxhash64(child_id), coalesce(parts, 1)) AS part")
+        dealt = hubs.join(hops, "left", spread_by=["child_id"]).select(*hops.columns, part)
+        return cls(dealt, hubs)
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """Each row with each `child_id` of its node. A hub's rows are copied to all its parts."""
+        part = F.expr("explode(sequence(0, coalesce(parts, 1) - 1)) AS part")
+        copies = self.hubs.join(rows, "left", spread_by=["column_name"]).select(*rows.columns, part)
+        # A stated number of tasks, since adaptive execution would merge the small inputs again.
+        dealt = copies.repartition(tasks_for(self.hops), *NODE, "part")
+        return dealt.join(self.hops, [*NODE, "part"])
+
+
+def _hop(frontier: DataFrame, children: _Children, stride: int) -> DataFrame:
     moved = {"unique_id": F.col("child_id"), "distance": F.col("distance") + stride}
-    return _nearest(skew_join(frontier, hops, NODE).withColumns(moved))
+    return _nearest(children.join(frontier).withColumns(moved))
 
 
 def _nearest(routes: DataFrame) -> DataFrame:

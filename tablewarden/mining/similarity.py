@@ -35,7 +35,10 @@ def similar_identities(
         F.count("*").alias("member_count"), F.min(F.struct(*IDENTITY)).alias("first")
     )
     first_members = profiles.select("profile", "size", "first.*")
-    items = checkpoint(skew_join(entitlements, first_members, IDENTITY).drop(*IDENTITY))
+    # Verifying repeats an entitlement for every candidate, so it travels as 128 bits, not as names.
+    item = (F.xxhash64(F.lit(name), *ENTITLEMENT).alias(name) for name in ("item", "item_check"))
+    of_profiles = skew_join(entitlements, first_members, IDENTITY)
+    items = checkpoint(of_profiles.select("profile", "size", *item))
     identical = profiles.where("member_count > 1").selectExpr(
         "profile", "profile AS other", "size AS shared_count", "1D AS similarity"
     )
@@ -53,7 +56,7 @@ def _candidates(items: DataFrame, threshold: float) -> DataFrame:
     With a profile's items in order of rarity, `rest` counts an item and those after it. Two
     profiles share no more items than the smaller `rest` of the first one that they have in common.
     """
-    hashed = items.select("profile", "size", F.xxhash64(*ENTITLEMENT).alias("item"))
+    hashed = items.drop("item_check")
     holders = hashed.groupBy("item").agg(F.count("*").alias("holders"))
     commonest_first = [F.desc("holders"), "item"]
     ranked = number_rows(skew_join(hashed, holders, ["item"]), ["profile"], commonest_first, "rest")
@@ -77,7 +80,7 @@ def _verify(candidates: DataFrame, items: DataFrame, threshold: float) -> DataFr
     own = items.drop("size")
     others = own.withColumnRenamed("profile", "other")
     return (
-        skew_join(skew_join(candidates, own, ["profile"]), others, others.columns, "left_semi")
+        skew_join(tiled_join(candidates, own, ["profile"]), others, others.columns, "left_semi")
         .groupBy("profile", "other", "size", "other_size")
         .agg(F.count("*").alias("shared_count"))
         .withColumn("similarity", _similarity("shared_count"))
@@ -89,7 +92,7 @@ def _verify(candidates: DataFrame, items: DataFrame, threshold: float) -> DataFr
 def _member_pairs(profile_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Each pair of profiles as the pairs of their members, the smaller identity on the left."""
     named = members.select("profile", F.struct(*IDENTITY).alias("one"))
-    with_one = skew_join(profile_pairs, named, ["profile"])
+    with_one = tiled_join(profile_pairs, named, ["profile"])
     return (
         tiled_join(with_one, named.toDF("other", "two"), ["other"])
         .where("profile != other OR one < two")

@@ -51,7 +51,7 @@ def _continued(first: DataFrame, then: DataFrame) -> DataFrame:
     route = [*IDENTITY, *HELD, "distance"]
     start = first.select(*route).toDF(*IDENTITY, *_VIA, "first_steps")
     rest = then.select(*route).toDF(*_VIA, *HELD, "further_steps")
-    return skew_join(start, rest, _VIA).selectExpr(
+    return tiled_join(start, rest, _VIA).selectExpr(
         *IDENTITY, *HELD, "first_steps + further_steps AS distance"
     )
 

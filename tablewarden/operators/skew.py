@@ -8,32 +8,56 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.session import broadcast_limit, task_count
-from tablewarden.storage.scratch import Keep, checkpoint
+from tablewarden.session import STORED_BYTES_PER_TASK, broadcast_limit, run_together, task_count
+from tablewarden.storage.files import input_bytes
+from tablewarden.storage.scratch import Keep, checkpoint, computed_once
 
-SALTS = 8
-TILE_SIDE = 512
+MIN_SALTS = 8
+TILE_SIDE = 128
+TILES_PER_TASK = 128
 MAX_TILED_KEYS = 100_000
 
+# A lookup whose files are this many times below the broadcast limit is not measured any further.
+_SURELY_SMALL = 64
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks a step on the `tables` gets, by the size of the files behind them."""
+    return task_count(tables[0].sparkSession, sum(map(input_bytes, tables)))
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Distribute `rows` over all tasks ahead of a step that costs far more than reading them."""
     # On the bare keys, Spark would reuse an earlier shuffle by them and merge its small partitions.
-    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+    return rows.repartition(tasks_for(rows), F.xxhash64(*keys))
 
 
 def sort_in_ranges(rows: DataFrame, *order: str | Column) -> DataFrame:
     """`rows` sorted across all tasks, so evenly that even the copies of one row are split."""
     # The source partition tells copies apart and, unlike a random number, survives a retry.
     marked = rows.withColumn("_source", F.spark_partition_id())
-    ranged = marked.repartitionByRange(task_count(rows.sparkSession), *order, "_source")
+    ranged = marked.repartitionByRange(tasks_for(rows), *order, "_source")
     return ranged.drop("_source").sortWithinPartitions(*order)
 
 
+def salts_for(rows: DataFrame, lookup: DataFrame) -> int:
+    """Enough salts to deal a key with a third of the `rows` out to a third of their tasks.
+
+    There are fewer where so many copies of `lookup` would outweigh the rows of all tasks.
+    """
+    tasks = tasks_for(rows)
+    affordable = tasks * STORED_BYTES_PER_TASK // max(input_bytes(lookup), 1)
+    return max(MIN_SALTS, min(tasks // 3, affordable))
+
+
 def _key_hash(on: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(on)}) AS _key_hash")
 
@@ -59,12 +83,12 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    salts: int = SALTS,
 ) -> DataFrame:
-    """An inner or left join that deals each key's `rows` out to `salts` tasks by `spread_by`.
+    """An inner or left join that deals each key's `rows` out to several tasks by `spread_by`.
 
     `lookup` is copied as many times. Adaptive execution splits further what is still too large.
     """
+    salts = salts_for(rows, lookup)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     # Spark's size estimate ignores the copies, so it must not decide on a broadcast from it.
@@ -86,9 +110,11 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, key: Sequence[str], keep: Keep = checkpoint) -> "Lookup":
         """Compute and `keep` the table, and compare its size with the session's broadcast limit."""
-        kept = keep(table)
+        kept, limit = keep(table), broadcast_limit(table.sparkSession)
+        if 0 < input_bytes(kept) * _SURELY_SMALL <= limit:
+            return cls(kept, key, True)
         (size,) = kept.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-        return cls(kept, key, size <= broadcast_limit(table.sparkSession))
+        return cls(kept, key, size <= limit)
 
     def where(self, condition: str) -> "Lookup":
         """The part of the lookup that meets the SQL `condition`."""
@@ -121,47 +147,60 @@ def tiled_join(
 
     A key's left rows are dealt to the rows of a grid and its right rows to the columns, so every
     pair meets in exactly one tile. They are dealt by their hash, or, if `rows_repeat`, in turn,
-    which separates the copies of a row at the cost of a sort within each partition.
+    which separates the copies of a row at the cost of a sort within each partition. Both inputs
+    are computed once, and the number of tasks follows the counted size of the result.
     """
-    grids = F.broadcast(_grids(left, right, on, tile_side))
+    spark = left.sparkSession
+    left, right = run_together(spark, partial(computed_once, left), partial(computed_once, right))
+    grids, pairs = _grids(left, right, on, tile_side)
+    tasks = max(tasks_for(left, right), ceil(pairs / (TILES_PER_TASK * tile_side**2)))
     tile = ["_key_hash", *on, "_row", "_column"]
+    known_grids = F.broadcast(spark.createDataFrame(grids))
 
     def deal(side: DataFrame, own: str, across: str) -> DataFrame:
         marked = side.select("*", _key_hash(on), F.expr("xxhash64(*) AS _lot"))
-        if rows_repeat:
+        if rows_repeat and len(grids):
             # Sorted first, the rows get the same turns when a task is run again.
             turn = F.xxhash64(F.monotonically_increasing_id())
             marked = marked.sortWithinPartitions("_lot").withColumn("_lot", turn)
-        placed = marked.join(grids, "_key_hash", "left").selectExpr(
+        placed = marked.join(known_grids, "_key_hash", "left").selectExpr(
             *side.columns,
             "_key_hash",
             f"pmod(_lot, coalesce({own}s, 1)) AS {own}",
             f"explode(sequence(0, coalesce({across}s, 1) - 1)) AS {across}",
         )
-        return placed.repartition(task_count(side.sparkSession), *tile)
+        return placed.repartition(tasks, *tile)
 
     joined = deal(left, "_row", "_column").join(deal(right, "_column", "_row").hint("merge"), tile)
     return joined.drop("_key_hash", "_row", "_column")
 
 
-def _grids(left: DataFrame, right: DataFrame, on: Sequence[str], tile_side: int) -> DataFrame:
-    """The `_rows` and `_columns` of tiles for the keys whose result exceeds one tile.
+def _grids(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_side: int
+) -> tuple[pa.Table, float]:
+    """The `_rows` and `_columns` of tiles for keys that exceed one tile, and the pairs of all keys.
 
-    Only the `MAX_TILED_KEYS` largest keys get a grid, which bounds the table at a few megabytes.
-    Any other key is a negligible share of the result and is joined whole.
+    If more than `MAX_TILED_KEYS` do, the tiles grow until that many are left. So the table stays
+    within a few megabytes, and yet no key is joined in pieces larger than a tile.
     """
-    return (
+    sizes = (
         left.select(_key_hash(on), F.lit(True).alias("is_left"))
         .unionByName(right.select(_key_hash(on), F.lit(False).alias("is_left")))
         .groupBy("_key_hash")
         .agg(
-            F.expr(f"greatest(count_if(is_left), 1) / {tile_side} AS height"),
-            F.expr(f"greatest(count_if(NOT is_left), 1) / {tile_side} AS width"),
+            F.expr("double(greatest(count_if(is_left), 1)) AS height"),
+            F.expr("double(greatest(count_if(NOT is_left), 1)) AS width"),
         )
-        .selectExpr("_key_hash", "height", "ceil(height * width) AS tiles")
-        .where("tiles > 1")
-        .orderBy(F.desc("tiles"), "_key_hash")
-        .limit(MAX_TILED_KEYS)
-        .selectExpr("_key_hash", "least(ceil(height), tiles) AS _rows", "tiles")
-        .selectExpr("_key_hash", "_rows", "ceil(tiles / _rows) AS _columns")
+        .groupBy(F.expr(f"if(height * width > {tile_side**2}, _key_hash, NULL) AS _key_hash"))
+        .agg(F.max("height").alias("height"), F.expr("sum(height * width) AS pairs"))
+        .orderBy(F.isnotnull("_key_hash"), F.desc("pairs"), "_key_hash")
+        .limit(MAX_TILED_KEYS + 1)
+        .toArrow()
     )
+    large = sizes.drop_null()
+    height, pairs = large["height"].to_numpy(), large["pairs"].to_numpy()
+    area = pairs[-1] if len(sizes) > MAX_TILED_KEYS else tile_side**2
+    tiles = np.ceil(pairs / area)
+    rows = np.minimum(np.ceil(height / np.sqrt(area)), tiles)
+    grid = {"_rows": rows.astype(np.int64), "_columns": np.ceil(tiles / rows).astype(np.int64)}
+    return pa.table({"_key_hash": large["_key_hash"], **grid}), sizes["pairs"].to_numpy().sum()

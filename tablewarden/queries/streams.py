@@ -4,15 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.operators.column_masks import TableMasks
 from tablewarden.queries.payroll import PAYSLIP_REVISION, masks_by_rules, payslip_viewers
+from tablewarden.session import partition_count
 from tablewarden.sources.schemas import DECLARED_TYPES
 from tablewarden.sources.warehouse import Warehouse
+from tablewarden.storage.files import input_bytes
 from tablewarden.storage.scratch import new_folder
 from tablewarden.streaming.builds import PostHooks, UnmaskedBuildAlerts
+from tablewarden.streaming.job import StreamJob
 from tablewarden.streaming.masked_feed import MaskedFeed
 from tablewarden.streaming.raw_views import RawViewAudit
 from tablewarden.streaming.requests import WantedAccessFeed
 
 
+def _catch_up(job: StreamJob, tables: Warehouse, name: str) -> DataFrame:
+    """Run `job` over a table. Its folder is new and never resumed, so its state is sized for that."""
+    partitions = partition_count(tables.spark, input_bytes(tables[name]))
+    return job.catch_up(tables.stream(name), partitions)
+
+
 def stream_mask_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event stream, masked on its way to a folder that anyone may read."""
     events = Warehouse(spark, data_dir).stream("events")
@@ -27,7 +36,7 @@ def stream_mask_payslips(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = MaskedFeed(
         spark, new_folder(spark, "payslips"), masks_by_rules(tables), unique_by=PAYSLIP_REVISION
     )
-    return feed.catch_up(tables.stream("payslips")).select(
+    return _catch_up(feed, tables, "payslips").select(
         *PAYSLIP_REVISION,
         *("employer_id", "person_id", "badge_no", "full_name", "email", "country_code"),
         *("gross_pay", "ytd_cents", "details"),
@@ -37,20 +46,20 @@ def stream_mask_payslips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_post_hooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both hooks, run as builds finish: how many grants and attaches each build received."""
     tables = Warehouse(spark, data_dir)
-    return PostHooks(tables, new_folder(spark, "hooks")).catch_up(tables.stream("model_runs"))
+    return _catch_up(PostHooks(tables, new_folder(spark, "hooks")), tables, "model_runs")
 
 
 def stream_configure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's wanted access, kept up to date from the stream of configure requests."""
-    requests = Warehouse(spark, data_dir).stream("configure_requests")
-    return WantedAccessFeed(spark, new_folder(spark, "wanted-access")).catch_up(requests)
+    feed = WantedAccessFeed(spark, new_folder(spark, "wanted-access"))
+    return _catch_up(feed, Warehouse(spark, data_dir), "configure_requests")
 
 
 def stream_unmasked_build_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project and day, the builds that left a table readable as the mask hook skipped it."""
     tables = Warehouse(spark, data_dir)
     alerts = UnmaskedBuildAlerts(tables, new_folder(spark, "alerts"))
-    return alerts.catch_up(tables.stream("model_runs"))
+    return _catch_up(alerts, tables, "model_runs")
 
 
 def stream_raw_view_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +75,4 @@ def stream_raw_view_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         person="person_id",
         viewed_at="received_at",
     )
-    return audit.catch_up(tables.stream("payslips")).withColumnRenamed("reader", "opened_by")
+    return _catch_up(audit, tables, "payslips").withColumnRenamed("reader", "opened_by")

@@ -3,7 +3,8 @@
 import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,6 +27,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Names and statements repeat so much that they grow more than tenfold when they are read.
+STORED_BYTES_PER_TASK = 16 * 2**20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,10 +44,15 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for a step whose cost Spark cannot tell from its input size."""
+def partition_count(spark: SparkSession, stored_bytes: int) -> int:
+    """The partitions that data of this size on disk needs, and at least those that the session sets."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 1))
+    return max(int(configured or 1), ceil(stored_bytes / STORED_BYTES_PER_TASK))
+
+
+def task_count(spark: SparkSession, stored_bytes: int = 0) -> int:
+    """The `partition_count`, raised so that no core stays idle."""
+    return max(spark.sparkContext.defaultParallelism, partition_count(spark, stored_bytes))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -64,13 +73,22 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those `defaults` that the session leaves unset."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
+    """Apply, for the length of the block, those `defaults` that the session leaves unset."""
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)

@@ -1,10 +1,19 @@
 """The few file system calls that DataFrames do not offer, on any file system that Spark reads."""
 
-from pyspark.sql import SparkSession
+from functools import cache, reduce
+
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+
+
+@cache
+def _java(context: SparkContext, name: str):
+    """A class of the JVM. Finding one takes a call for each part of its name."""
+    return reduce(getattr, name.split("."), context._jvm)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark.sparkContext, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
@@ -20,12 +29,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _as_texts(spark: SparkSession, java_array) -> list[str]:
+    """The elements of a JVM array, fetched in one call instead of one for each."""
+    join = _java(spark.sparkContext, "org.apache.commons.lang3.StringUtils").join
+    return join(java_array, "\0").split("\0") if len(java_array) else []
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies in `folder`, from one listing; none if it is absent."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    to_paths = _java(spark.sparkContext, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    paths = _as_texts(spark, to_paths(file_system.listStatus(location)))
+    return sorted(path.rpartition("/")[2] for path in paths)
+
+
+def input_names(rows: DataFrame) -> list[str]:
+    """The names of the files that Spark has listed for `rows`, those of zero bytes included."""
+    return [path.rpartition("/")[2] for path in _as_texts(rows.sparkSession, rows._jdf.inputFiles())]
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and checkpoints that `rows` are computed from. It runs no job."""
+    size, leaves = 0, rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        kind = leaf.nodeName()
+        if kind == "LogicalRelation":
+            size += leaf.relation().sizeInBytes()
+        elif kind == "LogicalRDD" and (folder := leaf.rdd().getCheckpointFile()).isDefined():
+            file_system, location = _locate(rows.sparkSession, folder.get())
+            size += file_system.getContentSummary(location).getLength()
+    # A source that does not know its size claims the largest there is.
+    return size if size < 2**62 else 0
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

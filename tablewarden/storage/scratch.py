@@ -3,8 +3,9 @@
 That folder is shared by all executors, so whatever is kept there outlives the loss of any of them.
 """
 
+import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from tablewarden.storage import files
 # A way to compute rows once for several uses: `checkpoint`, or `keep` of a `Staging` area.
 Keep = Callable[[DataFrame], DataFrame]
 
+_SHUFFLING_STEP = re.compile(r"^[ :+-]*(Aggregate|Deduplicate|Join|Window)\b", re.MULTILINE)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -38,6 +41,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """`rows` for several uses: a `checkpoint` if they take a shuffle, else as they are."""
+    steps = rows._jdf.queryExecution().analyzed().toString()
+    return checkpoint(rows) if _SHUFFLING_STEP.search(steps) else rows
+
+
 class Staging:
     """Tables that a job needs only while it runs. Leaving the `with` block removes them."""
 
@@ -51,8 +60,11 @@ class Staging:
     def __exit__(self, *exception) -> None:
         files.remove_own_folder(self._spark, self._folder)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` and read them back, so that later steps do not compute them again."""
+    def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write `rows` and read them back, so that later steps do not compute them again.
+
+        A filter on the columns in `partition_by` then opens only the files that it needs.
+        """
         path = f"{self._folder}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partition_by))
         return self._spark.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,8 @@
 """Jobs on the stream of finished builds. The other tables are read once, when a job starts."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,6 +15,7 @@ from tablewarden.operators.stored_state import current_rows, with_masked_columns
 from tablewarden.plans import hooks
 from tablewarden.session import run_together
 from tablewarden.sources.warehouse import Tables
+from tablewarden.storage.buckets import BucketedTable
 from tablewarden.storage.scratch import Staging
 from tablewarden.storage.scripts import BuildScripts, phase_order
 from tablewarden.streaming.job import CountingJob, StreamJob, batch_label
@@ -21,7 +25,8 @@ class PostHooks(StreamJob):
     """Appends each build's grants, then its attaches, to the statement log `folder/log`.
 
     The log also holds a row without a statement per build, with the `reason` for its masks being
-    applied or not. A build that is delivered twice is served once.
+    applied or not. A build that is delivered twice is served once. A micro-batch reads only those
+    buckets of the stored grants and masks that hold its tables.
     """
 
     def __init__(self, tables: Tables, folder: str) -> None:
@@ -30,7 +35,7 @@ class PostHooks(StreamJob):
         self._tables = tables
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        tables, keep = self._tables, self._snapshots.keep
+        tables, keep = self._tables, partial(BucketedTable, key=TABLE, staging=self._snapshots)
         attached, grants, attachments = run_together(
             self.spark,
             lambda: keep(attached_tables(tables["attached_policies"])),
@@ -44,15 +49,18 @@ class PostHooks(StreamJob):
                 arrived = staging.keep(batch)
                 if self.log.has(batch_label(batch_id)):
                     return
-                # Narrowing the snapshots to the built tables keeps a small batch's shuffles small.
                 built = Lookup.of(arrived.select(*TABLE).distinct(), TABLE, staging.keep)
-                builds = hooks.gate_builds(arrived, built.matching(attached, spread_by=TABLE))
-                lines = _log_lines(
-                    staging.keep(builds),
-                    built.matching(grants, spread_by=IDENTITY),
-                    built.matching(attachments, spread_by=GRANTEE),
+
+                def of_built(snapshot: BucketedTable, spread_by: Sequence[str]) -> DataFrame:
+                    return built.matching(snapshot.around(built.table), spread_by=spread_by)
+
+                narrowed = run_together(
+                    self.spark,
+                    lambda: staging.keep(hooks.gate_builds(arrived, of_built(attached, TABLE))),
+                    lambda: staging.keep(of_built(grants, IDENTITY)),
+                    lambda: staging.keep(of_built(attachments, GRANTEE)),
                 )
-                self.log.append(lines, batch_label(batch_id))
+                self.log.append(_log_lines(*narrowed), batch_label(batch_id))
 
         return hooks.distinct_builds(stream).writeStream.foreachBatch(serve)
 

@@ -1,15 +1,20 @@
 """What all streaming jobs share: their folder, their checkpoint and how they are started."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewarden.operators.ordering import last_per_key
-from tablewarden.session import session_defaults, task_count
+from tablewarden.session import session_defaults, session_settings
 from tablewarden.storage.scratch import Staging
 from tablewarden.storage.versioned import MERGE_NUMBER, MergedTable
 
+STATE_PARTITIONS = 512
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 # No job drops a row for being late, so state is never evicted and is kept off the heap.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,17 +46,26 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has written so far."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job. Without a `trigger`, it stops once it has caught up."""
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with session_defaults(self.spark, _STATE_STORE | partitions):
-            return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def start(
+        self, stream: DataFrame, state_partitions: int | None = None, **trigger
+    ) -> StreamingQuery:
+        """Start or resume the job. Without a `trigger`, it stops once it has caught up.
+
+        The first start fixes `state_partitions` for good, so size them for the state to come. By
+        default they are the shuffle partitions that the session sets, or else `STATE_PARTITIONS`.
+        """
+        configured = self.spark.conf.get(_PARTITIONS, None)
+        partitions = {_PARTITIONS: str(state_partitions or configured or STATE_PARTITIONS)}
+        # The settings are the session's, so two jobs must not be starting in it at once.
+        with _STARTING, session_settings(self.spark, partitions):
+            writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+            with session_defaults(self.spark, _STATE_STORE):
+                return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, and return the `result`."""
         with self._snapshots:
-            self.start(stream).awaitTermination()
+            self.start(stream, state_partitions).awaitTermination()
         return self.result()
 
 

@@ -16,7 +16,8 @@ from tablewarden.errors import MaskPolicyError, UnsupportedColumnTypeError
 from tablewarden.functions import masks
 from tablewarden.functions.mask_types import base_type, mask_type_of, resolve_mask_type
 from tablewarden.queries import payroll, sql
-from tests.support import assert_same_rows, duck, frame, plan_of, read_rows, rows_of, settings
+from tablewarden.session import session_settings
+from tests.support import assert_same_rows, duck, frame, plan_of, read_rows, rows_of
 
 
 def _fnv1a(value: int) -> int:
@@ -31,7 +32,7 @@ def test_bigints_get_their_fnv1a_hash(spark, ansi):
     pick = random.Random(1)
     values = [0, 1, -1, 2**63 - 1, -(2**63), *(pick.randrange(-(2**63), 2**63) for _ in range(500))]
     rows = frame(spark, [(value, value) for value in [*values, None]], "raw bigint, masked bigint")
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         found = dict(rows_of(mask_columns(rows, ["masked"])))
     assert found == {value: _fnv1a(value) for value in values} | {None: None}
 
@@ -66,7 +67,7 @@ def test_bigints_get_their_fnv1a_hash(spark, ansi):
 )
 def test_each_type_gets_its_mask_and_keeps_its_type(spark, value, declared, masked, masked_null):
     options = {"spark.sql.timeType.enabled": "true", "spark.sql.session.timeZone": "UTC"}
-    with settings(spark, options):
+    with session_settings(spark, options):
         rows = spark.range(2).selectExpr("id", f"if(id = 0, {value}, NULL) AS value")
         result = mask_columns(rows, ["value"], declared_types={"value": declared})
         assert result.dtypes == rows.dtypes

@@ -4,14 +4,15 @@ import pytest
 
 from tablewarden import queries
 from tablewarden.queries import sql
-from tests.support import assert_same_rows, duck, selected_query_results, settings
+from tablewarden.session import session_settings
+from tests.support import assert_same_rows, duck, selected_query_results
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir, odd_dir):
     """The odd warehouse is run without broadcasts, so that it takes the routes of large data."""
     as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1"} if data_dir == odd_dir else {}
-    with settings(spark, as_if_large):
+    with session_settings(spark, as_if_large):
         yield from selected_query_results(request, spark, data_dir)
 
 

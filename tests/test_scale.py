@@ -13,7 +13,8 @@ from tablewarden.operators.memberships import role_closure
 from tablewarden.operators.nodes import eligible_nodes
 from tablewarden.operators.ordering import number_rows, running_max
 from tablewarden.operators.skew import Lookup, salted_join, skew_join, tiled_join
-from tests.support import assert_same_rows, frame, node, plan_of, rows_of, settings
+from tablewarden.session import session_settings
+from tests.support import assert_same_rows, frame, node, plan_of, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -26,7 +27,7 @@ def as_on_large_data(spark):
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     }
-    with settings(spark, values):
+    with session_settings(spark, values):
         yield
 
 
@@ -54,7 +55,7 @@ def test_skew_join_splits_a_hot_key_that_a_plain_join_does_not(spark):
 def test_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, how):
     rows = _skewed(spark, 30_000).withColumn("key", F.expr("nullif(key, 5)"))
     lookup = spark.range(500).selectExpr("id AS key", "-id AS value")
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = salted_join(rows, lookup, ["key"], how, spread_by=["id"])
         assert _largest_share(joined) < 0.17
         assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
@@ -65,7 +66,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, broadcast):
     rows = _skewed(spark, 30_000)
     newest = rows.groupBy("key").agg(F.max("id").alias("newest"))
     expected = rows_of(rows.join(newest, "key"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         joined = Lookup.of(newest, ["key"]).join(rows, spread_by=["id"])
         assert rows_of(joined) == expected
         assert ("Broadcast" in plan_of(joined)) == broadcast
@@ -187,7 +188,7 @@ def test_lineage_gives_exact_distances_on_deep_graphs(spark, length, hub_side):
     manifest = frame(spark, nodes, "manifest_nodes")
     rules = [(n, "shop", f"m{n}", [("email", None, None)]) for n in sources]
     columns = [("dw", "hr", f"m{n}", None, "email", "text") for n in parents]
-    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4"}):
         gaps = lineage_mask_gaps(
             manifest,
             masked_nodes(eligible_nodes(manifest), frame(spark, rules, "masking_rules")),

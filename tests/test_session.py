@@ -4,8 +4,7 @@ import time
 
 import pytest
 
-from tablewarden.session import broadcast_limit, run_together, session_defaults
-from tests.support import settings
+from tablewarden.session import broadcast_limit, run_together, session_defaults, session_settings
 
 
 def test_steps_inherit_local_properties_and_return_in_order(spark):
@@ -24,7 +23,7 @@ def test_a_failing_step_is_reported_after_the_others_have_ended(spark):
 
 @pytest.mark.parametrize(("text", "size"), [("10485760b", 10 << 20), ("2G", 2 << 30), ("7", 7)])
 def test_the_broadcast_limit_is_read_in_any_unit(spark, text, size):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
         assert broadcast_limit(spark) == size
 
 
