@@ -61,16 +61,15 @@ def lists_prefix(name: str, words: str) -> Column:
 
 def whole_document(text: Column, data_type: str) -> Column:
     """`text` parsed as `data_type`; null unless it is exactly one JSON value of that shape."""
-    # Inside the envelope, anything after the first value is a syntax error or a second element.
+    options = {"allowSingleQuotes": "false"}
+    # No text holds its own digest, so none can close this list early and still leave it second.
+    seal = F.md5(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    is_one_value = F.slice(F.from_json(sealed, "array<string>", options), 2, 2) == F.array(seal)
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{data_type}>, closed boolean, fault string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
-    )
-    return evaluate_once(
-        envelope,
-        lambda parsed: F.when(
-            parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["values"]) == 1),
-            parsed["values"][0],
-        ),
+        F.concat(F.lit('{"value":'), text, F.lit("}")),
+        f"value {data_type}, fault string",
+        options | {"columnNameOfCorruptRecord": "fault"},
     )
+    of_that_shape = evaluate_once(envelope, lambda read: F.when(F.isnull(read["fault"]), read["value"]))
+    return F.when(is_one_value, of_that_shape)

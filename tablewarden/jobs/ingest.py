@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.masking_rules import list_masked_columns
 from tablewarden.operators.requests import parse_requests, rejections
-from tablewarden.operators.skew import spread
 from tablewarden.session import run_together
 from tablewarden.sources.manifests import parse_manifest
 from tablewarden.sources.rule_files import parse_access_file, parse_masking_file
@@ -74,7 +73,7 @@ def _ingest(
     table: str,
 ) -> DataFrame:
     spark = requests.sparkSession
-    parsed = spread(requests, "request_id").select(
+    parsed = requests.select(
         "request_id", "project_name", F.isnull(text).alias("missing"), content.alias("content")
     )
     reason = "CASE WHEN missing THEN 'missing_file' WHEN detail IS NOT NULL THEN 'bad_file' END"

@@ -33,6 +33,11 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+def requests_to_parse(requests: DataFrame) -> DataFrame:
+    """Each request of a table once, spread over all tasks as `load_requests` leaves them."""
+    return spread(distinct_requests(requests), "request_id")
+
+
 def newest_requests(requests: DataFrame) -> DataFrame:
     """Each project's latest request; of simultaneous ones, that with the highest id."""
     return last_per_key(requests, PROJECT, REQUEST_ORDER)
@@ -45,7 +50,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     The arrays `nodes` (the governed ones), `rules` and `entries` hold the content of the files.
     A null switch counts as on, and the file of a half that is switched off is not even read.
     """
-    switched = spread(requests, "request_id").fillna({"with_access": True, "with_masking": True})
+    switched = requests.fillna({"with_access": True, "with_masking": True})
     header = ["project_name", *REQUEST_ORDER, "with_access", "with_masking"]
     return (
         switched.select(

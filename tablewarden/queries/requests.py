@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.audits import history
 from tablewarden.jobs import ingest
-from tablewarden.operators.requests import distinct_requests, parse_requests
+from tablewarden.operators.requests import parse_requests, requests_to_parse
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.storage.scratch import new_folder
 from tablewarden.storage.versioned import VersionedTable
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_requests(Warehouse(spark, data_dir)["configure_requests"])
+    return requests_to_parse(Warehouse(spark, data_dir)["configure_requests"])
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ class WantedAccessFeed(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with Staging(self.spark) as staging:
-            parsed = requests.parse_requests(requests.distinct_requests(batch))
+            parsed = requests.parse_requests(requests.requests_to_parse(batch))
             parsed = staging.keep(parsed.drop("entries"))
             run_together(
                 self.spark,

@@ -21,7 +21,7 @@ def folders(data_dir, tmp_path_factory) -> RequestFiles:
     for request in requests_in_order(data_dir):
         for column, folder in folders.by_column().items():
             if (text := getattr(request, column)) is not None:
-                Path(folder, f"{request.request_id}.txt").write_bytes((text or "\n").encode())
+                Path(folder, f"{request.request_id}.txt").write_bytes(text.encode())
     return folders
 
 
