@@ -27,3 +27,17 @@ class UnfinishedRunError(GovernanceError):
 
 class MissingCheckpointFolderError(GovernanceError):
     """The session runs on a cluster and names no folder that all executors can reach."""
+
+
+class ExposedVersionsError(GovernanceError):
+    """A masked copy is up to date, but the superseded versions in `paths` hold a masked column raw.
+
+    Jobs never remove what other runs wrote. Remove those folders once nobody reads them.
+    """
+
+    def __init__(self, paths: list[str]) -> None:
+        super().__init__(
+            "the copy is up to date, but these superseded versions hold raw values of columns "
+            f"that are masked now and must be removed: {', '.join(paths)}"
+        )
+        self.paths = paths

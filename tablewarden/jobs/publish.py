@@ -1,18 +1,19 @@
 """Jobs that write masked copies.
 
 Masks are applied in the task that reads the source, ahead of any shuffle or write, so no raw value
-of a masked column reaches a disk.
+of a masked column reaches a disk. If a column was still raw in an earlier run, a job first brings
+the copy up to date and then raises `ExposedVersionsError`, until the superseded versions are gone.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewarden.errors import NothingToMaskError, UnsupportedColumnTypeError
+from tablewarden.functions.hashing import set_fingerprint
 from tablewarden.functions.timestamps import utc_day
 from tablewarden.keys import TableName
 from tablewarden.operators.catalog import declared_types
@@ -22,8 +23,17 @@ from tablewarden.operators.ordering import last_per_key
 from tablewarden.session import run_together
 from tablewarden.sources.schemas import literal_table
 from tablewarden.sources.warehouse import Tables
+from tablewarden.storage.masked import (
+    check_nothing_exposed,
+    mark_masked,
+    masked_for_storage,
+    raw_columns,
+)
+from tablewarden.storage.scratch import Staging
 from tablewarden.storage.versioned import MERGE_NUMBER, MergedTable, VersionedTable
 
+_UNDATED = "undated"
+
 
 def governed_masks(
     tables: Tables, project_name: str, table: TableName, schema: StructType, **options
@@ -46,36 +56,40 @@ def publish_masked_table(rows: DataFrame, masks: TableMasks, folder: str) -> Dat
     `folder/mask_report` says what became of each listed column.
     """
     spark = rows.sparkSession
+    table = VersionedTable(spark, f"{folder}/copy")
     copy, _ = run_together(
         spark,
-        lambda: VersionedTable(spark, f"{folder}/copy").replace(masks.apply(rows)),
+        lambda: table.replace(masked_for_storage(rows, masks), masks.digest()),
         lambda: VersionedTable(spark, f"{folder}/mask_report").replace(masks.report(spark)),
     )
+    check_nothing_exposed(masks, table)
     return copy
 
 
 def export_masked_tables(
-    tables: Mapping[str, tuple[DataFrame, Sequence[str]]], folder: str, label: str = "export"
+    tables: Mapping[str, tuple[DataFrame, Sequence[str]]], folder: str, run_label: str
 ) -> dict[str, DataFrame]:
     """Write a masked copy of each named table, given as its rows and the columns to mask.
 
     Equal keys get equal masks in every table, so the copies still join. All masks are chosen
-    before anything is written, and a restart with the same `label` writes only the missing copies.
+    before anything is written. Each export needs its own `run_label`, such as its date. A restart
+    with the same one writes only the copies that are missing or whose masks have changed.
     """
-    masked = {
-        name: TableMasks(rows.schema, columns).apply(rows)
-        for name, (rows, columns) in tables.items()
-    }
-    if not masked:
+    masks = {name: TableMasks(rows.schema, columns) for name, (rows, columns) in tables.items()}
+    if not tables:
         return {}
-    spark = next(iter(masked.values())).sparkSession
+    spark = next(iter(tables.values()))[0].sparkSession
 
     def write(name: str) -> DataFrame:
-        copy = VersionedTable(spark, f"{folder}/{name}")
-        return copy.read() if copy.has(label) else copy.replace(masked[name], label)
+        copy, label = VersionedTable(spark, f"{folder}/{name}"), f"{run_label}-{masks[name].digest()}"
+        newest = copy.newest()
+        if newest is None or newest.label != label:
+            copy.replace(masked_for_storage(tables[name][0], masks[name]), label)
+        check_nothing_exposed(masks[name], copy)
+        return copy.read()
 
-    copies = run_together(spark, *(partial(write, name) for name in masked))
-    return dict(zip(masked, copies, strict=True))
+    copies = run_together(spark, *(partial(write, name) for name in tables))
+    return dict(zip(tables, copies, strict=True))
 
 
 def compare_unsupported_modes(rows: DataFrame, columns: Sequence[str], folder: str) -> DataFrame:
@@ -125,31 +139,41 @@ class MaskedCopy:
         if revision in masks.masks:
             raise ValueError(f"the revision column {revision} must not be masked")
         order = [revision, -F.col(MERGE_NUMBER)]
-        self.table = MergedTable(spark, path, lambda stored: last_per_key(stored, key, order))
-        self._masks = masks
+        self.table = MergedTable(spark, path, lambda rows: last_per_key(rows, key, order).to(rows.schema))
+        self._masks, self._versions_by = masks, [*key, revision]
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        """Mask the raw `batch` and merge it as one change. Replaying it changes nothing."""
-        self.table.merge(self._masks.apply(batch), label)
+        """Mask the raw `batch` and merge it as one change, unless its `label` was merged before."""
+        self._mask_stored_rows()
+        self._merge(masked_for_storage(batch, self._masks), label)
+        check_nothing_exposed(self._masks, self.table)
 
     def merge_by_month(self, rows: DataFrame, received_at: str) -> DataFrame:
         """Merge `rows` in a batch per UTC month of `received_at`, and return the compacted copy.
 
-        Months that were merged before are skipped, so a restart goes on where the job stopped.
+        A batch is known by its month and by the keys and revisions in it. So a restart goes on
+        where the job stopped, while a month that has gained or corrected a row is merged again.
         """
-        months = rows.select(F.trunc(utc_day(received_at), "month").alias("month")).distinct()
-        starts = [row.month for row in months.orderBy("month").collect()]
-        for start in starts or [None]:
-            label = start.strftime("%Y_%m") if start else "undated"
-            self.merge(rows.where(_in_month(F.col(received_at), start)), label)
+        self._mask_stored_rows()
+        month = F.coalesce(F.date_format(utc_day(received_at), "yyyy_MM"), F.lit(_UNDATED))
+        masked = masked_for_storage(rows.withColumn("_month", month), self._masks)
+        with Staging(rows.sparkSession) as staging:
+            staged = staging.keep(masked, partition_by=["_month"])
+            versions = staged.select("_month", *self._versions_by).distinct()
+            contents = dict(versions.groupBy("_month").agg(set_fingerprint(*self._versions_by)).collect())
+            for name in sorted(contents, key=lambda name: (name != _UNDATED, name)) or [_UNDATED]:
+                batch = staged.where(F.col("_month") == name).drop("_month")
+                self._merge(batch, f"{name}-{contents.get(name, 'empty')}")
         self.table.compact()
+        check_nothing_exposed(self._masks, self.table)
         return self.table.read()
 
+    def _merge(self, masked: DataFrame, label: str) -> None:
+        self.table.merge(masked, f"{label}-{self._masks.digest()}")
 
-def _in_month(instant: Column, start: date | None) -> Column:
-    """A range test, which lets Parquet skip the row groups of other months."""
-    if start is None:
-        return instant.isNull()
-    following = (start + timedelta(days=31)).replace(day=1)
-    first, last = (F.lit(f"{day} 00:00:00Z").cast("timestamp_ltz") for day in (start, following))
-    return (instant >= first) & (instant < last)
+    def _mask_stored_rows(self) -> None:
+        """Apply to the stored rows the masks that have been added since they were merged."""
+        if self.table.exists() and (raw := raw_columns(self.table.read().schema, self._masks)):
+            stored = self.table.read().withColumns({name: self._masks.masks[name] for name in raw})
+            masked = mark_masked(stored.withColumn(MERGE_NUMBER, F.lit(0)), self._masks)
+            self.table.replace(masked, self._masks.digest())

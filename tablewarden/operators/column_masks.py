@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
+from hashlib import sha256
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,6 +112,11 @@ class TableMasks:
         """`rows` as the public sees them, with all columns, their order and their types kept."""
         return rows.select(*self.projection(rows.columns))
 
+    def digest(self) -> str:
+        """A short text that changes whenever a column gets another mask, or none."""
+        chosen = sorted(each for each in self.outcomes if each.column_name in self.masks)
+        return sha256(repr(list(map(tuple, chosen))).encode()).hexdigest()[:12]
+
     def report(self, spark: SparkSession) -> DataFrame:
         """The `outcomes` as a table."""
         schema = "column_name string, outcome string, policy string"

@@ -21,6 +21,7 @@ def masked_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = export_masked_tables(
         {name: (tables[name], columns) for name, columns in MASKED_COLUMNS.items()},
         new_folder(spark, "export"),
+        run_label="first",
     )
     # Both joins read straight from a shuffle, so adaptive execution can split a hot key in either.
     orders = copies["orders"].join(copies["customer"], F.expr("o_custkey = c_custkey"), "left")

@@ -54,9 +54,9 @@ class VersionedFolder:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed."""
-        return any(self._is_complete(each) for each in self._attempts() if each.label == label)
+        return any(self._is_complete(each) for each in self.attempts() if each.label == label)
 
-    def _attempts(self) -> list[Version]:
+    def attempts(self) -> list[Version]:
         """All writes that were begun, oldest first."""
         matches = map(_VERSION_NAME.fullmatch, files.names_in(self.spark, self.path))
         return [
@@ -69,10 +69,10 @@ class VersionedFolder:
         return files.exists(self.spark, f"{version.path}/_SUCCESS")
 
     def _newest_first(self) -> Iterator[Version]:
-        return filter(self._is_complete, reversed(self._attempts()))
+        return filter(self._is_complete, reversed(self.attempts()))
 
     def _next_number(self) -> int:
-        return max((version.number for version in self._attempts()), default=0) + 1
+        return max((version.number for version in self.attempts()), default=0) + 1
 
     def _commit(self, writer: DataFrameWriter, whole: bool, label: str) -> None:
         name = f"{self._next_number():010d}-{'whole' if whole else 'added'}-{label}"

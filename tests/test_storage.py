@@ -1,5 +1,6 @@
 """Versioned tables, scratch space and masked copies. The personal data is made up."""
 
+import shutil
 from datetime import datetime, timezone
 from pathlib import Path
 from unittest.mock import Mock
@@ -8,7 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablewarden import TableMasks, mask_columns
-from tablewarden.errors import MissingCheckpointFolderError, UnsupportedColumnTypeError
+from tablewarden.errors import (
+    ExposedVersionsError,
+    MissingCheckpointFolderError,
+    UnsupportedColumnTypeError,
+)
 from tablewarden.jobs.publish import MaskedCopy, export_masked_tables, publish_masked_table
 from tablewarden.storage.scratch import shared_folder
 from tablewarden.storage.scripts import ProjectScripts
@@ -83,16 +88,17 @@ def test_publishing_replaces_the_copy_and_writes_no_raw_value(spark, tmp_path):
 def test_a_restarted_export_writes_only_the_missing_copies(spark, tmp_path):
     tables = {name: (spark.range(5), ["id"]) for name in ("parents", "children")}
     with stop_before_write("/children"):
-        export_masked_tables(tables, str(tmp_path))
-    copies = export_masked_tables(tables, str(tmp_path))
+        export_masked_tables(tables, str(tmp_path), "monday")
+    copies = export_masked_tables(tables, str(tmp_path), "monday")
     assert copies["parents"].join(copies["children"], "id").count() == 5
     assert len(list(tmp_path.glob("*/*/_SUCCESS"))) == 2
 
 
 def test_an_export_is_refused_before_anything_is_written(spark, tmp_path):
     blobs = spark.range(1).selectExpr("binary('x') AS blob")
+    tables = {"a": (spark.range(1), ["id"]), "b": (blobs, ["blob"])}
     with pytest.raises(UnsupportedColumnTypeError):
-        export_masked_tables({"a": (spark.range(1), ["id"]), "b": (blobs, ["blob"])}, str(tmp_path))
+        export_masked_tables(tables, str(tmp_path), "monday")
     assert not list(tmp_path.iterdir())
 
 
@@ -111,9 +117,58 @@ def test_merging_resumes_and_keeps_the_highest_revision(spark, tmp_path):
 
     expected = rows_of(mask_columns(frame(spark, final, PEOPLE), ["id", "name"]))
     assert rows_of(open_copy().merge_by_month(rows, "received_at")) == expected
-    labels = [version.label for version in open_copy().table.versions()]
+    labels = [version.label.split("-")[0] for version in open_copy().table.versions()]
     assert labels == ["undated", "2025_01", "2025_02", "2025_12", "compacted"]
 
     open_copy().merge(rows, "everything again")
     assert rows_of(open_copy().table.read()) == expected
     assert "Secret" not in _all_stored_text(tmp_path)
+
+
+def test_new_and_corrected_rows_of_a_merged_month_are_merged_too(spark, tmp_path):
+    first = [(1, 1, "Old", _at(1)), (2, 1, "Same", _at(2))]
+    later = [(1, 2, "Corrected", _at(1)), (3, 1, "New", _at(1))]
+    for delivered in (first, first + later):
+        rows = frame(spark, delivered, PEOPLE)
+        copy = MaskedCopy(spark, str(tmp_path), TableMasks(rows.schema, ["id"]), ["id"], "revision")
+        merged = copy.merge_by_month(rows, "received_at")
+    assert rows_of(merged, "name") == [("Corrected",), ("New",), ("Same",)]
+    assert len(list(tmp_path.glob("*-2025_02-*"))) == 1
+
+
+def test_each_export_writes_its_own_rows(spark, tmp_path):
+    for day, count in (("monday", 2), ("tuesday", 3)):
+        copies = export_masked_tables({"people": (spark.range(count), ["id"])}, str(tmp_path), day)
+        assert copies["people"].count() == count
+
+
+def _publish(rows, columns, folder):
+    return publish_masked_table(rows, TableMasks(rows.schema, columns), str(folder))
+
+
+def _export(rows, columns, folder):
+    return export_masked_tables({"copy": (rows, columns)}, str(folder), "monday")["copy"]
+
+
+def _merge(rows, columns, folder):
+    masks = TableMasks(rows.schema, columns)
+    copy = MaskedCopy(rows.sparkSession, str(folder / "copy"), masks, ["id"], "revision")
+    return copy.merge_by_month(rows, "received_at")
+
+
+@pytest.mark.parametrize("write", [_publish, _export, _merge])
+def test_a_job_succeeds_only_once_no_file_holds_a_newly_masked_column(spark, tmp_path, write):
+    rows = frame(spark, [(1, 1, "Secret", _at(1))], PEOPLE)
+    expected = rows_of(mask_columns(rows, ["id", "name"]))
+    write(rows, ["id"], tmp_path)
+    with stop_before_write("/copy"):
+        write(rows, ["id", "name"], tmp_path)
+    for _ in range(2):
+        with pytest.raises(ExposedVersionsError) as refusal:
+            write(rows, ["id", "name"], tmp_path)
+    assert rows_of(stored(spark, tmp_path / "copy"), *rows.columns) == expected
+
+    for path in refusal.value.paths:
+        shutil.rmtree(path)
+    assert rows_of(write(rows, ["id", "name"], tmp_path)) == expected
+    assert "Secret" not in _all_stored_text(tmp_path)
