@@ -28,14 +28,17 @@ def unusual_grants(
     min_usual_share: float = 0.3,
     min_peers: int = 3,
 ) -> DataFrame:
-    """The entitlements that stand out, with `rank` 1 for the oddest.
+    """The entitlements that stand out, with `rank` 1 for the oddest, then the identities that do.
 
     `peers_with_access` hold at least the same level on the table. `usual_share` is their share of
     the peers, averaged over the identity's entitlements, and `expected_share` is that share for
     this one, smoothed by the peers' presence around the table. An entitlement stands out if it is
-    at most `max_share` although the usual share is at least `min_usual_share`: an identity that is
-    unlike all its peers has no usual access to deviate from. `score` is the surprise in bits,
-    raised a little for levels that give several rights.
+    at most `max_share` although the usual share is at least `min_usual_share`. Its `reason` is
+    'rare_among_peers', and its `score` the surprise in bits, raised a little for wider levels.
+
+    Any other identity has no usual access to deviate from, so all its `entitlement_count` need a
+    review. It gets one row without a table and with a score of 0, the widest reach first. Its
+    `reason` is 'unlike_its_peers', or 'too_few_peers' if no group gives it `min_peers`.
     """
     held = for_existing_identities(rights, identities)
     # Entitlements are repeated for each candidate group, so they travel as numbers, not names.
@@ -51,7 +54,7 @@ def unusual_grants(
         .join(groups, ["who", "group"])
         .withColumn("usual_share", F.expr("(usual_peers + 0.5) / (peer_count + 1)"))
     )
-    peers = last_per_key(fits, ["who"], ["usual_share", "peer_group"])
+    peers = checkpoint(last_per_key(fits, ["who"], ["usual_share", "peer_group"]))
     with_peers = skew_join(held, peers.where(F.col("usual_share") >= min_usual_share), ["who"])
     # Smoothing can only raise a share, so it is spent on the entitlements that are rare without it.
     rare = _with_peers_with_access(with_peers, holders).where(
@@ -66,10 +69,27 @@ def unusual_grants(
             level_of("rights").alias("access_level"),
             F.expr("log2(bit_count(rights) / expected_share) AS score"),
             *("expected_share", "usual_share", "peer_group", "peer_count", "peers_with_access"),
+            F.lit("rare_among_peers").alias("reason"),
+            F.lit(1).alias("entitlement_count"),
+        )
+    )
+    findings = unusual.unionByName(_misfits(held, peers, min_usual_share), allowMissingColumns=True)
+    order = [F.desc("score"), F.desc("entitlement_count"), *IDENTITY, *TABLE]
+    return number_rows(findings, [], order, "rank").select("rank", *findings.columns)
+
+
+def _misfits(held: DataFrame, peers: DataFrame, min_usual_share: float) -> DataFrame:
+    """The identities that no peer group predicts."""
+    reach = held.groupBy("who", *IDENTITY).agg(F.count("*").alias("entitlement_count"))
+    return (
+        reach.join(peers, "who", "left")
+        .where(F.isnull("usual_share") | (F.col("usual_share") < min_usual_share))
+        .selectExpr(
+            *IDENTITY,
+            *("0D AS score", "usual_share", "peer_group", "peer_count", "entitlement_count"),
+            "if(usual_share IS NULL, 'too_few_peers', 'unlike_its_peers') AS reason",
         )
     )
-    ranked = number_rows(unusual, [], [F.desc("score"), *IDENTITY, *TABLE], "rank")
-    return ranked.select("rank", *unusual.columns)
 
 
 def _peer_groups(held: DataFrame, identities: DataFrame) -> DataFrame:

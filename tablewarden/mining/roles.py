@@ -31,13 +31,15 @@ class RoleProposal(NamedTuple):
     remain: DataFrame
 
     def listing(self) -> DataFrame:
-        """One row per `item` of each role, 'member' or 'grant', beside the role's figures."""
+        """A row per `item`: each role's 'member' and 'grant' rows, and the 'direct' grants left."""
         members = self.members.withColumn("item", F.lit("member"))
         grants = self.grants.drop("database_name").withColumn("item", F.lit("grant"))
         items = members.unionByName(grants, allowMissingColumns=True)
-        return skew_join(items, self.roles, ["role_name"]).select(
+        of_roles = skew_join(items, self.roles, ["role_name"]).select(
             *self.roles.columns, "item", "user_name", "schema_name", "model_name", "access_level"
         )
+        direct = self.remain.withColumn("item", F.lit("direct"))
+        return of_roles.unionByName(direct, allowMissingColumns=True)
 
 
 def mine_roles(rights: DataFrame, identities: DataFrame, min_saving: int = 3) -> RoleProposal:

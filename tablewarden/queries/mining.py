@@ -34,12 +34,12 @@ def suggest_masked_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mine_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roles that could replace direct grants to users: a row per member and per grant of each."""
+    """Roles that could replace direct grants to users, their members and grants, and what is left."""
     tables = Warehouse(spark, data_dir)
     return roles.mine_roles(current_rights(tables["access_state"]), tables["identities"]).listing()
 
 
 def unusual_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entitlements that stand out from those of an identity's peers, the oddest first."""
+    """The entitlements that stand out among an identity's peers, then the identities without peers."""
     tables = Warehouse(spark, data_dir)
     return outliers.unusual_grants(current_rights(tables["access_state"]), tables["identities"])

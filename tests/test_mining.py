@@ -120,7 +120,7 @@ def test_mined_roles_give_every_user_exactly_its_present_access(spark, data_dir,
     )
     assert_same_rows(through_roles.unionByName(proposal.remain), direct)
     saved = sum(saving for (saving,) in rows_of(proposal.roles, "saved_statements"))
-    assert proposal.listing().count() + proposal.remain.count() == len(direct) - saved
+    assert proposal.listing().count() == len(direct) - saved
 
 
 def test_a_team_with_common_tables_becomes_one_role(spark):
@@ -149,6 +149,20 @@ def test_planted_grants_rank_as_the_most_unusual(spark):
     ]
 
 
+def test_identities_that_no_peers_predict_reach_the_review_as_a_whole(spark):
+    held = [(f"u{number}", f"t{n}") for number in range(8) for n in range(6)]
+    held += [("stranger", f"own{n}") for n in range(5)] + [("loner", "vault")]
+    members = [(name, "user", [("group", "team")]) for name in {name for name, _ in held} - {"loner"}]
+    ranked = outliers.unusual_grants(
+        frame(spark, [("user", name, "d", "s", table, 1) for name, table in held], RIGHTS),
+        frame(spark, [*members, ("loner", "user", None), ("team", "group", None)], "identities"),
+    )
+    assert rows_of(ranked, "rank", "identity_name", "model_name", "reason", "entitlement_count") == [
+        (1, "stranger", None, "unlike_its_peers", 5),
+        (2, "loner", None, "too_few_peers", 1),
+    ]
+
+
 def test_unusual_grants_are_few_and_ranked_by_score(spark, sample_dir):
     ranked = sorted(rows_of(mining.unusual_grants(spark, sample_dir), "rank", "score"))
     ranks, scores = zip(*ranked, strict=True)
