@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden import queries
 from tablewarden.errors import GovernanceError
-from tablewarden.jobs import bulk_access, configure, hooks, ingest, publish
+from tablewarden.jobs import bulk_access, configure, hooks, ingest, privileges, publish, repair
 from tablewarden.jobs.store import GovernanceStore
 from tablewarden.session import build_session
 from tablewarden.sources.request_files import RequestFiles, load_requests
-from tablewarden.sources.schemas import REQUEST_HEADER
+from tablewarden.sources.schemas import REQUEST_HEADER, literal_table
 from tablewarden.sources.warehouse import Warehouse
-from tablewarden.storage.scripts import phase_order
+from tablewarden.storage.scratch import checkpoint
+from tablewarden.storage.scripts import Scripts, phase_order
 from tablewarden.streaming.builds import PostHooks
 
 Command = Callable[[SparkSession, Namespace], int | None]
@@ -66,11 +67,23 @@ def _parser() -> ArgumentParser:
     command("hooks", _run_hooks, _store_options, _output_options)
     command("follow-builds", _follow_builds, _store_options, _output_options)
     command("reapply-grants", _reapply_grants, _store_options, _output_options)
-    command("revoke-grants", _revoke_grants, _store_options, _output_options)
-
-    copy = command("publish", _publish, _warehouse_options, _output_options)
-    copy.add_argument("--project", required=True)
-    copy.add_argument("--table", required=True, nargs=3, metavar=("DATABASE", "SCHEMA", "NAME"))
+    revoke = command("revoke-grants", _revoke_grants, _store_options, _output_options)
+    revoke.add_argument(
+        "--identity",
+        action="append",
+        nargs=2,
+        metavar=("TYPE", "NAME"),
+        help="offboard only this user, role or group; may be repeated",
+    )
+    hook = command("table-hook", _table_hook, _store_options, _output_options, _table_options)
+    hook.add_argument("--materialization", required=True)
+    hook.add_argument("--full-refresh", action="store_true")
+    command("repair-policies", _repair_policies, _store_options, _output_options)
+    reconcile = command("reconcile", _reconcile, _store_options, _output_options)
+    reconcile.add_argument("--dry-run", action="store_true", help="write only the plan and reports")
+    command("derive-rules", _derive_rules, _warehouse_options, _output_options)
+
+    copy = command("publish", _publish, _warehouse_options, _output_options, _table_options)
     copy.add_argument("--source", required=True, help="the table's raw rows, as Parquet")
     copy.add_argument("--on-unsupported", choices=("raise", "null", "skip"), default="raise")
     return parser
@@ -89,9 +102,15 @@ def _output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for what the job writes")
 
 
+def _table_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--project", required=True)
+    parser.add_argument("--table", required=True, nargs=3, metavar=("DATABASE", "SCHEMA", "NAME"))
+
+
 def _run_options(parser: ArgumentParser) -> None:
     _store_options(parser)
     parser.add_argument("--dry-run", action="store_true", help="show the plan and change nothing")
+    parser.add_argument("--output", help="folder to which a dry run writes its whole scripts")
     parser.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
@@ -197,8 +216,31 @@ def _reapply_grants(spark: SparkSession, options: Namespace) -> None:
 
 
 def _revoke_grants(spark: SparkSession, options: Namespace) -> None:
-    """Write scripts that take back every stored grant."""
-    bulk_access.revoke_all_grants(_store(spark, options), options.output)
+    """Write scripts that take back every stored grant, or those of some identities."""
+    schema = "identity_type string, identity_name string"
+    only = options.identity and literal_table(spark, options.identity, schema)
+    bulk_access.revoke_all_grants(_store(spark, options), options.output, only)
+
+
+def _table_hook(spark: SparkSession, options: Namespace) -> None:
+    """Write the script that restores the grants and masks of one table after its build."""
+    build = hooks.Build(options.project, *options.table, options.materialization, options.full_refresh)
+    hooks.run_table_hooks(_store(spark, options), build, options.output)
+
+
+def _repair_policies(spark: SparkSession, options: Namespace) -> None:
+    """Write scripts that give retyped columns the masking policies of their present type."""
+    repair.repair_retyped_policies(_store(spark, options), options.output)
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> None:
+    """Write scripts that bring the privileges that are really held in line with the rules."""
+    privileges.reconcile_privileges(_store(spark, options), options.output, dry_run=options.dry_run)
+
+
+def _derive_rules(spark: SparkSession, options: Namespace) -> None:
+    """Write each project an access file that describes the privileges held on its tables."""
+    privileges.derive_access_files(Warehouse(spark, options.warehouse), options.output)
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
@@ -217,14 +259,22 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 
 def _summarise(script: DataFrame, store: GovernanceStore, options: Namespace) -> int:
+    if options.dry_run:
+        script = checkpoint(script)
     counts = dict(script.groupBy("phase").count().orderBy("phase").collect())
     print(", ".join(f"{phase}: {count}" for phase, count in counts.items()) or "nothing to change")
     if not options.dry_run:
         run = store.run(options.run_time)
+        if run.policy_scripts.exists():
+            print(f"policy scripts, to run first: {run.policy_scripts.location()}")
         print(f"scripts: {run.scripts.location()}\nreports: {run.folder}")
+    elif options.output:
+        print(f"scripts: {Scripts(store.spark, options.output).write(script)}")
     elif counts.keys() - {"error"}:
         statements = script.where("phase != 'error'")
         statements.orderBy("project_name", phase_order(), "statement").show(SHOWN_ROWS, False)
     if "error" in counts:
         script.where("phase = 'error'").select("project_name", "statement").show(SHOWN_ROWS, False)
+    if options.dry_run and not options.output and sum(counts.values()) > SHOWN_ROWS:
+        print("use --output to get every statement and error")
     return int("error" in counts)

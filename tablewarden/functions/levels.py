@@ -16,6 +16,9 @@ LEVEL_PRIVILEGES = {
 }
 ACCESS_LEVELS = tuple(LEVEL_PRIVILEGES)
 
+# The privileges that ALL stands for on a table.
+ALL_PRIVILEGES = ("SELECT", "INSERT", "UPDATE", "DELETE", "DROP", "REFERENCES")
+
 READ, WRITE, OWN = 1, 2, 4
 LEVEL_RIGHTS = {"read": READ, "write": WRITE, "read_write": READ | WRITE, "all": READ | WRITE | OWN}
 PRIVILEGE_RIGHTS = {"ALL": LEVEL_RIGHTS["all"], "INSERT": WRITE, "SELECT": READ, "UPDATE": WRITE}

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewarden.functions.levels import privileges_of
+from tablewarden.functions.mask_types import PUBLIC_PRIORITY
 
 # For each mask type, the warehouse type of a policy's input and the expression that masks it.
 POLICY_DEFINITIONS = {
@@ -26,6 +27,8 @@ POLICY_DEFINITIONS = {
     "super": ("super", """json_parse('{"*": "*"}')::super"""),
 }
 
+_GRANT = r'(?s)\AGRANT (.+?) TO ((?:ROLE |GROUP )?".*|\S+)\z'
+
 # How the grant that opens a schema begins.
 USAGE_GRANT = "GRANT USAGE "
 
@@ -81,11 +84,35 @@ def revoke_usage_statement() -> Column:
     return render("REVOKE USAGE ON SCHEMA {schema_name} FROM {who};", who=_identity())
 
 
+def revoke_all_statement() -> Column:
+    """The statement that takes every privilege on the row's table from its identity."""
+    return render("REVOKE ALL ON {schema_name}.{model_name} FROM {who};", who=_identity())
+
+
+def revoke_of(grant: Column) -> Column:
+    """The statement that undoes the text of a `grant`; null for any other text."""
+    return F.when(grant.rlike(_GRANT), F.regexp_replace(grant, _GRANT, "REVOKE $1 FROM $2"))
+
+
+def privilege_statement() -> Column:
+    """By the row's `phase`, the grant or revoke of one `privilege` on its table, or else its schema."""
+    who = F.when(F.col("identity_type") == "public", "PUBLIC").otherwise(_identity())
+    on_schema = F.when(F.col("model_name") == "", render("SCHEMA {schema_name}"))
+    return render(
+        "{verb} {privilege} ON {target} {towards} {who};",
+        verb=F.upper("phase"),
+        target=on_schema.otherwise(render("{schema_name}.{model_name}")),
+        towards=F.expr("if(phase = 'grant', 'TO', 'FROM')"),
+        who=who,
+    )
+
+
 def attach_statement() -> Column:
     """The statement that attaches the row's `policy_name` to its column for its grantee."""
     grantee_type, name = F.col("grantee_type"), quoted("grantee")
     who = (
-        F.when(grantee_type == "public", "PUBLIC")
+        F.when((grantee_type == "public") & (F.col("priority") == PUBLIC_PRIORITY), "PUBLIC")
+        .when(grantee_type == "public", render("PUBLIC PRIORITY {priority}"))
         .when(grantee_type == "role", render("ROLE {name} PRIORITY {priority}", name=name))
         .otherwise(render("{name} PRIORITY {priority}", name=name))
     )

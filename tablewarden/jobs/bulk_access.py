@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from tablewarden.plans.access import plan_all_grants, plan_all_revokes
+from tablewarden.operators.identities import for_existing_identities
+from tablewarden.plans.access import plan_all_grants, plan_all_revokes, unreadable_access
+from tablewarden.session import run_together
 from tablewarden.sources.warehouse import Tables
-from tablewarden.storage.scripts import ProjectScripts
+from tablewarden.storage.scripts import Scripts
 from tablewarden.storage.versioned import VersionedTable
 
 
@@ -14,13 +16,26 @@ def reapply_all_grants(tables: Tables, folder: str) -> DataFrame:
     return _write_scripts(plan, folder)
 
 
-def revoke_all_grants(tables: Tables, folder: str) -> DataFrame:
-    """Write a script per project that takes back all its stored grants, and return their rows."""
-    plan = plan_all_revokes(tables["access_state"], tables["identities"], tables["catalog_columns"])
-    return _write_scripts(plan, folder)
+def revoke_all_grants(tables: Tables, folder: str, only: DataFrame | None = None) -> DataFrame:
+    """Write a script per project that takes back all its stored grants, and return their rows.
+
+    To offboard some identities, give their `identity_type` and `identity_name` as `only`. Stored
+    rows that tell nothing of what they granted are listed in `folder/unreadable`.
+    """
+    identities = tables["identities"]
+    if only is not None:
+        identities = for_existing_identities(only, identities)
+    inputs = tables["access_state"], identities, tables["catalog_columns"]
+    report = VersionedTable(tables.spark, f"{folder}/unreadable")
+    plan, _ = run_together(
+        tables.spark,
+        lambda: _write_scripts(plan_all_revokes(*inputs), folder),
+        lambda: report.replace(unreadable_access(*inputs)),
+    )
+    return plan
 
 
 def _write_scripts(plan: DataFrame, folder: str) -> DataFrame:
     saved = VersionedTable(plan.sparkSession, f"{folder}/plan").replace(plan)
-    ProjectScripts(plan.sparkSession, f"{folder}/scripts").write(saved)
+    Scripts(plan.sparkSession, f"{folder}/scripts").write(saved)
     return saved

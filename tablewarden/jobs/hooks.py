@@ -1,17 +1,34 @@
 """Jobs that run after builds, to restore the grants and masks that rebuilding a table drops."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewarden.keys import GRANTEE
+from tablewarden.keys import GRANTEE, PROJECT_TABLE
 from tablewarden.operators.attachments import attached_tables
+from tablewarden.operators.catalog import of_table
+from tablewarden.operators.stored_state import current_rows, current_table_rows
 from tablewarden.plans import hooks
 from tablewarden.session import run_together
+from tablewarden.sources.schemas import BUILT_TABLE, literal_table
 from tablewarden.sources.warehouse import Tables
 from tablewarden.storage.scratch import Staging
-from tablewarden.storage.scripts import BuildScripts
+from tablewarden.storage.scripts import BuildScripts, Scripts
 from tablewarden.storage.versioned import VersionedTable
 
 
+class Build(NamedTuple):
+    """A table that a project has just built, and how."""
+
+    project_name: str
+    database_name: str
+    schema_name: str
+    model_name: str
+    materialization: str
+    full_refresh: bool = False
+
+
 def gated_builds(tables: Tables) -> DataFrame:
     """Each build in `model_runs` once, with which hooks it needs."""
     builds = hooks.distinct_builds(tables["model_runs"])
@@ -20,13 +37,13 @@ def gated_builds(tables: Tables) -> DataFrame:
 
 def stored_grants(tables: Tables) -> DataFrame:
     """The grants that each table gets after a build."""
-    return hooks.table_grants(tables["access_state"], tables["identities"])
+    return hooks.table_grants(current_rows(tables["access_state"]), tables["identities"])
 
 
 def stored_attachments(tables: Tables) -> DataFrame:
     """The attachments that each table gets after a build that drops its masks."""
     return hooks.table_attachments(
-        tables["masking_state"], tables["identities"], tables["catalog_columns"]
+        current_rows(tables["masking_state"]), tables["identities"], tables["catalog_columns"]
     )
 
 
@@ -61,3 +78,35 @@ def run_mask_hooks(tables: Tables, folder: str) -> BuildScripts:
             lambda: report.replace(hooks.unsupported_columns(builds, attachments)),
         )
     return scripts
+
+
+def run_table_hooks(tables: Tables, build: Build, folder: str) -> DataFrame:
+    """Write the script that restores one table to `folder/script`, and return its numbered rows.
+
+    Grants come first, then each column's public mask and its exemptions. Only the table's own
+    stored rows are read. Listed columns whose type has no mask go to `folder/unsupported_columns`.
+    """
+    spark, identities = tables.spark, tables["identities"]
+    table = (build.database_name, build.schema_name, build.model_name)
+
+    def stored(name: str) -> DataFrame:
+        return current_table_rows(tables[name], build.project_name, table)
+
+    built = literal_table(spark, [(0, *build)], f"run_id int, {BUILT_TABLE}, full_refresh boolean")
+    attached = attached_tables(of_table(tables["attached_policies"], table))
+    gate = hooks.gate_builds(built, attached).first()
+    grants = hooks.table_grants(stored("access_state").where(F.lit(gate.run_grants)), identities)
+    attachments = hooks.table_attachments(
+        stored("masking_state").where(F.lit(gate.apply_masks)),
+        identities,
+        of_table(tables["catalog_columns"], table),
+    )
+    lines = grants.selectExpr(*PROJECT_TABLE, "'grant' AS phase", "explode(grants) AS statement")
+    lines = lines.unionByName(attachments.selectExpr("*", "'attach' AS phase"), allowMissingColumns=True)
+
+    script = Scripts(spark, f"{folder}/script", order=["column_name", "priority", "statement"])
+    with Staging(spark) as staging:
+        lines = staging.keep(lines)
+        skipped = lines.where("statement IS NULL").select(*PROJECT_TABLE, "column_name", "data_type")
+        VersionedTable(spark, f"{folder}/unsupported_columns").replace(skipped.distinct())
+        return script.write_numbered(lines.where("statement IS NOT NULL"))

@@ -36,6 +36,12 @@ def declared_types(
     return dict(listed.select("column_name", "data_type").take(len(columns)))
 
 
+def on_catalogued_tables(rows: DataFrame, catalog_columns: DataFrame) -> DataFrame:
+    """The `rows` whose table exists, as any kind of object."""
+    tables = by_model_name(catalog_columns).select(*TABLE).distinct()
+    return skew_join(rows, tables, TABLE, "left_semi")
+
+
 def _object_rows(catalog_columns: DataFrame) -> DataFrame:
     kind = F.when(F.lower("table_type") == "base table", "table").otherwise("view")
     return by_model_name(catalog_columns).select(*TABLE, kind.alias("object_kind"))

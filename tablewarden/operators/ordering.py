@@ -17,7 +17,12 @@ def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str
 ) -> DataFrame:
     """Add the bigint column `name`, which numbers each group's rows from 1 without gaps."""
-    ranged, part = _sorted_ranges(rows, group, order), [*group, "_range"]
+    return number_ranges(sorted_ranges(rows, group, order), group, name)
+
+
+def number_ranges(ranged: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """`number_rows` for rows that `sorted_ranges` has sorted already."""
+    part = [*group, "_range"]
     rows_before = F.zeroifnull(F.sum("_rows").over(_earlier_ranges(group)))
     offsets = (
         ranged.groupBy(*part)
@@ -25,14 +30,15 @@ def number_rows(
         .select(*part, (rows_before + 1 - F.col("_first")).alias("_offset"))
     )
     numbered = skew_join(ranged, offsets, part, "left")
-    return numbered.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name))
+    columns = ranged.drop("_range", "_place").columns
+    return numbered.select(*columns, (F.col("_place") + F.col("_offset")).alias(name))
 
 
 def running_max(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str
 ) -> DataFrame:
     """Replace column `name` by its greatest value among the group's rows up to this one."""
-    ranged, part = _sorted_ranges(rows, group, order), [*group, "_range"]
+    ranged, part = sorted_ranges(rows, group, order), [*group, "_range"]
     carried = (
         ranged.groupBy(*part)
         .agg(F.max(name).alias(name))
@@ -47,7 +53,7 @@ def running_max(
     )
 
 
-def _sorted_ranges(
+def sorted_ranges(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
     """The rows with their `_range`, and a `_place` that rises by one from row to row within it."""

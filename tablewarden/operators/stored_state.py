@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewarden.functions.json_text import lists_prefix, searchable_list, whole_document
 from tablewarden.functions.levels import PRIVILEGE_RIGHTS, level_of
 from tablewarden.functions.timestamps import wall_clock
-from tablewarden.keys import IDENTITY, PROJECT, PROJECT_TABLE, TABLE
+from tablewarden.keys import IDENTITY, PROJECT, PROJECT_TABLE, TABLE, TableName
 from tablewarden.operators.access import with_statements
 from tablewarden.operators.masking_rules import clean_masked_columns
 from tablewarden.operators.skew import Lookup
@@ -29,6 +30,14 @@ def current_rows(state: DataFrame) -> DataFrame:
     return with_currency(state).where("is_current").drop("is_current")
 
 
+def current_table_rows(state: DataFrame, project_name: str, table: TableName) -> DataFrame:
+    """The `current_rows` of one table. The filters reach Parquet, so no other lists are decoded."""
+    of_project = state.where(F.col("project_name") == project_name)
+    newest = of_project.agg(F.max("created_timestamp")).scalar()
+    is_table = (F.col(key) == name for key, name in zip(TABLE, table, strict=True))
+    return of_project.where(reduce(and_, is_table, F.col("created_timestamp") == newest))
+
+
 def _flag(privilege: str) -> str:
     return f"has_{privilege.lower()}"
 
@@ -58,10 +67,20 @@ def current_rights(access_state: DataFrame) -> DataFrame:
     return pooled.agg(F.bit_or("rights").alias("rights")).where("rights > 0")
 
 
+def _flagged_privileges() -> list[Column]:
+    return [F.when(F.col(_flag(name)), name) for name in PRIVILEGE_RIGHTS]
+
+
+def current_privilege_lists(access_state: DataFrame) -> DataFrame:
+    """Each current row's array of table `privileges`; empty if its grants are unreadable."""
+    listed = F.array_compact(F.array(*_flagged_privileges())).alias("privileges")
+    return _current_flags(access_state).select(*TABLE, *IDENTITY, listed)
+
+
 def current_privileges(access_state: DataFrame) -> DataFrame:
     """Who holds which `privileges`, and so which `access_level`, by each project's newest state."""
     pair = [*PROJECT_TABLE, *IDENTITY]
-    held = (F.when(F.col(_flag(name)), name) for name in PRIVILEGE_RIGHTS)
+    held = _flagged_privileges()
     return (
         _current_flags(access_state)
         .groupBy(*pair)

@@ -19,7 +19,7 @@ from tablewarden.operators.attachments import (
 from tablewarden.operators.catalog import with_column_types
 from tablewarden.operators.identities import as_grantees, for_existing_identities
 from tablewarden.operators.skew import skew_join, tiled_join
-from tablewarden.operators.stored_state import current_rows, with_masked_columns
+from tablewarden.operators.stored_state import with_masked_columns
 
 # Why a build does or does not need its masks again. Incremental builds keep theirs.
 GATE_REASON = """CASE
@@ -59,21 +59,20 @@ def gate_builds(builds: DataFrame, attached_tables: DataFrame) -> DataFrame:
     )
 
 
-def table_grants(access_state: DataFrame, identities: DataFrame) -> DataFrame:
-    """The array of `grants` per row of the newest state, leaving out dropped identities."""
-    granting = current_rows(access_state).where("grants != '[]'")
-    current = for_existing_identities(granting, identities)
+def table_grants(current_state: DataFrame, identities: DataFrame) -> DataFrame:
+    """The array of `grants` per row of the newest access state, leaving out dropped identities."""
+    current = for_existing_identities(current_state.where("grants != '[]'"), identities)
     return current.select(*PROJECT_TABLE, *IDENTITY, string_list("grants").alias("grants"))
 
 
 def table_attachments(
-    masking_state: DataFrame, identities: DataFrame, catalog_columns: DataFrame
+    current_state: DataFrame, identities: DataFrame, catalog_columns: DataFrame
 ) -> DataFrame:
-    """The attachments of the newest state, leaving out dropped columns and dropped grantees.
+    """The attachments of the newest masking state, leaving out dropped columns and grantees.
 
     Where a column's `data_type` has no mask, `policy_name` and `statement` are null.
     """
-    listed = expand_attachments(with_masked_columns(current_rows(masking_state)))
+    listed = expand_attachments(with_masked_columns(current_state))
     typed = with_column_types(listed, catalog_columns).where("data_type IS NOT NULL")
     existing = as_grantees(identities).withColumn("grantee_exists", F.lit(True))
     attachable = skew_join(typed, existing, GRANTEE, "left").where(

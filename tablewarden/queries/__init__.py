@@ -16,6 +16,7 @@ from tablewarden.queries import (
     masking,
     mining,
     payroll,
+    privileges,
     requests,
     sales,
     streams,
@@ -26,9 +27,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def by_name() -> dict[str, Query]:
     """Every query of this package under its name."""
+    modules = (access, configure, masking, mining, payroll, privileges, requests, sales, streams)
     return {
         name: function
-        for module in (access, configure, masking, mining, payroll, requests, sales, streams)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
     }

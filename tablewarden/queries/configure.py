@@ -1,6 +1,7 @@
 """Configure runs and hooks, each on a fresh store that starts as the warehouse's tables."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from tablewarden.functions.json_text import string_list
 from tablewarden.jobs import bulk_access, configure, hooks
 from tablewarden.jobs.store import GovernanceStore
-from tablewarden.keys import CATALOG_COLUMN, GRANTEE, IDENTITY, PROJECT_TABLE
+from tablewarden.keys import CATALOG_COLUMN, GRANTEE, IDENTITY, PROJECT_DATABASE, PROJECT_TABLE
 from tablewarden.operators.attachments import with_column_name
 from tablewarden.operators.catalog import by_table_name
 from tablewarden.operators.masking_rules import list_masked_columns
 from tablewarden.operators.nodes import eligible_nodes
 from tablewarden.operators.stored_state import with_masked_columns
-from tablewarden.plans.configure import AccessHalf, MaskingHalf, Wanted, number_script
+from tablewarden.plans.configure import AccessHalf, MaskingHalf, Wanted
+from tablewarden.queries.payroll import PAYROLL_PROJECT, PAYSLIPS_TABLE
+from tablewarden.session import run_together
 from tablewarden.sources.warehouse import Warehouse
 from tablewarden.storage.scratch import Staging, new_folder
 
@@ -41,16 +44,27 @@ def configure_both(
 ) -> DataFrame:
     """Access and then masking in one run: a numbered script per project, safe to run in order."""
     script = configure.configure_tables(
-        _new_store(spark, data_dir), RUN_TIME, with_access=with_access, with_masking=with_masking
+        _new_store(spark, data_dir),
+        RUN_TIME,
+        with_access=with_access,
+        with_masking=with_masking,
+        numbered=True,
     )
-    return number_script(script)
+    return script.select("project_name", "seq", "phase", "statement")
 
 
 def create_policy_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the mask and unmask policies that each project lacks, and list them."""
     store = _new_store(spark, data_dir)
     nodes = eligible_nodes(store["manifest_nodes"])
-    return configure.create_policies(nodes, store, store.run(RUN_TIME)).drop("statement")
+    created = configure.create_policies(nodes, store, store.run(RUN_TIME))
+    return created.select(*PROJECT_DATABASE, "policy_name", "mask_type", "is_mask")
+
+
+def policy_ddl_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's script that creates its missing masking policies, to run before any attach."""
+    created = configure.create_all_policies(_new_store(spark, data_dir), RUN_TIME)
+    return created.select(*PROJECT_DATABASE, "seq", "policy_name", "statement")
 
 
 def replace_access_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +125,19 @@ def hook_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def table_post_hook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scripts that restore the payslips table after a build with and without a full refresh."""
+    tables = Warehouse(spark, data_dir)
+
+    def script(full_refresh: bool) -> DataFrame:
+        build = hooks.Build(PAYROLL_PROJECT, *PAYSLIPS_TABLE, "incremental", full_refresh)
+        lines = hooks.run_table_hooks(tables, build, new_folder(spark, "hook"))
+        return lines.select(F.lit(full_refresh).alias("full_refresh"), "seq", "phase", "statement")
+
+    refreshed, appended = run_together(spark, partial(script, True), partial(script, False))
+    return refreshed.unionByName(appended)
+
+
 def reapply_all_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored grant again, as after a restore, for the tables and identities that exist."""
     plan = bulk_access.reapply_all_grants(Warehouse(spark, data_dir), new_folder(spark, "restore"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewarden.audits import lineage
 from tablewarden.audits import masking as masking_audits
 from tablewarden.audits import rules as rule_audits
+from tablewarden.jobs import repair
 from tablewarden.keys import NODE, TABLE
 from tablewarden.operators import attachments, catalog, identities, viewers
 from tablewarden.operators.masking_rules import list_masked_columns, masked_nodes
@@ -14,7 +15,7 @@ from tablewarden.operators.stored_state import current_rights
 from tablewarden.plans import masking as masking_plans
 from tablewarden.session import run_together
 from tablewarden.sources.warehouse import Warehouse
-from tablewarden.storage.scratch import checkpoint
+from tablewarden.storage.scratch import checkpoint, new_folder
 
 
 def _masked_nodes(tables: Warehouse) -> DataFrame:
@@ -82,9 +83,9 @@ def retyped_column_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_retyped_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detaches and attaches that give retyped columns the policies of their present type."""
-    tables = Warehouse(spark, data_dir)
-    return masking_plans.plan_policy_repairs(tables["attached_policies"], tables["catalog_columns"])
+    """The scripts that give retyped columns the policies of their present type."""
+    script = repair.repair_retyped_policies(Warehouse(spark, data_dir), new_folder(spark, "repairs"))
+    return script.select("project_name", "database_name", "seq", "phase", "statement")
 
 
 def exposed_columns(spark: SparkSession, data_dir: str) -> DataFrame:

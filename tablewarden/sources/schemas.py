@@ -12,7 +12,7 @@ MASKED_COLUMNS = (
     "users_with_access: array<string>, roles_with_access: array<string>>>"
 )
 
-_BUILT_TABLE = (
+BUILT_TABLE = (
     "project_name string, database_name string, schema_name string, model_name string, "
     "materialization string"
 )
@@ -52,12 +52,12 @@ SCHEMAS = {
     ),
     "policy_registry": "policy_name string, database_name string",
     "access_state": (
-        f"{_BUILT_TABLE}, identity_type string, identity_name string, grants string, "
+        f"{BUILT_TABLE}, identity_type string, identity_name string, grants string, "
         "revokes string, created_timestamp timestamp_ntz"
     ),
-    "masking_state": f"{_BUILT_TABLE}, masking_config string, created_timestamp timestamp_ntz",
+    "masking_state": f"{BUILT_TABLE}, masking_config string, created_timestamp timestamp_ntz",
     "model_runs": (
-        f"run_id bigint, {_BUILT_TABLE}, full_refresh boolean, finished_at timestamp_ntz, "
+        f"run_id bigint, {BUILT_TABLE}, full_refresh boolean, finished_at timestamp_ntz, "
         "received_at timestamp_ntz"
     ),
     "payslips": (
@@ -73,6 +73,10 @@ SCHEMAS = {
         "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, "
         "props string"
     ),
+    "granted_privileges": (
+        "database_name string, schema_name string, table_name string, identity_type string, "
+        "identity_name string, privilege string, grantor string"
+    ),
 }
 
 # The warehouse types of the governed columns that Parquet holds as plain strings.

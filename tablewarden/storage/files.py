@@ -31,8 +31,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def _as_texts(spark: SparkSession, java_array) -> list[str]:
     """The elements of a JVM array, fetched in one call instead of one for each."""
-    join = _java(spark.sparkContext, "org.apache.commons.lang3.StringUtils").join
-    return join(java_array, "\0").split("\0") if len(java_array) else []
+    wrapped = _java(spark.sparkContext, "scala.Predef").genericWrapArray(java_array)
+    return list(filter(None, wrapped.mkString("\0").split("\0")))
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.keys import PROJECT
+from tablewarden.operators.ordering import number_ranges, sorted_ranges
 from tablewarden.operators.skew import sort_in_ranges
 from tablewarden.storage.versioned import VersionedFolder, VersionedTable
 
 # Taking away comes before giving: REVOKE ALL after GRANT SELECT would undo the grant.
-PHASES = ("revoke", "grant", "detach", "attach", "error")
+PHASES = ("revoke", "grant", "create", "detach", "attach", "error")
 
 
 def phase_order() -> Column:
@@ -17,24 +19,43 @@ def phase_order() -> Column:
     return F.array_position(F.lit(list(PHASES)), F.col("phase"))
 
 
-class ProjectScripts(VersionedFolder):
-    """One SQL script per project, in a folder `project_name=<name>`, a statement per line.
+class Scripts(VersionedFolder):
+    """One SQL script per `key`, in folders such as `project_name=<name>`, a statement per line.
 
-    A long script is cut into several files, so that no task has to write all of it. The files'
-    names sort in the order in which they must run.
+    Statements run phase by phase, and within a phase by `order`. A long script is cut into several
+    files, so that no task has to write all of it. Their names sort in the order in which they run.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = PROJECT,
+        order: Sequence[str | Column] = ("statement",),
+    ) -> None:
+        super().__init__(spark, path)
+        self._key, self._order = key, order
+
     def write(self, plan: DataFrame) -> str:
-        """Write the rows (project_name, phase, statement) and return the folder that holds them.
+        """Write rows with the key, `phase` and `statement`, and return the folder that holds them.
 
         An error becomes a comment, so that every script can be executed as it stands.
         """
-        ordered = sort_in_ranges(plan, "project_name", phase_order(), "statement")
-        comment = F.when(F.col("phase") == "error", "-- error: ").otherwise("")
-        lines = ordered.select("project_name", F.concat(comment, "statement").alias("line"))
-        self._commit(lines.write.format("text").partitionBy("project_name"), True, "scripts")
+        self._write_lines(sort_in_ranges(plan, *self._key, phase_order(), *self._order))
         return self.location()
 
+    def write_numbered(self, plan: DataFrame) -> DataFrame:
+        """`write` the rows, and return them with `seq`, their line number. They are sorted once."""
+        ranged = sorted_ranges(plan, self._key, [phase_order(), *self._order])
+        # The writer sorts by folder unless it is told that the rows are in that order already.
+        self._write_lines(ranged.sortWithinPartitions(*self._key, "_place"))
+        return number_ranges(ranged, self._key, "seq")
+
+    def _write_lines(self, ordered: DataFrame) -> None:
+        comment = F.when(F.col("phase") == "error", "-- error: ").otherwise("")
+        lines = ordered.select(*self._key, F.concat(comment, "statement").alias("line"))
+        self._commit(lines.write.format("text").partitionBy(*self._key), True, "scripts")
+
     def location(self) -> str:
         """The folder that holds the newest scripts."""
         return self.newest().path

@@ -200,6 +200,18 @@ class OddWarehouse(random.Random):
             rows.append((*node, config, self._run_time(node[0])))
         return self._repeated(rows)
 
+    def granted_privileges(self) -> list:
+        rows = []
+        for project in self.choices(PROJECTS, k=2500):
+            database, schema, table = self._table(project)
+            strangers = ("public", "public"), ("user", "gone"), self.choice(IDENTITIES)
+            who = self._rarely(self.choice(IDENTITIES[::2]), *strangers)
+            table = self._rarely(table, None, "", share=0.06)
+            usual = ["SELECT", "SELECT", "INSERT", "UPDATE"] if table else ["USAGE", "CREATE"]
+            privilege = self._rarely(self.choice(usual), "ALL", "DROP", "select", "USAGE", share=0.2)
+            rows.append((database, schema, table, *who, privilege, self.choice([None, *NAMES[:3]])))
+        return self._repeated(rows)
+
     def _moment(self) -> datetime:
         return RUN_TIMES[0] + timedelta(hours=12 * self.randint(0, 5))
 

@@ -68,6 +68,12 @@ def stored(spark: SparkSession, path: Path) -> DataFrame:
     return VersionedTable(spark, str(path)).read()
 
 
+def script_lines(scripts: Path | str, key: str = "**") -> list[str]:
+    """The lines of the scripts last written to a folder; `key` picks sub-folders, such as a project's."""
+    parts = sorted(max(Path(scripts).iterdir()).glob(f"{key}/part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     table = result.select(list(columns)) if columns else result

@@ -1,4 +1,6 @@
-"""The commands other than configure, on a warehouse of one table. The personal data is made up."""
+"""The commands other than configure, on a warehouse of one table. The personal data
+and the cut JSON are made up.
+"""
 
 import hashlib
 import json
@@ -11,7 +13,7 @@ import pytest
 from tablewarden import queries
 from tablewarden.cli import main
 from tablewarden.storage.scripts import BuildScripts
-from tests.support import arrow_table, rows_of, stored, write_tables
+from tests.support import arrow_table, rows_of, script_lines, stored, write_tables
 
 NOW = datetime(2025, 7, 1)
 STAFF = ("dw", "hr", "staff")
@@ -57,6 +59,27 @@ def test_all_stored_access_is_given_or_taken_back(spark, places, tmp_path, verb,
     assert not (tmp_path / "store").exists()
 
 
+def test_offboarding_undoes_grants_whose_revokes_are_unreadable(spark, tmp_path):
+    cut = '["REVOKE ALL ON hr.st'
+    lists = {"ann": ('["GRANT ALL ON hr.staff TO \\"ann\\";"]', cut), "bo": (None, cut), "cy": (None, None)}
+    warehouse = write_tables(
+        tmp_path / "warehouse",
+        identities=[(name, "user", None) for name in lists],
+        catalog_columns=[(*STAFF, "BASE TABLE", "id", "int")],
+        access_state=[("shop", *STAFF, "table", "user", name, *lists[name], NOW) for name in lists],
+    )
+    command = ["revoke-grants", "--warehouse", warehouse, "--store", str(tmp_path / "store")]
+    leaving = ["--identity", "user", "ann", "--identity", "user", "bo"]
+    assert main([*command, *leaving, "--output", str(tmp_path)], spark) == 0
+    assert script_lines(tmp_path / "scripts") == [
+        'REVOKE ALL ON hr.staff FROM "ann";',
+        'REVOKE ALL ON hr.staff FROM "bo";',
+        'REVOKE USAGE ON SCHEMA hr FROM "ann";',
+        'REVOKE USAGE ON SCHEMA hr FROM "bo";',
+    ]
+    assert rows_of(stored(spark, tmp_path / "unreadable"), "identity_name") == [("bo",)]
+
+
 @pytest.mark.parametrize(
     ("command", "table"), [("hooks", "grant_scripts"), ("follow-builds", "log")]
 )

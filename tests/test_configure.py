@@ -10,16 +10,25 @@ from tablewarden import GovernanceStore, RequestFiles, Warehouse
 from tablewarden.cli import main
 from tablewarden.errors import UnfinishedRunError, UnknownIdentityError
 from tablewarden.jobs import hooks
-from tablewarden.jobs.configure import configure_project, configure_tables
+from tablewarden.jobs.configure import configure_project, configure_tables, create_all_policies
 from tablewarden.jobs.store import STORED_TABLES
 from tablewarden.operators.identities import check_access_identities
 from tablewarden.operators.nodes import eligible_nodes
 from tablewarden.operators.skew import Lookup
-from tablewarden.operators.stored_state import apply_renewals
+from tablewarden.operators.stored_state import apply_renewals, current_table_rows
+from tablewarden.session import session_settings
 from tablewarden.sources.schemas import SCHEMAS
 from tablewarden.storage.scratch import shared_folder
 from tablewarden.storage.versioned import MergedTable, VersionedTable
-from tests.support import node, rows_of, stop_before_write, stored, write_tables
+from tests.support import (
+    node,
+    plan_of,
+    rows_of,
+    script_lines,
+    stop_before_write,
+    stored,
+    write_tables,
+)
 
 NOW = datetime(2025, 7, 1)
 EARLIER, LATER = NOW - timedelta(days=1), NOW + timedelta(days=1)
@@ -306,3 +315,57 @@ def test_a_project_without_nodes_loses_its_grants_and_its_state(store, tmp_path)
     configure_project("shop", paths, store, NOW, with_masking=False, database_override="prod")
     assert _scripts(store) == {"shop": ACCESS_SCRIPT[:1]}
     assert rows_of(store["access_state"], "project_name") == [("lax",), ("typo",)]
+
+
+def test_a_dry_run_can_be_written_whole(spark, warehouse, configured, tmp_path):
+    command = ["configure", "--warehouse", warehouse.folder, "--store", str(tmp_path / "store")]
+    assert main([*command, "--dry-run", "--output", str(tmp_path / "plan")], spark) == 1
+    assert script_lines(tmp_path / "plan") == script_lines(configured.run(NOW).scripts.path)
+    assert not (tmp_path / "store").exists()
+
+
+def test_every_attached_policy_existed_or_is_created_by_a_script(warehouse, configured):
+    run = configured.run(NOW)
+    created = [line.split()[3] for line in script_lines(run.policy_scripts.path, "*=shop/*")]
+    attached = {line.split()[3] for line in script_lines(run.scripts.path) if "ATTACH" in line}
+    assert attached and attached <= set(created)
+    assert len(created) == 29 and "shop_mask_int" not in created
+    assert [name.removeprefix("shop_mask_") for name in created if "_mask_time" in name] == [
+        "time",
+        "timetz",
+        "timestamp",
+        "timestamptz",
+    ]
+
+
+def test_policies_are_registered_only_once_their_scripts_are_written(store):
+    with stop_before_write("/policy_scripts"):
+        create_all_policies(store, NOW)
+    assert store["policy_registry"].count() == 2
+    for _ in range(2):
+        assert create_all_policies(store, NOW).count() == 89
+    assert len(script_lines(store.run(NOW).policy_scripts.path)) == 89
+    assert create_all_policies(store, LATER).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("materialization", "full_refresh", "script"),
+    [
+        ("incremental", True, ACCESS_SCRIPT[1:] + MASKING_SCRIPT[1:]),
+        ("incremental", False, ACCESS_SCRIPT[1:]),
+        ("ephemeral", True, []),
+    ],
+)
+def test_one_table_gets_its_own_script(spark, configured, tmp_path, materialization, full_refresh, script):
+    build = hooks.Build("shop", "dw", "hr", "staff", materialization, full_refresh)
+    rows = hooks.run_table_hooks(configured, build, str(tmp_path))
+    assert rows_of(rows, "seq", "statement") == list(enumerate(script, 1))
+    assert script_lines(tmp_path / "script") == script
+    skipped = rows_of(stored(spark, tmp_path / "unsupported_columns"), "column_name")
+    assert skipped == [("home",)] * any("ATTACH" in line for line in script)
+
+
+def test_the_name_of_one_table_reaches_the_parquet_scan(spark, configured):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(current_table_rows(configured["access_state"], "shop", ("dw", "hr", "staff")))
+    assert "EqualTo(project_name,shop)" in plan and "EqualTo(model_name,staff)" in plan

@@ -7,7 +7,12 @@ from tablewarden.operators.masking_rules import list_masked_columns, masked_node
 from tablewarden.operators.memberships import user_sources
 from tablewarden.operators.nodes import eligible_nodes
 from tablewarden.operators.viewers import grantee_strengths, viewer_column_effects
-from tablewarden.plans.masking import plan_masking, plan_policy_repairs
+from tablewarden.plans.masking import (
+    apply_masking_plan,
+    plan_masking,
+    plan_policy_repairs,
+    stale_attachments,
+)
 from tests.support import frame, node, rows_of
 
 STAFF = ("dw", "hr", "staff")
@@ -58,20 +63,39 @@ def test_a_plan_touches_only_what_differs_on_the_projects_own_tables(spark):
     ]
 
 
-def test_a_repair_keeps_effect_and_priority_and_never_leaves_a_column_bare(spark):
+def test_a_repair_can_run_and_changes_nobodys_view(spark):
     attached = [
-        (*STAFF, '["pay"]', "hr", "role", "shop_unmask_int", 20),
-        (*STAFF, '["pay"]', *PUBLIC, "hand_made", 0),
+        (*STAFF, '["pay"]', *PUBLIC, "shop_mask_int", 20),
+        (*STAFF, '["pay"]', "ann", "user", "shop_unmask_int", 10),
+        (*STAFF, '["pay"]', "hr", "role", "shop_unmask_int", 30),
+        (*STAFF, '["pay"]', "gone", "user", "shop_unmask_int", 10),
         (*STAFF, '["home"]', *PUBLIC, "shop_mask_varchar", 0),
         (*STAFF, '["age"]', *PUBLIC, "shop_mask_int", 0),
+        (*STAFF, '["age"]', "ann", "user", "hand_made", 0),
+    ]
+    before = frame(spark, attached * 2, "attached_policies")
+    people = [("ann", "user", None), ("bo", "user", [("role", "hr")]), ("hr", "role", None)]
+    identities = frame(spark, people, "identities")
+    stale = stale_attachments(before, _catalog(spark, pay="int8", home="geometry", age="int4"), identities)
+    assert rows_of(stale.dropna(subset="obstacle"), "column_name", "grantee", "obstacle") == [
+        ("home", "public", "no_mask_for_type"),
+        ("pay", "gone", "unknown_grantee"),
     ]
-    catalog = _catalog(spark, pay="int8", home="geometry", age="int4")
-    repairs = plan_policy_repairs(frame(spark, attached * 2, "attached_policies"), catalog)
-    assert set(rows_of(repairs, "project_name", "database_name")) == {("shop", "dw")}
-    assert [text for (text,) in rows_of(repairs, "statement")] == [
-        'ATTACH MASKING POLICY shop_unmask_bigint ON hr.staff("pay") TO ROLE "hr" PRIORITY 20;',
+
+    repairs = plan_policy_repairs(stale, frame(spark, [("shop_mask_bigint", "dw")], "policy_registry"))
+    assert sorted(text for (text,) in rows_of(repairs, "statement")) == [
+        'ATTACH MASKING POLICY shop_mask_bigint ON hr.staff("pay") TO PUBLIC PRIORITY 20;',
+        'ATTACH MASKING POLICY shop_unmask_bigint ON hr.staff("pay") TO "ann" PRIORITY 10;',
+        'ATTACH MASKING POLICY shop_unmask_bigint ON hr.staff("pay") TO ROLE "hr" PRIORITY 30;',
+        "CREATE MASKING POLICY shop_unmask_bigint WITH (_input bigint) USING (_input);",
+        'detach masking policy shop_mask_int on hr.staff ("pay") from public;',
+        'detach masking policy shop_unmask_int on hr.staff ("pay") from "ann";',
         'detach masking policy shop_unmask_int on hr.staff ("pay") from role "hr";',
     ]
+    for policies in (before, apply_masking_plan(before, repairs)):
+        effects = viewer_column_effects(grantee_strengths(policies), user_sources(identities))
+        on_pay = effects.where("column_name = 'pay'")
+        assert rows_of(on_pay, "user_name", "effect") == [("ann", "masked"), ("bo", "raw")]
 
 
 def test_the_highest_priority_wins_and_the_mask_wins_a_tie(spark):

@@ -7,12 +7,12 @@ import pytest
 
 from tablewarden import GovernanceStore, RequestFiles, Warehouse, configure_from_folders
 from tablewarden.jobs import ingest
+from tablewarden.queries import configure, sql, streams
 from tablewarden.queries import requests as queries
-from tablewarden.queries import streams
 from tablewarden.sources.request_files import load_requests
 from tests import brute_force
 from tests.brute_force import requests_in_order, wanted_access
-from tests.support import assert_same_rows, read_rows, stored
+from tests.support import assert_same_rows, duck, read_rows, stored
 
 
 @pytest.fixture(scope="module")
@@ -124,3 +124,24 @@ def test_configure_from_folders(spark, data_dir, folders, tmp_path):
     headers = warehouse["configure_requests"]
     script = configure_from_folders(headers, folders, store, datetime(2025, 8, 1))
     assert_same_rows(script, expected)
+
+
+def test_policy_scripts_cover_loaded_projects_and_newest_requests(spark, data_dir):
+    nodes = duck(data_dir).sql(sql.statement("eligible_nodes"))
+    places = set(nodes.select("project_name, database_name").fetchall())
+    for each in {each.project_name: each for each in requests_in_order(data_dir)}.values():
+        if each.verdict[0] == "ok" and each.with_masking is not False:
+            places |= {(each.project_name, node["database_name"]) for node in each.governed}
+    definitions = dict(duck(data_dir).sql(sql.statement("policy_definitions")).fetchall())
+    mask_types = "bigint boolean char date decimal double_precision int real smallint super time"
+    mask_types += " timetz timestamp timestamptz varchar"
+    endings = [f"_{effect}_{name}" for name in mask_types.split() for effect in ("mask", "unmask")]
+    known = {(row["database_name"], row["policy_name"]) for row in read_rows(data_dir, "policy_registry")}
+
+    expected = []
+    for project, database in places:
+        missing = [ending for ending in endings if (database, project + ending) not in known]
+        for seq, ending in enumerate(missing, 1):
+            statement = f"CREATE MASKING POLICY {project}{ending}{definitions[ending]}"
+            expected.append((project, database, seq, project + ending, statement))
+    assert_same_rows(configure.policy_ddl_scripts(spark, data_dir), expected)

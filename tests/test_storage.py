@@ -16,7 +16,7 @@ from tablewarden.errors import (
 )
 from tablewarden.jobs.publish import MaskedCopy, export_masked_tables, publish_masked_table
 from tablewarden.storage.scratch import shared_folder
-from tablewarden.storage.scripts import ProjectScripts
+from tablewarden.storage.scripts import Scripts
 from tablewarden.storage.versioned import VersionedTable
 from tests.support import frame, rows_of, stop_before_write, stored
 
@@ -58,7 +58,7 @@ def test_long_scripts_are_cut_into_files_that_sort_in_order(spark, tmp_path):
         "if(id % 2 = 0, 'grant', 'revoke') AS phase",
         "md5(string(if(id % 3 = 0, 0, id))) AS statement",
     )
-    folder = Path(ProjectScripts(spark, str(tmp_path)).write(plan))
+    folder = Path(Scripts(spark, str(tmp_path)).write(plan))
     parts = sorted(folder.glob("*/part-*"))
     expected = sorted((project, phase == "grant", text) for project, phase, text in rows_of(plan))
     assert len(list(folder.glob("project_name=p2/part-*"))) > 1
