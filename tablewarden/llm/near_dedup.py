@@ -23,6 +23,7 @@ from tablewarden.storage.scratch import Keep, checkpoint
 # A side of a tile holds about this many documents, or fewer if they exceed the usual set size.
 TILE_SIDE = 512
 _USUAL_SHINGLES = 1024
+_BITMAP_WORDS = 2**21
 
 
 def group_near_duplicates(
@@ -41,7 +42,7 @@ def group_near_duplicates(
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketched = with_computed(
-        texts, similarity.sketches, "n_shingles long, set_hash binary, sketch array<long>"
+        texts, similarity.sketches, "n_shingles long, set_hash binary, sketch array<int>"
     )
     with workspace(documents.sparkSession) as keep:
         sketches = keep(sketched.withColumn("text_hash", F.xxhash64("text")).drop("text"))
@@ -75,7 +76,7 @@ def _links(
     copies = skew_join(linkable.select("set_hash", "id"), firsts, ["set_hash"]).drop("set_hash")
 
     neighbours = keep(_neighbourhoods(keep(_needed_postings(distinct_sets, similarity))))
-    compared = texts.join(neighbours.select("id"), "id", "left_semi").distinct()
+    compared = _texts_of(neighbours.select("id"), texts)
     sets = keep(with_computed(compared, similarity.full_sets, "shingles array<long>").drop("text"))
 
     def compare(sides: DataFrame) -> DataFrame:
@@ -88,6 +89,15 @@ def _links(
     return copies.unionByName(to_pivots).unionByName(remaining)
 
 
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct rows of `texts` with these `ids`. A bitmap keeps most others from the shuffle."""
+    word = F.pmod(F.xxhash64("id"), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, pmod(hash(id), 64))")
+    bitmap = F.broadcast(ids.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    likely = texts.select("*", word).join(bitmap, "word").where(bit.bitwiseAND(F.col("bits")) != 0)
+    return likely.select("id", "text").join(ids, "id", "left_semi").distinct()
+
+
 def _needed_postings(distinct_sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set's places in inverted lists that others are in too, without its longest lists.
 

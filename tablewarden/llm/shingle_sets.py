@@ -68,12 +68,16 @@ class Similarity:
         return int(np.searchsorted(chances.sum(axis=0).cumsum(), self.miss_rate, side="right"))
 
     def sketches(self, texts: pa.Array) -> pa.StructArray:
-        """The `n_shingles`, a 128-bit `set_hash` and the `sketch` of each text's set."""
+        """The `n_shingles`, a 128-bit `set_hash` and the `sketch` of each text's set.
+
+        The sketch keeps the lower half of each retained value, which is enough to name lists.
+        """
         sets = self._sets(texts)
+        retained = [each[: self.sketch_size].astype(np.int32) for each in sets]
         return structs(
             n_shingles=np.array([len(each) for each in sets]),
             set_hash=pa.array([xxhash.xxh3_128_digest(each.tobytes()) for each in sets]),
-            sketch=pa.array([each[: self.sketch_size] for each in sets], pa.list_(pa.int64())),
+            sketch=pa.array(retained, pa.list_(pa.int32())),
         )
 
     def full_sets(self, texts: pa.Array) -> pa.StructArray:
