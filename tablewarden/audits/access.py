@@ -7,16 +7,21 @@ from tablewarden.functions.json_text import is_string_list, lists_prefix, search
 from tablewarden.functions.levels import OWN, READ, WRITE, allows, level_of, rights_of
 from tablewarden.functions.statements import USAGE_GRANT, identity_label
 from tablewarden.keys import IDENTITY, PROJECT, PROJECT_TABLE, SCHEMA, TABLE
+from tablewarden.operators.access import effective_access
 from tablewarden.operators.catalog import with_object_status
 from tablewarden.operators.identities import for_existing_identities
-from tablewarden.operators.skew import Lookup, salted_join, skew_join, tiled_join
+from tablewarden.operators.skew import Lookup, skew_join, tiled_join
 from tablewarden.operators.stored_state import stored_rights, with_currency
 
 
-def access_changes(effective: DataFrame, access_state: DataFrame, projects: DataFrame) -> DataFrame:
+def access_changes(
+    nodes: DataFrame, access_rules: DataFrame, access_state: DataFrame, projects: DataFrame
+) -> DataFrame:
     """For the given `projects`, each table and identity whose level the pending rules `change`."""
-    pair = [*PROJECT_TABLE, *IDENTITY]
-    old = stored_rights(access_state).selectExpr(*pair, "rights AS old", "0 AS new")
+    pair, chosen = [*PROJECT_TABLE, *IDENTITY], Lookup.of(projects, PROJECT)
+    effective = effective_access(chosen.matching(nodes, spread_by=TABLE), access_rules)
+    stored = chosen.matching(stored_rights(access_state), spread_by=TABLE)
+    old = stored.selectExpr(*pair, "rights AS old", "0 AS new")
     new = effective.select(*pair, F.lit(0).alias("old"), rights_of("access_level").alias("new"))
     changed = (
         old.unionByName(new)
@@ -29,12 +34,8 @@ def access_changes(effective: DataFrame, access_state: DataFrame, projects: Data
         WHEN (old & new) = old THEN 'widened'
         WHEN (old & new) = new THEN 'narrowed'
         ELSE 'swapped' END AS change"""
-    return salted_join(changed, projects, PROJECT, "left_semi", spread_by=TABLE).select(
-        *pair,
-        level_of("old").alias("old_level"),
-        level_of("new").alias("new_level"),
-        F.expr(change),
-    )
+    levels = (level_of(side).alias(f"{side}_level") for side in ("old", "new"))
+    return changed.select(*pair, *levels, F.expr(change))
 
 
 def leftover_schema_usage(

@@ -52,7 +52,7 @@ def mask_leak_audit(rows: DataFrame, masks: TableMasks) -> DataFrame:
 
 
 def _as_text(name: str, data_type: T.DataType) -> Column:
-    """Text that is equal for two values exactly if they are equal in their own type."""
+    """Short text that is equal for two values exactly if they are equal in their own type."""
     value = F.col(name)
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
         # Adding zero turns -0.0 into 0.0.
@@ -63,7 +63,9 @@ def _as_text(name: str, data_type: T.DataType) -> Column:
         value = F.hex(value)
     elif isinstance(data_type, (T.StructType, T.ArrayType, T.MapType, T.VariantType)):
         value = F.to_json(value)
-    return value.cast("string")
+    text = value.cast("string")
+    # A SHA-256 digest has 64 characters, so it never equals a text that is left as it is.
+    return F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))
 
 
 def small_groups(

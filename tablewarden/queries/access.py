@@ -70,7 +70,7 @@ def current_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose access to which table the pending rules would add, remove, widen, narrow or swap."""
     return access_audits.access_changes(
-        effective_access(spark, data_dir),
+        *_nodes_and_rules(spark, data_dir),
         Warehouse(spark, data_dir)["access_state"],
         _valid_projects(spark, data_dir),
     )
