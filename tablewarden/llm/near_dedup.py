@@ -95,7 +95,8 @@ def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
     bit = F.expr("shiftleft(1L, pmod(hash(id), 64))")
     bitmap = F.broadcast(ids.groupBy(word).agg(F.bit_or(bit).alias("bits")))
     likely = texts.select("*", word).join(bitmap, "word").where(bit.bitwiseAND(F.col("bits")) != 0)
-    return likely.select("id", "text").join(ids, "id", "left_semi").distinct()
+    # Spark would move a semi join ahead of the bitmap, and so shuffle every text.
+    return likely.select("id", "text").join(ids.distinct(), "id").distinct()
 
 
 def _needed_postings(distinct_sets: DataFrame, similarity: Similarity) -> DataFrame:
