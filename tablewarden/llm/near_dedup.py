@@ -5,9 +5,10 @@
 2. The retained values are posted to inverted lists. Alike documents overlap in many lists, so each
    can leave its longest ones, where boilerplate gathers, and still meet all its partners.
 3. Lists with the same smallest document, their pivot, are pooled into a neighbourhood.
-4. Each document is compared with one pivot, which connects most of a group of near copies in linear
-   time. Whoever is then outside a neighbourhood's largest group is compared with all of it, in tiles.
-   A comparison estimates the similarity from the union's sketch, and verifies it on the full sets.
+4. Each document is compared with one pivot and, in a large neighbourhood, with a few more of its
+   members. That connects nearly all of a group of near copies in linear time. Whoever is then
+   outside a neighbourhood's largest group is compared with all of it, in tiles. A comparison
+   estimates the similarity from the union's sketch, and verifies it on the full sets.
 5. The links are closed into connected components.
 """
 
@@ -24,6 +25,8 @@ from tablewarden.storage.scratch import Keep, checkpoint
 TILE_SIDE = 512
 _USUAL_SHINGLES = 1024
 _BITMAP_WORDS = 2**21
+# A neighbourhood is dealt into this many lots, and each lot with this many documents sends a probe.
+_LOTS, _LOT_SIZE = 32, 4
 
 
 def group_near_duplicates(
@@ -84,9 +87,9 @@ def _links(
         linker = TileLinker(similarity)
         return keep(tiles.applyInArrow(lambda tile: linker.links(tile), "id long, other long"))
 
-    to_pivots = compare(keep(_against_first_pivot(neighbours)))
-    remaining = compare(keep(_strays_against_all(neighbours, to_pivots)))
-    return copies.unionByName(to_pivots).unionByName(remaining)
+    first_links = compare(keep(_against_few_probes(neighbours)))
+    remaining = compare(keep(_strays_against_all(neighbours, first_links)))
+    return copies.unionByName(first_links).unionByName(remaining)
 
 
 def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
@@ -130,17 +133,28 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
     return pooled.select("pivot", "id", "n_shingles").distinct()
 
 
-def _against_first_pivot(neighbours: DataFrame) -> DataFrame:
-    """Pivots as probes, and every document as a member of its smallest pivot's neighbourhood."""
+def _against_few_probes(neighbours: DataFrame) -> DataFrame:
+    """Everybody as a member under their smallest pivot; as probes, the pivot and a few members."""
     members = neighbours.groupBy("id", "n_shingles").agg(F.min("pivot").alias("pivot"))
-    sides = neighbours.where("id = pivot").unionByName(members.where("id > pivot"))
-    roles = {"label": F.col("id"), "is_probe": F.expr("id = pivot"), "also_probes": F.lit(False)}
-    return sides.withColumns(roles)
+    members = members.where("id > pivot")
+    drawn = (
+        members.groupBy("pivot", F.pmod(F.hash("id"), F.lit(_LOTS)))
+        .agg(
+            F.min("id").alias("id"),
+            F.min_by("n_shingles", "id").alias("n_shingles"),
+            F.count("*").alias("n"),
+        )
+        .where(F.col("n") >= _LOT_SIZE)
+    )
+    probes = neighbours.where("id = pivot").unionByName(drawn.select(*neighbours.columns))
+    sides = probes.withColumn("is_probe", F.lit(True))
+    sides = sides.unionByName(members.withColumn("is_probe", F.lit(False)))
+    return sides.withColumns({"label": F.col("id"), "also_probes": F.lit(False)})
 
 
-def _strays_against_all(neighbours: DataFrame, to_pivots: DataFrame) -> DataFrame:
+def _strays_against_all(neighbours: DataFrame, first_links: DataFrame) -> DataFrame:
     """Everybody as a member, and as probes those outside their neighbourhood's largest group."""
-    labels = to_pivots.groupBy("id").agg(F.min("other").alias("label"))
+    labels = first_links.groupBy("id").agg(F.min("other").alias("label"))
     labelled = neighbours.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     unsettled = (
         labelled.groupBy("pivot", "label")

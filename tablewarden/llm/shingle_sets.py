@@ -113,21 +113,20 @@ class TileLinker:
         )
 
     def links(self, tile: pa.Table) -> pa.Table:
-        """The links as rows of `id` and `other`: at most one for each label in the tile."""
-        ids, labels = tile["id"].to_numpy(), tile["label"].to_numpy().copy()
+        """For each label, as `id`, the smallest `other` one that the tile connects it to."""
+        ids, given = tile["id"].to_numpy(), tile["label"].to_numpy()
         is_probe, also_probes = tile["is_probe"].to_numpy(), tile["also_probes"].to_numpy()
         sets = _Sets(tile["shingles"].combine_chunks(), self._sketch_size)
-        probes, partners = [ids[:0]], [ids[:0]]
+        labels = given.copy()
         for probe in np.flatnonzero(is_probe):
             # Of two sets that both probe, the one with the smaller id takes the pair.
             is_open = ~is_probe & (labels != labels[probe]) & ~(also_probes & (ids < ids[probe]))
             alike = self._alike(sets, probe, np.flatnonzero(is_open))
             if len(alike):
-                reached, first = np.unique(labels[alike], return_index=True)
-                labels[np.isin(labels, reached)] = labels[probe]
-                probes.append(np.full(len(first), ids[probe]))
-                partners.append(ids[alike[first]])
-        return pa.table({"id": np.concatenate(partners), "other": np.concatenate(probes)})
+                reached = np.unique(labels[np.append(alike, probe)])
+                labels[np.isin(labels, reached)] = reached[0]
+        merged, smallest = np.unique(np.stack([given, labels])[:, labels < given], axis=1)
+        return pa.table({"id": merged, "other": smallest})
 
     def _alike(self, sets: "_Sets", probe: int, others: np.ndarray) -> np.ndarray:
         common, sampled = sets.union_sketch_counts(probe, others)
