@@ -15,8 +15,8 @@ from tablewarden.llm.arrays import portions
 from tablewarden.session import session_defaults
 from tablewarden.storage.scratch import Keep, Staging
 
-# Arrays per word take some twenty times the size of their text, so tasks work through small batches.
-BATCH_SIZE = 4 * 2**20
+# Arrays per word take some twenty times the size of their text, so tasks work in small batches.
+BATCH_SIZE = 2**20
 
 
 def with_computed(
