@@ -45,8 +45,8 @@ def drop_shared_lines(
     return _reassemble(documents, dropped, row_key)
 
 
-def _lines() -> Column:
-    return F.split(F.coalesce("text", F.lit("")), "\n")
+def _lines(text: str) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
 def _hashed_lines(documents: DataFrame, row_key: dict[str, Column], min_length: int) -> DataFrame:
@@ -57,7 +57,7 @@ def _hashed_lines(documents: DataFrame, row_key: dict[str, Column], min_length:
         F.translate(line, ascii_uppercase, ascii_lowercase)
     )
     return (
-        rows.select(*row_key, F.posexplode(_lines()).alias("position", "line"))
+        rows.select(*row_key, F.posexplode(_lines("text")).alias("position", "line"))
         .withColumn("line", F.btrim(line, F.lit(WHITE_SPACE)))
         .where(F.length(line) >= min_length)
         .withColumn("line", lower_case)
@@ -71,9 +71,9 @@ def _reassemble(documents: DataFrame, dropped: DataFrame, row_key: dict[str, Col
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
     shortened = F.array_join(F.transform(staying, lambda position: lines[position]), "\n")
     result = {name: F.col("row")[name] for name in documents.columns} | {
-        "text": F.when(positions.isNull(), F.col("text")).otherwise(shortened),
+        "text": F.when(positions.isNull(), F.col("row.text")).otherwise(shortened),
         "n_lines": F.size(lines).cast("long"),
         "n_dropped": F.coalesce(F.array_size(positions), F.lit(0)).cast("long"),
     }
-    marked = with_joined(rows, dropped, row_key).withColumn("lines", _lines())
+    marked = with_joined(rows, dropped, row_key).withColumn("lines", _lines("row.text"))
     return marked.select(*(column.alias(name) for name, column in result.items()))
