@@ -25,7 +25,8 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each line that three documents share in only one, and bring `n_chars` up to date."""
-    shortened = drop_shared_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    without_text = F.struct("*").withField("text", F.lit("")).alias("row")
+    shortened = drop_shared_lines(docs.select("doc_id", "text", without_text))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
