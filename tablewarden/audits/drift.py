@@ -26,7 +26,9 @@ def compare_with_state(
 
     Only existing tables that the state names, and their schemas, are compared.
     """
-    stored = checkpoint(on_catalogued_tables(current_privilege_lists(access_state), catalog_columns))
+    stored = checkpoint(
+        on_catalogued_tables(current_privilege_lists(access_state), catalog_columns)
+    )
     targets = stored.selectExpr(*SCHEMA, "explode(array(model_name, '')) AS model_name").distinct()
     held = skew_join(privileges.held_privileges(granted_privileges), targets, TABLE, "left_semi")
     expected = privileges.table_privileges(

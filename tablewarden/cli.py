@@ -224,7 +224,9 @@ def _revoke_grants(spark: SparkSession, options: Namespace) -> None:
 
 def _table_hook(spark: SparkSession, options: Namespace) -> None:
     """Write the script that restores the grants and masks of one table after its build."""
-    build = hooks.Build(options.project, *options.table, options.materialization, options.full_refresh)
+    build = hooks.Build(
+        options.project, *options.table, options.materialization, options.full_refresh
+    )
     hooks.run_table_hooks(_store(spark, options), build, options.output)
 
 

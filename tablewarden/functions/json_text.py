@@ -71,5 +71,7 @@ def whole_document(text: Column, data_type: str) -> Column:
         f"value {data_type}, fault string",
         options | {"columnNameOfCorruptRecord": "fault"},
     )
-    of_that_shape = evaluate_once(envelope, lambda read: F.when(F.isnull(read["fault"]), read["value"]))
+    of_that_shape = evaluate_once(
+        envelope, lambda read: F.when(F.isnull(read["fault"]), read["value"])
+    )
     return F.when(is_one_value, of_that_shape)

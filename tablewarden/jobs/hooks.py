@@ -102,11 +102,15 @@ def run_table_hooks(tables: Tables, build: Build, folder: str) -> DataFrame:
         of_table(tables["catalog_columns"], table),
     )
     lines = grants.selectExpr(*PROJECT_TABLE, "'grant' AS phase", "explode(grants) AS statement")
-    lines = lines.unionByName(attachments.selectExpr("*", "'attach' AS phase"), allowMissingColumns=True)
+    lines = lines.unionByName(
+        attachments.selectExpr("*", "'attach' AS phase"), allowMissingColumns=True
+    )
 
     script = Scripts(spark, f"{folder}/script", order=["column_name", "priority", "statement"])
     with Staging(spark) as staging:
         lines = staging.keep(lines)
-        skipped = lines.where("statement IS NULL").select(*PROJECT_TABLE, "column_name", "data_type")
+        skipped = lines.where("statement IS NULL").select(
+            *PROJECT_TABLE, "column_name", "data_type"
+        )
         VersionedTable(spark, f"{folder}/unsupported_columns").replace(skipped.distinct())
         return script.write_numbered(lines.where("statement IS NOT NULL"))

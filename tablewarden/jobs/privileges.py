@@ -43,11 +43,14 @@ def reconcile_privileges(
 
     `folder/granted_privileges` starts as the warehouse's table and takes on each run's changes, so
     use a new folder for each new export. `folder/runs/<run_label>` gets the `plan`, the `scripts`,
-    and the reports `failed_projects` and `shared_tables`. The plan is saved before the copy changes,
-    so a restart with the same label loses no statement. A `dry_run` leaves the copy as it is.
+    and the reports `failed_projects` and `shared_tables`. The plan is saved before the copy
+    changes, so a restart with the same label loses no statement. A `dry_run` leaves the copy as it
+    is.
     """
     spark, run = tables.spark, f"{folder}/runs/{run_label}"
-    held = VersionedTable(spark, f"{folder}/granted_privileges", lambda: tables["granted_privileges"])
+    held = VersionedTable(
+        spark, f"{folder}/granted_privileges", lambda: tables["granted_privileges"]
+    )
     plan, is_applied = VersionedTable(spark, f"{run}/plan"), held.has(run_label)
     if not is_applied:
         with Staging(spark) as staging:
@@ -72,13 +75,19 @@ def derive_access_files(tables: Tables, folder: str) -> DataFrame:
     privileges, which no level describes and which configuring by these files would not give.
     """
     spark = tables.spark
-    held = for_existing_identities(held_privileges(tables["granted_privileges"]), tables["identities"])
-    nodes = on_catalogued_tables(eligible_nodes(tables["manifest_nodes"]), tables["catalog_columns"])
+    held = for_existing_identities(
+        held_privileges(tables["granted_privileges"]), tables["identities"]
+    )
+    nodes = on_catalogued_tables(
+        eligible_nodes(tables["manifest_nodes"]), tables["catalog_columns"]
+    )
     with Staging(spark) as staging:
         nodes, held = run_together(
             spark, lambda: staging.keep(nodes), lambda: staging.keep(access_rules.holdings(held))
         )
-        rules = VersionedTable(spark, f"{folder}/rules").replace(access_rules.derive_rules(nodes, held))
+        rules = VersionedTable(spark, f"{folder}/rules").replace(
+            access_rules.derive_rules(nodes, held)
+        )
         report = VersionedTable(spark, f"{folder}/uncovered")
         run_together(
             spark,

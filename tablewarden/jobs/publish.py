@@ -139,7 +139,9 @@ class MaskedCopy:
         if revision in masks.masks:
             raise ValueError(f"the revision column {revision} must not be masked")
         order = [revision, -F.col(MERGE_NUMBER)]
-        self.table = MergedTable(spark, path, lambda rows: last_per_key(rows, key, order).to(rows.schema))
+        self.table = MergedTable(
+            spark, path, lambda rows: last_per_key(rows, key, order).to(rows.schema)
+        )
         self._masks, self._versions_by = masks, [*key, revision]
 
     def merge(self, batch: DataFrame, label: str) -> None:
@@ -160,7 +162,9 @@ class MaskedCopy:
         with Staging(rows.sparkSession) as staging:
             staged = staging.keep(masked, partition_by=["_month"])
             versions = staged.select("_month", *self._versions_by).distinct()
-            contents = dict(versions.groupBy("_month").agg(set_fingerprint(*self._versions_by)).collect())
+            contents = dict(
+                versions.groupBy("_month").agg(set_fingerprint(*self._versions_by)).collect()
+            )
             for name in sorted(contents, key=lambda name: (name != _UNDATED, name)) or [_UNDATED]:
                 batch = staged.where(F.col("_month") == name).drop("_month")
                 self._merge(batch, f"{name}-{contents.get(name, 'empty')}")

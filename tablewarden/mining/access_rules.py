@@ -66,7 +66,9 @@ def _widest_level() -> Column:
     needs = LEVEL_PRIVILEGES | {"all": ALL_PRIVILEGES}
     widest_first = sorted(needs, key=lambda level: -len(needs[level]))
     tests = ((level, _bits(*needs[level])) for level in widest_first)
-    return F.coalesce(*(F.when(F.expr(f"(bits & {bits}) = {bits}"), level) for level, bits in tests))
+    return F.coalesce(
+        *(F.when(F.expr(f"(bits & {bits}) = {bits}"), level) for level, bits in tests)
+    )
 
 
 def _path_at(path: str, depth: Column) -> Column:

@@ -84,7 +84,9 @@ def retyped_column_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_retyped_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scripts that give retyped columns the policies of their present type."""
-    script = repair.repair_retyped_policies(Warehouse(spark, data_dir), new_folder(spark, "repairs"))
+    script = repair.repair_retyped_policies(
+        Warehouse(spark, data_dir), new_folder(spark, "repairs")
+    )
     return script.select("project_name", "database_name", "seq", "phase", "statement")
 
 

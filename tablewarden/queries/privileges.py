@@ -11,7 +11,9 @@ from tablewarden.storage.scratch import new_folder
 
 def granted_privilege_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Privileges granted or revoked by hand: held but not in the stored state, or the reverse."""
-    return by_table_name(privilege_drift(privileges.compared_privileges(Warehouse(spark, data_dir))))
+    return by_table_name(
+        privilege_drift(privileges.compared_privileges(Warehouse(spark, data_dir)))
+    )
 
 
 def drift_user_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +23,9 @@ def drift_user_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     """A script per database that brings the privileges really held in line with the rules."""
-    script = privileges.reconcile_privileges(Warehouse(spark, data_dir), new_folder(spark, "reconcile"))
+    script = privileges.reconcile_privileges(
+        Warehouse(spark, data_dir), new_folder(spark, "reconcile")
+    )
     return script.select("database_name", "seq", "phase", "statement")
 
 

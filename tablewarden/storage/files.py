@@ -47,7 +47,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def input_names(rows: DataFrame) -> list[str]:
     """The names of the files that Spark has listed for `rows`, those of zero bytes included."""
-    return [path.rpartition("/")[2] for path in _as_texts(rows.sparkSession, rows._jdf.inputFiles())]
+    return [
+        path.rpartition("/")[2] for path in _as_texts(rows.sparkSession, rows._jdf.inputFiles())
+    ]
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -208,7 +208,9 @@ class OddWarehouse(random.Random):
             who = self._rarely(self.choice(IDENTITIES[::2]), *strangers)
             table = self._rarely(table, None, "", share=0.06)
             usual = ["SELECT", "SELECT", "INSERT", "UPDATE"] if table else ["USAGE", "CREATE"]
-            privilege = self._rarely(self.choice(usual), "ALL", "DROP", "select", "USAGE", share=0.2)
+            privilege = self._rarely(
+                self.choice(usual), "ALL", "DROP", "select", "USAGE", share=0.2
+            )
             rows.append((database, schema, table, *who, privilege, self.choice([None, *NAMES[:3]])))
         return self._repeated(rows)
 

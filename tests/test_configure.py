@@ -356,7 +356,9 @@ def test_policies_are_registered_only_once_their_scripts_are_written(store):
         ("ephemeral", True, []),
     ],
 )
-def test_one_table_gets_its_own_script(spark, configured, tmp_path, materialization, full_refresh, script):
+def test_one_table_gets_its_own_script(
+    spark, configured, tmp_path, materialization, full_refresh, script
+):
     build = hooks.Build("shop", "dw", "hr", "staff", materialization, full_refresh)
     rows = hooks.run_table_hooks(configured, build, str(tmp_path))
     assert rows_of(rows, "seq", "statement") == list(enumerate(script, 1))
@@ -367,5 +369,7 @@ def test_one_table_gets_its_own_script(spark, configured, tmp_path, materializat
 
 def test_the_name_of_one_table_reaches_the_parquet_scan(spark, configured):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        plan = plan_of(current_table_rows(configured["access_state"], "shop", ("dw", "hr", "staff")))
+        plan = plan_of(
+            current_table_rows(configured["access_state"], "shop", ("dw", "hr", "staff"))
+        )
     assert "EqualTo(project_name,shop)" in plan and "EqualTo(model_name,staff)" in plan

@@ -76,13 +76,17 @@ def test_a_repair_can_run_and_changes_nobodys_view(spark):
     before = frame(spark, attached * 2, "attached_policies")
     people = [("ann", "user", None), ("bo", "user", [("role", "hr")]), ("hr", "role", None)]
     identities = frame(spark, people, "identities")
-    stale = stale_attachments(before, _catalog(spark, pay="int8", home="geometry", age="int4"), identities)
+    stale = stale_attachments(
+        before, _catalog(spark, pay="int8", home="geometry", age="int4"), identities
+    )
     assert rows_of(stale.dropna(subset="obstacle"), "column_name", "grantee", "obstacle") == [
         ("home", "public", "no_mask_for_type"),
         ("pay", "gone", "unknown_grantee"),
     ]
 
-    repairs = plan_policy_repairs(stale, frame(spark, [("shop_mask_bigint", "dw")], "policy_registry"))
+    repairs = plan_policy_repairs(
+        stale, frame(spark, [("shop_mask_bigint", "dw")], "policy_registry")
+    )
     assert sorted(text for (text,) in rows_of(repairs, "statement")) == [
         'ATTACH MASKING POLICY shop_mask_bigint ON hr.staff("pay") TO PUBLIC PRIORITY 20;',
         'ATTACH MASKING POLICY shop_unmask_bigint ON hr.staff("pay") TO "ann" PRIORITY 10;',

@@ -152,7 +152,9 @@ def test_planted_grants_rank_as_the_most_unusual(spark):
 def test_identities_that_no_peers_predict_reach_the_review_as_a_whole(spark):
     held = [(f"u{number}", f"t{n}") for number in range(8) for n in range(6)]
     held += [("stranger", f"own{n}") for n in range(5)] + [("loner", "vault")]
-    members = [(name, "user", [("group", "team")]) for name in {name for name, _ in held} - {"loner"}]
+    members = [
+        (name, "user", [("group", "team")]) for name in {name for name, _ in held} - {"loner"}
+    ]
     ranked = outliers.unusual_grants(
         frame(spark, [("user", name, "d", "s", table, 1) for name, table in held], RIGHTS),
         frame(spark, [*members, ("loner", "user", None), ("team", "group", None)], "identities"),

@@ -76,7 +76,9 @@ def test_tasks_and_salts_grow_with_the_data(spark, tmp_path):
         assert skew.salts_for(small, small) == skew.salts_for(large, large) == skew.MIN_SALTS
 
 
-@pytest.mark.parametrize(("cores", "asked", "partitions"), [(1, None, 3), (64, None, 3), (64, 2, 2)])
+@pytest.mark.parametrize(
+    ("cores", "asked", "partitions"), [(1, None, 3), (64, None, 3), (64, 2, 2)]
+)
 def test_state_partitions_do_not_depend_on_the_cores(spark, tmp_path, cores, asked, partitions):
     spark.range(5).write.parquet(str(tmp_path / "in"))
     stream = file_stream(spark, str(tmp_path / "in"), "id bigint")
@@ -93,7 +95,9 @@ def test_state_partitions_do_not_depend_on_the_cores(spark, tmp_path, cores, ask
 
 def test_one_key_reads_a_small_part_of_a_bucketed_table(spark):
     with Staging(spark) as staging:
-        rows = staging.keep(spark.range(50_000).selectExpr("id % 1000 AS key", "md5(string(id)) AS v"))
+        rows = staging.keep(
+            spark.range(50_000).selectExpr("id % 1000 AS key", "md5(string(id)) AS v")
+        )
         near = BucketedTable(rows, ["key"], staging, 2**16).around(rows.where("key = 7"))
         assert near.where("key = 7").count() == 50 and near.count() < 5000
         assert "_bucket" in plan_of(near).partition("PartitionFilters")[2].partition("]")[0]

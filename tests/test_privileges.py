@@ -13,7 +13,9 @@ from tablewarden.storage.access_files import AccessFiles
 from tests.support import frame, node, rows_of, script_lines, stop_before_write, stored, write_tables
 
 ANN, HR = ("user", "ann"), ("dw", "hr")
-RULE = ("project_name", "database_name", "identity_type", "identity_name", "rule_path", "access_level")
+RULE = (
+    "project_name", "database_name", "identity_type", "identity_name", "rule_path", "access_level"
+)
 SCRIPT = [
     'REVOKE DELETE ON hr.staff FROM "ann";',
     'REVOKE DROP ON hr.staff FROM "ann";',
@@ -59,7 +61,9 @@ def test_reconciling_survives_a_stop_and_leaves_nothing_to_do(spark, warehouse,
     assert script_lines(tmp_path / "runs/first/scripts") == SCRIPT
     assert reconcile_privileges(warehouse, str(tmp_path), "second").isEmpty()
 
-    failed, shared = (stored(spark, tmp_path / "runs/first" / n) for n in ("failed_projects", "shared_tables"))
+    failed, shared = (
+        stored(spark, tmp_path / "runs/first" / n) for n in ("failed_projects", "shared_tables")
+    )
     assert rows_of(failed) == [("typo", "unknown_identity")]
     assert rows_of(shared, "model_name", "reason") == [("shared", "unknown_project")]
 
@@ -71,7 +75,9 @@ def test_a_dry_run_writes_the_whole_plan_and_changes_nothing(spark, warehouse, t
     assert [path.name for path in tmp_path.iterdir()] == ["runs"]
 
 
-def test_derived_rules_give_no_more_than_is_held_and_the_rest_is_reported(spark, warehouse, tmp_path):
+def test_derived_rules_give_no_more_than_is_held_and_the_rest_is_reported(
+    spark, warehouse, tmp_path
+):
     rules = derive_access_files(warehouse, str(tmp_path))
     assert rows_of(rules, "project_name", "rule_path", "access_level", "node_count") == [
         ("shop", "/", "read", 3),

@@ -136,7 +136,9 @@ def test_policy_scripts_cover_loaded_projects_and_newest_requests(spark, data_di
     mask_types = "bigint boolean char date decimal double_precision int real smallint super time"
     mask_types += " timetz timestamp timestamptz varchar"
     endings = [f"_{effect}_{name}" for name in mask_types.split() for effect in ("mask", "unmask")]
-    known = {(row["database_name"], row["policy_name"]) for row in read_rows(data_dir, "policy_registry")}
+    known = {
+        (row["database_name"], row["policy_name"]) for row in read_rows(data_dir, "policy_registry")
+    }
 
     expected = []
     for project, database in places:

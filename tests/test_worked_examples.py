@@ -134,7 +134,9 @@ case(
 case(
     "identity_catalogue",
     identities=[*PEOPLE[:2], ("staff", "group", None), ("staff", "role", None)],
-    access_rules=[rule(1, ANN, "/", "read"), rule(2, ANN, "/a/", "all"), rule(3, ANN, None, None, "p")],
+    access_rules=[
+        rule(1, ANN, "/", "read"), rule(2, ANN, "/a/", "all"), rule(3, ANN, None, None, "p")
+    ],
     expected=[
         (*ANN, "user:ann", True, 0, 2, False),
         (*BO, "user:bo", True, 0, 0, False),
@@ -144,8 +146,12 @@ case(
 )
 case(
     "node_object_status",
-    manifest_nodes=[node("a.sql"), node("b.sql"), node("c.sql"), node("d.sql", materialization="VIEW")],
-    catalog_columns=[column("a"), column("b", kind=None), column("C"), column("d", kind="LATE VIEW")],
+    manifest_nodes=[
+        node("a.sql"), node("b.sql"), node("c.sql"), node("d.sql", materialization="VIEW")
+    ],
+    catalog_columns=[
+        column("a"), column("b", kind=None), column("C"), column("d", kind="LATE VIEW")
+    ],
     expected=[
         ("shop", "model.a", *HR, "a", "table", "exists"),
         ("shop", "model.b", *HR, "b", "table", "kind_mismatch"),
@@ -357,11 +363,15 @@ case(
         held("a", CLERK, "write"),
         *(held("b", who, "read") for who in (ANN, CY, LEAD, STAFF)),
     ],
-    expected=[("ann", *HR, "a", "read_write", "role:clerk"), ("ann", *HR, "b", "read", "group:staff")],
+    expected=[
+        ("ann", *HR, "a", "read_write", "role:clerk"), ("ann", *HR, "b", "read", "group:staff")
+    ],
 )
 case(
     "retyped_column_policies",
-    catalog_columns=[column("t", *each) for each in [("a", "INT4"), ("b", "int8"), ("c", "geometry")]],
+    catalog_columns=[
+        column("t", *each) for each in [("a", "INT4"), ("b", "int8"), ("c", "geometry")]
+    ],
     attached_policies=[
         *(attached("t", name, PUBLIC, "p_mask_int") for name in ("a", "c", "gone", None)),
         *(attached("t", "b", who, "p_unmask_int") for who in (ANN, ANN, LEAD)),
@@ -404,7 +414,9 @@ case(
         attached("b", "id", ANN, "p_mask_int"),
     ],
     identities=PEOPLE,
-    access_state=[held("a", STAFF, "all"), held("a", BO, "write"), held("a", ("user", "gone"), "read")],
+    access_state=[
+        held("a", STAFF, "all"), held("a", BO, "write"), held("a", ("user", "gone"), "read")
+    ],
     model_runs=[build(1, "a", "table"), build(2, "a", "table", at=OLD)],
     expected=[(*HR, "a", "unmasked", 1, NEW), (*HR, "b", "id", 0, None)],
 )
@@ -523,7 +535,9 @@ case(
         build(4, "bare", "incremental", True),
         *(build(5 + at, name, "incremental") for at, name in enumerate(["masked", "former", "plain"])),
     ],
-    expected=[("shop", NEW.date(), 2, NEW, NEW.replace(hour=23)), ("shop", OLD.date(), 1, OLD, OLD)],
+    expected=[
+        ("shop", NEW.date(), 2, NEW, NEW.replace(hour=23)), ("shop", OLD.date(), 1, OLD, OLD)
+    ],
 )
 DRIFT = {
     "identities": PEOPLE,
