@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.llm.text_statistics import STATISTICS, statistic, with_text_counts
-from tablewarden.llm.training import labelled_sample, sample_weights
+from tablewarden.llm.training import label_totals, labelled_sample, sample_weights
 
 MAX_DOCUMENTS = 10_000
 
@@ -63,7 +63,7 @@ class QualitySample:
         columns = (statistic(name).alias(name) for name in STATISTICS)
         sample = counted.select("doc_id", "label", *columns).toArrow().sort_by("doc_id")
         self.is_good = sample["label"].to_numpy() == 1
-        self.weights = sample_weights(sample, labels, "quality")
+        self.weights = sample_weights(sample["label"].to_numpy(), label_totals(labels, "quality"))
         self._values = {name: sample[name].to_numpy() for name in STATISTICS}
         self._orders = {name: np.argsort(each, kind="stable") for name, each in self._values.items()}
 

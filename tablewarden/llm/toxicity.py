@@ -1,25 +1,38 @@
 """Scoring documents for toxicity, and locating the offending words.
 
 A conditional random field gives each word its chance of lying in a toxic span. A logistic model
-turns these marginals into the document's score. Both are fitted on a bounded sample; scoring is
-one pass over the corpus without a shuffle.
+turns these marginals into the document's score. One task fits both on a bounded sample and sends
+back only their weights. Scoring is one pass over the corpus without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablewarden.llm.arrays import covered, first_copies, per_group, runs, structs
 from tablewarden.llm.crf import PREFIXES, WHOLE_WORD, SpanTagger, word_parts
 from tablewarden.llm.frames import with_computed
-from tablewarden.llm.training import fit_logistic, labelled_sample, sample_weights, sigmoid
+from tablewarden.llm.training import (
+    fit_logistic,
+    label_totals,
+    labelled_sample,
+    sample_weights,
+    sigmoid,
+)
 from tablewarden.llm.words import ALPHANUMERIC, SPANS, Words
 
 # A cue is at least this many times more common in toxic documents than in clean ones.
 _CUE_RATIO = 10
+_MODEL_ROW = (
+    "features array<array<string>>, weights array<double>, intercept double, "
+    "coefficients array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -39,6 +52,22 @@ class ToxicityModel:
             toxic_spans=words.spans(*runs(marginals >= 0.5, words.offsets)),
         )
 
+    def as_row(self) -> dict:
+        """The model as plain values, which can be kept in a table or as JSON."""
+        return {
+            "features": [each.to_pylist() for each in self.tagger.features],
+            "weights": self.tagger.weights.tolist(),
+            "intercept": self.intercept,
+            "coefficients": self.coefficients.tolist(),
+        }
+
+    @classmethod
+    def from_row(cls, row: Row | dict) -> "ToxicityModel":
+        """The model that `as_row` gave these values."""
+        features = tuple(pa.array(each, pa.string()) for each in row["features"])
+        tagger = SpanTagger(features, np.array(row["weights"]))
+        return cls(tagger, row["intercept"], np.array(row["coefficients"]))
+
 
 def fit_toxicity_model(
     documents: DataFrame,
@@ -62,14 +91,19 @@ def fit_toxicity_model(
         sample = sample.join(
             marked.agg(F.collect_set(F.array("start", "end")).alias("spans")), "doc_id", "left"
         )
-    sample = _without_copies(sample.toArrow().sort_by("doc_id"))
-    words, is_toxic = _words(sample), sample["label"].to_numpy() == 1
-    inside = _cue_words(words, is_toxic) if spans is None else _words_in(words, sample["spans"])
+    totals, row_type = label_totals(labels, "toxic"), StructType.fromDDL(_MODEL_ROW)
 
-    tagger = SpanTagger.fit(words, inside)
-    evidence = _evidence(words, tagger.marginals(words))
-    weights = sample_weights(sample, labels, "toxic")
-    return ToxicityModel(tagger, *fit_logistic(evidence, is_toxic, weights, ridge=1e-4))
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if arrived := list(batches):
+            model = _fit(pa.Table.from_batches(arrived), totals)
+            # The worker lives on to run other tasks, which need far less memory.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
+            yield pa.RecordBatch.from_pylist([model.as_row()], to_arrow_schema(row_type))
+
+    if fitted := sample.repartition(1).mapInArrow(fit, row_type).collect():
+        return ToxicityModel.from_row(*fitted)
+    return _fit(to_arrow_schema(sample.schema).empty_table(), totals)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -88,6 +122,17 @@ def remove_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -
     return score_toxicity(rows, model).where(F.col("score") < threshold).select("row.*")
 
 
+def _fit(sample: pa.Table, totals: np.ndarray) -> ToxicityModel:
+    sample = _without_copies(sample.sort_by("doc_id"))
+    words, labels = _words(sample), sample["label"].to_numpy()
+    has_spans = "spans" in sample.column_names
+    inside = _words_in(words, sample["spans"]) if has_spans else _cue_words(words, labels == 1)
+
+    tagger = SpanTagger.fit(words, inside)
+    evidence, weights = _evidence(words, tagger.marginals(words)), sample_weights(labels, totals)
+    return ToxicityModel(tagger, *fit_logistic(evidence, labels, weights, ridge=1e-4))
+
+
 def _words(sample: pa.Table) -> Words:
     return Words.of(sample["text"].combine_chunks(), ALPHANUMERIC)
 

@@ -1,7 +1,6 @@
 """Bounded samples of labelled documents, and the logistic fit that the classifiers share."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,12 +39,15 @@ def labelled_sample(
     return measured.where(F.col("so_far") <= max_bytes // 2).drop("so_far")
 
 
-def sample_weights(sample: pa.Table, labels: DataFrame, label: str) -> np.ndarray:
-    """Weights with a mean of 1 that give each label of `sample` its share among all `labels`."""
-    sampled = sample["label"].to_numpy()
+def label_totals(labels: DataFrame, label: str) -> np.ndarray:
+    """How many documents have the `label` 0, and how many have 1."""
     totals = dict(_known_labels(labels, label).groupBy("label").count().collect())
-    counts = np.bincount(sampled, minlength=2)
-    weights = np.array([totals.get(0, 0), totals.get(1, 0)])[sampled] / counts[sampled]
+    return np.array([totals.get(0, 0), totals.get(1, 0)])
+
+
+def sample_weights(sampled: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Weights with a mean of 1 that give the `sampled` labels their shares of `label_totals`."""
+    weights = totals[sampled] / np.bincount(sampled, minlength=2)[sampled]
     return weights * len(weights) / max(weights.sum(), 1)
 
 

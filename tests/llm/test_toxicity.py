@@ -1,5 +1,6 @@
 """The span tagger and the scores made from it. The insults are made up for the test."""
 
+import json
 import random
 from itertools import product
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from tablewarden.llm.crf import forward_backward
-from tablewarden.llm.toxicity import fit_toxicity_model, remove_toxic, score_toxicity
+from tablewarden.llm.toxicity import ToxicityModel, fit_toxicity_model, remove_toxic, score_toxicity
 from tablewarden.llm.training import labelled_sample
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
@@ -63,6 +64,12 @@ def test_clean_rows_are_returned_unchanged(spark, model):
     assert list(map(tuple, in_order(remove_toxic(given, model, 0.7)))) == rows
 
 
+def test_a_model_kept_as_json_scores_alike(labelled, model):
+    restored = ToxicityModel.from_row(json.loads(json.dumps(model.as_row())))
+    texts = labelled[0].toArrow()["text"].combine_chunks()
+    assert restored.assess(texts).equals(model.assess(texts))
+
+
 def test_marked_spans_teach_words_that_offend_only_in_context(spark):
     draw, texts, spans = random.Random(3), [], []
     for number in range(200):
