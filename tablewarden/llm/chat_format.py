@@ -102,7 +102,9 @@ def _loss_spans(messages: Column) -> Column:
     def add(so_far: Column, message: Column) -> Column:
         start = so_far["length"] + F.length(message["header"])
         end = start + F.length(message["body"])
-        with_span = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+        with_span = F.array_append(
+            so_far["spans"], F.struct(start.alias("start"), end.alias("end"))
+        )
         spans = F.when(message["is_own"], with_span).otherwise(so_far["spans"])
         return F.struct((end + 1).alias("length"), spans.alias("spans"))
 

@@ -16,7 +16,9 @@ def smallest_reachable(links: DataFrame, keep: Keep) -> DataFrame:
 
     `keep` stores the links of each pass.
     """
-    ordered = links.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("root"))
+    ordered = links.select(
+        F.greatest("id", "other").alias("id"), F.least("id", "other").alias("root")
+    )
     edges = keep(ordered.where("id > root").distinct())
     while not _are_stars(edges):
         edges = keep(_small_star(_large_star(edges)))
@@ -43,5 +45,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other."""
     ends = edges.select(F.posexplode(F.array("root", "id")).alias("is_larger", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_larger").alias("is_larger"), F.count("*").alias("n"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_larger").alias("is_larger"), F.count("*").alias("n")
+    )
     return degrees.where("is_larger = 1 AND n > 1").count() == 0

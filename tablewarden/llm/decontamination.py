@@ -43,8 +43,8 @@ def find_benchmark_matches(
     A benchmark beyond `block_bytes` is searched in blocks of about that size, one pass for each.
 
     Null and empty texts have no words and match nothing. Repeated items count once; an item without
-    id matches like any other. Each document row is judged alone. Other columns are kept, unless they
-    have the name of a new one.
+    id matches like any other. Each document row is judged alone. Other columns are kept, unless
+    they have the name of a new one.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -97,7 +97,9 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
 def _with_further_matches(found: DataFrame, passes: Iterator[DataFrame]) -> DataFrame:
     """`found` with the matches of the other `passes`, which run one at a time, added to its own."""
     with workspace(found.sparkSession) as keep:
-        staged = (keep(each.select("digest", F.explode("matches").alias("match"))) for each in passes)
+        staged = (
+            keep(each.select("digest", F.explode("matches").alias("match"))) for each in passes
+        )
         by_text = reduce(DataFrame.unionByName, staged).groupBy("digest")
         further = checkpoint(keep(by_text.agg(F.collect_set("match").alias("further"))))
     rows = found.select("text", F.struct("*").alias("row"))
@@ -161,7 +163,9 @@ def _maximal_matches(
     opening, closing = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
     for portion in portions(counts, _OCCURRENCES_AT_ONCE):
         place = index.order[ranges(low[portion], counts[portion])]
-        suffix, length = (np.repeat(each[portion], counts[portion]) for each in (suffixes, shortest))
+        suffix, length = (
+            np.repeat(each[portion], counts[portion]) for each in (suffixes, shortest)
+        )
         opens = index.tokens[place - 1] != patterns[suffix - 1]
         closes = index.tokens[place + length] != patterns[suffix + length]
         opening.append(np.stack([place, place - suffix])[:, opens])

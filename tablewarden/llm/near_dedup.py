@@ -59,7 +59,9 @@ def group_near_duplicates(
     return with_joined(documents, grouped, row_key)
 
 
-def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def remove_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """The rows of `documents`, unchanged, that `group_near_duplicates` keeps."""
     rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
     return group_near_duplicates(rows, similarity).where("kept").select("row.*")

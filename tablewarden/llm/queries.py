@@ -87,7 +87,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, by a sparse ensemble of learned rules."""
     corpus = Warehouse(spark, data_dir)
     ensemble = fit_rule_ensemble(_texts(corpus), _quality_labels(corpus))
-    return score_quality(_texts(corpus), ensemble).select(*_prediction(_QUALITY_HELD_OUT, GOOD_FROM))
+    return score_quality(_texts(corpus), ensemble).select(
+        *_prediction(_QUALITY_HELD_OUT, GOOD_FROM)
+    )
 
 
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,9 @@ FROM texts LEFT JOIN measured USING (doc_id)
 GROUP BY doc_id
 """
 
-_LINE_KEY = _LOWER_CASE.format(r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')")
+_LINE_KEY = _LOWER_CASE.format(
+    r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')"
+)
 
 SHARED_LINES = f"""
 WITH split AS (

@@ -51,7 +51,9 @@ def fit_rule_ensemble(
     """
     sample = QualitySample(documents, labels, max_documents)
     # Of rules that cover the same documents, the shortest is offered to the regression.
-    longest_first = sorted(_tree_paths(sample, trees, depth), key=lambda rule: -len(rule.conditions))
+    longest_first = sorted(
+        _tree_paths(sample, trees, depth), key=lambda rule: -len(rule.conditions)
+    )
     rules = list({sample.covered_by(rule).tobytes(): rule for rule in longest_first}.values())
 
     # Documents that agree in their label and in all rules are fitted as one row.

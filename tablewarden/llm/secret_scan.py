@@ -46,7 +46,9 @@ DETECTORS = (
     ),
     Detector("access", r"(AKIA[A-Z0-9]{16,})", base=True),
     Detector("hex", r"([0-9a-f]{24,})", base=True),
-    Detector("private_key", r"PRIVATE KEY-----\s+([A-Za-z0-9+/][A-Za-z0-9+/=\s]{62,}[A-Za-z0-9+/=])"),
+    Detector(
+        "private_key", r"PRIVATE KEY-----\s+([A-Za-z0-9+/][A-Za-z0-9+/=\s]{62,}[A-Za-z0-9+/=])"
+    ),
     Detector("web_token", r"\b(eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,})"),
     Detector("prefixed", r"\b((?:gh[opsur]_|glpat-|xox[abprs]-|sk_live_|sk-|AIza)[\w-]{20,})"),
     Detector("url_password", r"://[\w.%+-]+:([^\s:/@]{6,})@"),
@@ -100,7 +102,9 @@ def classify_secrets(
     )
     scanned = with_computed(rows, _find_candidates, _CANDIDATES)
     owners, repositories = F.col("n_owners"), F.col("n_repositories")
-    widely_copied = (owners >= example_owners) | (owners > 1) & (repositories >= example_repositories)
+    widely_copied = (owners >= example_owners) | (owners > 1) & (
+        repositories >= example_repositories
+    )
     verdict = (
         F.when(widely_copied, "example")
         .when(~F.col("looks_random"), "placeholder")

@@ -127,7 +127,9 @@ def load_piece_model(path: str | os.PathLike | None = None) -> PieceModel:
         spellings.append(spelling)
     scores = np.array([entry.score for entry in model.pieces])
     is_byte_pair = training.model_type == TrainerSpec.BPE
-    return PieceModel(spellings, pieces, byte_ids, scores, is_byte_pair, normalising.add_dummy_prefix)
+    return PieceModel(
+        spellings, pieces, byte_ids, scores, is_byte_pair, normalising.add_dummy_prefix
+    )
 
 
 def encode_pieces(documents: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
@@ -143,7 +145,9 @@ def encode_pieces(documents: DataFrame, model: PieceModel, verify: bool = False)
         ids = model.encode(texts)
         if not verify:
             return structs(piece_ids=ids)
-        return structs(piece_ids=ids, round_trips=pc.equal(model.decode(ids), texts).fill_null(True))
+        return structs(
+            piece_ids=ids, round_trips=pc.equal(model.decode(ids), texts).fill_null(True)
+        )
 
     schema = "piece_ids array<int>" + (", round_trips boolean" if verify else "")
     return with_computed(documents, encode, schema)

@@ -65,7 +65,9 @@ class QualitySample:
         self.is_good = sample["label"].to_numpy() == 1
         self.weights = sample_weights(sample["label"].to_numpy(), label_totals(labels, "quality"))
         self._values = {name: sample[name].to_numpy() for name in STATISTICS}
-        self._orders = {name: np.argsort(each, kind="stable") for name, each in self._values.items()}
+        self._orders = {
+            name: np.argsort(each, kind="stable") for name, each in self._values.items()
+        }
 
     def __len__(self) -> int:
         return len(self.is_good)
@@ -85,9 +87,9 @@ class QualitySample:
     ) -> Condition | None:
         """The condition with the greatest positive gain that leaves `min_rows` of `rows` each side.
 
-        `amounts` has a column for each document. `gain` gets their sums over the rows that meet each
-        candidate and over those that do not. Thresholds lie midway between neighbouring values, and
-        of equally good ones, that in the widest gap wins.
+        `amounts` has a column for each document. `gain` gets their sums over the rows that meet
+        each candidate and over those that do not. Thresholds lie midway between neighbouring
+        values, and of equally good ones, that in the widest gap wins.
         """
         best, best_merit = None, (0.0, np.inf)
         for name in names:

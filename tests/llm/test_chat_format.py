@@ -26,7 +26,9 @@ def test_each_participant_becomes_the_assistant_once(spark):
     )
     assert learned(views["ann"]) == ["Hé<|im_end|>", "Bye 🧿<|im_end|>"]
     assert learned(views["bo li"]) == ["<|im_end|>"]
-    assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 def test_a_text_cannot_forge_a_turn(spark):

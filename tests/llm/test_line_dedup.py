@@ -30,7 +30,9 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rare = "only two documents hold this line"
     rows = [(1, f"{FOOTER}\n{rare}")] * 2 + [(1, f"a\n{FOOTER}"), (2, f"{rare}\n{FOOTER}")]
     given = spark.createDataFrame([*rows, (3, FOOTER), (None, FOOTER)], "doc_id long, text string")
-    result = in_order(drop_shared_lines(given.selectExpr("*", "'x' lines", "'y' row", "'z' n_lines")))
+    result = in_order(
+        drop_shared_lines(given.selectExpr("*", "'x' lines", "'y' row", "'z' n_lines"))
+    )
     assert sorted(row.text for row in result[:3]) == ["a", rare, rare]
     assert [row.text for row in result[3:]] == [rare, FOOTER, ""]
     assert (result[0].lines, result[0].row, result[0].n_lines) == ("x", "y", 2)

@@ -19,7 +19,9 @@ def test_each_stage_removes_its_own_cases_and_clean_texts_come_through(spark, sa
         return " ".join(prose(draw, 150))
 
     item = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"][0].as_py()
-    original, footer, bodies = fresh(), "a footer that three documents share", [fresh() for _ in "abc"]
+    original, footer, bodies = fresh(), "a footer that three documents share", [
+        fresh() for _ in "abc"
+    ]
     given_and_kept = [
         (f"idiot {fresh()} stupid moron scum loser", "gone"),
         (f"{bodies[0]}\n{footer}", bodies[0]),
@@ -47,7 +49,9 @@ def test_each_stage_removes_its_own_cases_and_clean_texts_come_through(spark, sa
 def test_cleaning_stages_keep_the_columns_and_odd_rows_that_they_are_given(spark, sample_dir):
     line = "a line that three documents share"
     rows = [(at, f"text {at}\n{line}", 40, "x", "y") for at in (1, 1, 2, 3)] + [(None,) * 5]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, row string, kept string")
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, n_chars long, row string, kept string"
+    )
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, sample_dir)
         assert result.dtypes == docs.dtypes

@@ -54,7 +54,9 @@ def corpus(spark):
         texts.append(text.upper() if shouted else text)
         is_good.append(not (symbols or shouted and chopped))
     noisy = [(at, int(good != (at % 40 == 0))) for at, good in enumerate(is_good[:TRAINED_ON])]
-    labels = spark.createDataFrame([*noisy, *noisy[:9], (None, 0), (1, None)], "doc_id long, quality int")
+    labels = spark.createDataFrame(
+        [*noisy, *noisy[:9], (None, 0), (1, None)], "doc_id long, quality int"
+    )
     return documents(spark, [*texts, None, ""]), labels, np.array(is_good)
 
 

@@ -10,7 +10,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order
 
 FILES = "doc_id long, text string, author string, project string"
 BASE = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6
+    ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]+)", 24),
 }
@@ -28,7 +30,9 @@ def base_spans(text):
 
 def test_base_spans_match_plain_regular_expressions(spark, tmp_path):
     draw = random.Random(2)
-    parts = ["token", "API_KEY", "paſſwd", "= ", ":", '"', " ", "🧿", "AKIA", "Q7" * 4, "0a1b2c3d4e5f"]
+    parts = [
+        "token", "API_KEY", "paſſwd", "= ", ":", '"', " ", "🧿", "AKIA", "Q7" * 4, "0a1b2c3d4e5f"
+    ]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=40)) for _ in range(400))]
     texts.append("é " * 2_500_000 + "Secret : 'k3y-made-up'")
     given = documents(spark, texts).selectExpr("*", "'web' AS source")
@@ -69,7 +73,9 @@ def test_further_kinds_are_added_unless_copied_and_base_kinds_always_stay(spark)
     own, copied = "ghp_" + "m4deUp" * 5, "xoxb-" + "n0tRea1" * 4
     texts = [f"é {own} db://app:made7up9@host", *[f"{copied} passwd=made8up"] * 3, f"token={own}"]
     rows = [(at, text, f"author{at % 4}", "p") for at, text in enumerate([*texts, None])]
-    files = spark.createDataFrame([*rows, (None, "Zm9v" * 4 + "bWFkZTd1cA8x" * 2, None, None)], FILES)
+    files = spark.createDataFrame(
+        [*rows, (None, "Zm9v" * 4 + "bWFkZTd1cA8x" * 2, None, None)], FILES
+    )
     clashing = files.selectExpr("*", "1 AS secrets", "2 AS owner")
     result = in_order(scan_secrets(clashing, owner="author", repository="project"))
     assert [[(each.kind, each.verdict) for each in row.secrets] for row in result] == [
