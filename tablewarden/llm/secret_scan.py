@@ -26,8 +26,9 @@ from tablewarden.storage.scratch import checkpoint
 class Detector:
     """A kind of credential. The last group of `pattern` is the secret, if it is long enough.
 
-    What a `base` detector finds is always reported. The others give more false alarms, so they
-    count only where ownership speaks for them.
+    What a `base` detector finds is always reported, and its span is the whole match: an assignment
+    begins at its keyword. The others give more false alarms, so they count only where ownership
+    speaks for them, and span the secret alone.
     """
 
     kind: str
@@ -67,11 +68,12 @@ _CANDIDATE = pa.struct(
         "end": pa.int64(),
         "secret_hash": pa.string(),
         "looks_random": pa.bool_(),
+        "secret_start": pa.int64(),
     }
 )
 _CANDIDATES = (
     "candidates array<struct<start: bigint, detector: int, end: bigint, secret_hash: string, "
-    "looks_random: boolean>>"
+    "looks_random: boolean, secret_start: bigint>>"
 )
 
 
@@ -164,16 +166,17 @@ def _find_candidates(texts: pa.Array) -> pa.StructArray:
 
 
 def _detect(number: int, text: str, earlier: list[tuple]) -> list[tuple]:
-    """What one detector finds. Unless it is a base one, it leaves out what overlaps `earlier`."""
+    """What one detector finds. Unless it is a base one, it skips what overlaps `earlier` secrets."""
     detector, taken, found = DETECTORS[number], bytearray(len(text)), []
-    for start, _, end, *_ in () if detector.base else earlier:
+    for _, _, end, *_, start in () if detector.base else earlier:
         taken[start:end] = b"\1" * (end - start)
     for match in re.finditer(detector.pattern, text, re.ASCII):
         start, end = match.span(match.re.groups)
         if end - start >= detector.min_length and taken.find(1, start, end) < 0:
             secret = text[start:end]
             digest = hashlib.sha256(secret.encode()).hexdigest()
-            found.append((start, number, end, digest, _looks_random(secret)))
+            first = match.start() if detector.base else start
+            found.append((first, number, end, digest, _looks_random(secret), start))
     return found
 
 

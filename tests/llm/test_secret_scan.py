@@ -20,7 +20,7 @@ BASE = {
 
 def base_spans(text):
     found = [
-        (match.start(match.lastindex), rank, kind, match.end())
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, shortest)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[match.lastindex]) >= shortest
@@ -45,6 +45,18 @@ def test_base_spans_match_plain_regular_expressions(spark, tmp_path):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected)
 
 
+def test_an_assignment_spans_its_keyword_but_is_known_by_its_value(spark):
+    value = "0a1b2c3d4e5f" * 2
+    texts = [f"é Token = '{value}'", f"passwd:{value} secret=short"]
+    result = in_order(scan_secrets(documents(spark, texts).selectExpr("*", "'web' AS source")))
+    assert [[(each.kind, each.start, each.end) for each in row.secrets] for row in result] == [
+        [("assign", 2, 35), ("hex", 11, 35)],
+        [("assign", 0, 31), ("hex", 7, 31)],
+    ]
+    hashes = {each.secret_hash for row in result for each in row.secrets}
+    assert hashes == {sha256(value.encode()).hexdigest()}
+
+
 def test_ownership_tells_examples_from_live_credentials(spark):
     places = {
         "manual7Qx2": [(f"author{n}", f"project{n}") for n in range(3)],
