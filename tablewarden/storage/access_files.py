@@ -1,10 +1,13 @@
 """Writing path rules as access files, the inverse of `sources.rule_files`."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.skew import spread
 from tablewarden.sources.rule_files import LEVEL_KEY
+from tablewarden.storage.text_folders import save_lines
 from tablewarden.storage.versioned import VersionedFolder
 
 # What YAML does not take literally between double quotes.
@@ -37,7 +40,7 @@ class AccessFiles(VersionedFolder):
         )
         ordered = spread(entries, "project_name").sortWithinPartitions("project_name", "place")
         lines = ordered.withColumn("key", _quoted(F.col("key"))).select("project_name", _line())
-        self._commit(lines.write.format("text").partitionBy("project_name"), True, "files")
+        self._commit(partial(save_lines, lines, ["project_name"]), True, "files")
         return self.newest().path
 
 
