@@ -12,6 +12,7 @@ from tablewarden.operators.skew import skew_join, tiled_join
 from tablewarden.operators.stored_state import current_privilege_lists
 from tablewarden.storage.scratch import checkpoint
 
+_PUBLIC = "identity_type = 'public'"
 _TABLE_PRIVILEGE = [*TABLE, "privilege"]
 _QUESTION = ["user_name", *_TABLE_PRIVILEGE, "is_public", "is_open"]
 
@@ -34,20 +35,23 @@ def compare_with_state(
     expected = privileges.table_privileges(
         for_existing_identities(stored, identities), F.col("privileges")
     )
-    grantors = _listed(F.col("grantor")).alias("grantors")
+    grantors = F.expr("collect_set(if(grantor IS NULL, NULL, struct(grantor, bit))) AS grantors")
     return privileges.compare_privileges(privileges.with_schema_usage(expected), held, grantors)
 
 
 def privilege_drift(compared: DataFrame) -> DataFrame:
     """The privileges that are 'missing' from the warehouse or 'extra' in it."""
-    return compared.where("is_expected != is_held").selectExpr(
-        *PRIVILEGE, "if(is_held, 'extra', 'missing') AS drift", "grantors"
+    grantors = "sort_array(filter(grantors, each -> each.bit = bit)).grantor"
+    return privileges.differences(compared).selectExpr(
+        *PRIVILEGE,
+        "if(is_held, 'extra', 'missing') AS drift",
+        f"array_join({grantors}, ',') AS grantors",
     )
 
 
 def public_privileges(compared: DataFrame) -> DataFrame:
     """For each compared table, the `privileges` that everybody holds on it, if any."""
-    public = compared.where(f"is_held AND identity_type = 'public' AND NOT {ON_SCHEMA}")
+    public = privileges.single_privileges(compared.where(f"{_PUBLIC} AND NOT {ON_SCHEMA}"), "held")
     return public.groupBy(*TABLE).agg(_listed(F.col("privilege")).alias("privileges"))
 
 
@@ -58,6 +62,8 @@ def user_impact(compared: DataFrame, sources: DataFrame) -> DataFrame:
     schema. What everybody holds is nobody's gain. Only a source's doubtful privileges are handed to
     its users, and each is then checked against that user's other sources.
     """
+    sides = {f"is_{side}": F.expr(f"({side} & bit) != 0") for side in ("expected", "held")}
+    compared = privileges.single_privileges(compared, "expected | held").withColumns(sides)
     on_tables = compared.where(f"NOT {ON_SCHEMA}")
     usage = compared.where(f"{ON_SCHEMA} AND privilege = 'USAGE' AND is_held")
 

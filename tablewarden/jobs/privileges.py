@@ -10,13 +10,16 @@ from tablewarden.operators.memberships import user_sources
 from tablewarden.operators.nodes import eligible_nodes
 from tablewarden.operators.privileges import held_privileges
 from tablewarden.plans.reconcile import Scope, apply_reconciliation, plan_reconciliation
-from tablewarden.session import run_together
+from tablewarden.session import bounded_tasks, run_together
 from tablewarden.sources.warehouse import Tables
 from tablewarden.storage.access_files import AccessFiles
+from tablewarden.storage.files import input_bytes
 from tablewarden.storage.scratch import Staging, checkpoint
 from tablewarden.storage.scripts import Scripts
 from tablewarden.storage.versioned import VersionedTable
 
+_PLANNED_FROM = ("manifest_nodes", "access_rules", "catalog_columns", "access_state")
+
 
 def compared_privileges(tables: Tables) -> DataFrame:
     """The privileges that the stored state expects against those held."""
@@ -52,19 +55,21 @@ def reconcile_privileges(
         spark, f"{folder}/granted_privileges", lambda: tables["granted_privileges"]
     )
     plan, is_applied = VersionedTable(spark, f"{run}/plan"), held.has(run_label)
-    if not is_applied:
-        with Staging(spark) as staging:
-            scope = Scope.of(tables, staging.keep)
-            run_together(
-                spark,
-                lambda: plan.replace(plan_reconciliation(scope, tables, held.read())),
-                lambda: VersionedTable(spark, f"{run}/failed_projects").replace(scope.failed),
-                lambda: VersionedTable(spark, f"{run}/shared_tables").replace(scope.shared),
-            )
-    statements = plan.read().select("database_name", "phase", "statement").distinct()
-    script = Scripts(spark, f"{run}/scripts", ["database_name"]).write_numbered(statements)
-    if not (dry_run or is_applied):
-        held.replace(apply_reconciliation(held.read(), plan.read()), run_label)
+    inputs = [held.read(), *(tables[name] for name in _PLANNED_FROM)]
+    with bounded_tasks(spark, sum(map(input_bytes, inputs))):
+        if not is_applied:
+            with Staging(spark) as staging:
+                scope = Scope.of(tables, staging.keep)
+                run_together(
+                    spark,
+                    lambda: plan.replace(plan_reconciliation(scope, tables, held.read())),
+                    lambda: VersionedTable(spark, f"{run}/failed_projects").replace(scope.failed),
+                    lambda: VersionedTable(spark, f"{run}/shared_tables").replace(scope.shared),
+                )
+        statements = plan.read().select("database_name", "phase", "statement").distinct()
+        script = Scripts(spark, f"{run}/scripts", ["database_name"]).write_numbered(statements)
+        if not (dry_run or is_applied):
+            held.replace(apply_reconciliation(held.read(), plan.read()), run_label)
     return script
 
 

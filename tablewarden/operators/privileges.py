@@ -3,6 +3,8 @@
 A privilege on a schema has the empty text as its `model_name`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,9 @@ def held_privileges(granted_privileges: DataFrame) -> DataFrame:
     return with_target(granted_privileges).select(*HOLDING, single, "grantor")
 
 
-def table_privileges(holdings: DataFrame, privileges: Column) -> DataFrame:
+def table_privileges(holdings: DataFrame, privileges: Column, *carried: str) -> DataFrame:
     """A row for each `PRIVILEGE` that the array `privileges` gives a `HOLDING`. Repeats stay."""
-    listed = holdings.select(*HOLDING, F.explode(privileges).alias("privilege"))
+    listed = holdings.select(*carried, *HOLDING, F.explode(privileges).alias("privilege"))
     return listed.withColumn("privilege", F.explode(spelled_out()))
 
 
@@ -43,13 +45,46 @@ def with_schema_usage(on_tables: DataFrame) -> DataFrame:
     return on_tables.select("database_name", "schema_name", *IDENTITY, both).select(*PRIVILEGE)
 
 
-def compare_privileges(expected: DataFrame, held: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each `PRIVILEGE` of either side once, with whether it `is_expected` and whether it `is_held`."""
+def compare_privileges(
+    expected: DataFrame, held: DataFrame, *aggregates: Column, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Each bundle of privileges on either side once, with the bits `expected` and `held`.
+
+    The six privileges that ALL stands for on a table share a row, whose `privilege` is ALL, and
+    have a bit each. Any other is a bundle of one. `aggregates` see each single privilege's `bit`.
+    """
     sides = expected.withColumn("is_held", F.lit(False)).unionByName(
         held.withColumn("is_held", F.lit(True)), allowMissingColumns=True
     )
-    return sides.groupBy(*PRIVILEGE).agg(
-        F.expr("bool_or(NOT is_held) AS is_expected"),
-        F.expr("bool_or(is_held) AS is_held"),
+    cases = " ".join(f"WHEN '{name}' THEN {privilege_bits(name)}" for name in ALL_PRIVILEGES)
+    bit = F.expr(f"if(NOT {ON_SCHEMA}, CASE privilege {cases} END, NULL)")
+    bundle = F.when(bit.isNull(), F.col("privilege")).otherwise("ALL")
+    bundled = sides.withColumns({"privilege": bundle, "bit": F.coalesce(bit, F.lit(1))})
+    return bundled.groupBy(*scope, *PRIVILEGE).agg(
+        F.expr("bit_or(if(is_held, 0, bit)) AS expected"),
+        F.expr("bit_or(if(is_held, bit, 0)) AS held"),
         *aggregates,
     )
+
+
+def privilege_bits(*privileges: str) -> int:
+    """The bits that these table privileges have in their bundle."""
+    return sum(1 << ALL_PRIVILEGES.index(name) for name in privileges)
+
+
+def single_privileges(bundles: DataFrame, bits: str) -> DataFrame:
+    """A row for each `privilege` of the `bundles` whose `bit` is set in the SQL expression `bits`."""
+    each = F.posexplode(spelled_out()).alias("_place", "_name")
+    return (
+        bundles.where(f"({bits}) != 0")
+        .select("*", each)
+        .withColumns({"privilege": F.col("_name"), "bit": F.expr("shiftleft(1, _place)")})
+        .where(f"(({bits}) & bit) != 0")
+        .drop("_place", "_name")
+    )
+
+
+def differences(compared: DataFrame) -> DataFrame:
+    """Each `PRIVILEGE` that is on just one side: it `is_held`, or else expected."""
+    differing = single_privileges(compared, "expected ^ held")
+    return differing.withColumn("is_held", F.expr("(held & bit) != 0"))

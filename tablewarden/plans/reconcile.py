@@ -68,8 +68,8 @@ def plan_reconciliation(scope: Scope, tables: Tables, granted_privileges: DataFr
     compared = privileges.compare_privileges(privileges.with_schema_usage(wanted), in_scope)
     existing = tables["identities"].selectExpr(*IDENTITY, "true AS is_known")
     return (
-        skew_join(compared.where("is_expected != is_held"), existing, IDENTITY, "left")
-        .where(f"is_expected OR NOT {ON_SCHEMA} AND (is_known OR identity_type = 'public')")
+        skew_join(privileges.differences(compared), existing, IDENTITY, "left")
+        .where(f"NOT is_held OR NOT {ON_SCHEMA} AND (is_known OR identity_type = 'public')")
         .selectExpr(*PRIVILEGE, "if(is_held, 'revoke', 'grant') AS phase")
         .withColumn("statement", privilege_statement())
     )
