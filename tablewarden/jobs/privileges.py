@@ -90,13 +90,14 @@ def derive_access_files(tables: Tables, folder: str) -> DataFrame:
         nodes, held = run_together(
             spark, lambda: staging.keep(nodes), lambda: staging.keep(access_rules.holdings(held))
         )
+        placed = staging.keep(access_rules.place_holdings(nodes, held, staging.keep))
         rules = VersionedTable(spark, f"{folder}/rules").replace(
-            access_rules.derive_rules(nodes, held)
+            access_rules.derive_rules(placed, staging.keep)
         )
         report = VersionedTable(spark, f"{folder}/uncovered")
         run_together(
             spark,
             lambda: AccessFiles(spark, f"{folder}/access_files").write(rules),
-            lambda: report.replace(access_rules.uncovered_privileges(nodes, held, rules)),
+            lambda: report.replace(access_rules.uncovered_privileges(nodes, placed, rules)),
         )
     return rules

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.levels import ALL_PRIVILEGES, LEVEL_PRIVILEGES, privileges_of
 from tablewarden.functions.nodes import folder_at, path_depth
-from tablewarden.keys import IDENTITY, PROJECT_DATABASE, PROJECT_TABLE, TABLE
+from tablewarden.keys import IDENTITY, PROJECT, PROJECT_DATABASE, PROJECT_TABLE, TABLE
 from tablewarden.operators.access import effective_access
-from tablewarden.operators.privileges import HOLDING
+from tablewarden.operators.privileges import (
+    HOLDING,
+    compare_privileges,
+    privilege_bits,
+    single_privileges,
+    table_privileges,
+)
 from tablewarden.operators.skew import skew_join, tiled_join
+from tablewarden.storage.scratch import Keep, checkpoint
 
 _PATH = [*PROJECT_DATABASE, "rule_path"]
 
@@ -22,50 +29,81 @@ def holdings(held_privileges: DataFrame) -> DataFrame:
     return held_privileges.groupBy(*HOLDING).agg(F.collect_set("privilege").alias("privileges"))
 
 
-def derive_rules(nodes: DataFrame, held: DataFrame) -> DataFrame:
-    """The rules for the `holdings` on the tables of `nodes`, with the `node_count` below each path."""
+def place_holdings(nodes: DataFrame, held: DataFrame, keep: Keep = checkpoint) -> DataFrame:
+    """The `holdings` at each `path_key` where `weight` of a project's `nodes` build their table.
+
+    `branches` has the `depth` and `node_count` of the paths that lead there, from the root down.
+    A path with all the nodes of its parent has the same level, and is left out.
+    """
+    places = nodes.groupBy(*PROJECT_TABLE, "path_key").agg(F.count("*").alias("weight"))
     sizes = _on_each_path(nodes).groupBy(*_PATH).agg(F.count("*").alias("node_count"))
-    bits = sum(F.when(F.array_contains("privileges", name), _bits(name)).otherwise(0) for name in ALL_PRIVILEGES)
-    placed = nodes.select(*PROJECT_TABLE, "path_key")
+    narrower = "filter(paths, (path, at) -> at = 0 OR path.node_count < paths[at - 1].node_count)"
+    with_branches = (
+        skew_join(_on_each_path(places), sizes, _PATH, "left")
+        .groupBy(*places.columns)
+        .agg(F.sort_array(F.collect_list(F.struct("depth", "node_count"))).alias("paths"))
+        .selectExpr(*places.columns, f"{narrower} AS branches")
+    )
+    return tiled_join(keep(with_branches), held, TABLE)
+
+
+def derive_rules(placed: DataFrame, keep: Keep = checkpoint) -> DataFrame:
+    """The rules for the `placed` holdings, with the `node_count` below each path.
+
+    Only paths with several nodes have privileges to intersect, and only they can be a parent.
+    """
+    rule = [*_PATH, *IDENTITY, "node_count", "parent_depth"]
+    bits = sum(
+        F.when(F.array_contains("privileges", name), privilege_bits(name)).otherwise(0)
+        for name in ALL_PRIVILEGES
+    )
+    on_paths = (
+        placed.withColumn("bits", bits)
+        .selectExpr("*", "posexplode(branches) AS (place, branch)")
+        .select(
+            *(*PROJECT_DATABASE, *IDENTITY, "bits", "weight", "branch.node_count"),
+            _path_at("path_key", F.col("branch.depth")).alias("rule_path"),
+            F.expr("get(branches, place - 1).depth AS parent_depth"),
+        )
+    )
+
+    def with_level(paths: DataFrame) -> DataFrame:
+        levels = paths.select(*rule, _widest_level().alias("access_level"))
+        return levels.dropna(subset="access_level")
+
     common = (
-        _on_each_path(tiled_join(placed, held.select(*HOLDING, bits.alias("bits")), TABLE))
-        .groupBy(*_PATH, *IDENTITY)
-        .agg(F.bit_and("bits").alias("bits"), F.count("*").alias("node_count"))
+        on_paths.where("node_count > 1")
+        .groupBy(*rule)
+        .agg(F.bit_and("bits").alias("bits"), F.sum("weight").alias("weight"))
     )
-    on_every_node = skew_join(common, sizes, sizes.columns, "left_semi")
-    levels = on_every_node.withColumn("access_level", _widest_level()).dropna(subset="access_level")
+    shared = keep(with_level(common.where("weight = node_count")))
+    levels = shared.unionByName(with_level(on_paths.where("node_count = 1")))
 
-    parent = F.when(path_depth("rule_path") > 1, _path_at("rule_path", path_depth("rule_path") - 1))
     key = [*PROJECT_DATABASE, *IDENTITY, "access_level", "parent"]
-    parents = levels.withColumnRenamed("rule_path", "parent").select(*key)
-    return skew_join(levels.withColumn("parent", parent), parents, key, "left_anti").select(
+    children = levels.withColumn("parent", _path_at("rule_path", F.col("parent_depth")))
+    parents = shared.withColumnRenamed("rule_path", "parent").select(*key)
+    return skew_join(children, parents, key, "left_anti").select(
         *PROJECT_DATABASE, *IDENTITY, "rule_path", "access_level", "node_count"
     )
 
 
-def uncovered_privileges(nodes: DataFrame, held: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per project, the `privileges` of the `holdings` on its tables that its `rules` do not give."""
-    key = [*PROJECT_TABLE, *IDENTITY]
+def uncovered_privileges(nodes: DataFrame, placed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per project, the `privileges` of its `placed` holdings that its `rules` do not give."""
+    levels = effective_access(nodes, rules.withColumn("rule_id", F.lit(0)))
     of_level = F.when(F.col("access_level") == "all", F.lit(list(ALL_PRIVILEGES)))
-    given = (
-        effective_access(nodes, rules.withColumn("rule_id", F.lit(0)))
-        .groupBy(*key)
-        .agg(F.flatten(F.collect_set(of_level.otherwise(privileges_of("access_level")))).alias("given"))
+    given = table_privileges(levels, of_level.otherwise(privileges_of("access_level")), *PROJECT)
+    held = table_privileges(placed, F.col("privileges"), *PROJECT)
+    return (
+        single_privileges(compare_privileges(given, held, scope=PROJECT), "held & ~expected")
+        .groupBy(*PROJECT_TABLE, *IDENTITY)
+        .agg(F.sort_array(F.collect_set("privilege")).alias("privileges"))
     )
-    of_projects = tiled_join(nodes.select(*PROJECT_TABLE).distinct(), held, TABLE)
-    rest = F.sort_array(F.array_except("privileges", F.coalesce("given", F.array())))
-    compared = skew_join(of_projects, given, key, "left").select(*key, rest.alias("privileges"))
-    return compared.where(F.size("privileges") > 0)
-
-
-def _bits(*privileges: str) -> int:
-    return sum(1 << ALL_PRIVILEGES.index(name) for name in privileges)
 
 
 def _widest_level() -> Column:
     needs = LEVEL_PRIVILEGES | {"all": ALL_PRIVILEGES}
     widest_first = sorted(needs, key=lambda level: -len(needs[level]))
-    tests = ((level, _bits(*needs[level])) for level in widest_first)
+    tests = ((level, privilege_bits(*needs[level])) for level in widest_first)
     return F.coalesce(
         *(F.when(F.expr(f"(bits & {bits}) = {bits}"), level) for level, bits in tests)
     )
@@ -76,5 +114,5 @@ def _path_at(path: str, depth: Column) -> Column:
 
 
 def _on_each_path(nodes: DataFrame) -> DataFrame:
-    deep = nodes.withColumn("depth", F.explode(F.sequence(F.lit(1), path_depth("path_key"))))
+    deep = nodes.withColumn("depth", F.explode_outer(F.sequence(F.lit(1), path_depth("path_key"))))
     return deep.withColumn("rule_path", _path_at("path_key", F.col("depth")))

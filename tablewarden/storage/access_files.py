@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.skew import spread
+from tablewarden.operators.skew import tasks_for
 from tablewarden.sources.rule_files import LEVEL_KEY
 from tablewarden.storage.text_folders import save_lines
 from tablewarden.storage.versioned import VersionedFolder
@@ -30,6 +30,7 @@ class AccessFiles(VersionedFolder):
         keys = F.concat(leading, F.slice(folders, 2, F.size(folders) - 2), F.lit([LEVEL_KEY]))
         entries = (
             rules.where(~F.col("rule_path").contains(f"/{LEVEL_KEY}"))
+            .repartition(tasks_for(rules), "project_name")
             .withColumn("keys", keys)
             .selectExpr("*", "posexplode(keys) AS (depth, key)")
             .selectExpr(
@@ -38,7 +39,7 @@ class AccessFiles(VersionedFolder):
             )
             .distinct()
         )
-        ordered = spread(entries, "project_name").sortWithinPartitions("project_name", "place")
+        ordered = entries.sortWithinPartitions("project_name", "place")
         lines = ordered.withColumn("key", _quoted(F.col("key"))).select("project_name", _line())
         self._commit(partial(save_lines, lines, ["project_name"]), True, "files")
         return self.newest().path

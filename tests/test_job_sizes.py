@@ -9,8 +9,9 @@ import pytest
 
 from tablewarden import Warehouse, session
 from tablewarden.jobs import privileges
+from tablewarden.mining import access_rules
 from tablewarden.session import session_settings
-from tests.support import node, write_tables
+from tests.support import assert_same_rows, node, write_tables
 
 ANN, HR, NOW = ("user", "ann"), ("dw", "hr"), datetime(2025, 7, 1)
 MODELS = [f"table{number}" for number in range(100)]
@@ -57,3 +58,38 @@ def test_reconciling_takes_more_tasks_than_the_session_sets(spark, warehouse, tm
     assert script.count() == 5 * len(MODELS)
     assert len(list(tmp_path.glob("runs/first/plan/*/part-*"))) > TASKS
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+@contextmanager
+def _rows_made(module, join: str) -> Iterator[list[int]]:
+    """Yields a list that gets the number of rows of each such join that the module makes."""
+    counts, real = [], getattr(module, join)
+
+    def counted(*arguments):
+        joined = real(*arguments)
+        counts.append(joined.count())
+        return joined
+
+    with patch.object(module, join, counted):
+        yield counts
+
+
+def test_deriving_rules_skips_folders_that_only_repeat_their_parent(spark, tmp_path):
+    folder = write_tables(
+        tmp_path / "warehouse",
+        manifest_nodes=[node(f"a/b/{name}/c/d/e/{name}.sql") for name in MODELS],
+        identities=[(name, "role", None) for name in ROLES],
+        catalog_columns=[(*HR, name, "BASE TABLE", "id", "int") for name in MODELS],
+        granted_privileges=[
+            (*HR, name, "role", role, "ALL" if name == "table7" else "SELECT", None)
+            for name in MODELS
+            for role in ROLES
+        ],
+    )
+    with _rows_made(access_rules, "skew_join") as counts:
+        rules = privileges.derive_access_files(Warehouse(spark, folder), str(tmp_path / "out"))
+    assert max(counts) <= len(MODELS) * len(ROLES)
+    assert_same_rows(
+        rules.select("rule_path", "access_level", "node_count"),
+        [("/", "read", len(MODELS)), ("/a/b/table7/", "all", 1)] * len(ROLES),
+    )
