@@ -10,11 +10,18 @@ from tablewarden.operators.identities import for_existing_identities
 from tablewarden.operators.privileges import ON_SCHEMA, PRIVILEGE
 from tablewarden.operators.skew import skew_join, tiled_join
 from tablewarden.operators.stored_state import current_privilege_lists
-from tablewarden.storage.scratch import checkpoint
+from tablewarden.storage.scratch import Keep, checkpoint
 
 _PUBLIC = "identity_type = 'public'"
 _TABLE_PRIVILEGE = [*TABLE, "privilege"]
-_QUESTION = ["user_name", *_TABLE_PRIVILEGE, "is_public", "is_open"]
+_QUESTION = ["user_name", *_TABLE_PRIVILEGE, "public", "is_open"]
+_IN_SCHEMA = [*SCHEMA, *IDENTITY]
+_VISIT = ["user_name", *SCHEMA]
+
+# The bits of a bundle that can be used, that should be but cannot, and that nothing accounts for.
+_REAL = "if(may_use OR is_open, held | public, 0)"
+_LOST = f"expected & ~{_REAL}"
+_EXTRA = "held & ~expected & ~public"
 
 
 def compare_with_state(
@@ -55,46 +62,50 @@ def public_privileges(compared: DataFrame) -> DataFrame:
     return public.groupBy(*TABLE).agg(_listed(F.col("privilege")).alias("privileges"))
 
 
-def user_impact(compared: DataFrame, sources: DataFrame) -> DataFrame:
+def user_impact(compared: DataFrame, sources: DataFrame, keep: Keep = checkpoint) -> DataFrame:
     """The table privileges that each user has `gained` and `lost` through all its `sources`.
 
     A privilege is real if a source or everybody holds it, and a source or everybody may use its
-    schema. What everybody holds is nobody's gain. Only a source's doubtful privileges are handed to
-    its users, and each is then checked against that user's other sources.
+    schema. What everybody holds is nobody's gain. Only a source's doubtful bundles are handed to
+    its users, and each is then checked against those of the user's sources that occur in its schema.
     """
-    sides = {f"is_{side}": F.expr(f"({side} & bit) != 0") for side in ("expected", "held")}
-    compared = privileges.single_privileges(compared, "expected | held").withColumns(sides)
-    on_tables = compared.where(f"NOT {ON_SCHEMA}")
-    usage = compared.where(f"{ON_SCHEMA} AND privilege = 'USAGE' AND is_held")
-
-    def with_public(rows: DataFrame, held: DataFrame, key: list[str], name: str) -> DataFrame:
-        public = held.where("is_held AND identity_type = 'public'").select(*key).distinct()
-        flagged = skew_join(rows, public.withColumn(name, F.lit(True)), key, "left")
-        return flagged.fillna({name: False})
-
-    usable = usage.selectExpr(*SCHEMA, *IDENTITY, "true AS may_use")
-    own = with_public(on_tables, on_tables, _TABLE_PRIVILEGE, "is_public")
-    own = with_public(own, usage, list(SCHEMA), "is_open")
-    is_real = "(is_held OR is_public) AND (may_use IS NOT NULL OR is_open)"
-    is_lost, is_extra = f"is_expected AND NOT ({is_real})", "NOT is_expected AND NOT is_public"
-    doubtful = skew_join(own, usable, [*SCHEMA, *IDENTITY], "left").where(f"{is_lost} OR {is_extra}")
-
-    questions = tiled_join(doubtful.select(*_QUESTION[1:], *IDENTITY), sources, IDENTITY)
-    routes = tiled_join(questions.select(*_QUESTION).distinct(), sources, ["user_name"])
-    routes = skew_join(routes, on_tables.drop("grantors"), PRIVILEGE, "left")
+    on_tables = compared.where(f"NOT {ON_SCHEMA}").select(*PRIVILEGE, "expected", "held")
+    may_use = F.expr(f"bool_or({ON_SCHEMA} AND privilege <=> 'USAGE' AND held != 0) AS may_use")
+    present = keep(compared.groupBy(*_IN_SCHEMA).agg(may_use))
+
+    doubtful = keep(_doubtful(on_tables, present))
+    questions = keep(tiled_join(doubtful, sources, IDENTITY).select(*_QUESTION).distinct())
+    visits = tiled_join(keep(questions.select(*_VISIT).distinct()), sources, ["user_name"])
+    routes = tiled_join(questions, keep(skew_join(visits, present, _IN_SCHEMA)), _VISIT)
+    pooled = (F.bit_or(side).alias(side) for side in ("expected", "held"))
     answers = (
-        skew_join(routes, usable, [*SCHEMA, *IDENTITY], "left")
+        skew_join(routes, on_tables, PRIVILEGE, "left")
         .groupBy(*_QUESTION)
-        .agg(*(F.bool_or(name).alias(name) for name in ("is_expected", "is_held", "may_use")))
+        .agg(*pooled, F.bool_or("may_use").alias("may_use"))
+        .selectExpr(*_QUESTION, f"{_EXTRA} & {_REAL} AS gained", f"{_LOST} AS lost")
+    )
+    changes = (
+        _listed(F.expr(f"if(({change} & bit) != 0, privilege, NULL)")).alias(change)
+        for change in ("gained", "lost")
     )
-    gained, lost = F.expr(f"{is_extra} AND {is_real}"), F.expr(is_lost)
+    changed = privileges.single_privileges(answers, "gained | lost")
+    return changed.groupBy("user_name", *TABLE).agg(*changes)
+
+
+def _doubtful(on_tables: DataFrame, present: DataFrame) -> DataFrame:
+    """The bundles in which an identity, taken alone, has more or less than it should.
+
+    Each comes with the bits that are `public`, and with whether its schema `is_open` to everybody.
+    """
+    public = on_tables.where(_PUBLIC).groupBy(*_TABLE_PRIVILEGE)
+    opened = present.where(f"may_use AND {_PUBLIC}").selectExpr(*SCHEMA, "true AS is_open")
+    own = skew_join(on_tables, present, _IN_SCHEMA).where("expected != held OR NOT may_use")
+    own = skew_join(own, public.agg(F.bit_or("held").alias("public")), _TABLE_PRIVILEGE, "left")
     return (
-        answers.where(gained | lost)
-        .groupBy("user_name", *TABLE)
-        .agg(
-            _listed(F.when(gained, F.col("privilege"))).alias("gained"),
-            _listed(F.when(lost, F.col("privilege"))).alias("lost"),
-        )
+        skew_join(own, opened.distinct(), SCHEMA, "left")
+        .fillna({"public": 0, "is_open": False})
+        .where(f"({_LOST}) != 0 OR ({_EXTRA}) != 0")
+        .select(*_QUESTION[1:], *IDENTITY)
     )
 
 

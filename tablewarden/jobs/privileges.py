@@ -14,7 +14,7 @@ from tablewarden.session import bounded_tasks, run_together
 from tablewarden.sources.warehouse import Tables
 from tablewarden.storage.access_files import AccessFiles
 from tablewarden.storage.files import input_bytes
-from tablewarden.storage.scratch import Staging, checkpoint
+from tablewarden.storage.scratch import Staging
 from tablewarden.storage.scripts import Scripts
 from tablewarden.storage.versioned import VersionedTable
 
@@ -28,15 +28,20 @@ def compared_privileges(tables: Tables) -> DataFrame:
 
 
 def report_drift_impact(tables: Tables, folder: str) -> DataFrame:
-    """What each user gained and lost by drift. What everybody holds goes to `folder/public`."""
-    compared, sources = run_together(
-        tables.spark,
-        lambda: checkpoint(compared_privileges(tables).drop("grantors")),
-        lambda: user_sources(tables["identities"]),
-    )
-    report = VersionedTable(tables.spark, f"{folder}/public")
-    report.replace(by_table_name(drift.public_privileges(compared)))
-    return by_table_name(drift.user_impact(compared, sources))
+    """What each user gained and lost by drift.
+
+    `folder` gets these rows as `users`, and what everybody holds as `public`.
+    """
+    spark = tables.spark
+    users, public = (VersionedTable(spark, f"{folder}/{name}") for name in ("users", "public"))
+    with Staging(spark) as staging:
+        compared, sources = run_together(
+            spark,
+            lambda: staging.keep(compared_privileges(tables).drop("grantors")),
+            lambda: user_sources(tables["identities"]),
+        )
+        public.replace(by_table_name(drift.public_privileges(compared)))
+        return users.replace(by_table_name(drift.user_impact(compared, sources, staging.keep)))
 
 
 def reconcile_privileges(

@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from tablewarden import Warehouse, session
+from tablewarden.audits import drift
 from tablewarden.jobs import privileges
 from tablewarden.mining import access_rules
 from tablewarden.session import session_settings
@@ -93,3 +94,11 @@ def test_deriving_rules_skips_folders_that_only_repeat_their_parent(spark, tmp_p
         rules.select("rule_path", "access_level", "node_count"),
         [("/", "read", len(MODELS)), ("/a/b/table7/", "all", 1)] * len(ROLES),
     )
+
+
+def test_drift_is_not_checked_against_roles_that_are_foreign_to_the_schema(warehouse, tmp_path):
+    with _rows_made(drift, "tiled_join") as counts:
+        impact = privileges.report_drift_impact(warehouse, str(tmp_path))
+    assert max(counts) <= len(MODELS)
+    gain = ("ann", "DELETE,DROP,INSERT,REFERENCES,UPDATE", "")
+    assert_same_rows(impact.select("user_name", "gained", "lost"), [gain] * len(MODELS))
