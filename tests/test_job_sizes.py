@@ -10,6 +10,8 @@ import pytest
 from tablewarden import Warehouse, session
 from tablewarden.audits import drift
 from tablewarden.jobs import privileges
+from tablewarden.jobs.configure import configure_tables
+from tablewarden.jobs.store import GovernanceStore
 from tablewarden.mining import access_rules
 from tablewarden.session import session_settings
 from tests.support import assert_same_rows, node, write_tables
@@ -102,3 +104,10 @@ def test_drift_is_not_checked_against_roles_that_are_foreign_to_the_schema(wareh
     assert max(counts) <= len(MODELS)
     gain = ("ann", "DELETE,DROP,INSERT,REFERENCES,UPDATE", "")
     assert_same_rows(impact.select("user_name", "gained", "lost"), [gain] * len(MODELS))
+
+
+def test_planning_access_takes_more_tasks_than_the_session_sets(spark, warehouse, tmp_path):
+    with _kilobyte_tasks(spark):
+        plan = configure_tables(GovernanceStore(warehouse, str(tmp_path)), NOW, with_masking=False)
+    assert plan.count() == len(MODELS) + 1
+    assert len(list(tmp_path.glob("runs/*/access_plan/*/part-*"))) > TASKS + 2

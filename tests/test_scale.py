@@ -196,3 +196,12 @@ def test_lineage_gives_exact_distances_on_deep_graphs(spark, length, hub_side):
         )
     expected = [(f"model.m{n}", *found) for n, found in nearest.items() if n not in sources]
     assert_same_rows(gaps.select("unique_id", "distance", "source_id"), expected)
+
+
+def test_the_keys_of_a_wide_lookup_are_still_broadcast(spark):
+    table = spark.range(100).selectExpr("id AS key", "repeat('x', 500) AS remark")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        lookup = Lookup.of(table, ["key"])
+        keys = lookup.where("key < 50").keys()
+        assert keys.is_small and not lookup.is_small
+        assert keys.matching(table, spread_by=["remark"]).count() == 50
