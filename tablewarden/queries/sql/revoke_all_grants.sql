@@ -12,7 +12,7 @@ FROM (SELECT project_name, unnest(grants) AS granted FROM live)
 WHERE granted LIKE 'GRANT % TO %'
 UNION
 SELECT project_name, format('REVOKE USAGE ON SCHEMA {} FROM {};', schema_name, who)
-FROM live WHERE grants IS NULL AND revokes IS DISTINCT FROM []
+FROM live WHERE grants IS NULL AND revokes IS DISTINCT FROM [] OR revokes IS NULL AND grants != []
 UNION
 SELECT project_name, format('REVOKE ALL ON {}.{} FROM {};', schema_name, model_name, who)
 FROM live WHERE grants IS NULL AND revokes IS NULL
